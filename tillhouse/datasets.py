@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import CUSTOMERS, PRODUCTS
 from tillhouse.functions.dates import utc_now
+from tillhouse.functions.names import table_name_from_file
 from tillhouse.operators.cleaning import Entity
 from tillhouse.plans.masters import current_customers, current_products
 from tillhouse.plans.run import Run
+from tillhouse.sources.archive import unpack_archive
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.warehouse import Warehouse
 
@@ -55,6 +58,14 @@ def read_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_customers(read_cleaned(spark, data_dir, CUSTOMERS))
 
 
+def restore_landing(spark: SparkSession, data_dir: str, table: str | None = None) -> LandingFolder:
+    """Unpack the archived deliveries, or only those named after one table, into a new landing folder."""
+    archive = read_table(spark, data_dir, "landing_files")
+    if table is not None:
+        archive = archive.where(table_name_from_file(archive["file_path"]) == table)
+    return unpack_archive(archive, scratch_path(spark, "landing"))
+
+
 def scratch_warehouse(spark: SparkSession, name: str = "main") -> Warehouse:
     """A new, empty warehouse in scratch space, whose catalog schemas collide with no others."""
     root = scratch_path(spark, "warehouse")

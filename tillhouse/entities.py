@@ -1,5 +1,7 @@
 """The retailer's four kinds of record and their cleaning rules. A fifth needs only a declaration."""
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_date, parse_date_dayfirst
@@ -65,7 +67,7 @@ CUSTOMERS = Entity(
         "full_name": title_case,
         "email": lower_case,
         "city": title_case,
-        "signup_date": lambda text: parse_date(clean_string(text)),
+        "signup_date": partial(parse_date, strip=True),
         "tier": title_case,
     },
     required=("customer_id",),
@@ -77,7 +79,7 @@ RETURNS = Entity(
     columns=("return_id", "order_id", "product_id", "return_date", "reason", "refund_amount", "status"),
     key=("return_id",),
     rules={
-        "return_date": lambda text: parse_date(clean_string(text)),
+        "return_date": partial(parse_date, strip=True),
         "reason": clean_string,
         "refund_amount": parse_number,
         "status": lower_case,

@@ -3,29 +3,36 @@
 import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import WHITE_SPACE
+
 # Accepted layouts, most common first. `yyyy` is four digits; every other field is one or two.
 YEAR_FIRST = ("yyyy-M-d", "yyyy-M-d H:m:s", "yyyy-M-dTH:m:s", "yyyy/M/d")
 DAY_FIRST = (*YEAR_FIRST, "d-M-yyyy", "d/M/yyyy")
 MONTH_FIRST = (*YEAR_FIRST, "M-d-yyyy", "M/d/yyyy")
 
-_CASTABLE = YEAR_FIRST[:3]
+# The first three layouts, which Spark casts as they are.
+_ISO_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}+-[0-9]{1,2}+(?:[ T][0-9]{1,2}+:[0-9]{1,2}+:[0-9]{1,2}+)?+\z"
 _FIELD = re.compile("(yyyy|[MdHms])")
 
 
-def parse_date(text: Column, layouts: Sequence[str] = MONTH_FIRST) -> Column:
+def parse_date(text: Column, layouts: Sequence[str] = MONTH_FIRST, strip: bool = False) -> Column:
     """A timestamp by the first layout whose shape fits; null for other text and impossible dates.
 
-    Each value is judged alone, so the result does not depend on row order. Matching shapes and then
-    casting is much cheaper than trying formats in turn, which raises an exception for every miss.
+    Outer white space is an error unless `strip` is set. Each value is judged alone, so the result does
+    not depend on row order. Matching shapes and then casting is much cheaper than trying formats in
+    turn, which raises an exception for every miss.
     """
-    as_iso = [
-        F.when(text.rlike(_shape(layout)), text if layout in _CASTABLE else _rewrite_as_iso(text, layout))
-        for layout in layouts
-    ]
+    padding = f"[{WHITE_SPACE}]*+" if strip else ""
+    as_iso = [F.when(text.rlike(_ISO_TEXT), text)] if tuple(layouts[:3]) == YEAR_FIRST[:3] else []
+    for fields, alike in groupby(layouts, lambda layout: set(_FIELD.findall(layout))):
+        shapes = [_shape(layout, index) for index, layout in enumerate(alike)]
+        pattern = rf"\A{padding}(?:{'|'.join(shapes)}){padding}\z"
+        as_iso.append(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, _iso_template(fields, len(shapes)))))
     return F.coalesce(*as_iso).try_cast("timestamp_ntz")
 
 
@@ -54,16 +61,20 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def _shape(layout: str) -> str:
+def _shape(layout: str, index: int) -> str:
+    """A pattern that captures each field of the layout under the field's name and `index`."""
+
     def piece(part: str) -> str:
-        if part == "yyyy":
-            return r"(?<yyyy>(?!0000)\d{4})"
-        return rf"(?<{part}>\d\d?)" if _FIELD.fullmatch(part) else re.escape(part)
+        digits = "(?!0000)[0-9]{4}" if part == "yyyy" else "[0-9]{1,2}"
+        return f"(?<{part}{index}>{digits})" if _FIELD.fullmatch(part) else re.escape(part)
+
+    return "".join(map(piece, _FIELD.split(layout)))
+
 
-    return r"\A" + "".join(map(piece, _FIELD.split(layout))) + r"\z"
+def _iso_template(fields: set[str], shapes: int) -> str:
+    """A replacement that puts the fields in ISO order. The groups of shapes that did not match are empty."""
 
+    def groups(field: re.Match) -> str:
+        return "".join(f"${{{field[0]}{index}}}" for index in range(shapes)) if field[0] in fields else "0"
 
-def _rewrite_as_iso(text: Column, layout: str) -> Column:
-    present = _FIELD.findall(layout)
-    template = _FIELD.sub(lambda field: f"${{{field[0]}}}" if field[0] in present else "0", "yyyy-M-d H:m:s")
-    return F.regexp_replace(text, _shape(layout), template)
+    return _FIELD.sub(groups, "yyyy-M-d H:m:s")

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 # A cast alone would also accept '1d', '1f', 'nan', 'inf' and hexadecimal.
 _DECIMAL_TEXT = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# Nearly all values look like this. They are quick to match and cannot overflow a double or 64 bits.
+_PLAIN_TEXT = r"\A[0-9]{1,18}+(?:\.[0-9]++)?+\z"
 
 
 def parse_number(text: Column) -> Column:
     """Finite decimal text, with optional sign, point, exponent and padding, as a double."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(value) < math.inf), value)
+    return F.when(text.rlike(_PLAIN_TEXT) | (text.rlike(_DECIMAL_TEXT) & (F.abs(value) < math.inf)), value)
 
 
 def parse_integer(text: Column) -> Column:
     """A number truncated toward zero, so '2.7' is 2; null if it does not fit 64 bits."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_TEXT) & (value < 2.0**63), value.try_cast("bigint"))
+    return F.when(text.rlike(_PLAIN_TEXT) | (text.rlike(_DECIMAL_TEXT) & (value < 2.0**63)), value.try_cast("bigint"))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import read_cleaned, read_raw, read_table, scratch_run, scratch_warehouse
+from tillhouse.datasets import read_cleaned, read_raw, read_table, restore_landing, scratch_run, scratch_warehouse
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.functions.names import DOCUMENT_COLUMN
@@ -23,7 +23,6 @@ from tillhouse.plans.run import Run, Step
 from tillhouse.plans.silver import read_layer, refresh_silver
 from tillhouse.sources.archive import unpack_archive
 from tillhouse.sources.landing import SEMI_STRUCTURED, loadable_files
-from tillhouse.sources.queries import restore_files, restore_landing
 from tillhouse.storage.jdbc import JdbcStore
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.warehouse import Batch
@@ -228,13 +227,13 @@ def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _audited_bronze(spark: SparkSession, data_dir: str, *extensions: str) -> DataFrame:
     run = scratch_run(spark)
-    load_bronze(run, restore_files(spark, data_dir, extensions))
+    load_bronze(run, loadable_files(restore_landing(spark, data_dir).files(spark)), extensions)
     return run.audit.entries().select(*_AUDITED)
 
 
 def _bronze_entity(spark: SparkSession, data_dir: str, entity: Entity, *extensions: str) -> DataFrame:
     run, table = scratch_run(spark), f"bronze.{entity.name}"
-    load_bronze(run, restore_files(spark, data_dir, extensions, entity.name))
+    load_bronze(run, loadable_files(restore_landing(spark, data_dir, entity.name).files(spark)), extensions)
     stored = run.warehouse.read(table) if run.warehouse.exists(table) else spark.range(0)
 
     def text(name: str):

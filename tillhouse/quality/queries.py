@@ -14,7 +14,7 @@ from tillhouse.quality.key_census import count_key_paths
 from tillhouse.quality.quarantine import quarantined_rows, refresh_quarantine
 from tillhouse.sources.archive import archived_files
 from tillhouse.sources.landing import loadable_files
-from tillhouse.sources.reader import read_files
+from tillhouse.sources.reader import inspect_files
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns each feed's files carried and when, to catch added and dropped columns."""
     files = loadable_files(archived_files(read_table(spark, data_dir, "landing_files")))
-    return profiles.column_history(read_files(files, with_records=False).files())
+    return profiles.column_history(inspect_files(files))
 
 
 def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:

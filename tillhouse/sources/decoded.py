@@ -1,15 +1,15 @@
 """The rows that every decoder produces, so that files of any format can be handled together.
 
-Each file gives one *file row*, with its `header`, its `record_count` and, if it is unreadable, an
-`error`. A readable file also gives one *record row* per record, whose `fields` map names to text.
+Each file gives one *file row*, with its `header`, the distinct `names` of its fields, its `record_count`
+and, if it is unreadable, an `error`. A readable file also gives one *record row* per record, whose
+`fields` map those names to text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILE_COLUMNS = ("file_path", "table_name", "modified_at")
+FILE_COLUMNS = ("file_path", "extension", "table_name", "modified_at")
 
-NO_HEADER = "the file has no header"
 NOT_UTF8 = "the file is not valid UTF-8"
 
 
@@ -32,6 +32,7 @@ def tabular_rows(rows: DataFrame) -> DataFrame:
     return rows.select(
         *FILE_COLUMNS,
         F.when(values.isNull(), F.col("header")).alias("header"),
+        F.when(values.isNull(), names).alias("names"),
         "record_count",
         "error",
         F.map_from_arrays(names, padded).alias("fields"),

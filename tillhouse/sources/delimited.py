@@ -2,114 +2,65 @@
 
 Spark's CSV reader applies one header to all its files, and passes over unclosed quotes and invalid
 bytes in silence. Deliveries need a header per file and a verdict per file, so records and fields are
-matched with regular expressions instead, in the JVM. Values stay untrimmed text.
-"""
+matched with regular expressions instead, in the JVM. Values stay untrimmed text. A quote opens a field
+only at the field's start; inside it is doubled, and anywhere else it is plain text.
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+The expressions here take each row's separator from its column `separator`.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import utf8_text
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.running import Running, total_before, with_running
-from tillhouse.sources.decoded import FILE_COLUMNS, NO_HEADER, NOT_UTF8, field_names, tabular_rows
-from tillhouse.storage.scratch import materialize_at
+from tillhouse.sources.decoded import NOT_UTF8, field_names, tabular_rows
 
-SEPARATORS = {"csv": ",", "txt": "|"}
+DELIMITED = ("csv", "txt")
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^SEP\r\n]*+'
+_FIELD_OR_REST = rf'(?:"{_QUOTED_TEXT}(?:"|\z)|(?!"))[^SEP\r\n]*+'
 
 
-@dataclass(frozen=True)
-class _Grammar:
-    """A quote opens a field only at the field's start. Inside, it is doubled; elsewhere it is plain text."""
+def separator_of(extension: Column) -> Column:
+    """The separator of a delimited format."""
+    return F.when(extension == "csv", ",").otherwise("|")
 
-    separator: str
 
-    def records(self, text: Column) -> Column:
-        """The records in a text, blank lines skipped. After an unclosed quote the last runs to the end."""
-        field = self._field(closing='(?:"|\\z)')
-        return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:[{self.separator}]{field})*+"), 0)
+def split_records(text: Column) -> Column:
+    """The records in a text, blank lines skipped. After an unclosed quote the last one runs to the end."""
+    matched = F.regexp_extract_all(text, _pattern(rf"(?=[^\r\n]){_FIELD_OR_REST}(?:[SEP]{_FIELD_OR_REST})*+"), 0)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
+    return F.when(text.contains('"'), matched).otherwise(lines)
 
-    def is_closed(self, text: Column) -> Column:
-        """Whether text that starts outside quotes also ends outside them."""
-        field = self._field()
-        return ~text.contains('"') | text.rlike(rf"\A{field}(?:[{self.separator}\r\n]{field})*+\z")
 
-    def values(self, record: Column) -> Column:
-        """The unquoted fields of one record."""
-        pattern = F.lit(f"[{self.separator}]({self._field()})")
-        fields = F.regexp_extract_all(F.concat(F.lit(self.separator), record), pattern, 1)
-        unquoted = F.transform(fields, _unquote)
-        return F.when(record.contains('"'), unquoted).otherwise(F.split(record, "\\" + self.separator))
+def split_values(record: Column) -> Column:
+    """The unquoted fields of one record."""
 
-    def _field(self, closing: str = '"') -> str:
-        return rf'(?:"{_QUOTED_TEXT}{closing}|(?!"))[^{self.separator}\r\n]*+'
+    def unquote(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
+    plain = F.split(record, _pattern(r"\SEP"))
+    return F.when(record.contains('"'), F.transform(_quoted_fields(record), unquote)).otherwise(plain)
 
-def decode_delimited(files: DataFrame, separator: str) -> DataFrame:
-    """Decode files that each fit a task, without a shuffle."""
-    grammar = _Grammar(separator)
-    text, records = F.col("text"), F.col("records")
-    split = (
-        files.withColumn("text", utf8_text(F.col("file_bytes")))
-        .withColumns({"is_utf8": F.is_valid_utf8(text), "records": grammar.records(text)})
-        .withColumns(
-            {
-                "header": grammar.values(F.get(records, 0)),
-                "is_closed": grammar.is_closed(F.try_element_at(records, F.lit(-1))),
-                "width": F.array_max(F.transform(records, lambda record: F.size(grammar.values(record)))),
-                "record_count": (F.size(records) - 1).cast("bigint"),
-            }
-        )
-    )
-    readable = F.when(F.col("error").isNull(), records)
-    exploded = _with_verdict(split).select("*", F.posexplode_outer(readable).alias("position", "record"))
-    return tabular_rows(exploded.withColumn("values", F.when(F.col("position") > 0, grammar.values(F.col("record")))))
-
-
-def decode_large_delimited(files: DataFrame, separator: str, work_path: str) -> DataFrame:
-    """Decode files of any size from their `location`, many tasks to a file, with the same result.
-
-    A first pass judges each file as if every line were a record. That holds unless a line leaves a
-    quote open, and only such files are shuffled to put their records together.
-    """
-    spark, grammar = files.sparkSession, _Grammar(separator)
-    locations = [row.location for row in files.select("location").collect()]
-    records = _line_records(_read_lines(spark, locations), grammar)
-    checks = materialize_at(_check_records(records, grammar), f"{work_path}/checks")
-    spanning = {row.location for row in checks.where(~F.col("is_closed")).select("location").collect()}
-    if spanning:
-        joined = _join_quoted_lines(_read_lines(spark, sorted(spanning)), grammar, work_path)
-        rebuilt = materialize_at(_line_records(joined, grammar), f"{work_path}/records")
-        rechecked = materialize_at(_check_records(rebuilt, grammar), f"{work_path}/rechecks")
-        checks = checks.where("is_closed").unionByName(rechecked)
-        records = _line_records(_read_lines(spark, sorted(set(locations) - spanning)), grammar).unionByName(rebuilt)
-
-    verdicts = _with_verdict(files.select(*FILE_COLUMNS, "location").join(checks, "location", "left"))
-    verdicts = materialize_at(verdicts, f"{work_path}/verdicts")
-    body = (
-        lookup(records, verdicts.where(F.col("error").isNull()), "location", "inner")
-        .where(F.col("position") != F.col("header_position"))
-        .withColumn("values", grammar.values(F.col("record")))
-    )
-    return tabular_rows(body.unionByName(verdicts, allowMissingColumns=True))
+
+def count_values(record: Column) -> Column:
+    """The number of fields of one record."""
+    separators = F.octet_length(record) - F.octet_length(F.replace(record, F.col("separator")))
+    return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(separators + 1)
 
 
-def _unquote(field: Column) -> Column:
-    pattern = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, pattern, 2))).otherwise(field)
+def is_closed(text: Column) -> Column:
+    """Whether text that starts outside quotes also ends outside them."""
+    return ~text.contains('"') | (F.regexp_instr(text, _pattern(rf"\A{_FIELD}(?:[SEP\r\n]{_FIELD})*+\z")) > 0)
 
 
-def _with_verdict(files: DataFrame) -> DataFrame:
+def with_verdict(files: DataFrame) -> DataFrame:
+    """Add `error` and the field `names` to rows of a file's header, is_utf8, is_closed and greatest width."""
     header = F.col("header")
     error = (
-        F.when(header.isNull(), NO_HEADER)
+        F.when(header.isNull(), "the file has no header")
         .when(~F.col("is_utf8"), NOT_UTF8)
         .when(~F.col("is_closed"), "a quote is never closed")
         .when(F.col("width") > F.size(header), "a record has more fields than the header")
@@ -117,81 +68,29 @@ def _with_verdict(files: DataFrame) -> DataFrame:
     return files.withColumns({"error": error, "names": field_names(header)})
 
 
-def _read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """Lines in file order by (split, line). A text scan repeats exactly, so a rerun task numbers alike."""
-    if not locations:
-        return spark.createDataFrame([], "location string, split bigint, line bigint, text string")
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(location)) for location in locations]
-    lines = spark.read.text(paths, lineSep="\n")
-    return lines.select(
-        F.col("_metadata.file_path").alias("location"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
+def decode_delimited(files: DataFrame) -> DataFrame:
+    """Decode files that each fit a task, without a shuffle."""
+    text, records = F.col("text"), F.col("records")
+    split = (
+        files.withColumns({"text": utf8_text(F.col("file_bytes")), "separator": separator_of(F.col("extension"))})
+        .withColumns({"is_utf8": F.is_valid_utf8(text), "records": split_records(text)})
+        .withColumns(
+            {
+                "header": split_values(F.get(records, 0)),
+                "is_closed": is_closed(F.try_element_at(records, F.lit(-1))),
+                "width": F.array_max(F.transform(records, count_values)),
+                "record_count": (F.size(records) - 1).cast("bigint"),
+            }
+        )
     )
+    readable = F.when(F.col("error").isNull(), records)
+    exploded = with_verdict(split).select("*", F.posexplode_outer(readable).alias("position", "record"))
+    return tabular_rows(exploded.withColumn("values", F.when(F.col("position") > 0, split_values(F.col("record")))))
 
 
-def _line_records(lines: DataFrame, grammar: _Grammar) -> DataFrame:
-    text = F.col("text")
-    exploded = lines.withColumn("is_text", F.is_valid_utf8(text)).select(
-        "location", "split", "line", "is_text", F.posexplode(grammar.records(text)).alias("part", "record")
-    )
-    return exploded.select("location", F.struct("split", "line", "part").alias("position"), "is_text", "record")
-
-
-def _check_records(records: DataFrame, grammar: _Grammar) -> DataFrame:
-    record = F.col("record")
-    return records.groupBy("location").agg(
-        F.min("position").alias("header_position"),
-        grammar.values(F.min_by(record, "position")).alias("header"),
-        F.bool_and("is_text").alias("is_utf8"),
-        F.bool_and(grammar.is_closed(record)).alias("is_closed"),
-        F.max(F.size(grammar.values(record))).alias("width"),
-        (F.count("*") - 1).alias("record_count"),
-    )
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat("separator", record), _pattern(f"[SEP]({_FIELD})"), 1)
 
 
-def _quote_state(text: Column, grammar: _Grammar) -> Running:
-    """Tracks whether a quote is open. A line may force the answer to no (`resets`) and then invert it (`open`)."""
-
-    def effect(resets: Column, is_open: Column) -> Column:
-        return F.struct(resets.alias("resets"), is_open.alias("open"))
-
-    def fold(state: Column, window: WindowSpec) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        inversions = F.count_if(state["open"]).over(earlier)
-        at_reset = F.last(F.when(state["resets"], inversions), ignorenulls=True).over(earlier)
-        return effect(at_reset.isNotNull(), (inversions - F.coalesce(at_reset, F.lit(0))) % 2 == 1)
-
-    def merge(earlier: Column, later: Column) -> Column:
-        return F.when(later["resets"], later).otherwise(effect(earlier["resets"], earlier["open"] != later["open"]))
-
-    opens, stays_open = ~grammar.is_closed(text), ~grammar.is_closed(F.concat(F.lit('"'), text))
-    return Running(effect(opens == stays_open, opens), fold, merge)
-
-
-def _join_quoted_lines(lines: DataFrame, grammar: _Grammar, work_path: str) -> DataFrame:
-    """Merge the lines of each record that spans several. A file that ends inside quotes becomes one quote."""
-    text, position, starts_inside = F.col("text"), F.struct("split", "line"), F.col("quotes.open")
-    ordering = (["location"], ["line"], F.col("split"))
-    ends_inside = ~grammar.is_closed(F.concat(F.when(starts_inside, '"').otherwise(""), text))
-    tracked = with_running(lines, *ordering, quotes=_quote_state(text, grammar)).withColumn("ends_inside", ends_inside)
-    tracked = materialize_at(tracked, f"{work_path}/lines")
-
-    is_fragment = starts_inside | F.col("ends_inside")
-    endings = tracked.where(is_fragment).groupBy("location").agg(F.max_by("ends_inside", position).alias("unclosed"))
-    unclosed = materialize_at(endings.where("unclosed").select("location"), f"{work_path}/unclosed")
-    fragments = lookup(tracked.where(is_fragment), unclosed, "location", "left_anti")
-    numbered = with_running(fragments, *ordering, record=total_before((~F.col("ends_inside")).cast("int")))
-    merged = (
-        numbered.groupBy("location", "record")
-        .agg(F.sort_array(F.collect_list(F.struct("split", "line", "text"))).alias("parts"))
-        .select(
-            "location",
-            F.col("parts")[0]["split"].alias("split"),
-            F.col("parts")[0]["line"].alias("line"),
-            F.array_join("parts.text", "\n").alias("text"),
-        )
-    )
-    whole = tracked.where(~is_fragment).select(*lines.columns).unionByName(merged)
-    return whole.unionByName(unclosed.withColumn("text", F.lit('"')), allowMissingColumns=True)
+def _pattern(template: str) -> Column:
+    return F.replace(F.lit(template), F.lit("SEP"), F.col("separator"))

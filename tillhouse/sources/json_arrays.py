@@ -37,7 +37,7 @@ def decode_json_arrays(files: DataFrame) -> DataFrame:
     own_members = F.map_filter(members(objects), lambda key, _: ~key.startswith("_"))
     return exploded.select(
         *FILE_COLUMNS,
-        F.when(objects.isNull(), F.col("header")).alias("header"),
+        *(F.when(objects.isNull(), F.col("header")).alias(name) for name in ("header", "names")),
         "record_count",
         "error",
         _fields(objects, spellings).alias("fields"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import file_extension, table_name_from_file
+from tillhouse.session import default_settings, shuffle_partitions
 from tillhouse.storage.folders import Folder
 
 STRUCTURED = "structured"
@@ -14,6 +15,7 @@ SEMI_STRUCTURED = "semi_structured"
 
 # The supported extensions and their routes. Semi-structured records also keep a JSON document.
 ROUTES = {"csv": STRUCTURED, "xlsx": STRUCTURED, "xls": STRUCTURED, "json": SEMI_STRUCTURED, "txt": SEMI_STRUCTURED}
+SUPPORTED = tuple(ROUTES)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -54,7 +56,10 @@ class LandingFolder:
         return self._describe(reader.options(**options).load(self.path))
 
     def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        # Spark would otherwise start one listing task for every delivery folder.
+        tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+        with default_settings(spark, tasks):
+            return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
 
     def _describe(self, scan: DataFrame) -> DataFrame:
         return scan.select(
@@ -93,16 +98,20 @@ def unescape_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def loadable_files(files: DataFrame, depth: int = 1, extensions: Collection[str] = tuple(ROUTES)) -> DataFrame:
-    """The files at `depth` that have a stem and one of `extensions`, with extension, route and table_name."""
+def checked_extensions(extensions: Collection[str]) -> set[str]:
+    """The extensions in lower case and without dots. Raises ValueError if one of them has no reader."""
     wanted = {extension.lower().lstrip(".") for extension in extensions}
-    unsupported = sorted(wanted - set(ROUTES))
-    if unsupported:
-        raise ValueError(f"no reader for {unsupported}; the supported extensions are {sorted(ROUTES)}")
+    if unsupported := sorted(wanted.difference(SUPPORTED)):
+        raise ValueError(f"no reader for {unsupported}; the supported extensions are {', '.join(SUPPORTED)}")
+    return wanted
+
+
+def loadable_files(files: DataFrame, depth: int = 1) -> DataFrame:
+    """The files at `depth` that have a stem and a supported extension, with extension, route and table_name."""
     path = F.col("file_path")
     return (
         files.withColumns({"extension": file_extension(path), "table_name": table_name_from_file(path)})
-        .where(F.col("extension").isin(*sorted(wanted)) & (F.col("table_name") != ""))
+        .where(F.col("extension").isin(*SUPPORTED) & (F.col("table_name") != ""))
         .where(F.regexp_count(path, F.lit("/")) == depth)
         .withColumn("route", route_of(F.col("extension")))
     )

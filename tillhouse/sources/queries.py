@@ -5,29 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import read_table
+from tillhouse.datasets import read_table, restore_landing
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.operators.cleaning import Entity
-from tillhouse.sources.archive import archived_files, unpack_archive
-from tillhouse.sources.landing import ROUTES, LandingFolder, loadable_files, manifest
+from tillhouse.sources.archive import archived_files
+from tillhouse.sources.landing import SUPPORTED, loadable_files, manifest
 from tillhouse.sources.reader import read_files
-from tillhouse.storage.scratch import scratch_path
-
-
-def restore_landing(spark: SparkSession, data_dir: str) -> LandingFolder:
-    """Unpack all archived deliveries into a new landing folder."""
-    return unpack_archive(read_table(spark, data_dir, "landing_files"), scratch_path(spark, "landing"))
-
-
-def restore_files(
-    spark: SparkSession, data_dir: str, extensions: Collection[str], table: str | None = None
-) -> DataFrame:
-    """Unpack the deliveries of some formats, and of one table if given, and list them from their folder."""
-    wanted = loadable_files(read_table(spark, data_dir, "landing_files"), extensions=extensions)
-    if table is not None:
-        wanted = wanted.where(F.col("table_name") == table)
-    landing = unpack_archive(wanted, scratch_path(spark, "landing"))
-    return loadable_files(landing.files(spark), extensions=extensions)
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +20,7 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable order files, whichever of the four formats each came in."""
-    return _scan(spark, data_dir, ORDERS, ROUTES)
+    return _scan(spark, data_dir, ORDERS, SUPPORTED)
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +56,6 @@ def table_name_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, data_dir: str, entity: Entity, extensions: Collection[str]) -> DataFrame:
-    records = read_files(restore_files(spark, data_dir, extensions, entity.name)).records(entity.name, entity.columns)
+    files = loadable_files(restore_landing(spark, data_dir, entity.name).files(spark))
+    records = read_files(files, extensions).records(entity.name, entity.columns)
     return records.select(F.col("_file_path").alias("file_path"), *entity.columns, "_file_extension")

@@ -2,21 +2,22 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.names import DOCUMENT_COLUMN, file_extension, file_name
+from tillhouse.functions.names import DOCUMENT_COLUMN, file_name
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.decoded import FILE_COLUMNS
-from tillhouse.sources.delimited import SEPARATORS, decode_delimited, decode_large_delimited
+from tillhouse.sources.delimited import DELIMITED, decode_delimited
 from tillhouse.sources.json_arrays import decode_json_arrays
-from tillhouse.sources.landing import SEMI_STRUCTURED, LandingFolder, loadable_files, route_of
+from tillhouse.sources.landing import SEMI_STRUCTURED, SUPPORTED, LandingFolder, checked_extensions, loadable_files, route_of
+from tillhouse.sources.large_delimited import LargeFiles
 from tillhouse.sources.workbooks import decode_workbooks
-from tillhouse.storage.scratch import scratch_path, temporary_path, write_parquet
+from tillhouse.storage.scratch import scratch_path, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +28,13 @@ _UNSPLITTABLE_BYTES = 1000 << 20
 
 LINEAGE_COLUMNS = ("_file_path", "_source_file", "_file_extension", "_ingested_at")
 
+_DECODERS = {("xlsx", "xls"): decode_workbooks, ("json",): decode_json_arrays, DELIMITED: decode_delimited}
 _EMPTY = "the file is empty"
 
 _STAGED_SCHEMA = """
-    file_path string, table_name string, modified_at timestamp_ntz, header array<string>, record_count bigint,
-    error string, fields map<string,string>, document variant, location string, pass int, part string
+    file_path string, extension string, table_name string, modified_at timestamp_ntz,
+    header array<string>, names array<string>, record_count bigint, error string, location string,
+    fields map<string,string>, document variant, pass int, part string
 """
 
 
@@ -50,27 +53,26 @@ class Feed(NamedTuple):
     first_error: str | None
 
 
-def decode_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Decoded rows of `loadable_files`, which may be a stream.
+def decode_files(
+    files: DataFrame, extensions: Collection[str] = SUPPORTED, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Decoded rows of those `loadable_files`, which may be a stream, that have one of `extensions`.
 
     A delimited file above `whole_file_bytes` gives only a row with its `location`; `Decoded` reads it.
     """
-    size, extension = F.col("size_bytes"), F.col("extension")
-    splittable = extension.isin(*SEPARATORS) & F.col("location").isNotNull() & (size > whole_file_bytes)
+    size, extension, wanted = F.col("size_bytes"), F.col("extension"), checked_extensions(extensions)
+    splittable = extension.isin(*DELIMITED) & F.col("location").isNotNull() & (size > whole_file_bytes)
     fits_task = size.between(1, _UNSPLITTABLE_BYTES) & ~splittable
+    parts = [
+        decode(files.where(fits_task & extension.isin(sorted(wanted.intersection(formats)))))
+        for formats, decode in _DECODERS.items()
+        if wanted.intersection(formats)
+    ]
     error = F.when(size == 0, _EMPTY).when(~splittable, "the file is too large for its format")
-    others = files.where(~fits_task).select(
+    others = files.where(~fits_task & extension.isin(sorted(wanted))).select(
         *FILE_COLUMNS, error.alias("error"), F.when(splittable, F.col("location")).alias("location")
     )
-    whole = files.where(fits_task)
-    return union_all(
-        [
-            decode_workbooks(whole.where(extension.isin("xlsx", "xls"))),
-            decode_json_arrays(whole.where(extension == "json")),
-            *(decode_delimited(whole.where(extension == name), separator) for name, separator in SEPARATORS.items()),
-            others,
-        ]
-    )
+    return union_all([*parts, others])
 
 
 def empty_file_rows(files: DataFrame) -> DataFrame:
@@ -87,10 +89,12 @@ class Decoded:
 
     def __init__(self, rows: DataFrame, path: str):
         self._spark, self._path = rows.sparkSession, path
+        self._large: LargeFiles | None = None
         self._stage(rows, 0)
         summary = self._summarize()
         if any(row.waiting for row in summary):
-            self._stage_large_files()
+            self._large = LargeFiles(self._file_rows.where(F.col("location").isNotNull()), f"{path}/large")
+            self._stage(self._large.file_rows(), 1)
             summary = self._summarize()
         self.feeds = _feeds(summary)
         for feed in self.feeds.values():
@@ -127,28 +131,21 @@ class Decoded:
             packed = F.to_variant_object(F.map_filter(fields, lambda name, _: ~name.startswith("_")))
             wanted = F.lit(documents) | (route_of(F.col("extension")) == SEMI_STRUCTURED)
             selected.append(F.coalesce("document", F.when(wanted, packed)).alias(DOCUMENT_COLUMN))
-        rows = self._staged.where(F.col("part") == F.md5(F.lit(table))).withColumn("extension", file_extension(path))
+        parts = [self._staged.where(F.col("part") == F.md5(F.lit(table)))]
+        rows = union_all(parts + (self._large.record_rows(table) if self._large else []))
         lineage = (path, file_name(path), F.col("extension"))
         return rows.select(*selected, *(value.alias(name) for value, name in zip(lineage, LINEAGE_COLUMNS)))
 
     def _stage(self, rows: DataFrame, number: int) -> None:
         part = F.when(F.col("fields").isNull(), "files").otherwise(F.md5("table_name"))
-        write_parquet(rows.withColumn("part", part), f"{self._path}/pass={number}", ["part"])
-        self._staged = self._spark.read.schema(_STAGED_SCHEMA).parquet(self._path)
+        write_parquet(rows.withColumn("part", part), f"{self._path}/rows/pass={number}", ["part"])
+        self._staged = self._spark.read.schema(_STAGED_SCHEMA).parquet(f"{self._path}/rows")
         self._file_rows = self._staged.where(F.col("part") == "files")
 
-    def _stage_large_files(self) -> None:
-        waiting = self._file_rows.where(F.col("location").isNotNull())
-        for number, (extension, separator) in enumerate(SEPARATORS.items(), start=1):
-            files = waiting.where(file_extension(F.col("file_path")) == extension)
-            if not files.isEmpty():
-                with temporary_path(self._spark, "large-files") as work_path:
-                    self._stage(decode_large_delimited(files, separator, work_path), number)
-
     def _summarize(self) -> list[Row]:
         """One row per table and column, and one per table (with a null column) that counts its files."""
         failed, waiting = F.col("error").isNotNull(), F.col("location").isNotNull()
-        names = F.concat(F.array(F.lit(None)), F.when(~failed, F.col("header")))
+        names = F.concat(F.array(F.lit(None)), F.when(~failed, F.col("names")))
         return (
             self._file_rows.select("*", F.posexplode_outer(names).alias("position", "column"))
             .groupBy("table_name", "column")
@@ -157,27 +154,33 @@ class Decoded:
                 F.count_if(~failed & ~waiting).alias("loaded"),
                 F.count_if(failed).alias("failed"),
                 F.count_if(waiting).alias("waiting"),
-                F.collect_set(F.when(~failed & ~waiting, route_of(file_extension(F.col("file_path"))))).alias("routes"),
+                F.collect_set(F.when(~failed & ~waiting, route_of(F.col("extension")))).alias("routes"),
                 F.min(F.concat("file_path", F.lit(": "), "error")).alias("error"),
             )
             .collect()
         )
 
 
-def read_files(files: DataFrame, with_records: bool = True) -> Decoded:
-    """Decode `loadable_files` into scratch space, or only inspect them if their records are not needed."""
-    rows = decode_files(files)
-    if not with_records:
-        rows = rows.where(F.coalesce(F.to_json("header"), "error", "location").isNotNull())
-    return Decoded(rows, scratch_path(files.sparkSession, "decoded"))
+def read_files(
+    files: DataFrame, extensions: Collection[str] = SUPPORTED, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> Decoded:
+    """Decode `loadable_files` into scratch space. Raises ValueError if an extension is unsupported."""
+    return Decoded(decode_files(files, extensions, whole_file_bytes), scratch_path(files.sparkSession, "decoded"))
+
+
+def inspect_files(files: DataFrame) -> DataFrame:
+    """What `Decoded.files` tells of `loadable_files`, without keeping their records."""
+    is_file_row = F.col("header").isNotNull() | F.coalesce("error", "location").isNotNull()
+    file_rows = decode_files(files).where(is_file_row)
+    return Decoded(file_rows, scratch_path(files.sparkSession, "inspected")).files()
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
     """The records of one file. Raises ValueError if its extension is unsupported or its content unreadable."""
     folder, _, name = path.rpartition("/")
     landing = LandingFolder(folder or ".", depth=0)
-    files = loadable_files(landing.files(spark), 0, [name.rpartition(".")[2]]).where(F.col("file_path") == name)
-    decoded = read_files(files)
+    files = loadable_files(landing.files(spark), depth=0).where(F.col("file_path") == name)
+    decoded = read_files(files, [name.rpartition(".")[2]])
     if not decoded.feeds:
         raise FileNotFoundError(path)
     (feed,) = decoded.feeds.values()
