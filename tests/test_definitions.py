@@ -1,20 +1,13 @@
 """Every query that has a SQL definition returns exactly what DuckDB makes of that definition."""
 
-from importlib import import_module
-
 import pytest
 
 from tests.compare import assert_matches_definition
 from tests.odd_data import write_odd_data
+from tillhouse.catalog import all_queries
 from tillhouse.definitions import defined_names
 
-PACKAGES = ("functions", "operators", "sources", "storage", "plans", "quality", "analytics", "streaming")
-DEFINED = {
-    name: getattr(module, name)
-    for module in (import_module(f"tillhouse.{package}.queries") for package in PACKAGES)
-    for name in defined_names()
-    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
-}
+DEFINED = {name: query for name, query in all_queries().items() if name in defined_names()}
 
 
 @pytest.fixture(scope="module")

@@ -190,7 +190,7 @@ def join_across_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish customer value to the configured database, replace it there once more, and read it back."""
-    database, rows = JdbcStore.from_settings(spark), customer_lifetime_value(spark, data_dir)
+    database, rows = JdbcStore.from_settings(spark, or_in_memory=True), customer_lifetime_value(spark, data_dir)
     database.replace(gold.CUSTOMER_VALUE.table, rows)
     database.replace(gold.CUSTOMER_VALUE.table, rows)
     return database.read(gold.CUSTOMER_VALUE.table)

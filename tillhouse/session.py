@@ -17,7 +17,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
+    """The active session, untouched, or else a new one. Without `master`, spark-submit decides where it runs."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("tillhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

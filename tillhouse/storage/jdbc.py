@@ -1,8 +1,9 @@
 """Tables in a relational database, for reporting tools that cannot read Parquet."""
 
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ class JdbcStore:
     """Replaces and reads `layer.name` tables through JDBC, over at most `connections` at a time.
 
     `options` go to Spark's JDBC source and to the connection: user, password, batchsize and so on.
+    Timestamps keep their wall time whatever the zones. Only the hour that daylight saving skips in the
+    JVM's own zone cannot pass through JDBC, so run JVMs in UTC.
     """
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8):
@@ -38,12 +41,13 @@ class JdbcStore:
         self._url = url
         self._options = {"batchsize": "10000", "fetchsize": "10000", **(options or {})}
         self._connections = connections
+        self._lock = threading.Lock()
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "JdbcStore":
+    def from_settings(cls, spark: SparkSession, or_in_memory: bool = False) -> "JdbcStore":
         """The database that `spark.tillhouse.jdbc.url` names; other keys with that prefix are options.
 
-        A single-process session without the setting gets a private in-memory Derby database.
+        With `or_in_memory`, a single-process session that lacks the setting gets a private Derby database.
         """
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
@@ -52,7 +56,7 @@ class JdbcStore:
         }
         url = options.pop("url", None)
         if url is None:
-            if spark.sparkContext.master.partition("[")[0] != "local":
+            if not or_in_memory or spark.sparkContext.master.partition("[")[0] != "local":
                 raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
             url = f"jdbc:derby:memory:tillhouse_{uuid.uuid4().hex};create=true"
         return cls(spark, url, options)
@@ -128,19 +132,18 @@ class JdbcStore:
 
     @contextmanager
     def _transaction(self) -> Iterator:
+        """One at a time, because tables that are written side by side may need the same new schema."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self._options)
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
-        try:
+        with self._lock, closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
             connection.setAutoCommit(False)
-            yield connection
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
             connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
 
 
 def _names(table: str) -> list[str]:

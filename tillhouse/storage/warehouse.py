@@ -18,6 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from tillhouse.session import job_pool
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import write_parquet
 
@@ -64,26 +65,37 @@ class Warehouse:
         self.sql_prefix = sql_prefix
         self._folder = Folder(spark, root)
         self._commit_lock = threading.Lock()
+        self._namespaces: set[str] = set()
         self.root = self._folder.path
 
     def create_namespace(self, layer: str) -> None:
         """Create a layer's folder and catalog schema if they are absent."""
+        if layer in self._namespaces:
+            return
         location = f"{self.root}/{layer}".replace("'", r"\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.sql_prefix}{layer}` LOCATION '{location}'")
         self._folder.create(layer)
+        self._namespaces.add(layer)
 
     def expose(self, table: str) -> str:
         """Point a catalog view at the table as it is now, and return the view's name for use in SQL."""
         layer, name = self._home(table).split("/")
         self.create_namespace(layer)
         view = f"`{self.sql_prefix}{layer}`.`{name}`"
-        home = f"{self.root}/{layer}/{name}"
-        files = f"parquet.`{home}/{{{','.join(self._require(table).paths)}}}` WITH ('basePath' = {home!r})"
+        home, paths = f"{self.root}/{layer}/{name}", self._require(table).paths
+        options = f"'basePath' = {home!r}, 'mergeSchema' = '{len(paths) > 1}'"
+        files = f"parquet.`{home}/{{{','.join(paths)}}}` WITH ({options})"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * EXCEPT ({_WRITE}) FROM {files}")
         return view
 
-    def tables(self, layer: str) -> list[str]:
-        """The names of a layer's tables."""
+    def expose_all(self) -> None:
+        """Bring the catalog views of all tables up to date."""
+        with job_pool(self.spark) as submit:
+            for table in self.tables():
+                submit(self.expose, table)
+
+    def tables(self, layer: str = "*") -> list[str]:
+        """The names of all tables, or of one layer's."""
         first_versions = self._folder.names(f"{layer}/*/_versions/{1:010d}.json")
         return sorted(json.loads(self._folder.read_text(name))["table"] for name in first_versions)
 
@@ -119,6 +131,10 @@ class Warehouse:
         untouched = set(map(_relative, self.read(table).inputFiles())) - set(map(_relative, files))
         self._write(table, rows, batch, lambda current: sorted(untouched))
 
+    def compact(self, table: str, partition_by: Sequence[str] = ()) -> None:
+        """Rewrite a table that many small appends have fragmented. Its rows and batch numbers stay."""
+        self._write(table, self.read(table).hint("rebalance", *partition_by), None, lambda current: [], partition_by)
+
     def unused_paths(self, table: str) -> list[str]:
         """The folders of replaced or unfinished writes, which the table as it is now does not need."""
         home = self._home(table)
