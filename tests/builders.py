@@ -30,7 +30,11 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFra
 
 def raw(spark: SparkSession, entity: Entity, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """Raw rows of an entity. Columns that a row leaves out are null, except for the lineage."""
-    blank = dict.fromkeys(entity.columns) | {"_source_file": "a.csv", "_file_extension": "csv", "_ingested_at": LOADED_AT}
+    blank = dict.fromkeys(entity.columns) | {
+        "_source_file": "a.csv",
+        "_file_extension": "csv",
+        "_ingested_at": LOADED_AT,
+    }
     return frame(spark, raw_schema(entity), [list((blank | dict(row)).values()) for row in rows])
 
 
@@ -75,7 +79,9 @@ def workbook(rows_xml: str, shared_strings: str = "", styles: str = "", properti
         "c": ("sharedStrings", "sharedStrings.xml"),
         "d": ("styles", "styles.xml"),
     }
-    links = "".join(f'<Relationship Id="{it}" Type="{_LINKS}/{kind}" Target="{to}"/>' for it, (kind, to) in targets.items())
+    links = "".join(
+        f'<Relationship Id="{it}" Type="{_LINKS}/{kind}" Target="{to}"/>' for it, (kind, to) in targets.items()
+    )
     sheets = '<sheets><sheet name="Data" r:id="b"/><sheet name="Notes" r:id="a"/></sheets>'
     parts = {
         "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}">{properties}{sheets}</workbook>',

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.definitions import definition
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 # Unrounded results of long floating-point sums. Every other column must match exactly.
 INEXACT_COLUMNS = {"score", "slope", "intercept", "cumulative_share", "mean_days", "lift"}
 
@@ -37,9 +39,9 @@ def canonical_json(text: str) -> str:
     return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows equally often, in any order."""
-    got, wanted = (Counter(rows_of(it) if isinstance(it, DataFrame) else it) for it in (actual, expected))
+    got, wanted = (Counter(rows_of(it) if isinstance(it, DataFrame | pa.Table) else it) for it in (actual, expected))
     extra, missing = got - wanted, wanted - got
     assert not extra and not missing, (
         f"{extra.total()} unexpected: {list(extra)[:3]}; {missing.total()} missing: {list(missing)[:3]}"

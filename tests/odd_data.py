@@ -27,7 +27,9 @@ def write_odd_data(folder: Path, size: int = 1500) -> str:
 
     def key(prefix: str, count: int) -> str | None:
         """One id holds a third of all rows."""
-        return dirty(f"{prefix}{0 if rng.random() < 0.35 else rng.randrange(count)}", f" {prefix}1", f"{prefix.lower()}2")
+        return dirty(
+            f"{prefix}{0 if rng.random() < 0.35 else rng.randrange(count)}", f" {prefix}1", f"{prefix.lower()}2"
+        )
 
     def moment() -> datetime:
         return datetime(2024, 12, 31, 8) - timedelta(days=rng.choice((rng.randrange(20), rng.randrange(0, 500, 20))))
@@ -51,7 +53,9 @@ def write_odd_data(folder: Path, size: int = 1500) -> str:
         return key("P", 28), name, category, number(9, 2), number(20, 2), number(50), one_of("Acme", "Brill"), active
 
     def customer() -> tuple:
-        email = one_of("none@shop.example", f"U{rng.randrange(150)}@mail.example", f"u{rng.randrange(150)}@mail.example")
+        email = one_of(
+            "none@shop.example", f"U{rng.randrange(150)}@mail.example", f"u{rng.randrange(150)}@mail.example"
+        )
         city = one_of("oslo", "OSLO ", "Bern", f"town {rng.randrange(900)}", f"town {rng.randrange(900)}")
         return key("C", 85), one_of(*_NAMES), email, city, day(), one_of("gold", "Basic")
 
@@ -67,7 +71,11 @@ def write_odd_data(folder: Path, size: int = 1500) -> str:
     ):
         records = [make() for _ in range(count)]
         rows = [(*record, f"{entity.name}.csv", "csv", moment()) for record in records + records[: count // 10]]
-        _write(folder / f"raw_{entity.name}.parquet", dict.fromkeys(entity.columns, pa.string()) | _LINEAGE, rows + rows[:9])
+        _write(
+            folder / f"raw_{entity.name}.parquet",
+            dict.fromkeys(entity.columns, pa.string()) | _LINEAGE,
+            rows + rows[:9],
+        )
 
     def document() -> str | None:
         members = {
@@ -82,24 +90,59 @@ def write_odd_data(folder: Path, size: int = 1500) -> str:
         return dirty(text, text[:-3], text + "]", "[]", "{}", json.dumps(text)) if rng.random() < 0.98 else "{"
 
     records = [(index, rng.choice(("orders", "customers")), document(), moment()) for index in range(size // 5)]
-    columns = {"record_id": pa.int64(), "entity": pa.string(), "raw_data": pa.string(), "_ingested_at": pa.timestamp("us")}
+    columns = {
+        "record_id": pa.int64(),
+        "entity": pa.string(),
+        "raw_data": pa.string(),
+        "_ingested_at": pa.timestamp("us"),
+    }
     # DuckDB takes a bare nan for a JSON number.
     _write(folder / "raw_records.parquet", columns, [row for row in records if row[2] != "\tnan "])
 
-    tables = [None, "silver.orders", "silver.orders", "silver.customers", "silver.returns", *(kpi.table for kpi in KPIS)]
+    tables = [
+        None,
+        "silver.orders",
+        "silver.orders",
+        "silver.customers",
+        "silver.returns",
+        *(kpi.table for kpi in KPIS),
+    ]
     entries = [
-        (log_id, rng.choice(("big", "big", "Big")), moment(), "any", rng.choice(tables), 9, rng.choice((None, 0, 4, 8, 9, 17)), 0, None)
+        (
+            log_id,
+            rng.choice(("big", "big", "Big")),
+            moment(),
+            "any",
+            rng.choice(tables),
+            9,
+            rng.choice((None, 0, 4, 8, 9, 17)),
+            0,
+            None,
+        )
         for log_id in rng.sample(range(-99, 400_000), size // 2)
     ]
     columns = {"log_id": pa.int64(), "warehouse": pa.string(), "run_timestamp": pa.timestamp("us")}
-    columns |= dict.fromkeys(("layer", "table_name"), pa.string()) | dict.fromkeys(("rows_in", "rows_out", "bad_rows"), pa.int64())
+    columns |= dict.fromkeys(("layer", "table_name"), pa.string()) | dict.fromkeys(
+        ("rows_in", "rows_out", "bad_rows"), pa.int64()
+    )
     _write(folder / "audit_log.parquet", columns | {"notes": pa.string()}, entries)
 
-    names = ("a/Web-Orders.CSV", "a/web orders.txt", "b/web_orders.json", "a/.csv", "a/x/y.csv", "top.csv", "a/_b.c.xls", "a/csv")
+    names = (
+        "a/Web-Orders.CSV",
+        "a/web orders.txt",
+        "b/web_orders.json",
+        "a/.csv",
+        "a/x/y.csv",
+        "top.csv",
+        "a/_b.c.xls",
+        "a/csv",
+    )
     columns = {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "file_bytes": pa.binary()}
     _write(folder / "landing_files.parquet", columns, [(name, moment(), b"id\n1") for name in names[:size]])
     return str(folder)
 
 
 def _write(path: Path, columns: dict[str, pa.DataType], rows: list[tuple]) -> None:
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], pa.schema(columns)), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], pa.schema(columns)), path
+    )

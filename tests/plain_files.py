@@ -32,7 +32,9 @@ class PlainFile(NamedTuple):
 def read_delimited(content: bytes, separator: str) -> tuple[list[str], list[dict]]:
     """Raises ValueError for an unreadable file."""
     # An unclosed quote swallows the added last line.
-    *rows, last = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig") + "\nEND", newline=""), delimiter=separator))
+    *rows, last = filter(
+        None, csv.reader(io.StringIO(content.decode("utf-8-sig") + "\nEND", newline=""), delimiter=separator)
+    )
     if last != ["END"] or not rows or max(map(len, rows)) > len(rows[0]):
         raise ValueError("unreadable")
     header = rows[0]
@@ -110,7 +112,9 @@ def plain_files(data_dir: str) -> list[PlainFile]:
 def write_raw_tables(files: list[PlainFile], folder: Path) -> str:
     """Make a data folder of the files' records, so that the SQL definitions can say what a refresh should give."""
     for entity in ENTITIES:
-        schema = pa.schema(dict.fromkeys((*entity.columns, "_source_file"), pa.string()) | {"_ingested_at": pa.timestamp("us")})
+        schema = pa.schema(
+            dict.fromkeys((*entity.columns, "_source_file"), pa.string()) | {"_ingested_at": pa.timestamp("us")}
+        )
         records = [record for file in files if file.table == entity.name for record in file.records or ()]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"raw_{entity.name}.parquet")
     return str(folder)

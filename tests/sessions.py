@@ -13,8 +13,7 @@ def local_session(folder: Path) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York -XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York -XX:ReservedCodeCacheSize=512m",
             "spark.sql.session.timeZone": "Australia/Sydney",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",

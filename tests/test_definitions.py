@@ -4,10 +4,18 @@ import pytest
 
 from tests.compare import assert_matches_definition
 from tests.odd_data import write_odd_data
+from tests.together import run_together
 from tillhouse.catalog import all_queries
 from tillhouse.definitions import defined_names
 
-DEFINED = {name: query for name, query in all_queries().items() if name in defined_names()}
+DEFINED = [name for name in all_queries() if name in defined_names()]
+
+
+@pytest.fixture(scope="module")
+def selected(request):
+    """The queries that this test run asks about."""
+    asked = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    return [name for name in DEFINED if name in asked]
 
 
 @pytest.fixture(scope="module")
@@ -15,11 +23,24 @@ def odd_data(tmp_path_factory):
     return write_odd_data(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="module")
+def sample_results(spark, selected, small_data):
+    return run_together(spark, selected, small_data)
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, selected, odd_data):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    results = run_together(spark, selected, odd_data)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return results
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, small_data, name):
-    assert_matches_definition(DEFINED[name](spark, small_data), name, small_data)
+def test_on_sample_data(sample_results, small_data, name):
+    assert_matches_definition(sample_results[name].result(), name, small_data)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_hot_keys_and_no_broadcast(spark, odd_data, as_if_large, name):
-    assert_matches_definition(DEFINED[name](spark, odd_data), name, odd_data)
+def test_on_odd_rows_with_hot_keys_and_no_broadcast(odd_results, odd_data, name):
+    assert_matches_definition(odd_results[name].result(), name, odd_data)

@@ -32,8 +32,12 @@ def test_city_counts(spark, medium_data):
 
 
 def test_a_blank_order_id_is_counted(spark):
-    customers = cleaned(spark, CUSTOMERS, [{"customer_id": "c1", "city": "oslo"}] * 2 + [{"customer_id": "c2", "city": "bern"}])
-    assert sorted(rows_of(city_estimates(customers, cleaned(spark, ORDERS, [line("")])))) == [("Bern", 1, 0, 0), ("Oslo", 1, 1, 20)]
+    customers = cleaned(
+        spark, CUSTOMERS, [{"customer_id": "c1", "city": "oslo"}] * 2 + [{"customer_id": "c2", "city": "bern"}]
+    )
+    assert sorted(
+        rows_of(city_estimates(customers, cleaned(spark, ORDERS, [line("")])))
+    ) == [("Bern", 1, 0, 0), ("Oslo", 1, 1, 20)]
 
 
 def test_rolling_buyers(spark, medium_data, orders):

@@ -92,8 +92,14 @@ def test_margin_needs_both_prices_and_a_price_to_divide_by(spark):
 def test_sums_are_exact_and_survive_absurd_amounts(spark):
     rows = [("small", 0.1)] * 1000 + [("none", None), ("absurd", 1e300), ("absurd", 1.0)]
     amount = F.col("amount")
-    sums = frame(spark, "kind string, amount double", rows).groupBy("kind").agg(money.money_sum(amount), money.decimal_sum(amount))
-    assert {row[0]: row[1:] for row in sums.collect()} == {"small": (100.0, 100.0), "none": (0, 0), "absurd": (1e300, 1e300)}
+    sums = frame(spark, "kind string, amount double", rows).groupBy("kind").agg(
+        money.money_sum(amount), money.decimal_sum(amount)
+    )
+    assert {row[0]: row[1:] for row in sums.collect()} == {
+        "small": (100.0, 100.0),
+        "none": (0, 0),
+        "absurd": (1e300, 1e300),
+    }
 
 
 def test_table_names(spark):
@@ -107,7 +113,8 @@ def on_documents(spark, build, texts):
 
 
 def test_json_field(spark):
-    values = {'"x\\n"': "x\n", '""': "", "1.50": "1.50", "-1E3": "-1E3", "true": "true", "null": None, '[1, "a"]': '[1,"a"]'}
+    values = {'"x\\n"': "x\n", '""': "", "null": None, '[1, "a"]': '[1,"a"]'}
+    values |= {it: it for it in ("1.50", "-1E3", "-0", "100", "0.00000001", "-0.5", "9" * 20, "9" * 40, "true")}
     cases = {f'{{"s": "1 \\" 2", "a": {{"b.c": {written}}}}}': value for written, value in values.items()}
     cases['{"a": {"b.c": 1, "b.c": 2.0}}'] = "2.0"
     cases |= dict.fromkeys(['{"a": {"B.c": 1}}', '{"a": "{\\"b.c\\": 1}"}', '[{"a": {"b.c": 1}}]', "", None])
@@ -123,17 +130,29 @@ def test_json_type(spark):
 
 def contains(document, fragment):
     if isinstance(fragment, dict):
-        return isinstance(document, dict) and all(key in document and contains(document[key], it) for key, it in fragment.items())
+        return isinstance(document, dict) and all(
+            key in document and contains(document[key], it) for key, it in fragment.items()
+        )
     if isinstance(fragment, list):
         return isinstance(document, list) and all(any(contains(element, it) for element in document) for it in fragment)
     return document == fragment and isinstance(document, bool) == isinstance(fragment, bool)
 
 
 @pytest.mark.parametrize(
-    "fragment", [{}, [], 1, {"a": None}, {"a": "1"}, {"a": True}, {"a": [1, "x"]}, {"it's": [{"a": 1.0}]}, [[1]], {"a": 2**60}]
+    "fragment",
+    [{}, [], 1, {"a": None}, {"a": "1"}, {"a": True}, {"a": [1, "x"]}, {"it's": [{"a": 1.0}]}, [[1]], {"a": 2**60}],
 )
 def test_json_contains_agrees_with_brute_force(spark, fragment):
     scalars = [1, 1.0, "1", "x", True, None, 2**60, 2**60 + 1, [], {}, [1], [[1, 2]], ["x", 2, 1], [{"a": 1, "b": 2}]]
     texts = {json.dumps(it): it for value in scalars for it in (value, {"a": value, "z": 0}, {"it's": value})}
     expected = {source: contains(document, fragment) for source, document in texts.items()} | {"{": False}
     assert on_documents(spark, lambda it: documents.json_contains(it, fragment), expected) == expected
+
+
+def test_find_documents_sees_through_escapes(spark):
+    escaped = '{"st' + chr(92) + 'u0061tus": "a' + chr(92) + '/b"}'
+    texts = ['{"status": "a/b"}', escaped, '{"status": "a", "note": "a/b"}', '{"status": "a/b"', None]
+    found = documents.find_documents(
+        frame(spark, "source string", [(it,) for it in texts]), "source", {"status": "a/b"}
+    )
+    assert [row.source for row in found.select("source").collect()] == texts[:2]

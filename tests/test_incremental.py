@@ -15,7 +15,11 @@ from tillhouse.plans.incremental import DAILY_TABLE, ORDERS_TABLE, apply_order_b
 from tillhouse.plans.masters import CUSTOMER_MASTER, ORDER_LINE_MASTER, PRODUCT_MASTER
 from tillhouse.storage.warehouse import Batch
 
-MASTERS = {"upsert_order_lines": ORDER_LINE_MASTER, "upsert_products": PRODUCT_MASTER, "upsert_customers": CUSTOMER_MASTER}
+MASTERS = {
+    "upsert_order_lines": ORDER_LINE_MASTER,
+    "upsert_products": PRODUCT_MASTER,
+    "upsert_customers": CUSTOMER_MASTER,
+}
 
 
 @pytest.mark.parametrize("name", MASTERS)

@@ -7,12 +7,10 @@ import pytest
 
 from tests.compare import assert_matches_definition, assert_same_rows, canonical_json, defined_result, rows_of
 from tests.plain_files import plain_files, write_raw_tables
+from tests.together import run_together
+from tillhouse.catalog import all_queries
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
-from tillhouse.plans import queries as plans
-from tillhouse.quality.queries import landing_schema_drift
-from tillhouse.sources import queries as sources
 from tillhouse.sources.landing import ROUTES
-from tillhouse.streaming.queries import stream_landing_files
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +23,13 @@ def landed_records(files, tmp_path_factory):
     return write_raw_tables(files, tmp_path_factory.mktemp("landed"))
 
 
+@pytest.fixture(scope="module")
+def result(spark, medium_data):
+    about_files = ("full_refresh", "stream_landing", "bronze_", "scan_", "add_lineage", "landing_schema")
+    results = run_together(spark, [name for name in all_queries() if name.startswith(about_files)], medium_data)
+    return lambda name: results[name].result()
+
+
 def records_of(files, entity, extensions):
     chosen = [file for file in files if file.table == entity.name and file.extension in extensions]
     return [(file, index, record) for file in chosen for index, record in enumerate(file.records or ())]
@@ -41,35 +46,35 @@ def bronze_audit(files, extensions=ROUTES):
 @pytest.mark.parametrize(
     ("query", "entity", "extensions"),
     [
-        (sources.scan_by_extension, ORDERS, ROUTES),
-        (sources.scan_csv, ORDERS, ["csv"]),
-        (sources.scan_pipe_text, RETURNS, ["txt"]),
-        (sources.scan_json, CUSTOMERS, ["json"]),
-        (sources.scan_excel, PRODUCTS, ["xlsx", "xls"]),
+        ("scan_by_extension", ORDERS, ROUTES),
+        ("scan_csv", ORDERS, ["csv"]),
+        ("scan_pipe_text", RETURNS, ["txt"]),
+        ("scan_json", CUSTOMERS, ["json"]),
+        ("scan_excel", PRODUCTS, ["xlsx", "xls"]),
     ],
 )
-def test_scans(spark, medium_data, files, query, entity, extensions):
+def test_scans(result, files, query, entity, extensions):
     found = records_of(files, entity, extensions)
     expected = [(file.path, *map(record.get, entity.columns), file.extension) for file, _, record in found]
-    assert_same_rows(query(spark, medium_data), expected)
+    assert_same_rows(result(query), expected)
 
 
-def test_lineage(spark, medium_data, files):
+def test_lineage(result, files):
     found = records_of(files, ORDERS, ROUTES)
     expected = [(*map(record.get, ORDERS.key), file.path, file.name, file.extension) for file, _, record in found]
-    assert_same_rows(sources.add_lineage(spark, medium_data), expected)
+    assert_same_rows(result("add_lineage"), expected)
 
 
 @pytest.mark.parametrize(
     ("query", "entity", "extensions"),
     [
-        (plans.bronze_orders_csv, ORDERS, ["csv"]),
-        (plans.bronze_products_workbook, PRODUCTS, ["xlsx", "xls"]),
-        (plans.bronze_customers_json, CUSTOMERS, ["json"]),
-        (plans.bronze_returns_text, RETURNS, ["txt"]),
+        ("bronze_orders_csv", ORDERS, ["csv"]),
+        ("bronze_products_workbook", PRODUCTS, ["xlsx", "xls"]),
+        ("bronze_customers_json", CUSTOMERS, ["json"]),
+        ("bronze_returns_text", RETURNS, ["txt"]),
     ],
 )
-def test_bronze_entities(spark, medium_data, files, query, entity, extensions):
+def test_bronze_entities(result, files, query, entity, extensions):
     def document(file, index, record):
         if file.extension not in ("json", "txt"):
             return []
@@ -80,21 +85,23 @@ def test_bronze_entities(spark, medium_data, files, query, entity, extensions):
         (file.path, *map(record.get, entity.columns), *document(file, index, record), file.name, file.extension)
         for file, index, record in records_of(files, entity, extensions)
     ]
-    assert_same_rows(query(spark, medium_data), expected)
+    assert_same_rows(result(query), expected)
 
 
-def test_bronze_routes(spark, medium_data, files):
-    assert_same_rows(plans.bronze_structured(spark, medium_data), bronze_audit(files, ["csv", "xlsx", "xls"]))
-    assert_same_rows(plans.bronze_semistructured(spark, medium_data), bronze_audit(files, ["json", "txt"]))
+def test_bronze_routes(result, files):
+    assert_same_rows(result("bronze_structured"), bronze_audit(files, ["csv", "xlsx", "xls"]))
+    assert_same_rows(result("bronze_semistructured"), bronze_audit(files, ["json", "txt"]))
 
 
-def test_bronze_folder_reports_every_file(spark, medium_data, files):
-    reported = [(*row[:4], row[4] is None) for row in rows_of(plans.bronze_folder(spark, medium_data))]
-    expected = [(it.path, it.table, it.records is not None, len(it.records or ()), it.records is not None) for it in files]
+def test_bronze_folder_reports_every_file(result, files):
+    reported = [(*row[:4], row[4] is None) for row in rows_of(result("bronze_folder"))]
+    expected = [
+        (it.path, it.table, it.records is not None, len(it.records or ()), it.records is not None) for it in files
+    ]
     assert_same_rows(reported, expected)
 
 
-def test_streamed_files_fill_the_same_tables(spark, medium_data, files):
+def test_streamed_files_fill_the_same_tables(result, files):
     by_table = defaultdict(list)
     for file in files:
         by_table[file.table].append(file.records)
@@ -102,31 +109,33 @@ def test_streamed_files_fill_the_same_tables(spark, medium_data, files):
         (table, len(loads) - loads.count(None), loads.count(None), sum(len(records or ()) for records in loads))
         for table, loads in by_table.items()
     ]
-    assert_same_rows(stream_landing_files(spark, medium_data), expected)
+    assert_same_rows(result("stream_landing_files"), expected)
 
 
-def test_schema_drift(spark, medium_data, files):
+def test_schema_drift(result, files):
     loaded = Counter(file.table for file in files if file.records is not None)
     sightings = defaultdict(list)
     for file in files:
         for name in set(file.columns):
             sightings[file.table, name].append(file.modified_at)
     expected = [(table, name, len(it), loaded[table], min(it), max(it)) for (table, name), it in sightings.items()]
-    assert_same_rows(landing_schema_drift(spark, medium_data), expected)
+    assert_same_rows(result("landing_schema_drift"), expected)
 
 
-def test_full_refresh_audits_every_table(spark, medium_data, files, landed_records):
-    log = sorted(rows_of(plans.full_refresh(spark, medium_data)))
-    later = [row[:5] for name in ("silver_refresh", "gold_refresh") for row in rows_of(defined_result(name, landed_records))]
+def test_full_refresh_audits_every_table(result, files, landed_records):
+    log = sorted(rows_of(result("full_refresh")))
+    later = [
+        row[:5] for name in ("silver_refresh", "gold_refresh") for row in rows_of(defined_result(name, landed_records))
+    ]
     assert_same_rows([row[1:] for row in log], bronze_audit(files) + later)
     assert [row[0] for row in log] == list(range(1, len(log) + 1))
     layers = [row[1] for row in log]
     assert layers == sorted(layers, key=["bronze", "silver", "gold"].index)
 
 
-def test_rerun_equals_one_run_over_all_files(spark, medium_data, landed_records):
-    assert_matches_definition(plans.full_refresh_rerun(spark, medium_data), "daily_revenue_summary", landed_records)
+def test_rerun_equals_one_run_over_all_files(result, landed_records):
+    assert_matches_definition(result("full_refresh_rerun"), "daily_revenue_summary", landed_records)
 
 
-def test_restart_equals_an_undisturbed_run(spark, medium_data, landed_records):
-    assert_matches_definition(plans.full_refresh_restart(spark, medium_data), "customer_lifetime_value", landed_records)
+def test_restart_equals_an_undisturbed_run(result, landed_records):
+    assert_matches_definition(result("full_refresh_restart"), "customer_lifetime_value", landed_records)

@@ -46,7 +46,9 @@ def orders(medium_data):
 
 def test_return_risk_ranks_and_is_calibrated(spark, medium_data):
     scored = as_pandas(queries.return_risk_model(spark, medium_data))
-    lines = defined_result("upsert_order_lines", medium_data).to_pandas().query("order_date >= '2024-07-01' and order_id != ''")
+    lines = defined_result("upsert_order_lines", medium_data).to_pandas().query(
+        "order_date >= '2024-07-01' and order_id != ''"
+    )
     returned = set(rows_of(defined_result("silver_returns", medium_data).select(["order_id", "product_id"])))
     expected = [(*key, key in returned) for key in zip(lines.order_id, lines.product_id, strict=True)]
     assert_same_rows(scored.iloc[:, :3].itertuples(index=False, name=None), expected)
@@ -66,7 +68,9 @@ def test_return_risk_ignores_the_returns_of_scored_lines(spark, small_data):
 
 def test_repeat_purchase_ranks_and_is_calibrated(spark, medium_data, orders):
     scored = as_pandas(queries.repeat_purchase_model(spark, medium_data))
-    prior = orders.query("order_date < '2024-10-01' and customer_id != 'UNKNOWN'").groupby("customer_id").order_id.nunique()
+    prior = orders.query(
+        "order_date < '2024-10-01' and customer_id != 'UNKNOWN'"
+    ).groupby("customer_id").order_id.nunique()
     again = set(orders.query("'2024-10-01' <= order_date < '2025-01-01'").customer_id)
     expected = [(customer, count, customer in again) for customer, count in prior.items()]
     assert_same_rows(scored.iloc[:, :3].itertuples(index=False, name=None), expected)
@@ -90,13 +94,22 @@ def test_forecast_beats_repeating_the_last_week(spark, medium_data):
     cells = [(category, start + timedelta(offset)) for category in categories for offset in range(28)]
     assert_same_rows([row[:3] for row in forecast], [(*cell, daily.get(cell, 0)) for cell in cells])
     assert all(0 <= row[3] < np.inf for row in forecast)
-    naive = sum(abs(daily.get((it, start + timedelta((day - start).days % 7 - 7)), 0) - real) for it, day, real, _ in forecast)
+    naive = sum(
+        abs(daily.get((it, start + timedelta((day - start).days % 7 - 7)), 0) - real) for it, day, real, _ in forecast
+    )
     assert sum(abs(predicted - real) for *_, real, predicted in forecast) < naive
 
 
 def test_forecast_of_a_sparse_history_ignores_the_future(spark):
-    rows = [("old", date(1970, 1, 1), 5.0), ("loss", date(2024, 5, 1), -9.0), ("loss", date(2024, 6, 2), 1e9), ("new", date(2024, 6, 1), 1.0)]
-    forecast = forecast_revenue(frame(spark, "category string, order_date date, revenue double", rows), date(2024, 6, 1), 2)
+    rows = [
+        ("old", date(1970, 1, 1), 5.0),
+        ("loss", date(2024, 5, 1), -9.0),
+        ("loss", date(2024, 6, 2), 1e9),
+        ("new", date(2024, 6, 1), 1.0),
+    ]
+    forecast = forecast_revenue(
+        frame(spark, "category string, order_date date, revenue double", rows), date(2024, 6, 1), 2
+    )
     assert_same_rows(forecast.drop("order_date"), [("old", 0, 0), ("old", 0, 0), ("loss", 0, 0), ("loss", 1e9, 0)])
 
 
@@ -115,7 +128,9 @@ def test_segments_are_tight_and_settled(spark, medium_data):
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 5])
 def test_as_many_segments_are_used_as_there_are_distinct_buyers(spark, distinct):
-    rows = [(f"c{index}-{copy}", 9, 1, float(index)) for index in range(distinct) for copy in range(1 if index else 200)]
+    rows = [
+        (f"c{index}-{copy}", 9, 1, float(index)) for index in range(distinct) for copy in range(1 if index else 200)
+    ]
     segments = {row[3:] for row in rows_of(segment_buyers(frame(spark, MEASURES, rows)))}
     assert len(segments) == len({segment for _, segment in segments}) == distinct
 
@@ -141,8 +156,12 @@ def test_recommendations_are_personal_and_hit_about_as_often_as_best_sellers(spa
 
 
 def test_recommendations_are_short_only_when_the_catalogue_runs_out(spark):
-    lines = [line("o1", "all", f"p{index}") for index in range(14)] + [line("o2", "most", f"p{index}") for index in range(11)]
-    offers = rows_of(recommend_products(cleaned(spark, ORDERS, [*lines, line("o3", "one", "p0"), line("o4", "", "p99")])))
+    lines = [line("o1", "all", f"p{index}") for index in range(14)] + [
+        line("o2", "most", f"p{index}") for index in range(11)
+    ]
+    offers = rows_of(
+        recommend_products(cleaned(spark, ORDERS, [*lines, line("o3", "one", "p0"), line("o4", "", "p99")]))
+    )
     assert Counter(customer for customer, *_ in offers) == {"most": 3, "one": 10}
 
 
@@ -155,21 +174,42 @@ def test_categories_of_held_out_products_are_recovered(spark, medium_data):
 
 
 def test_categories_ignore_case_and_fall_back_to_the_commonest(spark):
-    known = [("1", "Tin Mug", None, "Cups"), ("2", "Red Pen", None, "Pens"), ("3", "Ink Pen", None, "Pens"), ("4", "Mug", None, "Cups")]
-    training = frame(spark, "product_id string, product_name string, supplier string, category string", [*known, ("5", "Nib", None, "Pens")])
-    asked = frame(spark, "product_id string, product_name string, supplier string", [("a", "tin MUG", None), ("b", "42", "New")])
+    known = [
+        ("1", "Tin Mug", None, "Cups"),
+        ("2", "Red Pen", None, "Pens"),
+        ("3", "Ink Pen", None, "Pens"),
+        ("4", "Mug", None, "Cups"),
+    ]
+    training = frame(
+        spark,
+        "product_id string, product_name string, supplier string, category string",
+        [*known, ("5", "Nib", None, "Pens")],
+    )
+    asked = frame(
+        spark, "product_id string, product_name string, supplier string", [("a", "tin MUG", None), ("b", "42", "New")]
+    )
     assert_same_rows(predict_categories(training, asked), [("a", "Cups"), ("b", "Pens")])
 
 
 def test_planted_refund_abusers_score_highest(spark):
-    accounts = {f"shopper{index}": ("mug" if index % 2 else "shoe", 10, 1 if index % 2 else 5, "10") for index in range(30)}
-    accounts |= {"wholesaler": ("shoe", 200, 100, "10"), "serial": ("mug", 10, 8, "10"), "greedy": ("shoe", 10, 5, "30")}
+    accounts = {
+        f"shopper{index}": ("mug" if index % 2 else "shoe", 10, 1 if index % 2 else 5, "10") for index in range(30)
+    }
+    accounts |= {
+        "wholesaler": ("shoe", 200, 100, "10"),
+        "serial": ("mug", 10, 8, "10"),
+        "greedy": ("shoe", 10, 5, "30"),
+    }
     lines, returns = [], []
     for customer, (product, bought, returned, refund) in accounts.items():
         lines += [line(f"{customer}-{index}", customer, product) for index in range(bought)]
         claim = {"product_id": product, "return_date": "2024-02-01", "refund_amount": refund}
-        returns += [claim | {"return_id": f"r{index}", "order_id": f"{customer}-{index}"} for index in range(returned)] * 2
-    products = cleaned(spark, PRODUCTS, [{"product_id": it, "product_name": it, "category": it} for it in ("mug", "shoe")])
+        returns += [
+            claim | {"return_id": f"r{index}", "order_id": f"{customer}-{index}"} for index in range(returned)
+        ] * 2
+    products = cleaned(
+        spark, PRODUCTS, [{"product_id": it, "product_name": it, "category": it} for it in ("mug", "shoe")]
+    )
     inputs = cleaned(spark, ORDERS, lines), cleaned(spark, RETURNS, returns), products, cleaned(spark, CUSTOMERS, [])
     scores = score_refund_behaviour(*inputs).collect()
     assert len(scores) == len(accounts)

@@ -93,9 +93,11 @@ def test_join_as_of(spark):
 def test_count_reachable(spark, hubs):
     rng = random.Random(7)
     links = {(rng.randrange(150), rng.randrange(3, 200)) for _ in range(400)}
-    links |= {(group, hub) for hub in range(hubs) for group in rng.sample(range(150), 100)}
+    links |= {(group, hub) for hub in range(hubs) for group in rng.sample(range(150), 130)}
     members = [(rng.choice([0, 1, rng.randrange(3, 220)]), rng.randrange(300)) for _ in range(900)]
-    reached = Counter(group for group, _ in {(group, it) for group, via in links for other, it in members if via == other})
+    reached = Counter(
+        group for group, _ in {(group, it) for group, via in links for other, it in members if via == other}
+    )
     frames = frame(spark, "g int, v int", sorted(links)), frame(spark, "v int, m int", members)
     assert_same_rows(count_reachable(*frames, "g", "v", "m"), reached.items())
 
@@ -118,7 +120,9 @@ def test_pairs_within_one_edit(spark):
         start = next((index for index, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
         return a[start + 1 :] in (b[start:], b[start + 1 :]) or a[start:] == b[start + 1 :]
 
-    expected = [(a[0], b[0], a[1], int(a[2] != b[2])) for a, b in combinations(rows, 2) if a[1] == b[1] and is_close(a[2], b[2])]
+    expected = [
+        (a[0], b[0], a[1], int(a[2] != b[2])) for a, b in combinations(rows, 2) if a[1] == b[1] and is_close(a[2], b[2])
+    ]
     odd = [(900, None, "a"), (901, None, "a"), (902, "here", None)]
     found = pairs_within_one_edit(frame(spark, "id int, place string, name string", rows + odd), "id", "place", "name")
     assert_same_rows(found, expected)
@@ -128,7 +132,10 @@ def test_pairs_within_one_edit(spark):
 def baskets():
     rng = random.Random(10)
     sizes = [30, 30, 25, 12, 12, 9, 7] + [rng.randint(1, 5) for _ in range(90)]
-    return {f"o{index}": sorted(f"p{it}" for it in rng.sample(range(max(size, 14)), size)) for index, size in enumerate(sizes)}
+    return {
+        f"o{index}": sorted(f"p{it}" for it in rng.sample(range(max(size, 14)), size))
+        for index, size in enumerate(sizes)
+    }
 
 
 def entries_of(spark, baskets):

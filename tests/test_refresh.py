@@ -133,12 +133,17 @@ def test_previews_show_whole_rows(refreshed):
 
 def test_a_rerun_replaces_tables_and_extends_the_log(warehouse, landing, tmp_path):
     refresh(Run(warehouse), landing)
-    land(tmp_path, {"friday/Orders.json": '[{"order_id": 6, "product_id": "rope", "unit_price": 1.5, "order_date": "2024/3/2"}]'})
+    land(
+        tmp_path,
+        {"friday/Orders.json": '[{"order_id": 6, "product_id": "rope", "unit_price": 1.5, "order_date": "2024/3/2"}]'},
+    )
     rerun = Run(warehouse)
     report = refresh(rerun, landing, resume=True)
     assert len(statuses(rerun, "written")) == 13
     assert [entry.log_id for entry in report.audit.collect()] == list(range(1, 27))
-    assert_same_rows(warehouse.read("gold.daily_revenue_summary").select("total_orders", "gross_revenue"), [(2, 260), (2, 101.5)])
+    assert_same_rows(
+        warehouse.read("gold.daily_revenue_summary").select("total_orders", "gross_revenue"), [(2, 260), (2, 101.5)]
+    )
 
 
 @pytest.mark.parametrize("table", ["bronze.products", "silver.customers", "gold.city_revenue_summary"])

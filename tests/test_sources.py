@@ -116,7 +116,13 @@ def test_workbook_cells(spark, tmp_path):
     )
     content = workbook(sheet_rows([list("abcdefg")]) + cells, strings, styles)
     mac = workbook(sheet_rows([["a"]]) + '<row><c s="1"><v>1</v></c></row>', "", styles, '<workbookPr date1904="1"/>')
-    files = {"stock.xlsx": content, "mac.XLSX": mac, "void.xlsx": workbook(""), "cut.xlsx": content[:-40], "old.xls": b"\xd0\xcf"}
+    files = {
+        "stock.xlsx": content,
+        "mac.XLSX": mac,
+        "void.xlsx": workbook(""),
+        "cut.xlsx": content[:-40],
+        "old.xls": b"\xd0\xcf",
+    }
     decoded = decode(spark, tmp_path, files)
     assert unreadable(decoded) == {"cut.xlsx", "old.xls"}
     assert [list(row.values()) for row in values(decoded, "stock")] == [
@@ -138,7 +144,9 @@ def test_formats_fill_one_table_and_only_semi_structured_records_have_documents(
             (None, None, None, "4", '{"d":4}', "json"),
         ],
     )
-    assert ("1", "", None, None, '{"a":"1","b":""}', "csv") in rows_of(decoded.records("web_orders", documents=True).select(*shown))
+    assert ("1", "", None, None, '{"a":"1","b":""}', "csv") in rows_of(
+        decoded.records("web_orders", documents=True).select(*shown)
+    )
 
 
 def test_any_archived_name_survives_unpacking_and_stays_inside_the_folder(spark, tmp_path):

@@ -70,7 +70,12 @@ def test_partitions_of_all_appends_are_pruned(spark, warehouse):
 
 def test_database_round_trip(spark):
     schema = "text string, moment timestamp_ntz, amount double, flag boolean"
-    moments = [datetime(2024, 10, 6, 2, 30), datetime(2024, 11, 3, 1, 30), datetime(2024, 11, 3, 5, 30), datetime(1970, 1, 1)]
+    moments = [
+        datetime(2024, 10, 6, 2, 30),
+        datetime(2024, 11, 3, 1, 30),
+        datetime(2024, 11, 3, 5, 30),
+        datetime(1970, 1, 1),
+    ]
     texts = ["", " padded ", "Жカ😀", "long " * 20_000]
     rows = [(text, moment, 0.1, True) for text, moment in zip(texts, moments, strict=True)] * 2 + [(None,) * 4]
     database = JdbcStore.from_settings(spark, or_in_memory=True)

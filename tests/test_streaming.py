@@ -76,7 +76,9 @@ def test_order_streams_lose_and_double_nothing(spark, warehouse, tmp_path, name)
     assert_matches_definition(drop_metadata(warehouse.read(table)), name, data_dir)
     if table == orders.SILVER_TABLE:
         stored = [warehouse.read(it).count() for it in (table, "quarantine.orders")]
-        audited = warehouse.read(LOG_TABLE).agg(F.count_distinct("log_id"), *map(F.sum, ("rows_in", "rows_out", "bad_rows")))
+        audited = warehouse.read(LOG_TABLE).agg(
+            F.count_distinct("log_id"), *map(F.sum, ("rows_in", "rows_out", "bad_rows"))
+        )
         assert rows_of(audited) == [(3, read_declared(spark, data_dir, ORDERS).count(), *stored)]
 
 

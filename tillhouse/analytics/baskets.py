@@ -5,7 +5,6 @@ Baskets stay as (order_id, product_id) entries and are never gathered into one r
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from tillhouse.storage.scratch import materialize
 # Above this many products, pairing up a basket costs more than looking products up in it.
 LARGE_BASKET = 256
 
+_PAIR = ("product_a", "product_b")
 _ITERATIONS_PER_CUT = 5
 
 
@@ -28,44 +28,42 @@ def basket_entries(orders: DataFrame) -> DataFrame:
 
 def product_pairs(entries: DataFrame, min_baskets: int = 3, large_basket: int = LARGE_BASKET) -> DataFrame:
     """The pairs product_a < product_b that share at least `min_baskets` baskets, with their lift over chance."""
-    popularity = entries.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    popularity = materialize(popularity.where(F.col("baskets") >= min_baskets), "popularity")
-    pairs = _shared_baskets(lookup(entries, popularity, "product_id", "left_semi"), min_baskets, large_basket)
-    described = enrich(
-        pairs, {"product_a": popularity.toDF("product_a", "baskets_a"), "product_b": popularity.toDF("product_b", "baskets_b")}
-    )
-    all_baskets = entries.agg(F.count_distinct("order_id")).scalar()
-    lift = F.col("baskets").cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return described.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+    sizes = entries.groupBy("order_id").agg(F.count("*").alias("size"))
+    all_baskets, large_baskets = sizes.agg(F.count("*"), F.count_if(F.col("size") > large_basket)).first()
+    if large_baskets:
+        large = materialize(sizes.where(F.col("size") > large_basket), "large-baskets")
+        pairs = _meetings_with_large_baskets(entries, lookup(entries, large, "order_id", "inner"), min_baskets)
+    else:
+        pairs = _meetings(entries)
+    pairs = materialize(pairs.where(F.col("baskets") >= min_baskets), "pairs")
+    popularity = entries.groupBy("product_id").count()
+    described = enrich(pairs, {f"product_{it}": popularity.toDF(f"product_{it}", f"baskets_{it}") for it in "ab"})
+    lift = F.col("baskets") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return described.select(*_PAIR, "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    first, second = (entries.select("order_id", F.col("product_id").alias(side)) for side in _PAIR)
+    together = match_all(first, second, "order_id").where(F.col("product_a") < F.col("product_b"))
+    return together.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
 
 
-def _shared_baskets(entries: DataFrame, minimum: int, large_basket: int) -> DataFrame:
-    """Count exactly, by prefix filtering, without pairing up the largest baskets.
+def _meetings_with_large_baskets(entries: DataFrame, in_large: DataFrame, minimum: int) -> DataFrame:
+    """Exact counts of all pairs that reach `minimum`, by prefix filtering, without pairing up the largest baskets.
 
     Each product sets its `minimum - 1` largest baskets aside. A pair that shares `minimum` baskets still
     meets in the smallest of them, and is then looked up in the baskets that either product set aside.
     """
-    enough = F.col("baskets") >= minimum
-    large = entries.groupBy("order_id").count().where(F.col("count") > large_basket)
-    if large.isEmpty():
-        return _meetings(entries).where(enough)
-
-    sized = lookup(entries, materialize(large, "large-baskets"), "order_id", "inner")
-    aside = top_per_group(sized, ["product_id"], [F.desc("count"), "order_id"], minimum - 1, "rank")
+    in_large = materialize(in_large, "large-entries")
+    aside = top_per_group(in_large, ["product_id"], [F.desc("size"), "order_id"], minimum - 1, "rank")
     aside = materialize(aside.select("order_id", "product_id"), "set-aside")
-    met = materialize(_meetings(entries.join(aside, aside.columns, "left_anti")), "meetings")
-    pair = ["product_a", "product_b"]
-    to_check = union_all([lookup(met.select(*pair), aside.toDF("order_id", side), side, "inner") for side in pair]).distinct()
-    for side in pair:
-        to_check = to_check.join(sized.select("order_id", F.col("product_id").alias(side)), ["order_id", side])
-    counted = met.unionByName(to_check.select(*pair, F.lit(1).alias("baskets")))
-    return counted.groupBy(*pair).agg(F.sum("baskets").alias("baskets")).where(enough)
-
-
-def _meetings(entries: DataFrame) -> DataFrame:
-    first, second = (entries.select("order_id", F.col("product_id").alias(it)) for it in ("product_a", "product_b"))
-    together = match_all(first, second, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return together.groupBy("product_a", "product_b").agg(F.count("*").alias("baskets"))
+    remaining = materialize(entries.join(aside, aside.columns, "left_anti"), "remaining-entries")
+    met = materialize(_meetings(remaining), "meetings")
+    unchecked = [lookup(met.select(*_PAIR), aside.toDF("order_id", side), side, "inner") for side in _PAIR]
+    holds = {("order_id", side): in_large.select("order_id", F.col("product_id").alias(side)) for side in _PAIR}
+    confirmed = enrich(materialize(union_all(unchecked).distinct(), "unchecked"), holds, "left_semi")
+    counted = met.unionByName(confirmed.select(*_PAIR, F.lit(1).alias("baskets")))
+    return counted.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
 def frequent_sets(entries: DataFrame, min_baskets: int = 5, one_in: int = 2000, max_size: int = 4) -> DataFrame:
@@ -81,9 +79,9 @@ def frequent_sets(entries: DataFrame, min_baskets: int = 5, one_in: int = 2000,
     while True:
         counted = found.groupBy(*items).agg(F.count("*").alias("baskets"))
         frequent = materialize(counted.where(F.col("baskets") >= minimum), "frequent")
-        levels.append(frequent.select(F.array(*items).alias("product_ids"), F.lit(len(items)).alias("set_size"), "baskets"))
+        levels.append(frequent.select(F.array(*items).alias("product_ids"), "baskets"))
         if len(items) == max_size:
-            return union_all(levels[1:])
+            return union_all(levels[1:]).select("product_ids", F.size("product_ids").alias("set_size"), "baskets")
         kept = materialize(lookup(found, frequent, items, "left_semi"), "occurrences")
         last, added = items[-1], f"item_{len(items) + 1}"
         siblings = match_all(kept, kept.withColumnRenamed(last, added), ["order_id", *items[:-1]])
@@ -104,7 +102,9 @@ def copurchase_rank(entries: DataFrame, iterations: int = 20, damping: float = 0
 
     # A product also pays into a pool of its own, from which it draws back its payments to its baskets.
     in_baskets = shared.select("product_id", F.concat(F.lit("b"), "order_id").alias("pool"), F.lit(1).alias("draws"))
-    in_own_pool = products.select("product_id", F.concat(F.lit("p"), "product_id").alias("pool"), (-F.col("baskets")).alias("draws"))
+    in_own_pool = products.select(
+        "product_id", F.concat(F.lit("p"), "product_id").alias("pool"), (-F.col("baskets")).alias("draws")
+    )
     flows = materialize(lookup(in_baskets.unionByName(in_own_pool), products.drop("baskets"), "product_id"), "flows")
     hot_products, hot_pools = HotKeys.find(flows, ["product_id"]), HotKeys.find(flows, ["pool"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import UNKNOWN_CUSTOMER
 from tillhouse.functions.dates import calendar_day, calendar_month
-from tillhouse.functions.money import cents, money_sum
+from tillhouse.functions.money import money_sum, revenue_cents
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import in_sorted_blocks, total_before, with_running
@@ -45,8 +45,10 @@ def _quintiles(rows: DataFrame, measures: Mapping[str, Column]) -> dict[str, Col
     ranked = with_running(blocks, ["name"], ["value"], F.col("block"), worse=total_before(F.col("count")))
     score = (1 + F.floor(5 * F.col("worse") / max(rows.count(), 1))).alias("score")
     starts = ranked.groupBy("name", score).agg(F.min("value").alias("value")).collect()
-    reached = {name: [F.when(it >= row.value, row.score) for row in starts if row.name == name] for name, it in measures.items()}
-    return {name: F.array_max(F.array(F.lit(1), *scores)) for name, scores in reached.items()}
+    scores = dict.fromkeys(measures, F.lit(1))
+    for name, reached, value in sorted(starts):
+        scores[name] = F.when(measures[name] >= value, reached).otherwise(scores[name])
+    return scores
 
 
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     members = customers.select("customer_id", calendar_month("signup_date").alias("cohort_month")).dropna()
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     monthly = orders.groupBy("customer_id", calendar_month("order_date").alias("month")).agg(
-        F.sum(cents(F.col("net_revenue"))).alias("cents")
+        revenue_cents()
     )
     activity = (
         monthly.join(members, "customer_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import UNKNOWN_CUSTOMER
 from tillhouse.functions.dates import calendar_day, calendar_month
-from tillhouse.functions.money import cents, money_sum, sum_or_zero
+from tillhouse.functions.money import money_sum, revenue_cents, sum_or_zero
 from tillhouse.plans.kpis import city_listings
 
 # 2^14 registers: at most 16 KiB a sketch, with a standard error of 0.8%.
@@ -22,7 +22,7 @@ def _distinct_sketch(name: str) -> Column:
 def city_estimates(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The city KPI with estimated distinct counts and exact revenue. No order line is shuffled or joined."""
     buyers = orders.groupBy("customer_id").agg(
-        _distinct_sketch("order_id").alias("orders"), F.sum(cents(F.col("net_revenue"))).alias("cents")
+        _distinct_sketch("order_id").alias("orders"), revenue_cents()
     )
     return (
         city_listings(customers)
@@ -80,7 +80,9 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     """
     most = round(2 / share)
     sketches = [F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(25 * most)) for name in columns]
-    summary = rows.agg(F.count("*").alias("total_rows"), F.map_from_arrays(F.lit(list(columns)), F.array(*sketches)).alias("top"))
+    summary = rows.agg(
+        F.count("*").alias("total_rows"), F.map_from_arrays(F.lit(list(columns)), F.array(*sketches)).alias("top")
+    )
     return (
         summary.select("total_rows", F.explode("top").alias("column_name", "items"))
         .select("column_name", F.inline("items").alias("id_value", "approx_rows"), "total_rows")

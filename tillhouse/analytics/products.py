@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_day
-from tillhouse.functions.money import cents, decimal_difference, decimal_sum, money_sum
+from tillhouse.functions.money import decimal_difference, decimal_sum, money_sum, revenue_cents
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import in_sorted_blocks, rows_before, top_per_group, total_before, with_running
 
@@ -31,10 +31,12 @@ def best_sellers_by_city(orders: DataFrame, customers: DataFrame, count: int = 5
 def abc_classes(orders: DataFrame) -> DataFrame:
     """Products with positive revenue, ranked. Those that make up the first 80% are A, up to 95% B, the rest C."""
     amount, ahead = F.col("cents"), F.col("cents_ahead")
-    totals = orders.groupBy("product_id").agg(F.sum(cents(F.col("net_revenue"))).alias("cents")).where(amount > 0)
+    totals = orders.groupBy("product_id").agg(revenue_cents()).where(amount > 0)
     order = [amount.desc(), "product_id"]
     blocks = in_sorted_blocks(totals, order)
-    ranked = with_running(blocks, [], order, F.col("block"), products_ahead=rows_before(), cents_ahead=total_before(amount))
+    ranked = with_running(
+        blocks, [], order, F.col("block"), products_ahead=rows_before(), cents_ahead=total_before(amount)
+    )
     total = F.col("total")
     return ranked.withColumn("total", blocks.agg(F.sum(amount)).scalar()).select(
         "product_id",
@@ -47,7 +49,7 @@ def abc_classes(orders: DataFrame) -> DataFrame:
 
 def return_rates(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Per ordered product, the share of its orders with a return, and its revenue after approved refunds."""
-    lines = orders.groupBy(*_LINE).agg(F.sum(cents(F.col("net_revenue"))).alias("cents"))
+    lines = orders.groupBy(*_LINE).agg(revenue_cents())
     approved = F.when(F.col("status") == "approved", F.col("refund_amount"))
     refunds = returns.groupBy(*_LINE).agg(decimal_sum(approved).alias("refunded"))
     ordered, returned, refunded = F.count("*"), F.count("refunded"), decimal_sum(F.col("refunded"))
@@ -67,7 +69,8 @@ def return_rates(orders: DataFrame, returns: DataFrame) -> DataFrame:
 def days_of_stock(products: DataFrame, orders: DataFrame, report_day: date) -> DataFrame:
     """How many days each active product's stock lasts at the rate of the 90 days up to `report_day`."""
     recent = calendar_day("order_date").between(report_day - timedelta(days=89), report_day)
-    sold = orders.where((F.col("status") == "completed") & recent).groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    counted = orders.where((F.col("status") == "completed") & recent)
+    sold = counted.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     units = F.col("units")
     return products.where("is_active").join(sold, "product_id", "left").select(
         "product_id",

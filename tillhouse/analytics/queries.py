@@ -71,7 +71,9 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """How many days each active product's stock lasts at its recent rate of sale."""
-    return products.days_of_stock(read_product_master(spark, data_dir), read_cleaned(spark, data_dir, ORDERS), report_day)
+    return products.days_of_stock(
+        read_product_master(spark, data_dir), read_cleaned(spark, data_dir, ORDERS), report_day
+    )
 
 
 def return_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_day, calendar_month
-from tillhouse.functions.money import cents, decimal_difference, decimal_sum, money_sum
+from tillhouse.functions.money import cents, decimal_difference, decimal_sum, money_sum, revenue_cents
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.joins import enrich, lookup
 from tillhouse.plans.kpis import returns_per_order
@@ -31,9 +31,17 @@ def cube_by_month_category_tier(orders: DataFrame, products: DataFrame, customer
     `total_level` tells a subtotal from a real null: it adds 4, 2 and 1 for the columns totalled over.
     """
     lines = orders.select(
-        "order_id", "customer_id", "product_id", calendar_month("order_date").alias("order_month"), "quantity", "net_revenue"
+        "order_id",
+        "customer_id",
+        "product_id",
+        calendar_month("order_date").alias("order_month"),
+        "quantity",
+        "net_revenue",
     )
-    lookups = {"product_id": products.select("product_id", "category"), "customer_id": customers.select("customer_id", "tier")}
+    lookups = {
+        "product_id": products.select("product_id", "category"),
+        "customer_id": customers.select("customer_id", "tier"),
+    }
     dimensions = ("order_month", "category", "tier")
     cube = enrich(lines, lookups).cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("total_level"),
@@ -49,7 +57,7 @@ def daily_category_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     daily = (
         orders.where(F.col("order_date").isNotNull())
         .groupBy("product_id", calendar_day("order_date").alias("order_date"))
-        .agg(F.sum(cents(F.col("net_revenue"))).alias("cents"))
+        .agg(revenue_cents())
     )
     return (
         daily.join(products.select("product_id", "category"), "product_id", "left")
@@ -100,7 +108,7 @@ def supplier_profit(orders: DataFrame, versions: DataFrame) -> DataFrame:
     sales = (
         orders.where((F.col("status") == "completed") & F.col("order_date").isNotNull())
         .groupBy("product_id", "order_date")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(cents(F.col("net_revenue"))).alias("cents"))
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), revenue_cents())
     )
     costs = versions.select("product_id", "_ingested_at", "supplier", "cost_price")
     return (

@@ -23,7 +23,7 @@ _FIELD = re.compile("(yyyy|[MdHms])")
 def parse_date(text: Column, layouts: Sequence[str] = MONTH_FIRST, strip: bool = False) -> Column:
     """A timestamp by the first layout whose shape fits; null for other text and impossible dates.
 
-    Outer white space is an error unless `strip` is set. Each value is judged alone, so the result does
+    Outer white space is an error unless `strip` is set. Each value is read alone, so the result does
     not depend on row order. Matching shapes and then casting is much cheaper than trying formats in
     turn, which raises an exception for every miss.
     """

@@ -12,6 +12,8 @@ from tillhouse.functions.names import column
 
 # From the end of the last match: anything but a number, strings taken whole, and then one number.
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# What a variant would print differently: a trailing zero, an exponent, minus zero or very many digits.
+_RESPELLED_NUMBER = r"\.\d*0(?!\d)|\d[eE]|-0(?!\d)|[\d.]{30}"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -40,6 +42,18 @@ def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFra
     return rows.withColumn(name, F.explode(F.array(parse_strictly(F.col(text)))))
 
 
+def find_documents(rows: DataFrame, text: str, fragment: object, name: str = "document") -> DataFrame:
+    """The rows whose JSON `text` contains `fragment`, with the parsed document.
+
+    Parsing is the dear part, so a substring search goes first: text without escapes can only match if
+    it spells out every key and string of the fragment.
+    """
+    source = F.col(text)
+    spelled_out = reduce(and_, (source.contains(f'"{word}"') for word in _words(fragment)), F.lit(True))
+    candidates = rows.where(spelled_out | source.contains("\\"))
+    return with_document(candidates, text, name).where(json_contains(F.col(name), fragment))
+
+
 def quote_numbers(text: Column) -> Column:
     """JSON text with its numbers in quotes, so that parsing keeps 1.50 and 1e3 as they were written."""
     return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
@@ -81,7 +95,9 @@ def json_field(document: Column, *keys: str, source_text: Column | None = None)
     value = member(document, *keys)
     if source_text is not None:
         as_written = member(F.try_parse_json(quote_numbers(source_text)), *keys)
-        value = F.when(json_type(value) == "number", as_written).otherwise(value)
+        value = F.when(
+            (json_type(value) == "number") & source_text.rlike(_RESPELLED_NUMBER), as_written
+        ).otherwise(value)
     return value.cast("string")
 
 
@@ -102,6 +118,14 @@ def json_contains(document: Column, fragment: object) -> Column:
     return _equals_number(document, fragment)
 
 
+def _words(fragment: object) -> list[str]:
+    if isinstance(fragment, dict):
+        return [*fragment, *_words(list(fragment.values()))]
+    if isinstance(fragment, list):
+        return [word for element in fragment for word in _words(element)]
+    return [fragment] if isinstance(fragment, str) else []
+
+
 def _some_contains(elements: Column, wanted: object) -> Column:
     return F.exists(elements, lambda element: json_contains(element, wanted))
 

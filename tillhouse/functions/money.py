@@ -22,7 +22,7 @@ def round_half_even(amount: Column) -> Column:
 
 
 def round_half_up(amount: Column) -> Column:
-    """Two decimals, ties away from zero, as SQL reports round: 0.125 gives 0.13."""
+    """Two decimals, ties away from zero, as in SQL: 0.125 gives 0.13."""
     return F.round(amount, 2)
 
 
@@ -46,6 +46,11 @@ def sum_or_zero(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def revenue_cents() -> Column:
+    """Aggregate: the column `cents`, a partial sum of net_revenue that can be added up further."""
+    return F.sum(cents(F.col("net_revenue"))).alias("cents")
+
+
 def money_sum(amount: Column) -> Column:
     """Aggregate: the exact sum of amounts that are already whole cents; 0 if there are none."""
     return sum_or_zero(cents(amount)) / 100

@@ -86,7 +86,9 @@ def round_half_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned order line's discounted amount, with the figures it comes from."""
-    return read_cleaned(spark, data_dir, ORDERS).select("order_id", "unit_price", "quantity", "discount_pct", "net_revenue")
+    return read_cleaned(spark, data_dir, ORDERS).select(
+        "order_id", "unit_price", "quantity", "discount_pct", "net_revenue"
+    )
 
 
 def margin_pct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,7 @@ def row_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The email and delivery zone of every raw customer document, as text."""
     document, source = F.col("document"), F.col("raw_data")
-    return _documents(spark, data_dir, "customers").select(
+    return documents.with_document(_records(spark, data_dir, CUSTOMERS), "raw_data").select(
         "record_id",
         documents.json_field(document, "email", source_text=source).alias("email"),
         documents.json_field(document, "address", "zone", source_text=source).alias("zone"),
@@ -120,14 +122,16 @@ def json_field(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_json_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and price of the raw order documents whose status is exactly 'completed'."""
     document, source = F.col("document"), F.col("raw_data")
-    completed = _documents(spark, data_dir, "orders").where(documents.json_contains(document, {"status": "completed"}))
-    fields = (documents.json_field(document, name, source_text=source).alias(name) for name in ("order_id", "unit_price"))
-    return completed.select("record_id", *fields)
+    return documents.find_documents(_records(spark, data_dir, ORDERS), "raw_data", {"status": "completed"}).select(
+        "record_id",
+        documents.json_field(document, "order_id", source_text=source).alias("order_id"),
+        documents.json_field(document, "unit_price", source_text=source).alias("unit_price"),
+    )
 
 
 def json_containment(spark: SparkSession, data_dir: str, fragment: object = EXPRESS_GIFT) -> DataFrame:
     """The raw documents that contain a JSON fragment; by default, gifts that were sent express."""
-    found = _documents(spark, data_dir).where(documents.json_contains(F.col("document"), fragment))
+    found = documents.find_documents(read_table(spark, data_dir, "raw_records"), "raw_data", fragment)
     return found.select("record_id", "entity")
 
 
@@ -138,7 +142,5 @@ def _before_and_after(
     return raw.select(entity.key[0], F.col(name).alias("raw_value"), rule(F.col(name)).alias(name))
 
 
-def _documents(spark: SparkSession, data_dir: str, entity: str | None = None) -> DataFrame:
-    records = read_table(spark, data_dir, "raw_records")
-    wanted = records if entity is None else records.where(F.col("entity") == entity)
-    return documents.with_document(wanted, "raw_data")
+def _records(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    return read_table(spark, data_dir, "raw_records").where(F.col("entity") == entity.name)

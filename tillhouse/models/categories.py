@@ -7,7 +7,8 @@ from tillhouse.functions.text import lower_case
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-_SMOOTHING = 0.1
+# Every clue is taken to occur this many more times, spread over the categories by their size.
+_SMOOTHING = 10
 # A clue that every product has, so that every category is considered for it.
 _ANY_PRODUCT = ""
 
@@ -15,26 +16,23 @@ _ANY_PRODUCT = ""
 def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     """product_id and predicted_category of `products`, by naive Bayes; nothing if `training` is empty.
 
-    The model is a table of counts per clue and category, so neither the vocabulary nor the number of
-    categories has to fit one machine.
+    The model is a table of weights per clue and category, so neither the vocabulary nor the number of
+    categories has to fit one machine. A weight is relative to that of an unseen clue, which is the same
+    in all categories, so only the pairs that were seen need a row.
     """
     counts = materialize(_clues(training).groupBy("clue", "category").count(), "clue-counts")
-    sizes = counts.where(F.col("clue") == _ANY_PRODUCT).select("category", F.col("count").alias("size"))
-    vocabulary = counts.groupBy("clue").agg(F.sum("count").alias("uses"))
-    everything = counts.where(F.col("clue") == _ANY_PRODUCT).agg(F.sum("count")).scalar()
-
-    # A clue's share within a category is blended with its share overall. Against the overall share alone,
-    # which is the same for all categories, only the clues seen in a category then add to its score.
-    lift = (F.col("count") / F.col("size")) / ((F.col("uses") + 1) / everything)
-    weight = F.when(F.col("clue") == _ANY_PRODUCT, F.log("size")).otherwise(F.log1p(lift * F.col("uses") * _SMOOTHING))
-    model = lookup(counts, sizes, "category").join(vocabulary, "clue").select("clue", "category", weight.alias("weight"))
-    model = materialize(model, "category-model")
-    scores = (
+    is_prior = F.col("clue") == _ANY_PRODUCT
+    sizes = counts.where(is_prior).select("category", F.col("count").alias("size"))
+    unseen_share = _SMOOTHING / sizes.agg(F.sum("size")).scalar()
+    weight = F.when(is_prior, F.log("size")).otherwise(F.log1p(F.col("count") / F.col("size") / unseen_share))
+    model = materialize(lookup(counts, sizes, "category").withColumn("weight", weight), "category-model")
+    return (
         lookup(_clues(products).select("product_id", "clue"), model, "clue", "inner")
         .groupBy("product_id", "category")
-        .agg(F.sum("weight").alias("score"))
+        .agg(F.round(F.sum("weight"), 9).alias("score"))
+        .groupBy("product_id")
+        .agg(F.max(F.struct("score", "category"))["category"].alias("predicted_category"))
     )
-    return scores.groupBy("product_id").agg(F.max(F.struct("score", "category"))["category"].alias("predicted_category"))
 
 
 def _clues(products: DataFrame) -> DataFrame:

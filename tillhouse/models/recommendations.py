@@ -1,6 +1,6 @@
 """What to offer each buyer next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import basket_entries, product_pairs
@@ -8,40 +8,64 @@ from tillhouse.entities import UNKNOWN_CUSTOMER
 from tillhouse.operators.joins import lookup, match_all, union_all
 from tillhouse.operators.merge import repeat_rows
 from tillhouse.operators.running import in_sorted_blocks, rows_before, top_per_group, with_running
+from tillhouse.session import job_pool
 from tillhouse.storage.scratch import materialize
 
+# A rule 'who buys a also buys b' needs this much support and confidence.
 _MIN_SHARED_BASKETS = 2
 _MIN_CONFIDENCE = 0.02
+# Confidence is measured as if this many more baskets had held a without b, which damps chance meetings.
 _PRIOR_BASKETS = 20
-_WEIGHT = 1.0
 
 
 def recommend_products(orders: DataFrame, count: int = 10) -> DataFrame:
-    """For each known buyer in `orders`, the `count` best products of those orders that they have not bought."""
+    """For each known buyer in `orders`, the `count` best products of those orders that they have not bought.
+
+    A product's score is the share of all buyers who bought it, plus the confidence of the strongest rule
+    that leads to it from something this buyer has. Buyers are never crossed with the catalogue: a product
+    that no rule leads to can make a list only from the first `count` places of the chart that the buyer
+    has not bought already.
+    """
     known = orders.where((F.col("customer_id") != UNKNOWN_CUSTOMER) & (F.col("product_id") != ""))
     known = materialize(known.select("customer_id", "order_id", "product_id"), "history")
-    owned = materialize(known.select("customer_id", "product_id").distinct(), "owned")
-    buyers = owned.groupBy("customer_id").count()
+    with job_pool(orders.sparkSession) as submit:
+        rules = submit(_rules, known)
+        owned = materialize(known.select("customer_id", "product_id").distinct(), "owned")
+        buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
+        chart = _chart(owned, buyers.count())
 
-    order = [F.desc("count"), "product_id"]
-    blocks = in_sorted_blocks(owned.groupBy("product_id").count(), order)
-    chart = with_running(blocks, [], order, F.col("block"), ahead=rows_before()).select(
-        "product_id", (F.col("ahead") + 1).alias("place"), (F.col("count") / max(buyers.count(), 1)).alias("reach")
-    )
-    chart = materialize(chart, "chart")
-    popular = lookup(repeat_rows(buyers, F.col("count") + count, "place"), chart, "place", "inner")
-
-    pairs = product_pairs(basket_entries(known), _MIN_SHARED_BASKETS)
-    def rule(a, b):
-        return F.struct(F.col(f"product_{a}").alias("bought"), F.col(f"product_{b}").alias("product_id"), (F.col("baskets") / (F.col(f"baskets_{a}") + _PRIOR_BASKETS)).alias("confidence"))
-    rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a")))).where(F.col("confidence") >= _MIN_CONFIDENCE)
-    rules = materialize(lookup(rules, chart, "product_id", "inner"), "rules")
-    related = match_all(owned.withColumnRenamed("product_id", "bought"), rules, "bought")
+    popular = lookup(repeat_rows(buyers, F.col("products") + count, "place"), chart, "place", "inner")
+    charted_rules = materialize(lookup(rules.result(), chart, "product_id", "inner"), "rules")
+    related = match_all(owned.withColumnRenamed("product_id", "bought"), charted_rules, "bought")
+    score = F.max("reach") + F.coalesce(F.max("confidence"), F.lit(0.0))
     scored = (
-        union_all([popular, related, owned.withColumn("owned", F.lit(True))])
+        union_all([popular, related, owned.withColumn("is_owned", F.lit(True))])
         .groupBy("customer_id", "product_id")
-        .agg((F.max("reach") + _WEIGHT * F.coalesce(F.max("confidence"), F.lit(0))).alias("score"), F.max("owned").alias("owned"))
-        .where(F.col("owned").isNull())
+        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
+        .where(F.col("owned") == 0)
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "list_rank")
     return best.select("customer_id", "list_rank", "product_id")
+
+
+def _chart(owned: DataFrame, buyers: int) -> DataFrame:
+    """Every product's `place` by number of buyers, and its `reach` as a share of them all."""
+    order = [F.desc("count"), "product_id"]
+    blocks = in_sorted_blocks(owned.groupBy("product_id").count(), order)
+    placed = with_running(blocks, [], order, F.col("block"), ahead=rows_before())
+    reach = F.col("count") / max(buyers, 1)
+    return materialize(placed.select("product_id", (F.col("ahead") + 1).alias("place"), reach.alias("reach")), "chart")
+
+
+def _rules(orders: DataFrame) -> DataFrame:
+    """The `confidence` that a basket with `bought` also holds `product_id`."""
+
+    def rule(source: str, target: str) -> Column:
+        return F.struct(
+            F.col(f"product_{source}").alias("bought"),
+            F.col(f"product_{target}").alias("product_id"),
+            (F.col("baskets") / (F.col(f"baskets_{source}") + _PRIOR_BASKETS)).alias("confidence"),
+        )
+
+    pairs = product_pairs(basket_entries(orders), _MIN_SHARED_BASKETS)
+    return pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a")))).where(F.col("confidence") >= _MIN_CONFIDENCE)

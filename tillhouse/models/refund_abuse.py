@@ -18,7 +18,9 @@ _SIGNALS = {
 }
 
 
-def score_refund_behaviour(lines: DataFrame, returns: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def score_refund_behaviour(
+    lines: DataFrame, returns: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
     """One row per known buyer, with a `suspicion_score` in standard deviations and its `main_reason`.
 
     Each of the current `lines` is expected to behave like the others of its category, so a shoe buyer
@@ -32,6 +34,7 @@ def score_refund_behaviour(lines: DataFrame, returns: DataFrame, products: DataF
         F.coalesce(F.try_divide(F.sum("claimed"), F.sum(paid)), F.lit(0.0)).alias("usual_share"),
     )
     expected_refund = paid * F.col("usual_share")
+    usual_refund = F.try_divide(F.sum(paid * expected_refund), F.sum(expected_refund))
     accounts = (
         lookup(facts, materialize(norms, "refund-norms"), "category", "inner")
         .groupBy("customer_id")
@@ -42,7 +45,7 @@ def score_refund_behaviour(lines: DataFrame, returns: DataFrame, products: DataF
             money_sum(paid).alias("paid"),
             decimal_sum(F.col("claimed")).alias("refunds_claimed"),
             F.sum(expected_refund).alias("expected_refunds"),
-            F.greatest(F.try_divide(F.sum(paid * expected_refund), F.sum(expected_refund)), F.lit(1.0)).alias("unit"),
+            F.greatest(usual_refund, F.try_divide(F.sum("claimed"), F.sum("returned")), F.lit(0.01)).alias("unit"),
         )
     )
     surprises = {text: _surprise(F.col(f"{name}_lines"), F.col(f"expected_{name}")) for name, text in _SIGNALS.items()}

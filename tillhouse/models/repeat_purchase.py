@@ -53,6 +53,10 @@ def score_repeat_purchase(orders: DataFrame, customers: DataFrame, start: date,
     )
     examples = materialize(examples, "repeat-examples")
     scored = with_probability(
-        examples.where(cutoff < start), examples.where(cutoff == start), "ordered_again", _FEATURES, "repeat_probability"
+        examples.where(cutoff < start),
+        examples.where(cutoff == start),
+        "ordered_again",
+        _FEATURES,
+        "repeat_probability",
     )
     return scored.select("customer_id", "prior_orders", "ordered_again", "repeat_probability")

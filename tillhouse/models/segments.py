@@ -20,7 +20,8 @@ def segment_buyers(measures: DataFrame, count: int = 5, seed: int = 7) -> DataFr
     if not axes:
         return buyers.withColumn("segment", F.lit(0))
     points = buyers.withColumn("features", F.array(*axes))
-    model = KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(points.select(array_to_vector("features").alias("features")))
+    vectors = points.select(array_to_vector("features").alias("features"))
+    model = KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(vectors)
     centres = _fill_unused(points, [centre.tolist() for centre in model.clusterCenters()], count)
     return points.select(*buyers.columns, _nearest(centres)["segment"].alias("segment"))
 
@@ -29,15 +30,17 @@ def _nearest(centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> Column:
         return sum((F.col("features")[axis] - position) ** 2 for axis, position in enumerate(centre))
 
-    options = (F.struct(distance(it).alias("distance"), F.lit(index).alias("segment")) for index, it in enumerate(centres))
+    options = (
+        F.struct(distance(it).alias("distance"), F.lit(index).alias("segment")) for index, it in enumerate(centres)
+    )
     return F.array_min(F.array(*options))
 
 
 def _fill_unused(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
     """k-means may end with fewer clusters than asked for. Each missing one starts at the worst-served point."""
     while True:
-        assigned = points.select(_nearest(centres).alias("nearest"), "features")
-        farthest = dict(assigned.groupBy("nearest.segment").agg(F.max(F.struct("nearest.distance", "features"))).collect())
+        segments = points.select(_nearest(centres).alias("nearest"), "features").groupBy("nearest.segment")
+        farthest = dict(segments.agg(F.max(F.struct("nearest.distance", "features"))).collect())
         centres = [centres[segment] for segment in sorted(farthest)]
         distance, point = max(farthest.values())
         if len(centres) == count or distance == 0:

@@ -1,17 +1,23 @@
 """Cutting a stored table into the consecutive batches in which it once arrived."""
 
+from datetime import datetime, timedelta
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import timestamp_literal
+
 
-def batch_number(rows: DataFrame, arrival: str, count: int) -> Column:
-    """0 to `count - 1`: which of that many equal spans of the `arrival` times of `rows` a row falls in."""
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(arrival))
-    first, last = (bound or 0 for bound in rows.agg(F.min(seconds), F.max(seconds)).first())
-    return F.floor((seconds - first) * count / (last - first + 1)).cast("int")
+def arrival_spans(rows: DataFrame, arrival: str, count: int) -> list[Column]:
+    """Conditions for `count` equal spans of the `arrival` times of `rows`, which a Parquet scan can push down."""
+    moment = F.col(arrival)
+    first, last = (bound or datetime(1970, 1, 1) for bound in rows.agg(F.min(moment), F.max(moment)).first())
+    length = (last - first) // count + timedelta(microseconds=1)
+    bounds = [timestamp_literal(first + index * length) for index in range(count + 1)]
+    return [(moment >= start) & (moment < end) for start, end in pairwise(bounds)]
 
 
 def split_by_arrival(rows: DataFrame, arrival: str = "_ingested_at", count: int = 3) -> list[DataFrame]:
     """`count` batches, oldest first, that together hold every row. Some may be empty."""
-    number = batch_number(rows, arrival, count)
-    return [rows.where(number == index) for index in range(count)]
+    return [rows.where(span) for span in arrival_spans(rows, arrival, count)]

@@ -82,11 +82,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return _hot_keys(rows, table, on).join(rows, table, how)
 
 
-def enrich(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame]) -> DataFrame:
-    """Left-join several tables, each on its own key. Hot keys are found before any join runs."""
+def enrich(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], how: str = "left") -> DataFrame:
+    """Look up several tables, each on its own key. Hot keys are found before any join runs."""
     plans = [(_hot_keys(rows, table, key), table) for key, table in tables.items()]
     for hot, table in plans:
-        rows = hot.join(rows, table, "left")
+        rows = hot.join(rows, table, how)
     return rows
 
 

@@ -19,7 +19,9 @@ from tillhouse.plans.cross_store import with_return_counts
 
 def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of cleaned returns that the refund KPI reads, under the names that it reports."""
-    return read_cleaned(spark, data_dir, RETURNS).select("reason", F.col("status").alias("return_status"), "refund_amount")
+    return read_cleaned(spark, data_dir, RETURNS).select(
+        "reason", F.col("status").alias("return_status"), "refund_amount"
+    )
 
 
 def drop_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,9 @@ def count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of orders and of customers of each product."""
     by_product = read_cleaned(spark, data_dir, ORDERS).groupBy("product_id")
-    return by_product.agg(F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"))
+    return by_product.agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers")
+    )
 
 
 def sum_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, match_all
+from tillhouse.storage.scratch import materialize
 
-_HUB_MIN_GROUPS = 64
+# These only decide which way is taken. A via that is not treated as a hub is joined in full.
+_HUB_MIN_GROUPS = 128
 _HUBS_TRACKED = 200
 
 
@@ -25,20 +27,22 @@ def count_reachable(links: DataFrame, members: DataFrame, group: str, via: str,
         return match_all(members, links, via).groupBy(group).agg(F.count_distinct(member).alias("reached"))
 
     is_hub = F.col(via).isin(hubs)
-    hub_members = members.where(is_hub).distinct()
-    hub_sizes = F.broadcast(hub_members.groupBy(via).count())
+    hub_members = materialize(members.where(is_hub).distinct(), "hub-members")
+    one_row_per_hub = F.broadcast(hub_members.groupBy(via).count())
     anchors = (
         links.where(is_hub)
-        .join(hub_sizes, via)
+        .join(one_row_per_hub, via)
         .groupBy(group)
         .agg(F.max(F.struct("count", via))[via].alias("anchor"), F.max("count").alias("reached"))
     )
+    anchors = materialize(anchors, "anchors")
     other_links = lookup(links, anchors.drop("reached"), group).where(~F.col(via).eqNullSafe(F.col("anchor")))
     beyond_anchor = (
         match_all(members, other_links, via)
         .select(group, "anchor", member)
         .distinct()
-        .join(hub_members.withColumnRenamed(via, "anchor"), ["anchor", member], "left_anti")
+        .join(hub_members.select(F.col(via).alias("anchor"), member, via), ["anchor", member], "left")
+        .where(F.col(via).isNull())
         .select(group, F.lit(1).alias("reached"))
     )
     return beyond_anchor.unionByName(anchors.drop("anchor")).groupBy(group).agg(F.sum("reached").alias("reached"))

@@ -93,7 +93,9 @@ def in_sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()), "blocks")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
     Spark trims every group in each input task before the shuffle, so a hot group is harmless.

@@ -17,11 +17,7 @@ def pairs_within_one_edit(rows: DataFrame, key: str, scope: str, text: str) -> D
     """
     known = rows.select(key, scope, text).dropna().withColumn("spelling", F.xxhash64(scope, text))
     known = materialize(known, "spellings")
-    spellings = (
-        known.groupBy("spelling", scope, text)
-        .agg(F.count("*").alias("holders"))
-        .repartition(shuffle_partitions(rows.sparkSession), "spelling")
-    )
+    spellings = known.drop(key).distinct().repartition(shuffle_partitions(rows.sparkSession), "spelling")
     gap = F.col("gap")
     shortened = F.when(gap == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), gap, 1))
     variants = spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
@@ -34,8 +30,9 @@ def pairs_within_one_edit(rows: DataFrame, key: str, scope: str, text: str) -> D
         .where((F.col("spelling") < F.col("other")) & ((gap == other_gap) | (gap == 0) | (other_gap == 0)))
         .select("spelling", "other")
     )
-    shared = known.groupBy("spelling").count().where(F.col("count") > 1).select("spelling", F.col("spelling").alias("other"))
-    candidates = materialize(close.distinct().unionByName(shared), "close-spellings")
+    shared = known.groupBy("spelling").count().where(F.col("count") > 1)
+    equal = shared.select("spelling", F.col("spelling").alias("other"))
+    candidates = materialize(close.distinct().unionByName(equal), "close-spellings")
 
     others = known.toDF("other_key", "other_scope", "other_text", "other")
     paired = match_all(match_all(known, candidates, "spelling"), others, "other")

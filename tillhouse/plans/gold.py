@@ -33,7 +33,9 @@ class Kpi(NamedTuple):
 
 DAILY_REVENUE = Kpi("gold.daily_revenue_summary", kpis.daily_revenue, (ORDERS,), "gross_revenue")
 PRODUCT_SALES = Kpi("gold.product_performance", kpis.product_sales, (PRODUCTS, ORDERS), "total_revenue")
-CUSTOMER_VALUE = Kpi("gold.customer_lifetime_value", kpis.customer_value, (CUSTOMERS, ORDERS, RETURNS), "lifetime_value")
+CUSTOMER_VALUE = Kpi(
+    "gold.customer_lifetime_value", kpis.customer_value, (CUSTOMERS, ORDERS, RETURNS), "lifetime_value"
+)
 CITY_REVENUE = Kpi("gold.city_revenue_summary", kpis.city_revenue, (CUSTOMERS, ORDERS), "total_revenue")
 REFUNDS = Kpi("gold.return_analysis", kpis.refunds_by_reason, (RETURNS,), "total_refunded")
 
@@ -78,7 +80,7 @@ def previews(warehouse: Warehouse, tables: Sequence[Kpi] = REVENUE_KPIS, count:
         entry = F.struct(-F.col(kpi.amount), F.to_json(F.struct(*rows.columns), options).alias("json"))
         top = rows.orderBy(F.desc(kpi.amount), *rows.columns).limit(count)
         numbered = top.select(F.posexplode(F.sort_array(F.collect_list(entry))["json"]).alias("index", "row_json"))
-        parts.append(numbered.select(F.lit(kpi.table).alias("table_name"), (F.col("index") + 1).alias("row_no"), "row_json"))
+        parts.append(numbered.withColumn("table_name", F.lit(kpi.table)))
     if not parts:
         return warehouse.spark.createDataFrame([], "table_name string, row_no int, row_json string")
-    return union_all(parts)
+    return union_all(parts).select("table_name", (F.col("index") + 1).alias("row_no"), "row_json")

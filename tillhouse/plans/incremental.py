@@ -22,16 +22,13 @@ def apply_order_batch(warehouse: Warehouse, raw_orders: DataFrame, batch: Batch)
     """
     if warehouse.has_batch(DAILY_TABLE, batch):
         return
-    arrived = ORDERS.clean(raw_orders, keep=["_ingested_at"]).withColumn("order_month", calendar_month("order_date"))
-    by_month = arrived.hint("rebalance", "order_month").sortWithinPartitions("order_month", "order_date")
-    warehouse.append(ORDERS_TABLE, by_month, batch, partition_by=["order_month"])
+    partitions = {"_batch": F.lit(batch.number), "order_month": calendar_month("order_date")}
+    arrived = ORDERS.clean(raw_orders, keep=["_ingested_at"]).withColumns(partitions)
+    warehouse.append(ORDERS_TABLE, arrived.hint("rebalance", "order_month"), batch, partition_by=list(partitions))
 
-    # The calendar bounds this list. As constants, the days let Spark skip every other month's folder.
-    day = calendar_day("order_date")
-    touched_days = F.from_json(F.lit(arrived.agg(F.to_json(F.collect_set(day))).first()[0]), "array<date>")
-    touched_months = F.array_distinct(F.transform(touched_days, lambda it: F.trunc(it, "month")))
-    affected = warehouse.read(ORDERS_TABLE).where(
-        F.array_contains(touched_months, F.col("order_month")) & F.array_contains(touched_days, day)
-    )
+    # The calendar bounds this list. As constants, the days let Spark skip every other month's folders.
+    stored, day = warehouse.read(ORDERS_TABLE), calendar_day("order_date")
+    days = stored.where(F.col("_batch") == batch.number).agg(F.collect_set(day)).first()[0]
+    affected = stored.where(F.col("order_month").isin({it.replace(day=1) for it in days}) & day.isin(days))
     restated = daily_revenue(affected, F.max("_ingested_at").alias("last_loaded_at"))
     overwrite_keys(warehouse, DAILY_TABLE, restated, ["order_date"], batch)

@@ -4,28 +4,38 @@ Revenue covers every status and ignores refunds. Ids are compared exactly. The c
 repeated rows, and they count each time: `tillhouse.quality` shows by how much.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_day
-from tillhouse.functions.money import average_amount, cents, decimal_sum, money_sum, round_half_even, sum_or_zero
+from tillhouse.functions.money import (
+    average_amount,
+    decimal_sum,
+    money_sum,
+    revenue_cents,
+    round_half_even,
+    sum_or_zero,
+)
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reach import count_reachable
 
 
-def daily_revenue(orders: DataFrame, *extra_aggregates) -> DataFrame:
-    """Per day with dated orders: distinct orders, revenue, completed revenue and cancelled lines."""
+def daily_line_totals() -> list[Column]:
+    """The aggregates of the daily KPI that simply add up over order lines."""
     revenue, status = F.col("net_revenue"), F.col("status")
+    return [
+        money_sum(revenue).alias("gross_revenue"),
+        money_sum(F.when(status == "completed", revenue)).alias("completed_revenue"),
+        F.count_if(status == "cancelled").alias("cancelled_orders"),
+    ]
+
+
+def daily_revenue(orders: DataFrame, *extra_aggregates: Column) -> DataFrame:
+    """Per day with dated orders: distinct orders, revenue, completed revenue and cancelled lines."""
     return (
         orders.where(F.col("order_date").isNotNull())
         .groupBy(calendar_day("order_date").alias("order_date"))
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            money_sum(revenue).alias("gross_revenue"),
-            money_sum(F.when(status == "completed", revenue)).alias("completed_revenue"),
-            F.count_if(status == "cancelled").alias("cancelled_orders"),
-            *extra_aggregates,
-        )
+        .agg(F.count_distinct("order_id").alias("total_orders"), *daily_line_totals(), *extra_aggregates)
     )
 
 
@@ -40,7 +50,7 @@ def product_sales(products: DataFrame, orders: DataFrame) -> DataFrame:
     sales = orders.groupBy("product_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("quantity").alias("units"),
-        F.sum(cents(F.col("net_revenue"))).alias("cents"),
+        revenue_cents(),
     )
     zero, listings = F.lit(0), F.col("listings")
     return lookup(versions, sales, "product_id").select(
@@ -56,7 +66,7 @@ def returns_per_order(returns: DataFrame) -> DataFrame:
     return returns.groupBy("order_id").agg(F.count("return_id").alias("return_count"))
 
 
-def buyer_totals(orders: DataFrame, *extra_aggregates) -> DataFrame:
+def buyer_totals(orders: DataFrame, *extra_aggregates: Column) -> DataFrame:
     """Per customer_id that has order lines: their number, sum and mean, and the last order date."""
     lines, value = F.count("*"), money_sum(F.col("net_revenue"))
     return orders.groupBy("customer_id").agg(
@@ -94,7 +104,7 @@ def city_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """
     listed, listings = city_listings(customers), F.col("listings")
     spend = orders.groupBy("customer_id").agg(
-        F.count("*").alias("lines"), F.sum(cents(F.col("net_revenue"))).alias("cents")
+        F.count("*").alias("lines"), revenue_cents()
     )
     revenue = sum_or_zero(F.col("cents") * listings) / 100
     totals = (

@@ -6,7 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import read_cleaned, read_raw, read_table, restore_landing, scratch_run, scratch_warehouse
+from tillhouse.datasets import (
+    raw_schema,
+    read_cleaned,
+    read_raw,
+    read_table,
+    restore_landing,
+    scratch_run,
+    scratch_warehouse,
+)
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.functions.names import DOCUMENT_COLUMN
@@ -269,6 +277,9 @@ def _built_kpi(spark: SparkSession, data_dir: str, kpi: gold.Kpi) -> DataFrame:
 def _stored_kpi(run: Run, kpi: gold.Kpi) -> DataFrame:
     if kpi.table in run.problems:
         run.check()
+    if kpi.table not in run.outcomes:
+        nothing_landed = (entity.clean(run.spark.createDataFrame([], raw_schema(entity))) for entity in kpi.inputs)
+        return kpi.build(*nothing_landed)
     return run.warehouse.read(kpi.table).drop(gold.GOLD_STAMP)
 
 

@@ -29,7 +29,9 @@ def stale_gold_writes(entries: DataFrame) -> DataFrame:
     table = F.col("table_name")
     silver = {entity: f"silver.{entity.name}" for entity in ENTITIES}
     relevant = entries.where(table.isin(*silver.values(), *(kpi.table for kpi in KPIS)))
-    last_writes = {entity.name: last_before(F.when(table == name, F.col("run_timestamp"))) for entity, name in silver.items()}
+    last_writes = {
+        entity.name: last_before(F.when(table == name, F.col("run_timestamp"))) for entity, name in silver.items()
+    }
     tracked = _in_write_order(
         relevant.select("log_id", "warehouse", "table_name", "run_timestamp"), ["warehouse"], **last_writes
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.functions.dates import calendar_day
-from tillhouse.functions.money import cents, decimal_difference, decimal_sum, money_sum, sum_or_zero
+from tillhouse.functions.money import decimal_difference, decimal_sum, money_sum, revenue_cents, sum_or_zero
 from tillhouse.operators.cleaning import Entity
 from tillhouse.operators.joins import enrich, union_all
 from tillhouse.plans import gold
@@ -86,7 +86,7 @@ def reconcile_revenue(warehouse: Warehouse, orders: DataFrame, products: DataFra
     An order line enters a table once for every product or customer row it joins to, so it is left out
     if there is none and counted again if there are several.
     """
-    sums = (F.count("*").alias("lines"), F.sum(cents(F.col("net_revenue"))).alias("cents"))
+    sums = (F.count("*").alias("lines"), revenue_cents())
     by_day = orders.groupBy(F.col("order_date").isNotNull().cast("bigint").alias("dated")).agg(*sums)
     product_rows = products.groupBy("product_id").agg(F.count("*").alias("listed"))
     customer_rows = customers.groupBy("customer_id").agg(F.count("*").alias("listed"), F.count("city").alias("located"))

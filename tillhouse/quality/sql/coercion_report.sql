@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         entity, column_name, value, cleaned, count(*) AS n,
         CASE
@@ -18,6 +18,6 @@ SELECT
     coalesce(sum(n) FILTER (cleaned IS NULL), 0)::BIGINT AS missing,
     coalesce(sum(n) FILTER (NOT parses AND cleaned IS NOT NULL), 0)::BIGINT AS malformed,
     first(value ORDER BY n DESC, value) FILTER (NOT parses AND cleaned IS NOT NULL) AS top_malformed
-FROM judged
+FROM checked
 WHERE parses IS NOT NULL
 GROUP BY ALL

@@ -19,5 +19,5 @@ FROM (
         if(return_date IS NULL, 'return_date', NULL),
         if(order_id IS NULL, 'order_id', NULL)), _source_file, _ingested_at
     FROM typed_returns
-) AS judged(entity, record_key, failed_columns, _source_file, _ingested_at)
+) AS checked(entity, record_key, failed_columns, _source_file, _ingested_at)
 WHERE failed_columns <> ''

@@ -1,7 +1,8 @@
 """Landing files archived as a table of file_path, modified_at and file_bytes."""
 
-import os
+import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ def archived_files(archive: DataFrame) -> DataFrame:
 
 
 def unpack_archive(archive: DataFrame, path: str) -> LandingFolder:
-    """Restore archived files under `path`, in parallel. A task that is rerun writes the same bytes again."""
+    """Restore archived files under `path`, in parallel. Each appears whole, however often its task is run."""
     folder = Folder(archive.sparkSession, path)
     folder.create()
     target, needs_escape = folder.path, _NEEDS_ESCAPE
@@ -41,9 +42,12 @@ def unpack_archive(archive: DataFrame, path: str) -> LandingFolder:
         for batch in batches:
             for name, content in zip(*batch.columns, strict=True):
                 destination = f"{root}/" + needs_escape.sub(lambda found: f"%{ord(found[0]):02X}", name.as_py())
-                file_system.create_dir(os.path.dirname(destination))
-                with file_system.open_output_stream(destination, compression=None) as stream:
+                parent = posixpath.dirname(destination)
+                draft = f"{parent}/.{uuid.uuid4().hex}"
+                file_system.create_dir(parent)
+                with file_system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
+                file_system.move(draft, destination)
             yield batch.select(["file_path"])
 
     written = archive.select("file_path", "file_bytes").mapInArrow(write_files, "file_path string")

@@ -1,7 +1,7 @@
 """Comma- and pipe-separated text.
 
 Spark's CSV reader applies one header to all its files, and passes over unclosed quotes and invalid
-bytes in silence. Deliveries need a header per file and a verdict per file, so records and fields are
+bytes in silence. Deliveries need a header per file and an error per file, so records and fields are
 matched with regular expressions instead, in the JVM. Values stay untrimmed text. A quote opens a field
 only at the field's start; inside it is doubled, and anywhere else it is plain text.
 
@@ -56,7 +56,7 @@ def is_closed(text: Column) -> Column:
     return ~text.contains('"') | (F.regexp_instr(text, _pattern(rf"\A{_FIELD}(?:[SEP\r\n]{_FIELD})*+\z")) > 0)
 
 
-def with_verdict(files: DataFrame) -> DataFrame:
+def with_error(files: DataFrame) -> DataFrame:
     """Add `error` and the field `names` to rows of a file's header, is_utf8, is_closed and greatest width."""
     header = F.col("header")
     error = (
@@ -84,7 +84,7 @@ def decode_delimited(files: DataFrame) -> DataFrame:
         )
     )
     readable = F.when(F.col("error").isNull(), records)
-    exploded = with_verdict(split).select("*", F.posexplode_outer(readable).alias("position", "record"))
+    exploded = with_error(split).select("*", F.posexplode_outer(readable).alias("position", "record"))
     return tabular_rows(exploded.withColumn("values", F.when(F.col("position") > 0, split_values(F.col("record")))))
 
 

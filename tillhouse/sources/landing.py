@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import file_extension, table_name_from_file
@@ -126,8 +126,7 @@ def route_of(extension: Column) -> Column:
 def manifest(files: DataFrame, depth: int = 1) -> DataFrame:
     """What a load would take, without reading it. `collides` flags files of one folder that feed one table."""
     folder = F.regexp_replace("file_path", r"[^/]*\z", "")
-    listed = loadable_files(files, depth).withColumn("folder", folder)
-    collisions = listed.groupBy("folder", "table_name").agg((F.count("*") > 1).alias("collides"))
-    return listed.join(collisions, ["folder", "table_name"]).select(
-        "file_path", "extension", "route", "table_name", "size_bytes", "collides"
-    )
+    # A window holds only the spellings and formats of one name in one folder.
+    collides = F.count("*").over(Window.partitionBy(folder, "table_name")) > 1
+    shown = ("file_path", "extension", "route", "table_name", "size_bytes")
+    return loadable_files(files, depth).select(*shown).withColumn("collides", collides)

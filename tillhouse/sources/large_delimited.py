@@ -11,12 +11,12 @@ from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.merge import repeat_rows
 from tillhouse.operators.running import Running, total_before, with_running
 from tillhouse.sources.decoded import FILE_COLUMNS, tabular_rows
-from tillhouse.sources.delimited import count_values, is_closed, separator_of, split_records, split_values, with_verdict
+from tillhouse.sources.delimited import count_values, is_closed, separator_of, split_records, split_values, with_error
 from tillhouse.storage.scratch import materialize_at
 
 
 class LargeFiles:
-    """Judges the `files` at their `location` in one scan, and decodes them in another when asked.
+    """Checks the `files` at their `location` in one scan, and decodes them in another when asked.
 
     The first scan takes every line for a record. That holds unless a line leaves a quote open, and only
     files with such a line are shuffled to put their records together, under `work_path`.
@@ -31,33 +31,33 @@ class LargeFiles:
             joined = _join_quoted_lines(materialize_at(self._lines(self._spanning), f"{work_path}/lines"), work_path)
             self._joined_records = materialize_at(_records(joined), f"{work_path}/records")
             checks = checks.where("is_closed").unionByName(_check(self._joined_records))
-        judged = files.select(*FILE_COLUMNS, "location").join(checks, "location", "left")
-        judged = with_verdict(judged.withColumn("header", split_values(F.col("header_record"))))
-        self._verdicts = materialize_at(judged, f"{work_path}/verdicts")
+        checked = files.select(*FILE_COLUMNS, "location").join(checks, "location", "left")
+        checked = with_error(checked.withColumn("header", split_values(F.col("header_record"))))
+        self._findings = materialize_at(checked, f"{work_path}/findings")
 
     def file_rows(self) -> DataFrame:
         """The decoded file rows."""
-        return tabular_rows(self._verdicts.withColumn("values", F.lit(None).cast("array<string>")))
+        return tabular_rows(self._findings.withColumn("values", F.lit(None).cast("array<string>")))
 
     def record_rows(self, table: str) -> list[DataFrame]:
         """The decoded record rows of a table's readable files, in parts to be stacked."""
-        verdicts = self._verdicts.where((F.col("table_name") == table) & F.col("error").isNull())
-        files = verdicts.select("location", "header_may_recur").collect()
+        findings = self._findings.where((F.col("table_name") == table) & F.col("error").isNull())
+        files = findings.select("location", "header_may_recur").collect()
         if not files:
             return []
         looks_like_header = F.col("record") == F.col("header_record")
-        parts = [self._records_of([it.location for it in files], verdicts).where(~looks_like_header)]
+        parts = [self._records_of([it.location for it in files], findings).where(~looks_like_header)]
         # Line numbers differ from scan to scan, so the header is known by its text, and copies of it are put back.
         if suspects := [it.location for it in files if it.header_may_recur]:
-            copies = self._records_of(suspects, verdicts).where(looks_like_header).groupBy("location", "record").count()
-            parts.append(lookup(repeat_rows(copies, F.col("count") - 1, "copy"), verdicts, "location"))
+            copies = self._records_of(suspects, findings).where(looks_like_header).groupBy("location", "record").count()
+            parts.append(lookup(repeat_rows(copies, F.col("count") - 1, "copy"), findings, "location"))
         return [tabular_rows(part.withColumn("values", split_values(F.col("record")))) for part in parts]
 
-    def _records_of(self, locations: Collection[str], verdicts: DataFrame) -> DataFrame:
+    def _records_of(self, locations: Collection[str], findings: DataFrame) -> DataFrame:
         plain = set(locations) - self._spanning
         parts = [_records(self._lines(plain))] if plain else []
         parts += [self._joined_records] if self._spanning.intersection(locations) else []
-        return lookup(union_all(parts).select("location", "record"), verdicts, "location", "inner")
+        return lookup(union_all(parts).select("location", "record"), findings, "location", "inner")
 
     def _lines(self, locations: Collection[str]) -> DataFrame:
         """The files' lines. Within a file, (split, line) gives their order."""
@@ -74,12 +74,16 @@ class LargeFiles:
 
 def _records(lines: DataFrame) -> DataFrame:
     text = F.col("text")
-    exploded = lines.select("*", F.is_valid_utf8(text).alias("is_utf8"), F.posexplode(split_records(text)).alias("part", "record"))
-    return exploded.select("location", "separator", F.struct("split", "line", "part").alias("position"), "is_utf8", "record")
+    exploded = lines.select(
+        "*", F.is_valid_utf8(text).alias("is_utf8"), F.posexplode(split_records(text)).alias("part", "record")
+    )
+    return exploded.select(
+        "location", "separator", F.struct("split", "line", "part").alias("position"), "is_utf8", "record"
+    )
 
 
 def _check(records: DataFrame) -> DataFrame:
-    """What `with_verdict` needs to know of each file. A header that alone has no digit cannot recur."""
+    """What `with_error` needs to know of each file. A header that alone has no digit cannot recur."""
     record, has_digit = F.col("record"), F.col("record").rlike("[0-9]")
     return records.groupBy("location", "separator").agg(
         F.min_by(record, "position").alias("header_record"),
@@ -123,14 +127,20 @@ def _join_quoted_lines(lines: DataFrame, work_path: str) -> DataFrame:
     tracked = materialize_at(tracked, f"{work_path}/tracked")
     fragments = tracked.where(starts_inside | ends_inside)
 
-    endings = fragments.groupBy("location", "separator").agg(F.max_by(ends_inside, F.struct("split", "line")).alias("open"))
+    endings = fragments.groupBy("location", "separator").agg(
+        F.max_by(ends_inside, F.struct("split", "line")).alias("open")
+    )
     unclosed = endings.where("open").select("location", "separator", F.lit('"').alias("text"))
     unclosed = materialize_at(unclosed, f"{work_path}/unclosed")
     numbered = with_running(
-        lookup(fragments, unclosed, "location", "left_anti"), *in_file_order, record=total_before((~ends_inside).cast("int"))
+        lookup(fragments, unclosed, "location", "left_anti"),
+        *in_file_order,
+        record=total_before((~ends_inside).cast("int")),
     )
     parts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
     merged = numbered.groupBy("location", "separator", "record").agg(
-        parts[0]["split"].alias("split"), parts[0]["line"].alias("line"), F.array_join(parts["text"], "\n").alias("text")
+        parts[0]["split"].alias("split"),
+        parts[0]["line"].alias("line"),
+        F.array_join(parts["text"], "\n").alias("text"),
     )
     return union_all([tracked.where(~starts_inside & ~ends_inside), merged, unclosed]).select(*lines.columns)

@@ -14,7 +14,14 @@ from tillhouse.operators.joins import union_all
 from tillhouse.sources.decoded import FILE_COLUMNS
 from tillhouse.sources.delimited import DELIMITED, decode_delimited
 from tillhouse.sources.json_arrays import decode_json_arrays
-from tillhouse.sources.landing import SEMI_STRUCTURED, SUPPORTED, LandingFolder, checked_extensions, loadable_files, route_of
+from tillhouse.sources.landing import (
+    SEMI_STRUCTURED,
+    SUPPORTED,
+    LandingFolder,
+    checked_extensions,
+    loadable_files,
+    route_of,
+)
 from tillhouse.sources.large_delimited import LargeFiles
 from tillhouse.sources.workbooks import decode_workbooks
 from tillhouse.storage.scratch import scratch_path, write_parquet

@@ -1,10 +1,17 @@
 """The few file operations that jobs need beside Spark's readers and writers, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def unique_name(purpose: str) -> str:
+    """A folder name that nothing else has."""
+    return f"{purpose}-{uuid.uuid4().hex[:16]}"
+
+
 class Folder:
     """A folder on the file system that its path names, such as file:, hdfs: or s3a:."""
 
@@ -53,8 +60,14 @@ class Folder:
         if not self._fs.rename(self._child(source), destination):
             raise OSError(f"could not rename {source} to {target} in {self.path}")
 
-    def _remove(self) -> None:
-        self._fs.delete(self._path_type(self.path), True)
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[str]:
+        """The path of a folder with a fresh random name inside this one, removed again when the block ends."""
+        name = unique_name(purpose)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")

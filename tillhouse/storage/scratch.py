@@ -1,17 +1,16 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.folders import Folder
+from tillhouse.storage.folders import Folder, unique_name
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`. Only a local session may leave that setting unset."""
+def scratch_root(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -19,17 +18,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/tillhouse-{context.applicationId}"
 
 
-@contextmanager
-def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new scratch folder that is removed when the block ends."""
-    folder = Folder(spark, scratch_path(spark, purpose))
-    try:
-        yield folder.path
-    finally:
-        folder._remove()
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in scratch space."""
+    return f"{scratch_root(spark)}/{unique_name(purpose)}"
+
+
+def temporary_path(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """An unused path in scratch space, whose content is removed when the block ends."""
+    return Folder(spark, scratch_root(spark)).temporary_child(purpose)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

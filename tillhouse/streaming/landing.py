@@ -26,7 +26,9 @@ def load_arrivals(sink: Sink, landing: LandingFolder, max_bytes_per_batch: int =
 
     def new_empty_files() -> DataFrame:
         empty = empty_file_rows(loadable_files(landing.empty_files(run.spark), landing.depth))
-        return empty.join(warehouse.read(FILES_TABLE), "file_path", "left_anti") if warehouse.exists(FILES_TABLE) else empty
+        if not warehouse.exists(FILES_TABLE):
+            return empty
+        return empty.join(warehouse.read(FILES_TABLE), "file_path", "left_anti")
 
     def append_table(decoded: Decoded, name: str, batch: Batch) -> None:
         table = f"bronze.{name}"
@@ -50,7 +52,9 @@ def load_arrivals(sink: Sink, landing: LandingFolder, max_bytes_per_batch: int =
 def load_totals(warehouse: Warehouse) -> DataFrame:
     """Per table name so far: its readable and unreadable files, and the rows that its table really holds."""
     if not warehouse.exists(FILES_TABLE):
-        return warehouse.spark.createDataFrame([], "table_name string, files_loaded long, files_failed long, rows_stored long")
+        return warehouse.spark.createDataFrame(
+            [], "table_name string, files_loaded long, files_failed long, rows_stored long"
+        )
     stored = [
         warehouse.read(table).select(F.lit(table.removeprefix("bronze.")).alias("table_name"), F.lit(1).alias("rows"))
         for table in warehouse.tables("bronze")

@@ -4,6 +4,9 @@ None of them uses a watermark: lines arrive months late and a few are dated deca
 would drop rows that must count. Results do not depend on batching or arrival order.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +15,9 @@ from tillhouse.entities import ORDERS, UNKNOWN_CUSTOMER
 from tillhouse.functions.dates import calendar_day
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.accounting import CountedRows
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.merge import merge_into
-from tillhouse.plans.kpis import buyer_totals
+from tillhouse.plans.kpis import buyer_totals, daily_line_totals
 from tillhouse.plans.run import Run
 from tillhouse.quality.quarantine import quarantine_table
 from tillhouse.storage.warehouse import Batch
@@ -58,15 +62,9 @@ def drop_resent_orders(sink: Sink, raw: DataFrame) -> StreamingQuery:
 def track_daily_revenue(sink: Sink, raw: DataFrame) -> StreamingQuery:
     """Keep the daily KPI table current. The state remembers each day's order ids, so that each counts once."""
     dated = ORDERS.clean(raw).withColumn("order_date", calendar_day("order_date")).dropna(subset=["order_date"])
-    first_sightings = dated.select("order_date", "order_id").dropDuplicates()
-    events = first_sightings.unionByName(dated.select("order_date", "status", "net_revenue"), allowMissingColumns=True)
-    revenue, status = F.col("net_revenue"), F.col("status")
-    daily = events.groupBy("order_date").agg(
-        F.count("order_id").alias("total_orders"),
-        money_sum(revenue).alias("gross_revenue"),
-        money_sum(F.when(status == "completed", revenue)).alias("completed_revenue"),
-        F.count_if(status == "cancelled").alias("cancelled_orders"),
-    )
+    first_sightings = _thin_out_copies(dated.select("order_date", "order_id")).dropDuplicates()
+    events = union_all([first_sightings, dated.select("order_date", "status", "net_revenue")])
+    daily = events.groupBy("order_date").agg(F.count("order_id").alias("total_orders"), *daily_line_totals())
     return sink.keep_current(daily, DAILY_TABLE, ["order_date"])
 
 
@@ -79,13 +77,16 @@ def track_city_revenue(sink: Sink, raw: DataFrame, customers: DataFrame) -> Stre
     keys, cities = ["city", "week_start"], customers.select("customer_id", "city").dropna()
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("order_rows").alias("order_rows"), money_sum(F.col("revenue")).alias("revenue"))
+        return rows.groupBy(*keys).agg(
+            F.sum("order_rows").alias("order_rows"), money_sum(F.col("revenue")).alias("revenue")
+        )
 
     def store(lines: DataFrame, batch: Batch) -> None:
         weekly = lines.groupBy("customer_id", "week_start").agg(
             F.count("*").alias("order_rows"), money_sum(F.col("net_revenue")).alias("revenue")
         )
-        merge_into(sink.warehouse, CITY_TABLE, weekly.join(cities, "customer_id").drop("customer_id"), keys, add_up, batch)
+        located = weekly.join(cities, "customer_id").drop("customer_id")
+        merge_into(sink.warehouse, CITY_TABLE, located, keys, add_up, batch)
 
     week_start = F.trunc(calendar_day("order_date"), "week").alias("week_start")
     dated = ORDERS.clean(raw).select("customer_id", week_start, "net_revenue").dropna(subset=["week_start"])
@@ -115,3 +116,13 @@ def track_feed_quality(sink: Sink, raw: DataFrame) -> StreamingQuery:
     )
     by_first_day = windows.withColumn("window_start", calendar_day("window_start.start"))
     return sink.keep_current(by_first_day, QUALITY_TABLE, ["window_start"])
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch. A streaming `dropDuplicates` shuffles every copy to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.batches import batch_number
+from tillhouse.operators.batches import arrival_spans
+from tillhouse.session import default_settings
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import temporary_path, write_parquet
 
@@ -20,8 +22,9 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
     with temporary_path(spark, "replay") as path:
         folders, streams = [Folder(spark, f"{path}/{index}") for index in range(len(tables))], []
         for folder, rows in zip(folders, tables, strict=True):
-            numbered = rows.withColumn("delivery", batch_number(rows, "_ingested_at", deliveries))
-            write_parquet(numbered, f"{folder.path}/waiting", ["delivery"])
+            spans = enumerate(arrival_spans(rows, "_ingested_at", deliveries))
+            delivery = F.coalesce(*(F.when(span, number) for number, span in spans))
+            write_parquet(rows.withColumn("delivery", delivery), f"{folder.path}/waiting", ["delivery"])
             folder.create("inbox")
             reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
             streams.append(reader.parquet(f"{folder.path}/inbox"))
@@ -31,4 +34,7 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
                     folder.move(f"waiting/delivery={number}", f"inbox/{number}")
                 else:
                     write_parquet(rows.limit(0), f"{folder.path}/inbox/{number}")
-            start(*streams).awaitTermination()
+            # Spark cannot coalesce state partitions, and its default of 200 fits no particular cluster.
+            with default_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+                query = start(*streams)
+            query.awaitTermination()

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.entities import ORDERS, RETURNS
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.joins import lookup, match_all, union_all
+from tillhouse.operators.merge import table_changes
 from tillhouse.storage.warehouse import Batch, Warehouse
 from tillhouse.streaming.sinks import Sink
 
@@ -34,7 +35,7 @@ def match_returns(sink: Sink, raw_returns: DataFrame, raw_orders: DataFrame) ->
     orders = ORDERS.clean(raw_orders, keep=["_ingested_at"]).withColumnRenamed("_ingested_at", "order_loaded_at")
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        sink.append(ARRIVALS_TABLE, rows.withColumn("_batch", F.lit(batch.number).cast("bigint")), batch)
+        sink.warehouse.append(ARRIVALS_TABLE, rows.withColumn("_batch", F.lit(batch.number)), batch, ["_batch"])
         sink.warehouse.append(MATCHES_TABLE, _new_pairs(sink.warehouse.read(ARRIVALS_TABLE), batch.number), batch)
 
     both = union_all([returns.select(*_RETURN_COLUMNS), orders.select(*_LINE, *_ORDER_COLUMNS)])
@@ -52,8 +53,8 @@ def report_unmatched(warehouse: Warehouse, orders_complete_until: datetime | Non
         returns = returns.where(F.col("return_loaded_at") <= timestamp_literal(orders_complete_until - EARLIEST))
     is_pair, decisive = F.col("order_loaded_at").isNotNull(), [*_LINE, "return_loaded_at"]
     unmatched = lookup(returns, results.where(is_pair).select(*decisive).distinct(), decisive, "left_anti")
-    unreported = unmatched.select(*_RETURN_COLUMNS).exceptAll(results.where(~is_pair).select(*_RETURN_COLUMNS))
-    warehouse.append(MATCHES_TABLE, unreported)
+    changes = table_changes(results.where(~is_pair).select(*_RETURN_COLUMNS), unmatched)
+    warehouse.append(MATCHES_TABLE, changes.where(F.col("change_type") == "insert").drop("change_type"))
 
 
 def _returns(arrivals: DataFrame) -> DataFrame:
