@@ -2,14 +2,17 @@
 
 import json
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
+from tests.builders import frame
 from tests.compare import assert_matches_definition, assert_same_rows, canonical_json, defined_result, rows_of
 from tests.plain_files import plain_files, write_raw_tables
 from tests.together import run_together
 from tillhouse.catalog import all_queries
-from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
+from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, RETURNS
+from tillhouse.quality.deliveries import missing_feeds
 from tillhouse.sources.landing import ROUTES
 
 
@@ -25,7 +28,7 @@ def landed_records(files, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def result(spark, medium_data):
-    about_files = ("full_refresh", "stream_landing", "bronze_", "scan_", "add_lineage", "landing_schema")
+    about_files = ("full_refresh", "stream_landing", "bronze_", "scan_", "add_lineage", "landing_")
     results = run_together(spark, [name for name in all_queries() if name.startswith(about_files)], medium_data)
     return lambda name: results[name].result()
 
@@ -122,6 +125,32 @@ def test_schema_drift(result, files):
     assert_same_rows(result("landing_schema_drift"), expected)
 
 
+def test_feed_gaps(result, files):
+    loads = defaultdict(list)
+    for file in files:
+        loads[file.path.partition("/")[0], file.table].append(file.records)
+    expected = []
+    for delivery, entity in product({delivery for delivery, _ in loads}, ENTITIES):
+        found = loads[delivery, entity.name]
+        if not any(found):
+            expected.append(
+                (delivery, entity.name, "no_records" if [] in found else "unreadable" if found else "absent")
+            )
+    assert_same_rows(result("landing_feed_gaps"), expected)
+
+
+def test_each_kind_of_feed_gap_is_named(spark):
+    files = [
+        ("d/a.csv", "a", False, 0),
+        ("d/a.txt", "a", True, 2),
+        ("d/b.csv", "b", False, 0),
+        ("d/c.csv", "c", True, 0),
+    ]
+    report = frame(spark, "file_path string, table_name string, loaded boolean, rows_loaded bigint", files)
+    expected = [("d", "b", "unreadable"), ("d", "c", "no_records"), ("d", "e", "absent")]
+    assert_same_rows(missing_feeds(report, ["a", "b", "c", "e"]), expected)
+
+
 def test_full_refresh_audits_every_table(result, files, landed_records):
     log = sorted(rows_of(result("full_refresh")))
     later = [

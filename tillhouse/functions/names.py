@@ -23,6 +23,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def parent_folder(path: Column) -> Column:
+    """A path without its last part."""
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
+
 def file_extension(path: Column) -> Column:
     """What follows the name's last dot, in lower case; empty if there is no dot."""
     return F.lower(F.regexp_extract(path, r"\.([^./]*)\z", 1))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.functions.dates import calendar_month
 from tillhouse.operators.cleaning import Entity
 from tillhouse.operators.merge import greatest_per_key, merge_into
@@ -21,6 +21,7 @@ from tillhouse.storage.warehouse import Warehouse
 _CUSTOMER_FIELDS = ("full_name", "email", "city", "signup_date", "tier")
 _PRODUCT_TIE_BREAK = ("product_name", "category", "cost_price", "sell_price", "stock_qty", "supplier", "is_active")
 _LINE_TIE_BREAK = ("status", "order_date", "customer_id", "quantity", "unit_price", "discount_pct")
+_RETURN_TIE_BREAK = ("status", "return_date", "refund_amount", "order_id", "product_id", "reason")
 
 
 def current_order_lines(orders: DataFrame) -> DataFrame:
@@ -33,6 +34,11 @@ def current_products(products: DataFrame) -> DataFrame:
     return greatest_per_key(products, PRODUCTS.key, ("_ingested_at", *_PRODUCT_TIE_BREAK))
 
 
+def current_returns(returns: DataFrame) -> DataFrame:
+    """The latest row of each return_id, so that a return which was pending and then decided counts once."""
+    return greatest_per_key(returns, RETURNS.key, ("_ingested_at", *_RETURN_TIE_BREAK))
+
+
 def product_versions(products: DataFrame) -> DataFrame:
     """The row that counts for each product_id in each load."""
     return greatest_per_key(products, (*PRODUCTS.key, "_ingested_at"), _PRODUCT_TIE_BREAK)
@@ -82,6 +88,7 @@ class Master(NamedTuple):
 
 ORDER_LINE_MASTER = Master("master.order_lines", ORDERS, current_order_lines)
 PRODUCT_MASTER = Master("master.products", PRODUCTS, current_products)
+RETURN_MASTER = Master("master.returns", RETURNS, current_returns)
 CUSTOMER_MASTER = Master("master.customers", CUSTOMERS, _merge_customer_fields, _date_customer_fields)
 
 

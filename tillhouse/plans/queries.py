@@ -219,6 +219,11 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_metadata(_merged_master(spark, data_dir, masters.CUSTOMER_MASTER))
 
 
+def upsert_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the return deliveries batch by batch into a table with the latest state of each return."""
+    return _merged_master(spark, data_dir, masters.RETURN_MASTER).select(*RETURNS.cleaned_columns, "_ingested_at")
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's city and tier as validity periods, which a full refresh would overwrite."""
     run, customers = scratch_run(spark), read_cleaned(spark, data_dir, CUSTOMERS)

@@ -66,23 +66,6 @@ def count_coercions(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
-def column_history(files: DataFrame) -> DataFrame:
-    """From a load's file report: how many of a table's files carry each column, and from when to when."""
-    loaded = files.where("loaded")
-    totals = loaded.groupBy("table_name").agg(F.count("*").alias("files_total"))
-    return (
-        loaded.withColumn("column_name", F.explode("columns"))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count("*").alias("files_with"),
-            F.min("modified_at").alias("first_seen"),
-            F.max("modified_at").alias("last_seen"),
-        )
-        .join(totals, "table_name")
-        .select("table_name", "column_name", "files_with", "files_total", "first_seen", "last_seen")
-    )
-
-
 def _cells(entity: str, rows: DataFrame, facts: Mapping[str, Sequence[Column]]) -> DataFrame:
     """One row per cell with its column's `facts`, and a weightless one per column so that none goes missing."""
     described = F.array(*(F.struct(F.lit(name).alias("column_name"), *values) for name, values in facts.items()))

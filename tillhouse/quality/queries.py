@@ -9,7 +9,7 @@ from tillhouse.datasets import read_cleaned, read_declared, read_raw, read_table
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, RETURNS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.gold import REVENUE_KPIS, refresh_gold
-from tillhouse.quality import audit_checks, integrity, profiles
+from tillhouse.quality import audit_checks, deliveries, integrity, profiles
 from tillhouse.quality.key_census import count_key_paths
 from tillhouse.quality.quarantine import quarantined_rows, refresh_quarantine
 from tillhouse.sources.archive import archived_files
@@ -66,8 +66,12 @@ def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns each feed's files carried and when, to catch added and dropped columns."""
-    files = loadable_files(archived_files(read_table(spark, data_dir, "landing_files")))
-    return profiles.column_history(inspect_files(files))
+    return deliveries.column_history(_file_report(spark, data_dir))
+
+
+def landing_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that brought no usable records of one of the four entities, and why."""
+    return deliveries.missing_feeds(_file_report(spark, data_dir), [entity.name for entity in ENTITIES])
 
 
 def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +92,7 @@ def audit_stale_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table writes whose row count collapsed or jumped against the seven before."""
     return audit_checks.volume_anomalies(read_table(spark, data_dir, "audit_log"))
+
+
+def _file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inspect_files(loadable_files(archived_files(read_table(spark, data_dir, "landing_files"))))

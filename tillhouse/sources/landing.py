@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.names import file_extension, table_name_from_file
+from tillhouse.functions.names import file_extension, parent_folder, table_name_from_file
 from tillhouse.session import default_settings, shuffle_partitions
 from tillhouse.storage.folders import Folder
 
@@ -125,7 +125,7 @@ def route_of(extension: Column) -> Column:
 
 def manifest(files: DataFrame, depth: int = 1) -> DataFrame:
     """What a load would take, without reading it. `collides` flags files of one folder that feed one table."""
-    folder = F.regexp_replace("file_path", r"[^/]*\z", "")
+    folder = parent_folder(F.col("file_path"))
     # A window holds only the spellings and formats of one name in one folder.
     collides = F.count("*").over(Window.partitionBy(folder, "table_name")) > 1
     shown = ("file_path", "extension", "route", "table_name", "size_bytes")
