@@ -8,8 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import HotKeys, enrich, lookup, match_all, union_all
-from tillhouse.operators.reach import count_reachable
+from tillhouse.operators.joins import enrich, lookup, match_all, union_all
 from tillhouse.operators.running import top_per_group
 from tillhouse.storage.scratch import materialize
 
@@ -17,7 +16,6 @@ from tillhouse.storage.scratch import materialize
 LARGE_BASKET = 256
 
 _PAIR = ("product_a", "product_b")
-_ITERATIONS_PER_CUT = 5
 
 
 def basket_entries(orders: DataFrame) -> DataFrame:
@@ -86,38 +84,3 @@ def frequent_sets(entries: DataFrame, min_baskets: int = 5, one_in: int = 2000,
         last, added = items[-1], f"item_{len(items) + 1}"
         siblings = match_all(kept, kept.withColumnRenamed(last, added), ["order_id", *items[:-1]])
         found, items = siblings.where(F.col(last) < F.col(added)), [*items, added]
-
-
-def copurchase_rank(entries: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank of products, linked by the number of baskets they share, and their distinct neighbours.
-
-    The links are never listed. In each iteration every product pays an equal share per link into each of
-    its baskets and draws what the others paid in, so the work is linear in the entries.
-    """
-    sizes = entries.groupBy("order_id").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-    shared = materialize(lookup(entries, sizes, "order_id", "inner"), "shared-baskets")
-    products = shared.groupBy("product_id").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
-    products = materialize(products, "linked-products")
-    count = max(products.count(), 1)
-
-    # A product also pays into a pool of its own, from which it draws back its payments to its baskets.
-    in_baskets = shared.select("product_id", F.concat(F.lit("b"), "order_id").alias("pool"), F.lit(1).alias("draws"))
-    in_own_pool = products.select(
-        "product_id", F.concat(F.lit("p"), "product_id").alias("pool"), (-F.col("baskets")).alias("draws")
-    )
-    flows = materialize(lookup(in_baskets.unionByName(in_own_pool), products.drop("baskets"), "product_id"), "flows")
-    hot_products, hot_pools = HotKeys.find(flows, ["product_id"]), HotKeys.find(flows, ["pool"])
-
-    scores = products.select("product_id", F.lit(1 / count).alias("score"))
-    for done in range(1, iterations + 1):
-        paid = hot_products.join(flows.drop("draws"), scores, "inner")
-        pools = paid.groupBy("pool").agg(F.sum(F.col("score") / F.col("weight")).alias("amount"))
-        drawn = F.sum(F.col("amount") * F.col("draws"))
-        received = hot_pools.join(flows.drop("weight"), pools, "inner")
-        scores = received.groupBy("product_id").agg(((1 - damping) / count + damping * drawn).alias("score"))
-        if done % _ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores, "scores")
-
-    links = shared.select("product_id", "order_id")
-    reach = count_reachable(links, links.toDF("neighbour", "order_id"), "product_id", "order_id", "neighbour")
-    return scores.join(reach, "product_id").select("product_id", (F.col("reached") - 1).alias("neighbours"), "score")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, estimates, products, revenue
+from tillhouse.analytics import baskets, centrality, customers, estimates, products, revenue
 from tillhouse.datasets import read_cleaned, read_customer_master, read_product_master, scratch_run
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.operators.similar_text import pairs_within_one_edit
@@ -114,7 +114,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of products bought together."""
-    return baskets.copurchase_rank(baskets.basket_entries(read_cleaned(spark, data_dir, ORDERS)))
+    return centrality.copurchase_rank(baskets.basket_entries(read_cleaned(spark, data_dir, ORDERS)))
 
 
 def approx_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,12 @@ def materialize_at(rows: DataFrame, path: str) -> DataFrame:
     """As `materialize`, in a new folder of the caller's choice."""
     write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors, with their partitioning, inside the block. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
