@@ -1,5 +1,6 @@
 """Finding and decoding files. The broken and oddly named files here are made up for the tests."""
 
+import json
 import random
 from codecs import BOM_UTF8
 from datetime import datetime
@@ -8,13 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, land, sheet_rows, workbook
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, canonical_json, rows_of
 from tests.plain_files import read_delimited
 from tillhouse.sources.archive import unpack_archive
 from tillhouse.sources.landing import LandingFolder, loadable_files, manifest
 from tillhouse.sources.reader import UnreadableFileError, read_file, read_files
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def whole_file_bytes(request, set_conf):
+    """Both ways to read a text file. The second cuts every file of more than 8 bytes into tiny splits."""
+    if request.param == "whole files":
+        return 1 << 20
+    set_conf("spark.sql.files.maxPartitionBytes", "100")
+    set_conf("spark.sql.files.maxPartitionNum", "7")
+    return 8
+
+
 def decode(spark, folder, files, **options):
     return read_files(loadable_files(LandingFolder(land(folder, files), depth=0).files(spark), depth=0), **options)
 
@@ -41,10 +52,7 @@ def random_delimited(rng, separator):
     return rng.choice([b"", BOM_UTF8, b"\n"]) + text.encode() + ending
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 1], ids=["whole files", "split files"])
-def test_delimited_files_agree_with_python(spark, tmp_path, set_conf, whole_file_bytes):
-    set_conf("spark.sql.files.maxPartitionBytes", "100")
-    set_conf("spark.sql.files.maxPartitionNum", "13")
+def test_delimited_files_agree_with_python(spark, tmp_path, whole_file_bytes):
     rng, files, expected, broken = random.Random(3), {}, [], set()
     for index in range(60):
         extension, separator = rng.choice([("csv", ","), ("txt", "|")])
@@ -67,7 +75,7 @@ def test_delimited_headers(spark, tmp_path):
         "bare.csv": "a,b\n",
         "blank.csv": "\r\n\n",
         "empty.csv": "",
-        "names.txt": "id|id|ID||a.`b|raw_data|_source_file|id#2\n1|2|3|4|5|6|7|8",
+        "names.txt": "id|id|ID||a.`b,%2C|raw_data|_source_file|id#2\n1|2|3|4|5|6|7|8",
     }
     decoded = decode(spark, tmp_path, files)
     assert unreadable(decoded) == {"blank.csv", "empty.csv"}
@@ -75,32 +83,60 @@ def test_delimited_headers(spark, tmp_path):
     assert values(decoded, "bare") == []
     (record,) = values(decoded, "names")
     assert list(record.values()) == list("12345678")
-    assert (record["id"], record["a.`b"], record["id#2"]) == ("1", "5", "8")
+    assert (record["id"], record["a.`b,%2C"], record["id#2"]) == ("1", "5", "8")
 
 
-def test_json_values_are_kept_as_written(spark, tmp_path):
+def test_json_values_are_kept_as_written(spark, tmp_path, whole_file_bytes):
     content = r"""[
         {"id": "007", "n": 1.50, "big": 12345678901234567890.0, "ok": true, "none": null, "_hidden": -0},
         {"id": "a\"1.0\\", "n": 1, "n": 1E3, "nest": {"k": [1, "2"]}},
         {}
     ]"""
-    decoded = decode(spark, tmp_path, {"things.json": content})
-    assert [{key: it for key, it in row.items() if it is not None} for row in values(decoded, "things")] == [
-        {"id": "007", "n": "1.50", "big": "12345678901234567890.0", "ok": "true", "_hidden": "-0"},
-        {"id": 'a"1.0\\', "n": "1E3", "nest": '{"k":[1,"2"]}'},
+    decoded = decode(spark, tmp_path, {"things.json": content}, whole_file_bytes=whole_file_bytes)
+    records = [{key: value for key, value in row.items() if value is not None} for row in values(decoded, "things")]
+    assert sorted(records, key=len) == [
         {},
+        {"id": 'a"1.0\\', "n": "1E3", "nest": '{"k":[1,"2"]}'},
+        {"id": "007", "n": "1.50", "big": "12345678901234567890.0", "ok": "true", "_hidden": "-0"},
     ]
     assert decoded.feeds["things"].columns == ("id", "n", "big", "ok", "none", "_hidden", "nest")
-    first = decoded.records("things").select(F.to_json("raw_data")).first()[0]
-    assert first == '{"big":12345678901234567890,"id":"007","n":1.5,"none":null,"ok":true}'
+    first = '{"big":12345678901234567890,"id":"007","n":1.5,"none":null,"ok":true}'
+    assert (first,) in rows_of(decoded.records("things").select(F.to_json("raw_data")))
+
+
+def random_object(rng, depth=0):
+    def value():
+        options = [1, None, "}", '{"', "\\", '\\"}, {', "é]", [], [{"a": "}}"}]]
+        return random_object(rng, depth + 1) if depth < 3 and rng.random() < 0.3 else rng.choice(options)
 
+    return {key: value() for key in rng.sample(["a", "b}", '"', "c,d"], rng.randrange(4))}
 
-def test_only_a_whole_array_of_objects_is_readable_json(spark, tmp_path):
-    broken = ['{"a": 1}', '[{"a": 1}', '[{"a": 1}] x', "[], []", '[{"a": 1}, 2]', "[null]", '["{}"]', "[[]]", "null"]
-    broken += ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1},]', " ", b'[{"a": "\xe9"}]']
+
+def test_only_a_whole_array_of_objects_is_readable_json(spark, tmp_path, whole_file_bytes):
+    broken = [
+        '{"a": 100}',
+        '[{"a": 1}',
+        '[{"a": 1}] x',
+        '[{"a": 1}]}',
+        "[], []",
+        '[{"a": 1}, 2]',
+        "[null]",
+        '["{}", {}]',
+    ]
+    broken += ["[[]]", "null", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1},]', " ", b'[{"a": "\xe9"}]']
+    broken += ['[{"a": 1} {}]', '[{"a": 1}][{}]', '[[{"a": 1}]]', ',{"a": 1}]', '[{"a": "1}]', '[{"a": 1}}, {{}]']
     files = {f"broken{index}.json": content for index, content in enumerate(broken)}
-    decoded = decode(spark, tmp_path, files | {"none.json": " [ ]\n", "marked.json": BOM_UTF8 + b"[{}]"})
+    objects = [random_object(random.Random(seed)) for seed in range(80)]
+    readable = {
+        "none.json": " [ ]\n",
+        "marked.json": BOM_UTF8 + b"[{}, {}]",
+        "nested.json": json.dumps(objects, indent=1),
+    }
+    decoded = decode(spark, tmp_path, files | readable, whole_file_bytes=whole_file_bytes)
     assert unreadable(decoded) == set(files)
+    documents = decoded.records("nested").select(F.to_json("raw_data").alias("raw_data"))
+    assert_same_rows(documents, [(canonical_json(json.dumps(record)),) for record in objects])
+    assert decoded.files().agg(F.sum("rows_loaded")).first()[0] == len(objects) + 2
 
 
 def test_workbook_cells(spark, tmp_path):

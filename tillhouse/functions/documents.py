@@ -64,6 +64,11 @@ def row_to_json(names: Sequence[str]) -> Column:
     return F.to_variant_object(F.struct(*map(column, names)))
 
 
+def is_object(document: Column) -> Column:
+    """Whether a document is an object, without looking at its members."""
+    return F.try_variant_get(document, "$", "struct<any:variant>").isNotNull()
+
+
 def members(document: Column) -> Column:
     """An object's members as a map of variants; null if the document is not an object."""
     return F.try_variant_get(document, "$", "map<string,variant>")
@@ -109,7 +114,7 @@ def json_contains(document: Column, fragment: object) -> Column:
     """
     if isinstance(fragment, dict):
         tests = [json_contains(member(document, key), wanted) for key, wanted in fragment.items()]
-        return reduce(and_, tests) if tests else members(document).isNotNull()
+        return reduce(and_, tests) if tests else is_object(document)
     if isinstance(fragment, list):
         elements = F.try_variant_get(document, "$", "array<variant>")
         return reduce(and_, (_some_contains(elements, wanted) for wanted in fragment), elements.isNotNull())

@@ -1,8 +1,9 @@
 """The rows that every decoder produces, so that files of any format can be handled together.
 
 Each file gives one *file row*, with its `header`, the distinct `names` of its fields, its `record_count`
-and, if it is unreadable, an `error`. A readable file also gives one *record row* per record, whose
-`fields` map those names to text.
+and, if it is unreadable, an `error`. A readable file also gives one *record row* per record, with its
+`values` as text and their names as a `layout`. A layout is one comma-separated string, which is much
+cheaper to build, store and search in every row than the keys of a map.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,15 +26,60 @@ def field_names(header: Column) -> Column:
     return F.transform(header, distinct)
 
 
+def layout_of(names: Column) -> Column:
+    """The layout of an array of names."""
+    needs_escapes = F.array_join(names, "").rlike("[,%]")
+    return F.array_join(F.when(needs_escapes, F.transform(names, _escape)).otherwise(names), ",")
+
+
+def names_of(layout: Column) -> Column:
+    """The names in a layout."""
+
+    def unescape(name: Column) -> Column:
+        return F.replace(F.replace(name, F.lit("%2C"), F.lit(",")), F.lit("%25"), F.lit("%"))
+
+    names = F.split(layout, ",")
+    return F.when(layout.contains("%"), F.transform(names, unescape)).otherwise(names)
+
+
+def field(name: str) -> Column:
+    """A record row's value under exactly this name; null if it has none."""
+    return F.get("values", F.find_in_set(_escape(F.lit(name)), "layout") - 1)
+
+
+def has_metadata_fields(layout: Column) -> Column:
+    """Whether a name in the layout starts with an underscore."""
+    return layout.startswith("_") | layout.contains(",_")
+
+
+def without_metadata(fields: Column) -> Column:
+    """A map without the keys that start with an underscore."""
+    return F.map_filter(fields, lambda name, _: ~name.startswith("_"))
+
+
+def with_names(files: DataFrame) -> DataFrame:
+    """Add the `names`, `layout` and `width` that follow from a tabular file's `header`."""
+    named = files.withColumn("names", field_names(F.col("header")))
+    return named.withColumns({"layout": layout_of(F.col("names")), "width": F.size("names")})
+
+
+def padded(values: Column) -> Column:
+    """A short record filled up with empty text to its file's `width`."""
+    return F.concat(values, F.array_repeat(F.lit(""), F.col("width") - F.size(values)))
+
+
 def tabular_rows(rows: DataFrame) -> DataFrame:
-    """Decoded rows from rows of `names` and `values`, the latter null in file rows. Short records are padded."""
-    names, values = F.col("names"), F.col("values")
-    padded = F.concat(values, F.array_repeat(F.lit(""), F.size(names) - F.size(values)))
+    """Decoded rows from rows `with_names` that have `values`, which are null in the file rows."""
+    is_file_row = F.col("values").isNull()
     return rows.select(
         *FILE_COLUMNS,
-        F.when(values.isNull(), F.col("header")).alias("header"),
-        F.when(values.isNull(), names).alias("names"),
+        *(F.when(is_file_row, F.col(name)).alias(name) for name in ("header", "names")),
         "record_count",
         "error",
-        F.map_from_arrays(names, padded).alias("fields"),
+        "layout",
+        padded(F.col("values")).alias("values"),
     )
+
+
+def _escape(name: Column) -> Column:
+    return F.replace(F.replace(name, F.lit("%"), F.lit("%25")), F.lit(","), F.lit("%2C"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import utf8_text
-from tillhouse.sources.decoded import NOT_UTF8, field_names, tabular_rows
+from tillhouse.sources.decoded import NOT_UTF8, tabular_rows, with_names
 
 DELIMITED = ("csv", "txt")
 
@@ -57,15 +57,15 @@ def is_closed(text: Column) -> Column:
 
 
 def with_error(files: DataFrame) -> DataFrame:
-    """Add `error` and the field `names` to rows of a file's header, is_utf8, is_closed and greatest width."""
+    """Add the `error` of each file, from its header, is_utf8, is_closed and the most_values of a record."""
     header = F.col("header")
     error = (
         F.when(header.isNull(), "the file has no header")
         .when(~F.col("is_utf8"), NOT_UTF8)
         .when(~F.col("is_closed"), "a quote is never closed")
-        .when(F.col("width") > F.size(header), "a record has more fields than the header")
+        .when(F.col("most_values") > F.size(header), "a record has more fields than the header")
     )
-    return files.withColumns({"error": error, "names": field_names(header)})
+    return files.withColumn("error", error)
 
 
 def decode_delimited(files: DataFrame) -> DataFrame:
@@ -78,13 +78,13 @@ def decode_delimited(files: DataFrame) -> DataFrame:
             {
                 "header": split_values(F.get(records, 0)),
                 "is_closed": is_closed(F.try_element_at(records, F.lit(-1))),
-                "width": F.array_max(F.transform(records, count_values)),
+                "most_values": F.array_max(F.transform(records, count_values)),
                 "record_count": (F.size(records) - 1).cast("bigint"),
             }
         )
     )
     readable = F.when(F.col("error").isNull(), records)
-    exploded = with_error(split).select("*", F.posexplode_outer(readable).alias("position", "record"))
+    exploded = with_names(with_error(split)).select("*", F.posexplode_outer(readable).alias("position", "record"))
     return tabular_rows(exploded.withColumn("values", F.when(F.col("position") > 0, split_values(F.col("record")))))
 
 

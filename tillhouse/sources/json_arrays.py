@@ -1,58 +1,63 @@
-"""Files that hold one JSON array of objects. The format cannot be split, so a task takes whole files."""
+"""Files that hold one JSON array of objects."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import allow_repeated_keys, members, parse_strictly, quote_numbers
+from tillhouse.functions.documents import allow_repeated_keys, is_object, members, parse_strictly, quote_numbers
 from tillhouse.functions.text import utf8_text
-from tillhouse.sources.decoded import FILE_COLUMNS, NOT_UTF8
+from tillhouse.sources.decoded import FILE_COLUMNS, NOT_UTF8, has_metadata_fields, layout_of, without_metadata
 
+NOT_AN_ARRAY = "the file is not one complete JSON array of objects"
 
-def decode_json_arrays(files: DataFrame) -> DataFrame:
-    """Decoded rows whose record rows also have a `document`: the typed object without its metadata keys.
 
-    In `fields`, strings are unescaped, numbers are as written and nested values are JSON text.
-    """
+def decode_json_arrays(files: DataFrame) -> DataFrame:
+    """Decode files that each fit a task, without a shuffle."""
     allow_repeated_keys(files.sparkSession)
-    text, objects, spellings = F.col("text"), F.col("objects"), F.col("spellings")
-    error = (
-        F.when(~F.is_valid_utf8(text), NOT_UTF8)
-        .when(objects.isNull(), "the file is not one complete JSON array")
-        .when(F.exists(objects, _is_not_object), "the array holds something other than objects")
-    )
+    text, typed, spelled = F.col("text"), F.col("typed"), F.col("spelled")
+    only_objects = F.coalesce(F.forall(typed, is_object), F.lit(False))
     parsed = (
         files.withColumn("text", utf8_text(F.col("file_bytes")))
-        .withColumn("objects", parse_strictly(text, "array<variant>"))
-        .withColumn("error", error)
-        .withColumn("spellings", F.from_json(quote_numbers(text), "array<map<string,string>>"))
+        .withColumns(
+            {
+                "is_utf8": F.is_valid_utf8(text),
+                "typed": parse_strictly(text, "array<variant>"),
+                "spelled": F.from_json(quote_numbers(text), "array<map<string,string>>"),
+            }
+        )
+        .withColumns(
+            {
+                "header": F.array_distinct(F.flatten(F.transform(spelled, lambda record: F.map_keys(record)))),
+                "record_count": F.size(typed).cast("bigint"),
+                "error": F.when(~F.col("is_utf8"), NOT_UTF8).when(~only_objects, NOT_AN_ARRAY),
+            }
+        )
     )
     # The leading null becomes the file row.
-    entries = F.when(F.col("error").isNull(), F.concat(F.array(F.lit(None)), F.arrays_zip(objects, spellings)))
-    exploded = parsed.withColumns(
-        {
-            "header": F.array_distinct(F.flatten(F.transform(spellings, lambda record: F.map_keys(record)))),
-            "record_count": F.size(objects).cast("bigint"),
-        }
-    ).select(*FILE_COLUMNS, "header", "record_count", "error", F.inline_outer(entries))
-    own_members = F.map_filter(members(objects), lambda key, _: ~key.startswith("_"))
-    return exploded.select(
+    entries = F.when(F.col("error").isNull(), F.concat(F.array(F.lit(None)), F.arrays_zip(typed, spelled)))
+    return parsed.select(*FILE_COLUMNS, "header", "record_count", "error", F.inline_outer(entries)).select(
         *FILE_COLUMNS,
-        *(F.when(objects.isNull(), F.col("header")).alias(name) for name in ("header", "names")),
+        *(F.when(typed.isNull(), F.col("header")).alias(name) for name in ("header", "names")),
         "record_count",
         "error",
-        _fields(objects, spellings).alias("fields"),
-        F.to_variant_object(own_members).alias("document"),
+        *record_columns(typed, spelled),
     )
 
 
-def _is_not_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "struct<any:variant>").isNull()
+def record_columns(typed: Column, spelled: Column) -> list[Column]:
+    """A record row's layout, values and `document`, which is the object's JSON without its metadata keys.
 
+    Args:
+        typed: The object as a variant, from which the document and nested values come.
+        spelled: The object as a map of text, parsed with its numbers in quotes to keep them as written.
+    """
 
-def _fields(record: Column, spelling: Column) -> Column:
-    def as_written(key: Column, value: Column) -> Column:
-        from_end = F.array_position(F.reverse(F.map_keys(spelling)), key).cast("int")
+    def unless_nested(key: Column, value: Column) -> Column:
         is_nested = value.startswith("{") | value.startswith("[")
-        return F.when(is_nested, value).otherwise(F.element_at(F.map_values(spelling), -from_end))
-
-    return F.transform_values(record.cast("map<string,string>"), as_written)
+        return F.when(is_nested, typed.cast("map<string,string>")[key]).otherwise(value)
+
+    # A name is found at its first place in a layout, and the last of a repeated key should count.
+    layout = layout_of(F.reverse(F.map_keys(spelled)))
+    values = F.reverse(F.map_values(F.transform_values(spelled, unless_nested)))
+    trimmed = F.to_variant_object(without_metadata(members(typed)))
+    document = F.to_json(F.when(has_metadata_fields(layout), trimmed).otherwise(typed))
+    return [layout.alias("layout"), values.alias("values"), document.alias("document")]

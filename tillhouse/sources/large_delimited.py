@@ -1,21 +1,20 @@
 """Delimited files of any size, read by many tasks each, under the same rules as small ones."""
 
-import re
 from collections.abc import Collection
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.merge import repeat_rows
-from tillhouse.operators.running import Running, total_before, with_running
-from tillhouse.sources.decoded import FILE_COLUMNS, tabular_rows
+from tillhouse.operators.running import Running
+from tillhouse.sources.decoded import FILE_COLUMNS, padded, with_names
 from tillhouse.sources.delimited import count_values, is_closed, separator_of, split_records, split_values, with_error
+from tillhouse.sources.pieces import in_file_order, join_fragments, read_pieces
 from tillhouse.storage.scratch import materialize_at
 
 
-class LargeFiles:
+class LargeDelimitedFiles:
     """Checks the `files` at their `location` in one scan, and decodes them in another when asked.
 
     The first scan takes every line for a record. That holds unless a line leaves a quote open, and only
@@ -24,20 +23,21 @@ class LargeFiles:
 
     def __init__(self, files: DataFrame, work_path: str):
         self._spark = files.sparkSession
-        records = _records(self._lines([row.location for row in files.select("location").collect()]))
-        checks = materialize_at(_check(records), f"{work_path}/checks")
+        lines = read_pieces(self._spark, [row.location for row in files.select("location").collect()], "\n")
+        checks = materialize_at(_check(_records(lines)), f"{work_path}/checks")
         self._spanning = {row.location for row in checks.where(~F.col("is_closed")).select("location").collect()}
         if self._spanning:
-            joined = _join_quoted_lines(materialize_at(self._lines(self._spanning), f"{work_path}/lines"), work_path)
+            lines = materialize_at(read_pieces(self._spark, self._spanning, "\n"), f"{work_path}/lines")
+            joined = join_fragments(_track_quotes(lines), "\n", work_path)
             self._joined_records = materialize_at(_records(joined), f"{work_path}/records")
             checks = checks.where("is_closed").unionByName(_check(self._joined_records))
         checked = files.select(*FILE_COLUMNS, "location").join(checks, "location", "left")
-        checked = with_error(checked.withColumn("header", split_values(F.col("header_record"))))
+        checked = with_names(with_error(checked.withColumn("header", split_values(F.col("header_record")))))
         self._findings = materialize_at(checked, f"{work_path}/findings")
 
     def file_rows(self) -> DataFrame:
         """The decoded file rows."""
-        return tabular_rows(self._findings.withColumn("values", F.lit(None).cast("array<string>")))
+        return self._findings.select(*FILE_COLUMNS, "header", "names", "record_count", "error")
 
     def record_rows(self, table: str) -> list[DataFrame]:
         """The decoded record rows of a table's readable files, in parts to be stacked."""
@@ -46,39 +46,31 @@ class LargeFiles:
         if not files:
             return []
         looks_like_header = F.col("record") == F.col("header_record")
-        parts = [self._records_of([it.location for it in files], findings).where(~looks_like_header)]
+        parts = [self._records_of([file.location for file in files], findings).where(~looks_like_header)]
         # Line numbers differ from scan to scan, so the header is known by its text, and copies of it are put back.
-        if suspects := [it.location for it in files if it.header_may_recur]:
+        if suspects := [file.location for file in files if file.header_may_recur]:
             copies = self._records_of(suspects, findings).where(looks_like_header).groupBy("location", "record").count()
             parts.append(lookup(repeat_rows(copies, F.col("count") - 1, "copy"), findings, "location"))
-        return [tabular_rows(part.withColumn("values", split_values(F.col("record")))) for part in parts]
+        split = (part.withColumn("values", split_values(F.col("record"))) for part in parts)
+        return [part.select(*FILE_COLUMNS, "layout", padded(F.col("values")).alias("values")) for part in split]
 
     def _records_of(self, locations: Collection[str], findings: DataFrame) -> DataFrame:
         plain = set(locations) - self._spanning
-        parts = [_records(self._lines(plain))] if plain else []
+        parts = [_records(read_pieces(self._spark, plain, "\n"))] if plain else []
         parts += [self._joined_records] if self._spanning.intersection(locations) else []
         return lookup(union_all(parts).select("location", "record"), findings, "location", "inner")
 
-    def _lines(self, locations: Collection[str]) -> DataFrame:
-        """The files' lines. Within a file, (split, line) gives their order."""
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(location)) for location in sorted(locations)]
-        location = F.col("_metadata.file_path")
-        return self._spark.read.text(paths, lineSep="\n").select(
-            location.alias("location"),
-            separator_of(F.lower(F.substring_index(location, ".", -1))).alias("separator"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line"),
-            F.col("value").alias("text"),
-        )
+
+def _with_separator(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("separator", separator_of(F.lower(F.substring_index("location", ".", -1))))
 
 
 def _records(lines: DataFrame) -> DataFrame:
     text = F.col("text")
-    exploded = lines.select(
-        "*", F.is_valid_utf8(text).alias("is_utf8"), F.posexplode(split_records(text)).alias("part", "record")
-    )
-    return exploded.select(
-        "location", "separator", F.struct("split", "line", "part").alias("position"), "is_utf8", "record"
+    return (
+        _with_separator(lines)
+        .select("*", F.is_valid_utf8(text).alias("is_utf8"), F.posexplode(split_records(text)).alias("part", "record"))
+        .select("location", "separator", F.struct("split", "line", "part").alias("position"), "is_utf8", "record")
     )
 
 
@@ -91,56 +83,37 @@ def _check(records: DataFrame) -> DataFrame:
         # With a set among the aggregates Spark hashes the few files, where it would otherwise sort every line.
         F.array_min(F.collect_set("is_utf8")).alias("is_utf8"),
         F.bool_and(is_closed(record)).alias("is_closed"),
-        F.max(count_values(record)).alias("width"),
+        F.max(count_values(record)).alias("most_values"),
         (F.count("*") - 1).alias("record_count"),
     )
 
 
-def _quote_state(text: Column) -> Running:
-    """Tracks whether a quote is open. A line may force the answer to no (`resets`) and then invert it (`open`)."""
+def _track_quotes(lines: DataFrame) -> DataFrame:
+    """Add whether each line starts and ends inside quotes.
 
-    def effect(resets: Column, is_open: Column) -> Column:
-        return F.struct(resets.alias("resets"), is_open.alias("open"))
+    What a run of lines does to that state is summed up in two flags: it may force the state to outside
+    (`resets`), and it may then invert it (`inverts`).
+    """
+
+    def effect(resets: Column, inverts: Column) -> Column:
+        return F.struct(resets.alias("resets"), inverts.alias("inverts"))
 
     def fold(state: Column, window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        inversions = F.count_if(state["open"]).over(earlier)
+        inversions = F.count_if(state["inverts"]).over(earlier)
         at_reset = F.last(F.when(state["resets"], inversions), ignorenulls=True).over(earlier)
         return effect(at_reset.isNotNull(), (inversions - F.coalesce(at_reset, F.lit(0))) % 2 == 1)
 
     def merge(earlier: Column, later: Column) -> Column:
-        return F.when(later["resets"], later).otherwise(effect(earlier["resets"], earlier["open"] != later["open"]))
-
-    opens, stays_open = ~is_closed(text), ~is_closed(F.concat(F.lit('"'), text))
-    return Running(effect(opens == stays_open, opens), fold, merge)
+        both = effect(earlier["resets"], earlier["inverts"] != later["inverts"])
+        return F.when(later["resets"], later).otherwise(both)
 
-
-def _join_quoted_lines(lines: DataFrame, work_path: str) -> DataFrame:
-    """Merge the lines of each record that spans several.
-
-    The last record of a file that ends inside quotes could be most of the file, so a lone quote stands in for it.
-    """
-    text, starts_inside, ends_inside = F.col("text"), F.col("quotes.open"), F.col("ends_inside")
-    in_file_order = (["location"], ["line"], F.col("split"))
-    tracked = with_running(lines, *in_file_order, quotes=_quote_state(text))
-    tracked = tracked.withColumn("ends_inside", ~is_closed(F.concat(F.when(starts_inside, '"').otherwise(""), text)))
-    tracked = materialize_at(tracked, f"{work_path}/tracked")
-    fragments = tracked.where(starts_inside | ends_inside)
-
-    endings = fragments.groupBy("location", "separator").agg(
-        F.max_by(ends_inside, F.struct("split", "line")).alias("open")
-    )
-    unclosed = endings.where("open").select("location", "separator", F.lit('"').alias("text"))
-    unclosed = materialize_at(unclosed, f"{work_path}/unclosed")
-    numbered = with_running(
-        lookup(fragments, unclosed, "location", "left_anti"),
-        *in_file_order,
-        record=total_before((~ends_inside).cast("int")),
+    text, opens, stays_open, starts_inside = map(F.col, ("text", "opens", "stays_open", "before.inverts"))
+    tested = _with_separator(lines).withColumns(
+        {"opens": ~is_closed(text), "stays_open": ~text.contains('"') | ~is_closed(F.concat(F.lit('"'), text))}
     )
-    parts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    merged = numbered.groupBy("location", "separator", "record").agg(
-        parts[0]["split"].alias("split"),
-        parts[0]["line"].alias("line"),
-        F.array_join(parts["text"], "\n").alias("text"),
+    return in_file_order(tested, before=Running(effect(opens == stays_open, opens), fold, merge)).select(
+        *lines.columns,
+        starts_inside.alias("starts_inside"),
+        F.when(starts_inside, stays_open).otherwise(opens).alias("ends_inside"),
     )
-    return union_all([tracked.where(~starts_inside & ~ends_inside), merged, unclosed]).select(*lines.columns)

@@ -1,0 +1,131 @@
+"""JSON arrays of any size, cut at their closing braces, under the same rules as small ones."""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillhouse.functions.documents import allow_repeated_keys, is_object, parse_strictly, quote_numbers
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.running import Running
+from tillhouse.sources.decoded import FILE_COLUMNS, NOT_UTF8, names_of
+from tillhouse.sources.json_arrays import NOT_AN_ARRAY, record_columns
+from tillhouse.sources.pieces import in_file_order, join_fragments, read_pieces
+from tillhouse.storage.scratch import materialize_at
+
+_SPACE = r"[ \t\r\n]*+"
+
+
+class LargeJsonFiles:
+    """Decodes the `files` at their `location` under `work_path`, with many tasks to a file."""
+
+    def __init__(self, files: DataFrame, work_path: str):
+        allow_repeated_keys(files.sparkSession)
+        pieces = read_pieces(files.sparkSession, [row.location for row in files.select("location").collect()], "}")
+        tracked = _track_nesting(materialize_at(pieces, f"{work_path}/pieces"))
+        self._elements = materialize_at(_parse(join_fragments(tracked, "}", work_path)), f"{work_path}/elements")
+        self._findings = materialize_at(_check(files, self._elements), f"{work_path}/findings")
+
+    def file_rows(self) -> DataFrame:
+        """The decoded file rows."""
+        return self._findings.select(*FILE_COLUMNS, F.col("names").alias("header"), "names", "record_count", "error")
+
+    def record_rows(self, table: str) -> list[DataFrame]:
+        """The decoded record rows of a table's readable files, in parts to be stacked."""
+        readable = self._findings.where((F.col("table_name") == table) & F.col("error").isNull())
+        objects = lookup(self._elements.where("is_object"), readable, "location", "inner")
+        return [objects.select(*FILE_COLUMNS, "layout", "values", "document")]
+
+
+def _track_nesting(pieces: DataFrame) -> DataFrame:
+    """Add whether each piece, with the brace that follows it, starts and ends inside an object.
+
+    A run of pieces is summed up by whether it `inverts` being in a string, and by how many braces it
+    leaves open if it is entered `outside` a string and if it is entered `inside` one.
+    """
+
+    def effect(inverts: Column, outside: Column, inside: Column) -> Column:
+        return F.struct(inverts.alias("inverts"), outside.alias("outside"), inside.alias("inside"))
+
+    def braces(state: Column, in_string: Column) -> Column:
+        return F.when(in_string, state["inside"]).otherwise(state["outside"])
+
+    def fold(state: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        inverted = F.count_if(state["inverts"]).over(earlier) % 2 == 1
+        totals = (F.coalesce(F.sum(braces(state, entry)).over(earlier), F.lit(0)) for entry in (inverted, ~inverted))
+        return effect(inverted, *totals)
+
+    def merge(earlier: Column, later: Column) -> Column:
+        inverted = earlier["inverts"]
+        outside, inside = earlier["outside"] + braces(later, inverted), earlier["inside"] + braces(later, ~inverted)
+        return effect(inverted != later["inverts"], outside, inside)
+
+    def count(text: Column, character: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+    def left_open(prefix: str) -> Column:
+        structure = F.regexp_replace(F.concat(F.lit(prefix), "unescaped", F.lit("}")), r'"[^"]*+"?', "")
+        return (count(structure, "{") - count(structure, "}")).cast("bigint")
+
+    own = effect(count(F.col("unescaped"), '"') % 2 == 1, left_open(""), left_open('"'))
+    measured = pieces.withColumn("unescaped", F.regexp_replace("text", r'\\["\\]', "")).withColumn("own", own)
+    before = F.col("before")
+    return in_file_order(measured.drop("unescaped"), before=Running(F.col("own"), fold, merge)).select(
+        *pieces.columns,
+        (before["outside"] > 0).alias("starts_inside"),
+        (merge(before, F.col("own"))["outside"] > 0).alias("ends_inside"),
+    )
+
+
+def _parse(elements: DataFrame) -> DataFrame:
+    """Each element should be '[' or ',' and an object short of its last brace, or else the final ']'."""
+    text, body, typed = F.col("text"), F.col("body"), F.col("typed")
+    lead = rf"\A{_SPACE}([\[,]|](?={_SPACE}\z))"
+    return (
+        elements.withColumn("body", F.concat(F.regexp_replace(text, lead, ""), F.lit("}")))
+        .withColumns({"typed": parse_strictly(body), "spelled": F.from_json(quote_numbers(body), "map<string,string>")})
+        .select(
+            "location",
+            F.struct("split", "line").alias("position"),
+            F.regexp_extract(text, lead, 1).alias("lead"),
+            (F.octet_length(text) + 1).alias("bytes"),
+            F.is_valid_utf8(text).alias("is_utf8"),
+            is_object(typed).alias("is_object"),
+            *record_columns(typed, F.col("spelled")),
+        )
+    )
+
+
+def _check(files: DataFrame, elements: DataFrame) -> DataFrame:
+    """The files with their `names`, `record_count` and `error`."""
+    lead, has_object, count = F.col("lead"), F.col("is_object"), F.count("*")
+    is_array = (
+        (F.min_by(lead, "position") == "[")
+        & (F.count_if(lead == ",") == count - 2)
+        & (F.max_by(lead, "position") == "]")
+        & (F.count_if(has_object) == count - 1)
+    )
+    shapes = elements.groupBy("location").agg(
+        is_array.alias("is_array"),
+        F.bool_and("is_utf8").alias("is_utf8"),
+        F.sum("bytes").alias("bytes"),
+        (count - 1).alias("record_count"),
+    )
+    names = (
+        elements.where(F.size("values") > 0)
+        .groupBy("location", "layout")
+        .agg(F.min("position").alias("position"))
+        .select("*", F.posexplode(F.reverse(names_of(F.col("layout")))).alias("index", "name"))
+        .groupBy("location", "name")
+        .agg(F.min(F.struct("position", "index")).alias("place"))
+        .groupBy("location")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "name")))["name"].alias("names"))
+    )
+    # Every piece is counted with a brace after it, which the last one must not really have.
+    ends_with_brace = F.col("bytes") == F.col("size_bytes")
+    error = F.when(~F.col("is_utf8"), NOT_UTF8).when(~F.col("is_array") | ends_with_brace, NOT_AN_ARRAY)
+    return (
+        files.select(*FILE_COLUMNS, "location", "size_bytes")
+        .join(shapes, "location")
+        .join(names, "location", "left")
+        .withColumns({"names": F.coalesce("names", F.array()), "error": error})
+    )

@@ -1,0 +1,59 @@
+"""Reading one large text file with many tasks, when its delimiter can also occur inside a record.
+
+The file is cut at every delimiter. The format then tells which pieces end inside a record, and those
+are joined to their successors again.
+"""
+
+import re
+from collections.abc import Collection
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.running import Running, total_before, with_running
+from tillhouse.storage.scratch import materialize_at
+
+_MAX_RECORD_BYTES = 128 << 20
+
+
+def read_pieces(spark: SparkSession, locations: Collection[str], delimiter: str) -> DataFrame:
+    """location and text of each piece. (split, line) orders a file's pieces, but differs from scan to scan."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(location)) for location in sorted(locations)]
+    return spark.read.text(paths, lineSep=delimiter).select(
+        F.col("_metadata.file_path").alias("location"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+
+
+def in_file_order(pieces: DataFrame, **values: Running) -> DataFrame:
+    """Add values that run through each file of stored `pieces`."""
+    return with_running(pieces, ["location"], ["line"], F.col("split"), **values)
+
+
+def join_fragments(pieces: DataFrame, delimiter: str, work_path: str) -> DataFrame:
+    """Merge the pieces of each record, given whether each one `starts_inside` and `ends_inside` a record.
+
+    A record that never ends can be most of a file. A lone quote, which no format accepts, stands in for it.
+    """
+    pieces = materialize_at(pieces, f"{work_path}/tracked")
+    is_fragment, record = F.col("starts_inside") | F.col("ends_inside"), ["location", "record"]
+    fragments = in_file_order(pieces.where(is_fragment), record=total_before((~F.col("ends_inside")).cast("int")))
+    fragments = materialize_at(fragments, f"{work_path}/fragments")
+    sizes = fragments.groupBy(*record).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    endless = materialize_at(sizes.where(F.col("bytes") > _MAX_RECORD_BYTES), f"{work_path}/endless")
+    parts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    merged = (
+        lookup(fragments, endless, record, "left_anti")
+        .groupBy(*record)
+        .agg(
+            parts[0]["split"].alias("split"),
+            parts[0]["line"].alias("line"),
+            F.array_join(parts["text"], delimiter).alias("text"),
+        )
+    )
+    whole = union_all([pieces.where(~is_fragment), merged, endless.withColumn("text", F.lit('"'))])
+    return whole.select("location", "split", "line", "text")

@@ -3,15 +3,16 @@
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from itertools import count
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import DOCUMENT_COLUMN, file_name
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.decoded import FILE_COLUMNS
+from tillhouse.sources.decoded import FILE_COLUMNS, field, has_metadata_fields, names_of, without_metadata
 from tillhouse.sources.delimited import DELIMITED, decode_delimited
 from tillhouse.sources.json_arrays import decode_json_arrays
 from tillhouse.sources.landing import (
@@ -22,26 +23,29 @@ from tillhouse.sources.landing import (
     loadable_files,
     route_of,
 )
-from tillhouse.sources.large_delimited import LargeFiles
+from tillhouse.sources.large_delimited import LargeDelimitedFiles
+from tillhouse.sources.large_json import LargeJsonFiles
 from tillhouse.sources.workbooks import decode_workbooks
 from tillhouse.storage.scratch import scratch_path, write_parquet
 
 log = logging.getLogger(__name__)
 
-# Delimited files above this size are split over many tasks.
+# Text files above this size are split over many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 # A file that cannot be split must fit one JVM array, also as UTF-16 text.
 _UNSPLITTABLE_BYTES = 1000 << 20
 
-LINEAGE_COLUMNS = ("_file_path", "_source_file", "_file_extension", "_ingested_at")
+_LINEAGE_COLUMNS = ("_file_path", "_source_file", "_file_extension", "_ingested_at")
+_RESERVED_NAMES = ("", "_write", "_metadata", DOCUMENT_COLUMN, *_LINEAGE_COLUMNS)
 
 _DECODERS = {("xlsx", "xls"): decode_workbooks, ("json",): decode_json_arrays, DELIMITED: decode_delimited}
+_LARGE_FILE_READERS = {("json",): LargeJsonFiles, DELIMITED: LargeDelimitedFiles}
 _EMPTY = "the file is empty"
 
 _STAGED_SCHEMA = """
     file_path string, extension string, table_name string, modified_at timestamp_ntz,
-    header array<string>, names array<string>, record_count bigint, error string, location string,
-    fields map<string,string>, document variant, pass int, part string
+    header array<string>, names array<string>, record_count bigint, error string, location string, size_bytes bigint,
+    layout string, values array<string>, document string, pass int, part string
 """
 
 
@@ -65,10 +69,10 @@ def decode_files(
 ) -> DataFrame:
     """Decoded rows of those `loadable_files`, which may be a stream, that have one of `extensions`.
 
-    A delimited file above `whole_file_bytes` gives only a row with its `location`; `Decoded` reads it.
+    A text file above `whole_file_bytes` gives only a row with its `location`; `Decoded` reads it.
     """
     size, extension, wanted = F.col("size_bytes"), F.col("extension"), checked_extensions(extensions)
-    splittable = extension.isin(*DELIMITED) & F.col("location").isNotNull() & (size > whole_file_bytes)
+    splittable = extension.isin("json", *DELIMITED) & F.col("location").isNotNull() & (size > whole_file_bytes)
     fits_task = size.between(1, _UNSPLITTABLE_BYTES) & ~splittable
     parts = [
         decode(files.where(fits_task & extension.isin(sorted(wanted.intersection(formats)))))
@@ -77,7 +81,7 @@ def decode_files(
     ]
     error = F.when(size == 0, _EMPTY).when(~splittable, "the file is too large for its format")
     others = files.where(~fits_task & extension.isin(sorted(wanted))).select(
-        *FILE_COLUMNS, error.alias("error"), F.when(splittable, F.col("location")).alias("location")
+        *FILE_COLUMNS, error.alias("error"), F.when(splittable, F.col("location")).alias("location"), size
     )
     return union_all([*parts, others])
 
@@ -90,18 +94,23 @@ def empty_file_rows(files: DataFrame) -> DataFrame:
 class Decoded:
     """The result of `decode_files`, stored once under `path` and split by table.
 
-    A table's columns are known only when all its files have been read, so its records are kept as maps
-    first. Only the list of tables and columns, `feeds`, is collected.
+    A table's columns are known only when all its files have been read, so its records are kept in a
+    form without columns first. Only the list of tables and their columns, `feeds`, is collected.
     """
 
     def __init__(self, rows: DataFrame, path: str):
         self._spark, self._path = rows.sparkSession, path
-        self._large: LargeFiles | None = None
         self._stage(rows, 0)
         summary = self._summarize()
-        if any(row.waiting for row in summary):
-            self._large = LargeFiles(self._file_rows.where(F.col("location").isNotNull()), f"{path}/large")
-            self._stage(self._large.file_rows(), 1)
+        waiting = {extension for row in summary for extension in row.waiting}
+        large_files = self._file_rows.where(F.col("location").isNotNull())
+        self._large = [
+            read(large_files.where(F.col("extension").isin(*formats)), f"{path}/{formats[0]}")
+            for formats, read in _LARGE_FILE_READERS.items()
+            if waiting.intersection(formats)
+        ]
+        if self._large:
+            self._stage(union_all([files.file_rows() for files in self._large]), 1)
             summary = self._summarize()
         self.feeds = _feeds(summary)
         for feed in self.feeds.values():
@@ -131,20 +140,21 @@ class Decoded:
             taken: Names already in use where the records will go, which decides how case twins are named.
         """
         feed = self.feeds.get(table, Feed(table, frozenset(), (), 0, 0, None))
-        fields, path = F.col("fields"), F.col("file_path")
         names = _stored_names(feed.columns if columns is None else columns, taken)
-        selected = [fields[source].alias(name) for source, name in names.items()]
+        selected = [field(source).alias(name) for source, name in names.items()]
         if documents or SEMI_STRUCTURED in feed.routes:
-            packed = F.to_variant_object(F.map_filter(fields, lambda name, _: ~name.startswith("_")))
             wanted = F.lit(documents) | (route_of(F.col("extension")) == SEMI_STRUCTURED)
-            selected.append(F.coalesce("document", F.when(wanted, packed)).alias(DOCUMENT_COLUMN))
-        parts = [self._staged.where(F.col("part") == F.md5(F.lit(table)))]
-        rows = union_all(parts + (self._large.record_rows(table) if self._large else []))
-        lineage = (path, file_name(path), F.col("extension"))
-        return rows.select(*selected, *(value.alias(name) for value, name in zip(lineage, LINEAGE_COLUMNS)))
+            selected.append(F.when(wanted, _document()).alias(DOCUMENT_COLUMN))
+        small = self._staged.where(F.col("part") == F.md5(F.lit(table)))
+        return union_all([small, *(part for files in self._large for part in files.record_rows(table))]).select(
+            *selected,
+            F.col("file_path").alias("_file_path"),
+            file_name(F.col("file_path")).alias("_source_file"),
+            F.col("extension").alias("_file_extension"),
+        )
 
     def _stage(self, rows: DataFrame, number: int) -> None:
-        part = F.when(F.col("fields").isNull(), "files").otherwise(F.md5("table_name"))
+        part = F.when(_is_file_row(rows), "files").otherwise(F.md5("table_name"))
         write_parquet(rows.withColumn("part", part), f"{self._path}/rows/pass={number}", ["part"])
         self._staged = self._spark.read.schema(_STAGED_SCHEMA).parquet(f"{self._path}/rows")
         self._file_rows = self._staged.where(F.col("part") == "files")
@@ -160,7 +170,7 @@ class Decoded:
                 F.avg("position").alias("position"),
                 F.count_if(~failed & ~waiting).alias("loaded"),
                 F.count_if(failed).alias("failed"),
-                F.count_if(waiting).alias("waiting"),
+                F.collect_set(F.when(waiting, F.col("extension"))).alias("waiting"),
                 F.collect_set(F.when(~failed & ~waiting, route_of(F.col("extension")))).alias("routes"),
                 F.min(F.concat("file_path", F.lit(": "), "error")).alias("error"),
             )
@@ -177,9 +187,8 @@ def read_files(
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """What `Decoded.files` tells of `loadable_files`, without keeping their records."""
-    is_file_row = F.col("header").isNotNull() | F.coalesce("error", "location").isNotNull()
-    file_rows = decode_files(files).where(is_file_row)
-    return Decoded(file_rows, scratch_path(files.sparkSession, "inspected")).files()
+    rows = decode_files(files)
+    return Decoded(rows.where(_is_file_row(rows)), scratch_path(files.sparkSession, "inspected")).files()
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
@@ -196,27 +205,39 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     return decoded.records(feed.name)
 
 
+def _is_file_row(rows: DataFrame) -> Column:
+    marks = [F.col(name).isNotNull() for name in ("header", "error", "location") if name in rows.columns]
+    return reduce(or_, marks)
+
+
+def _document() -> Column:
+    """A record row as a JSON object: its own if it came as one, else its fields as strings."""
+    fields = F.map_from_arrays(names_of(F.col("layout")), "values")
+    trimmed = F.when(has_metadata_fields(F.col("layout")), without_metadata(fields)).otherwise(fields)
+    return F.coalesce(F.parse_json("document"), F.to_variant_object(trimmed))
+
+
 def _feeds(summary: list[Row]) -> dict[str, Feed]:
     columns = defaultdict(list)
-    for row in sorted((row for row in summary if row.column is not None), key=lambda it: (it.position, it.column)):
+    for row in sorted((row for row in summary if row.column is not None), key=lambda row: (row.position, row.column)):
         columns[row.table_name].append(row.column)
-    tables = sorted((row for row in summary if row.column is None), key=lambda it: it.table_name)
-    return {
-        it.table_name: Feed(
-            it.table_name, frozenset(it.routes), tuple(columns[it.table_name]), it.loaded, it.failed, it.error
-        )
-        for it in tables
-    }
+    feeds = [
+        Feed(row.table_name, frozenset(row.routes), tuple(columns[row.table_name]), row.loaded, row.failed, row.error)
+        for row in summary
+        if row.column is None
+    ]
+    return {feed.name: feed for feed in sorted(feeds)}
 
 
 def _stored_names(columns: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
     """Spark cannot hold 'email' beside 'Email', so the lower-case one keeps its name and the other is numbered."""
-    reserved = {"", DOCUMENT_COLUMN, "_write", "_metadata", *LINEAGE_COLUMNS}
-    owners = {name.lower(): name for name in taken}
-    stored = {}
+    used, stored = set(_RESERVED_NAMES), {}
+    spelling_in_use = {name.lower(): name for name in taken}
     for source in sorted(columns, key=lambda name: (name != name.lower(), name)):
-        candidates = (f"{source}#{number}" if number > 1 else source for number in count(1))
-        name = next(it for it in candidates if it.lower() not in reserved and owners.get(it.lower(), it) == it)
-        reserved.add(name.lower())
+        name, number = source, 1
+        while name.lower() in used or spelling_in_use.get(name.lower(), name) != name:
+            number += 1
+            name = f"{source}#{number}"
+        used.add(name.lower())
         stored[source] = name
     return {source: stored[source] for source in columns}

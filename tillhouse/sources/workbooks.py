@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.decoded import FILE_COLUMNS, field_names, tabular_rows
+from tillhouse.sources.decoded import FILE_COLUMNS, tabular_rows, with_names
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,9 +32,8 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
         .mapInArrow(_open_workbooks, schema)
         .withColumn("header", F.coalesce(F.get(sheet, 0), F.array()))
         .withColumn("record_count", F.greatest(F.size(sheet) - 1, F.lit(0)).cast("bigint"))
-        .withColumn("names", field_names(F.col("header")))
     )
-    rows = sheets.select("*", F.posexplode_outer(sheet).alias("position", "cells"))
+    rows = with_names(sheets).select("*", F.posexplode_outer(sheet).alias("position", "cells"))
     return tabular_rows(rows.withColumn("values", F.when(F.col("position") > 0, F.col("cells"))))
 
 
