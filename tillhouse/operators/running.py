@@ -69,20 +69,21 @@ def with_running(
     order advances: the month of a timestamp, say, or the column that `in_sorted_blocks` adds.
     """
     inside = Window.partitionBy("_part").orderBy(*order)
-    across = Window.partitionBy(*(f"_part.{key}" for key in keys), F.lit(0)).orderBy("_part._block")
-    local = rows.withColumn("_part", F.struct(*keys, block.alias("_block"))).withColumns(
-        {name: value.fold(value.state, inside) for name, value in values.items()}
-        | {"_ends_block": F.lead(F.lit(False), default=True).over(inside)}
-    )
-    carried = local.where("_ends_block").select(
+    # Both uses of this frame need the whole packed row, so Spark scans and shuffles the input only once.
+    local = rows.withColumns({"_part": F.struct(*keys, block.alias("_block")), "_row": F.struct(*rows.columns)}).select(
         "_part",
-        *(
-            value.fold(value.merge(F.col(name), value.state), across).alias(f"_carried_{name}")
-            for name, value in values.items()
-        ),
+        "_row",
+        F.lead("_row").over(inside).isNull().alias("_ends_block"),
+        *(value.state.alias(f"_own_{name}") for name, value in values.items()),
+        *(value.fold(value.state, inside).alias(name) for name, value in values.items()),
     )
-    combined = [value.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, value in values.items()]
-    return local.join(carried, "_part").select(*rows.columns, *combined)
+    across = Window.partitionBy(*(f"_part.{key}" for key in keys)).orderBy("_part._block")
+    carried, combined = [], []
+    for name, value in values.items():
+        whole_block = value.merge(F.col(name), F.col(f"_own_{name}"))
+        carried.append(value.fold(whole_block, across).alias(f"_carried_{name}"))
+        combined.append(value.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name))
+    return local.join(local.where("_ends_block").select("_part", *carried), "_part").select("_row.*", *combined)
 
 
 def in_sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
