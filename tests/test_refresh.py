@@ -11,6 +11,7 @@ from tests.faults import PowerCut, stop_before_commit
 from tillhouse.__main__ import main
 from tillhouse.datasets import scratch_warehouse
 from tillhouse.plans.audit import LOG_TABLE, PROBLEMS_TABLE
+from tillhouse.plans.bronze import FILES_TABLE
 from tillhouse.plans.gold import GOLD_STAMP, KPIS
 from tillhouse.plans.refresh import refresh, table_status
 from tillhouse.plans.run import IncompleteRunError, Run
@@ -157,7 +158,8 @@ def test_a_restart_finishes_what_a_stopped_run_left(warehouse, landing, table):
     assert_gold_is_right(warehouse)
     assert entries[: len(before)] == before
     assert len({entry[0] for entry in entries}) == len(entries) == 13
-    assert len(statuses(restarted, "reused")) == len(before) > 0
+    assert len(restarted.reused) == len(before) > 0
+    assert warehouse.read(FILES_TABLE).count() == 4
 
 
 def test_a_corrupt_feed_stops_only_what_depends_on_it(warehouse, landing, tmp_path):

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import WHITE_SPACE
 
-# Accepted layouts, most common first. `yyyy` is four digits; every other field is one or two.
-YEAR_FIRST = ("yyyy-M-d", "yyyy-M-d H:m:s", "yyyy-M-dTH:m:s", "yyyy/M/d")
-DAY_FIRST = (*YEAR_FIRST, "d-M-yyyy", "d/M/yyyy")
-MONTH_FIRST = (*YEAR_FIRST, "M-d-yyyy", "M/d/yyyy")
+# Accepted layouts. `yyyy` is four digits; every other field is one or two.
+ISO = ("yyyy-M-d H:m:s", "yyyy-M-dTH:m:s", "yyyy-M-d")
+DAY_FIRST = (*ISO, "yyyy/M/d", "d-M-yyyy", "d/M/yyyy")
+MONTH_FIRST = (*ISO, "yyyy/M/d", "M-d-yyyy", "M/d/yyyy")
 
-# The first three layouts, which Spark casts as they are.
+# The ISO layouts, which Spark casts as they are.
 _ISO_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}+-[0-9]{1,2}+(?:[ T][0-9]{1,2}+:[0-9]{1,2}+:[0-9]{1,2}+)?+\z"
 _FIELD = re.compile("(yyyy|[MdHms])")
 
@@ -27,9 +27,12 @@ def parse_date(text: Column, layouts: Sequence[str] = MONTH_FIRST, strip: bool =
     not depend on row order. Matching shapes and then casting is much cheaper than trying formats in
     turn, which raises an exception for every miss.
     """
-    padding = f"[{WHITE_SPACE}]*+" if strip else ""
-    as_iso = [F.when(text.rlike(_ISO_TEXT), text)] if tuple(layouts[:3]) == YEAR_FIRST[:3] else []
-    for fields, alike in groupby(layouts, lambda layout: set(_FIELD.findall(layout))):
+    as_iso, remaining, padding = [], layouts, f"[{WHITE_SPACE}]*+" if strip else ""
+    if tuple(layouts[: len(ISO)]) == ISO:
+        as_iso.append(F.when(text.rlike(_ISO_TEXT), text))
+        remaining = layouts if strip else layouts[len(ISO) :]
+    # Neighbouring layouts with the same fields share one pattern, which keeps the generated code short.
+    for fields, alike in groupby(remaining, lambda layout: set(_FIELD.findall(layout))):
         shapes = [_shape(layout, index) for index, layout in enumerate(alike)]
         pattern = rf"\A{padding}(?:{'|'.join(shapes)}){padding}\z"
         as_iso.append(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, _iso_template(fields, len(shapes)))))

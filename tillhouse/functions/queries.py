@@ -99,13 +99,13 @@ def margin_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw order row as a JSON document, and read fields back from the stored documents."""
     warehouse, raw = scratch_warehouse(spark), read_raw(spark, data_dir, ORDERS)
-    packed = raw.select(documents.row_to_json(source_columns(raw.columns)).alias("raw_data"))
-    warehouse.replace("bronze.order_documents", packed)
-    fields = F.col("raw_data").cast("map<string,string>")
+    names = source_columns(raw.columns)
+    warehouse.replace("bronze.order_documents", raw.select(documents.row_to_json(names).alias("raw_data")))
+    fields = {name: F.variant_get("raw_data", f"$['{name}']", "string") for name in names}
     return warehouse.read("bronze.order_documents").select(
         F.to_json("raw_data").alias("raw_data"),
         *(fields[name].alias(name) for name in ("order_id", "unit_price", "status")),
-        F.size(F.filter(F.map_values(fields), lambda value: value.isNull())).alias("null_fields"),
+        sum(field.isNull().cast("int") for field in fields.values()).alias("null_fields"),
     )
 
 

@@ -263,7 +263,7 @@ def _silver_entity(spark: SparkSession, data_dir: str, entity: Entity) -> DataFr
     run = scratch_run(spark)
     refresh_silver(run, [entity], partial(read_raw, spark, data_dir))
     run.check()
-    return drop_metadata(read_layer(run, "silver", entity))
+    return read_layer(run, "silver", entity).select(*entity.cleaned_columns)
 
 
 def _run_from_raw(spark: SparkSession, data_dir: str, tables: tuple[gold.Kpi, ...]) -> Run:

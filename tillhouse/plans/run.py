@@ -86,6 +86,11 @@ class Run:
         """Why each table that was not built is missing."""
         return {table: outcome.problem for table, outcome in self.outcomes.items() if outcome.problem}
 
+    @property
+    def reused(self) -> set[str]:
+        """The tables that were taken over from an interrupted run."""
+        return {table for table, outcome in self.outcomes.items() if outcome.status == "reused"}
+
     def check(self) -> None:
         """Raise if any table was not built."""
         if self.problems:
@@ -97,9 +102,8 @@ class Run:
 
     def execute(self, steps: Sequence[Step]) -> None:
         """Write independent tables side by side and audit them in the given order. One failure stops no other."""
-        reused = {table for table, outcome in self.outcomes.items() if outcome.status == "reused"}
         with job_pool(self.spark) as submit:
-            writes = [(step, submit(self._write, step)) for step in steps if step.table not in reused]
+            writes = [(step, submit(self._write, step)) for step in steps if step.table not in self.reused]
             for step, write in writes:
                 outcome = self.outcomes[step.table] = write.result()
                 if outcome.problem:

@@ -14,10 +14,17 @@ def count_key_paths(records: DataFrame, group: str, text: str) -> DataFrame:
     """Per `group`, the number of `records` that have each key path with each JSON type.
 
     Paths are JSON pointers, '' being the document itself. Objects are entered and arrays are not. Text
-    that is not JSON counts under '' as 'invalid'. One scan covers the usual nesting; objects that lie
-    deeper are set aside for a further pass, until none is left.
+    that is not JSON counts under '' as 'invalid'.
+
+    Documents are first counted by shape, and only one example of each shape is walked. One pass covers
+    the usual nesting; objects that lie deeper are set aside for a further pass, until none is left.
     """
-    nodes = with_document(records, text, "node").withColumns({"key_path": F.lit(""), "records": F.lit(1)})
+    shapes = (
+        with_document(records, text)
+        .groupBy(group, F.schema_of_variant("document").alias("shape"))
+        .agg(F.count("*").alias("records"), F.any_value(text).alias("example"))
+    )
+    nodes = with_document(shapes, "example", "node").withColumn("key_path", F.lit(""))
     finished = []
     while True:
         nodes = nodes.withColumn("json_type", F.lit(None).cast("string"))
