@@ -80,7 +80,7 @@ def workbook(rows_xml: str, shared_strings: str = "", styles: str = "", properti
         "d": ("styles", "styles.xml"),
     }
     links = "".join(
-        f'<Relationship Id="{it}" Type="{_LINKS}/{kind}" Target="{to}"/>' for it, (kind, to) in targets.items()
+        f'<Relationship Id="{link}" Type="{_LINKS}/{kind}" Target="{to}"/>' for link, (kind, to) in targets.items()
     )
     sheets = '<sheets><sheet name="Data" r:id="b"/><sheet name="Notes" r:id="a"/></sheets>'
     parts = {

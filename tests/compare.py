@@ -41,7 +41,9 @@ def canonical_json(text: str) -> str:
 
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows equally often, in any order."""
-    got, wanted = (Counter(rows_of(it) if isinstance(it, DataFrame | pa.Table) else it) for it in (actual, expected))
+    got, wanted = (
+        Counter(rows_of(rows) if isinstance(rows, DataFrame | pa.Table) else rows) for rows in (actual, expected)
+    )
     extra, missing = got - wanted, wanted - got
     assert not extra and not missing, (
         f"{extra.total()} unexpected: {list(extra)[:3]}; {missing.total()} missing: {list(missing)[:3]}"
@@ -54,7 +56,7 @@ def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir:
     expected = defined_result(name, data_dir)
     assert _types(actual) == _types(expected), f"{_types(actual)} != {_types(expected)}"
     inexact = sorted(INEXACT_COLUMNS & set(actual.column_names))
-    got, wanted = (rows_of(it.drop_columns(inexact)) for it in (actual, expected))
+    got, wanted = (rows_of(table.drop_columns(inexact)) for table in (actual, expected))
     assert_same_rows(got, wanted)
     for column in inexact:
         by_row = dict(zip(wanted, expected[column].to_pylist(), strict=True))

@@ -13,7 +13,7 @@ from tillhouse.plans.gold import KPIS
 
 _MISSING = (None, "", " ", "NULL", "\tnan ", "null", "N/A")
 _JUNK_NUMBERS = ("1e2", " 7 ", "-3.5", "1,250.00", "inf", "1d", "1e999", ".5", "0")
-_JUNK_DATES = ("2024-02-30", "1970-01-01", "2042-06-01", " 2024-03-01", "soon", "2024-10-06 02:30:00")
+_JUNK_DATES = ("2024-02-30", "1970-01-01", "0024-01-05", "9999-12-31", " 2024-03-01", "soon", "2024-10-06 02:30:00")
 _NAMES = ("Ann Lee", "ann lee", "Anne Lee", "Ann Lea", "Nan Lee", "Ann Le", "Zoë o'Neil", "Zoe O'NEIL", "Иван", "Иванн")
 _LINEAGE = {"_source_file": pa.string(), "_file_extension": pa.string(), "_ingested_at": pa.timestamp("us")}
 
@@ -122,9 +122,8 @@ def write_odd_data(folder: Path, size: int = 1500) -> str:
         for log_id in rng.sample(range(-99, 400_000), size // 2)
     ]
     columns = {"log_id": pa.int64(), "warehouse": pa.string(), "run_timestamp": pa.timestamp("us")}
-    columns |= dict.fromkeys(("layer", "table_name"), pa.string()) | dict.fromkeys(
-        ("rows_in", "rows_out", "bad_rows"), pa.int64()
-    )
+    columns |= dict.fromkeys(("layer", "table_name"), pa.string())
+    columns |= dict.fromkeys(("rows_in", "rows_out", "bad_rows"), pa.int64())
     _write(folder / "audit_log.parquet", columns | {"notes": pa.string()}, entries)
 
     names = (

@@ -44,7 +44,7 @@ def read_delimited(content: bytes, separator: str) -> tuple[list[str], list[dict
 def read_json(content: bytes) -> tuple[list[str], list[dict]]:
     """Raises ValueError for an unreadable file."""
     objects = json.loads(content.decode(), parse_int=str, parse_float=str)
-    if not isinstance(objects, list) or not all(isinstance(it, dict) for it in objects):
+    if not isinstance(objects, list) or not all(isinstance(element, dict) for element in objects):
         raise ValueError("unreadable")
 
     def text(written: object, typed: object) -> str | None:
@@ -65,7 +65,7 @@ def read_workbook(content: bytes) -> tuple[list[str], list[dict]]:
 
     link = re.search('<sheet [^>]*r:id="(.*?)"', part("workbook.xml"))[1]
     sheet = part(re.search(f'Id="{link}"[^>]*Target="(.*?)"', part("_rels/workbook.xml.rels"))[1])
-    strings = [_untagged(it) for it in re.findall("(?s)<si>(.*?)</si>", part("sharedStrings.xml"))]
+    strings = [_untagged(item) for item in re.findall("(?s)<si>(.*?)</si>", part("sharedStrings.xml"))]
     rows = []
     for row in re.findall("(?s)<row.*?</row>", sheet):
         cells = {}

@@ -1,11 +1,20 @@
 """The Spark session that tests share."""
 
+import sys
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tillhouse.session import build_session
 
+_JVM_OPTIONS = (
+    "-Duser.timezone=America/New_York",
+    # The rest only makes many tiny jobs and local file writes faster.
+    "-XX:ReservedCodeCacheSize=768m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
+
 
 def local_session(folder: Path) -> SparkSession:
     """A small session that writes only under `folder`. Its zones are not UTC, so that a shifted time shows."""
@@ -13,7 +22,7 @@ def local_session(folder: Path) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
             "spark.sql.session.timeZone": "Australia/Sydney",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",

@@ -35,9 +35,8 @@ def test_a_blank_order_id_is_counted(spark):
     customers = cleaned(
         spark, CUSTOMERS, [{"customer_id": "c1", "city": "oslo"}] * 2 + [{"customer_id": "c2", "city": "bern"}]
     )
-    assert sorted(
-        rows_of(city_estimates(customers, cleaned(spark, ORDERS, [line("")])))
-    ) == [("Bern", 1, 0, 0), ("Oslo", 1, 1, 20)]
+    estimates = city_estimates(customers, cleaned(spark, ORDERS, [line("")]))
+    assert sorted(rows_of(estimates)) == [("Bern", 1, 0, 0), ("Oslo", 1, 1, 20)]
 
 
 def test_rolling_buyers(spark, medium_data, orders):
@@ -49,7 +48,7 @@ def test_rolling_buyers(spark, medium_data, orders):
     assert sorted(row[:2] for row in estimates) == sorted((day, len(ids)) for day, ids in buyers.items())
     for day, _, of_day, of_month in estimates:
         assert is_close(of_day, len(set(buyers[day])))
-        assert is_close(of_month, len({it for back in range(30) for it in buyers.get(day - timedelta(back), ())}))
+        assert is_close(of_month, len({buyer for back in range(30) for buyer in buyers.get(day - timedelta(back), ())}))
 
 
 def test_order_value_quantiles(spark, medium_data, orders):

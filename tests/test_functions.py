@@ -30,7 +30,7 @@ def test_clean_string_nulls_exactly_the_null_texts(spark):
 def test_clean_string_strips_what_python_strips(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
     lookalikes = [chr(code) for code in (0, 0x1B, 0x180E, 0x200B, 0xFEFF)]
-    padded = [f"{it}x{it}" for it in spaces + lookalikes]
+    padded = [f"{pad}x{pad}" for pad in spaces + lookalikes]
     check(spark, text.clean_string, {value: value.strip() for value in padded})
 
 
@@ -108,18 +108,22 @@ def test_table_names(spark):
 
 
 def on_documents(spark, build, texts):
-    rows = documents.with_document(frame(spark, "source string", [(it,) for it in texts]), "source")
+    rows = documents.with_document(frame(spark, "source string", [(source,) for source in texts]), "source")
     return dict(rows.select("source", build(F.col("document"))).collect())
 
 
 def test_json_field(spark):
     values = {'"x\\n"': "x\n", '""': "", "null": None, '[1, "a"]': '[1,"a"]'}
-    values |= {it: it for it in ("1.50", "-1E3", "-0", "100", "0.00000001", "-0.5", "9" * 20, "9" * 40, "true")}
+    values |= {
+        literal: literal for literal in ("1.50", "-1E3", "-0", "100", "0.00000001", "-0.5", "9" * 20, "9" * 40, "true")
+    }
     cases = {f'{{"s": "1 \\" 2", "a": {{"b.c": {written}}}}}': value for written, value in values.items()}
     cases['{"a": {"b.c": 1, "b.c": 2.0}}'] = "2.0"
     cases |= dict.fromkeys(['{"a": {"B.c": 1}}', '{"a": "{\\"b.c\\": 1}"}', '[{"a": {"b.c": 1}}]', "", None])
     cases |= dict.fromkeys(['{"a": {"b.c": 1}', '{"a": {"b.c": 1}} x', '{"a": {"b.c": 1}}, 2', '{"a": {"b.c": 1}}]}'])
-    field = on_documents(spark, lambda it: documents.json_field(it, "a", "b.c", source_text=F.col("source")), cases)
+    field = on_documents(
+        spark, lambda parsed: documents.json_field(parsed, "a", "b.c", source_text=F.col("source")), cases
+    )
     assert field == cases
 
 
@@ -131,10 +135,12 @@ def test_json_type(spark):
 def contains(document, fragment):
     if isinstance(fragment, dict):
         return isinstance(document, dict) and all(
-            key in document and contains(document[key], it) for key, it in fragment.items()
+            key in document and contains(document[key], wanted) for key, wanted in fragment.items()
         )
     if isinstance(fragment, list):
-        return isinstance(document, list) and all(any(contains(element, it) for element in document) for it in fragment)
+        return isinstance(document, list) and all(
+            any(contains(element, wanted) for element in document) for wanted in fragment
+        )
     return document == fragment and isinstance(document, bool) == isinstance(fragment, bool)
 
 
@@ -144,15 +150,15 @@ def contains(document, fragment):
 )
 def test_json_contains_agrees_with_brute_force(spark, fragment):
     scalars = [1, 1.0, "1", "x", True, None, 2**60, 2**60 + 1, [], {}, [1], [[1, 2]], ["x", 2, 1], [{"a": 1, "b": 2}]]
-    texts = {json.dumps(it): it for value in scalars for it in (value, {"a": value, "z": 0}, {"it's": value})}
+    texts = {json.dumps(whole): whole for value in scalars for whole in (value, {"a": value, "z": 0}, {"it's": value})}
     expected = {source: contains(document, fragment) for source, document in texts.items()} | {"{": False}
-    assert on_documents(spark, lambda it: documents.json_contains(it, fragment), expected) == expected
+    assert on_documents(spark, lambda parsed: documents.json_contains(parsed, fragment), expected) == expected
 
 
 def test_find_documents_sees_through_escapes(spark):
     escaped = '{"st' + chr(92) + 'u0061tus": "a' + chr(92) + '/b"}'
     texts = ['{"status": "a/b"}', escaped, '{"status": "a", "note": "a/b"}', '{"status": "a/b"', None]
     found = documents.find_documents(
-        frame(spark, "source string", [(it,) for it in texts]), "source", {"status": "a/b"}
+        frame(spark, "source string", [(source,) for source in texts]), "source", {"status": "a/b"}
     )
     assert [row.source for row in found.select("source").collect()] == texts[:2]

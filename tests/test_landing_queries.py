@@ -99,7 +99,8 @@ def test_bronze_routes(result, files):
 def test_bronze_folder_reports_every_file(result, files):
     reported = [(*row[:4], row[4] is None) for row in rows_of(result("bronze_folder"))]
     expected = [
-        (it.path, it.table, it.records is not None, len(it.records or ()), it.records is not None) for it in files
+        (file.path, file.table, file.records is not None, len(file.records or ()), file.records is not None)
+        for file in files
     ]
     assert_same_rows(reported, expected)
 

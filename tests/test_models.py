@@ -35,7 +35,7 @@ def as_pandas(result):
 
 
 def assert_same_scores(first, second, keys, score):
-    scores = [as_pandas(it).set_index(keys)[score].sort_index() for it in (first, second)]
+    scores = [as_pandas(result).set_index(keys)[score].sort_index() for result in (first, second)]
     pd.testing.assert_series_equal(*scores, atol=1e-6)
 
 
@@ -68,9 +68,8 @@ def test_return_risk_ignores_the_returns_of_scored_lines(spark, small_data):
 
 def test_repeat_purchase_ranks_and_is_calibrated(spark, medium_data, orders):
     scored = as_pandas(queries.repeat_purchase_model(spark, medium_data))
-    prior = orders.query(
-        "order_date < '2024-10-01' and customer_id != 'UNKNOWN'"
-    ).groupby("customer_id").order_id.nunique()
+    history = orders.query("order_date < '2024-10-01' and customer_id != 'UNKNOWN'")
+    prior = history.groupby("customer_id").order_id.nunique()
     again = set(orders.query("'2024-10-01' <= order_date < '2025-01-01'").customer_id)
     expected = [(customer, count, customer in again) for customer, count in prior.items()]
     assert_same_rows(scored.iloc[:, :3].itertuples(index=False, name=None), expected)
@@ -95,7 +94,8 @@ def test_forecast_beats_repeating_the_last_week(spark, medium_data):
     assert_same_rows([row[:3] for row in forecast], [(*cell, daily.get(cell, 0)) for cell in cells])
     assert all(0 <= row[3] < np.inf for row in forecast)
     naive = sum(
-        abs(daily.get((it, start + timedelta((day - start).days % 7 - 7)), 0) - real) for it, day, real, _ in forecast
+        abs(daily.get((category, start + timedelta((day - start).days % 7 - 7)), 0) - real)
+        for category, day, real, _ in forecast
     )
     assert sum(abs(predicted - real) for *_, real, predicted in forecast) < naive
 
@@ -141,12 +141,14 @@ def test_recommendations_are_personal_and_hit_about_as_often_as_best_sellers(spa
     later = known.query("order_date >= '2024-10-01'").groupby("customer_id").product_id.agg(set).to_dict()
     buyers = Counter(product for products in owned.values() for product in products)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
-    plain = {customer: [it for it in chart[: 10 + len(has)] if it not in has][:10] for customer, has in owned.items()}
+    plain = {
+        customer: [item for item in chart[: 10 + len(has)] if item not in has][:10] for customer, has in owned.items()
+    }
     lists = defaultdict(list)
     for customer, rank, product in sorted(rows_of(queries.product_recommendations(spark, medium_data))):
         lists[customer].append(product)
         assert rank == len(lists[customer]) and product in buyers and product not in owned[customer]
-    assert {it: len(set(lists[it])) for it in owned} == {it: len(plain[it]) for it in owned}
+    assert {buyer: len(set(lists[buyer])) for buyer in owned} == {buyer: len(plain[buyer]) for buyer in owned}
 
     def hits(offers):
         return sum(bool(later.get(customer, set()) & set(offers[customer])) for customer in owned)
@@ -156,9 +158,8 @@ def test_recommendations_are_personal_and_hit_about_as_often_as_best_sellers(spa
 
 
 def test_recommendations_are_short_only_when_the_catalogue_runs_out(spark):
-    lines = [line("o1", "all", f"p{index}") for index in range(14)] + [
-        line("o2", "most", f"p{index}") for index in range(11)
-    ]
+    lines = [line("o1", "all", f"p{index}") for index in range(14)]
+    lines += [line("o2", "most", f"p{index}") for index in range(11)]
     offers = rows_of(
         recommend_products(cleaned(spark, ORDERS, [*lines, line("o3", "one", "p0"), line("o4", "", "p99")]))
     )
@@ -168,7 +169,9 @@ def test_recommendations_are_short_only_when_the_catalogue_runs_out(spark):
 def test_categories_of_held_out_products_are_recovered(spark, medium_data):
     predicted = rows_of(queries.category_imputation(spark, medium_data))
     products = rows_of(defined_result("upsert_products", medium_data).select(["product_id", "category"]))
-    assert_same_rows([row[:2] for row in predicted], [it for it in products if it[1] is None or it[0].endswith("7")])
+    assert_same_rows(
+        [row[:2] for row in predicted], [row for row in products if row[1] is None or row[0].endswith("7")]
+    )
     assert all(guess is not None for *_, guess in predicted)
     assert np.mean([guess == category for _, category, guess in predicted if category is not None]) >= 0.7
 
@@ -208,7 +211,7 @@ def test_planted_refund_abusers_score_highest(spark):
             claim | {"return_id": f"r{index}", "order_id": f"{customer}-{index}"} for index in range(returned)
         ] * 2
     products = cleaned(
-        spark, PRODUCTS, [{"product_id": it, "product_name": it, "category": it} for it in ("mug", "shoe")]
+        spark, PRODUCTS, [{"product_id": name, "product_name": name, "category": name} for name in ("mug", "shoe")]
     )
     inputs = cleaned(spark, ORDERS, lines), cleaned(spark, RETURNS, returns), products, cleaned(spark, CUSTOMERS, [])
     scores = score_refund_behaviour(*inputs).collect()

@@ -76,7 +76,7 @@ def test_join_as_of(spark):
     rows = [(key, at) for key in ("a", "b", "c", None) for at in [None, *times]] * 2
 
     def in_force(key, at):
-        eligible = [it for it in versions if key and at and it[0] == key and it[1] <= at]
+        eligible = [version for version in versions if key and at and version[0] == key and version[1] <= at]
         return max(eligible)[2] if eligible else None
 
     joined = join_as_of(
@@ -96,7 +96,7 @@ def test_count_reachable(spark, hubs):
     links |= {(group, hub) for hub in range(hubs) for group in rng.sample(range(150), 130)}
     members = [(rng.choice([0, 1, rng.randrange(3, 220)]), rng.randrange(300)) for _ in range(900)]
     reached = Counter(
-        group for group, _ in {(group, it) for group, via in links for other, it in members if via == other}
+        group for group, _ in {(group, member) for group, via in links for other, member in members if via == other}
     )
     frames = frame(spark, "g int, v int", sorted(links)), frame(spark, "v int, m int", members)
     assert_same_rows(count_reachable(*frames, "g", "v", "m"), reached.items())
@@ -133,7 +133,7 @@ def baskets():
     rng = random.Random(10)
     sizes = [30, 30, 25, 12, 12, 9, 7] + [rng.randint(1, 5) for _ in range(90)]
     return {
-        f"o{index}": sorted(f"p{it}" for it in rng.sample(range(max(size, 14)), size))
+        f"o{index}": sorted(f"p{number}" for number in rng.sample(range(max(size, 14)), size))
         for index, size in enumerate(sizes)
     }
 
@@ -151,7 +151,9 @@ def test_product_pairs_are_exact_whichever_baskets_are_set_aside(spark, baskets,
 
 
 def test_frequent_sets(spark, baskets):
-    counts = Counter(it for products in baskets.values() for size in (2, 3, 4) for it in combinations(products, size))
+    counts = Counter(
+        items for products in baskets.values() for size in (2, 3, 4) for items in combinations(products, size)
+    )
     expected = [(items, len(items), count) for items, count in counts.items() if count >= len(baskets) / 15]
     assert {row[1] for row in expected} == {2, 3, 4}
     assert_same_rows(frequent_sets(entries_of(spark, baskets), one_in=15), expected)
@@ -173,8 +175,8 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, warehouse, as_if_larg
 
 
 def test_table_changes_count_repeats_and_treat_nulls_as_equal(spark):
-    old = frame(spark, "v string", [(it,) for it in ["a", "a", "a", None, "b"]])
-    new = frame(spark, "v string", [(it,) for it in ["a", None, "b", "b", "B"]])
+    old = frame(spark, "v string", [(value,) for value in ["a", "a", "a", None, "b"]])
+    new = frame(spark, "v string", [(value,) for value in ["a", None, "b", "b", "B"]])
     assert_same_rows(table_changes(old, new), [("delete", "a"), ("delete", "a"), ("insert", "b"), ("insert", "B")])
 
 

@@ -47,7 +47,7 @@ def random_delimited(rng, separator):
     lines += [header] * rng.choice([0, 0, 2])
     if rng.random() < 0.3:
         lines.insert(rng.randint(0, len(lines)), rng.choice(['"open', separator * 3, '"']))
-    text = "".join(it + rng.choice(["\n", "\r\n", "\n\n", "\r"]) for it in [header, *lines])
+    text = "".join(line + rng.choice(["\n", "\r\n", "\n\n", "\r"]) for line in [header, *lines])
     ending = rng.choice([b""] * 8 + [b"\xe9", b"last"])
     return rng.choice([b"", BOM_UTF8, b"\n"]) + text.encode() + ending
 

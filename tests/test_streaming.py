@@ -75,7 +75,7 @@ def test_order_streams_lose_and_double_nothing(spark, warehouse, tmp_path, name)
     start().awaitTermination()
     assert_matches_definition(drop_metadata(warehouse.read(table)), name, data_dir)
     if table == orders.SILVER_TABLE:
-        stored = [warehouse.read(it).count() for it in (table, "quarantine.orders")]
+        stored = [warehouse.read(target).count() for target in (table, "quarantine.orders")]
         audited = warehouse.read(LOG_TABLE).agg(
             F.count_distinct("log_id"), *map(F.sum, ("rows_in", "rows_out", "bad_rows"))
         )

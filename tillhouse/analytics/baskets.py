@@ -35,12 +35,14 @@ def product_pairs(entries: DataFrame, min_baskets: int = 3, large_basket: int =
         pairs = _meetings(entries)
     pairs = materialize(pairs.where(F.col("baskets") >= min_baskets), "pairs")
     popularity = entries.groupBy("product_id").count()
-    described = enrich(pairs, {f"product_{it}": popularity.toDF(f"product_{it}", f"baskets_{it}") for it in "ab"})
+    per_side = {f"product_{side}": popularity.toDF(f"product_{side}", f"baskets_{side}") for side in "ab"}
+    described = enrich(pairs, per_side)
     lift = F.col("baskets") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return described.select(*_PAIR, "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
 def _meetings(entries: DataFrame) -> DataFrame:
+    """How often each pair shares a basket. Pairs are counted in the task that makes them, before the shuffle."""
     first, second = (entries.select("order_id", F.col("product_id").alias(side)) for side in _PAIR)
     together = match_all(first, second, "order_id").where(F.col("product_a") < F.col("product_b"))
     return together.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))

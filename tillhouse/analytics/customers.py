@@ -39,7 +39,9 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
 
 def _quintiles(rows: DataFrame, measures: Mapping[str, Column]) -> dict[str, Column]:
     """Find the exact value at which each score starts, at most five per measure, and compare against those."""
-    labelled = (F.struct(F.lit(name).alias("name"), it.cast("double").alias("value")) for name, it in measures.items())
+    labelled = (
+        F.struct(F.lit(name).alias("name"), measure.cast("double").alias("value")) for name, measure in measures.items()
+    )
     histogram = rows.select(F.inline(F.array(*labelled))).groupBy("name", "value").count()
     blocks = in_sorted_blocks(histogram, ["name", "value"])
     ranked = with_running(blocks, ["name"], ["value"], F.col("block"), worse=total_before(F.col("count")))

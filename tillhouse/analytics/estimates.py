@@ -21,16 +21,14 @@ def _distinct_sketch(name: str) -> Column:
 
 def city_estimates(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The city KPI with estimated distinct counts and exact revenue. No order line is shuffled or joined."""
-    buyers = orders.groupBy("customer_id").agg(
-        _distinct_sketch("order_id").alias("orders"), revenue_cents()
-    )
+    buyers = orders.groupBy("customer_id").agg(_distinct_sketch("order_id").alias("orders"), revenue_cents())
     return (
         city_listings(customers)
         .join(buyers, "customer_id", "left")
         .groupBy("city")
         .agg(
             F.count("*").alias("approx_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders", True)).alias("approx_orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
             (sum_or_zero(F.col("cents") * F.col("listings")) / 100).alias("total_revenue"),
         )
     )
@@ -69,7 +67,8 @@ def order_value_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90,
     )
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], 10_000)
     return values.groupBy("order_month").agg(
-        F.count("*").alias("order_count"), *(quantiles[index].alias(f"p{it}") for index, it in enumerate(percents))
+        F.count("*").alias("order_count"),
+        *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
     )
 
 

@@ -72,7 +72,8 @@ def days_of_stock(products: DataFrame, orders: DataFrame, report_day: date) -> D
     counted = orders.where((F.col("status") == "completed") & recent)
     sold = counted.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     units = F.col("units")
-    return products.where("is_active").join(sold, "product_id", "left").select(
+    stocked = products.where("is_active").join(sold, "product_id", "left")
+    return stocked.select(
         "product_id",
         "stock_qty",
         F.coalesce(units, F.lit(0)).alias("units_90d"),

@@ -43,7 +43,8 @@ def cube_by_month_category_tier(orders: DataFrame, products: DataFrame, customer
         "customer_id": customers.select("customer_id", "tier"),
     }
     dimensions = ("order_month", "category", "tier")
-    cube = enrich(lines, lookups).cube(*dimensions).agg(
+    described = enrich(lines, lookups)
+    cube = described.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("total_level"),
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("quantity").alias("units_sold"),

@@ -31,7 +31,7 @@ def parse_strictly(text: Column, data_type: str = "variant") -> Column:
     wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}"))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(wrapped, f"body array<{data_type}>, checksum bigint", strict)
-    intact = F.filter(F.array(parsed), lambda it: (it["checksum"] == checksum) & (F.size(it["body"]) == 1))
+    intact = F.filter(F.array(parsed), lambda found: (found["checksum"] == checksum) & (F.size(found["body"]) == 1))
     return F.get(F.get(intact, 0)["body"], 0)
 
 

@@ -53,7 +53,9 @@ def score_refund_behaviour(
     surprises["reclaims much of the spend"] = _surprise(
         F.col("refunds_claimed") / F.col("unit"), F.col("expected_refunds") / F.col("unit")
     )
-    strongest = F.greatest(*(F.struct(it.alias("size"), F.lit(text).alias("text")) for text, it in surprises.items()))
+    strongest = F.greatest(
+        *(F.struct(size.alias("size"), F.lit(text).alias("text")) for text, size in surprises.items())
+    )
     return accounts.join(customers.select("customer_id", "full_name", "city"), "customer_id", "left").select(
         "customer_id",
         "full_name",
@@ -64,7 +66,7 @@ def score_refund_behaviour(
         "paid",
         "refunds_claimed",
         round_half_even(F.col("expected_refunds")).alias("expected_refunds"),
-        round_half_even(F.sqrt(sum(it * it for it in surprises.values()))).alias("suspicion_score"),
+        round_half_even(F.sqrt(sum(size * size for size in surprises.values()))).alias("suspicion_score"),
         F.when(strongest["size"] > 0, strongest["text"]).alias("main_reason"),
     )
 

@@ -15,8 +15,8 @@ def segment_buyers(measures: DataFrame, count: int = 5, seed: int = 7) -> DataFr
     """Add a `segment` to `buyer_measures` by k-means on their standardised logarithms."""
     buyers = materialize(measures, "buyers")
     logs = [log_scale(F.col(name)) for name in _MEASURES]
-    moments = buyers.agg(*(F.struct(F.avg(it), F.stddev_pop(it), F.min(it) < F.max(it)) for it in logs)).first()
-    axes = [(it - mean) / spread for it, (mean, spread, varies) in zip(logs, moments, strict=True) if varies]
+    moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
+    axes = [(log - mean) / spread for log, (mean, spread, varies) in zip(logs, moments, strict=True) if varies]
     if not axes:
         return buyers.withColumn("segment", F.lit(0))
     points = buyers.withColumn("features", F.array(*axes))
@@ -31,7 +31,8 @@ def _nearest(centres: list[list[float]]) -> Column:
         return sum((F.col("features")[axis] - position) ** 2 for axis, position in enumerate(centre))
 
     options = (
-        F.struct(distance(it).alias("distance"), F.lit(index).alias("segment")) for index, it in enumerate(centres)
+        F.struct(distance(centre).alias("distance"), F.lit(index).alias("segment"))
+        for index, centre in enumerate(centres)
     )
     return F.array_min(F.array(*options))
 

@@ -44,6 +44,7 @@ def merge_into(
     with materialized(resolve(changes), "changes") as resolved:
         key = F.struct(*keys).alias("key")
         hits = stored.select(key, "_metadata.file_path").join(resolved.select(key), "key", "left_semi")
+        # Only file names are collected: no more than Spark has already listed to plan the scan.
         files = [row.file_path for row in hits.select("file_path").distinct().collect()]
         merged = resolve(warehouse.read(table, files).unionByName(resolved).repartitionByRange(*keys))
         warehouse.rewrite(table, files, merged, batch)

@@ -26,9 +26,10 @@ def apply_order_batch(warehouse: Warehouse, raw_orders: DataFrame, batch: Batch)
     arrived = ORDERS.clean(raw_orders, keep=["_ingested_at"]).withColumns(partitions)
     warehouse.append(ORDERS_TABLE, arrived.hint("rebalance", "order_month"), batch, partition_by=list(partitions))
 
-    # The calendar bounds this list. As constants, the days let Spark skip every other month's folders.
-    stored, day = warehouse.read(ORDERS_TABLE), calendar_day("order_date")
-    days = stored.where(F.col("_batch") == batch.number).agg(F.collect_set(day)).first()[0]
-    affected = stored.where(F.col("order_month").isin({it.replace(day=1) for it in days}) & day.isin(days))
+    # The calendar bounds these lists. As constants, they let Spark skip every other month's folders.
+    stored = warehouse.read(ORDERS_TABLE)
+    day, month = F.unix_date(calendar_day("order_date")), F.unix_date("order_month")
+    days, months = stored.where(F.col("_batch") == batch.number).agg(F.collect_set(day), F.collect_set(month)).first()
+    affected = stored.where(month.isin(months) & day.isin(days))
     restated = daily_revenue(affected, F.max("_ingested_at").alias("last_loaded_at"))
     overwrite_keys(warehouse, DAILY_TABLE, restated, ["order_date"], batch)

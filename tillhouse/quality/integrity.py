@@ -94,7 +94,9 @@ def reconcile_revenue(warehouse: Warehouse, orders: DataFrame, products: DataFra
     by_customer = orders.groupBy("customer_id").agg(*sums).join(customer_rows, "customer_id", "left")
 
     def entering(groups: DataFrame, times_by_table: Mapping[gold.Kpi, str]) -> DataFrame:
-        times = F.create_map(*(it for kpi, name in times_by_table.items() for it in (F.lit(kpi.table), F.col(name))))
+        times = F.create_map(
+            *(part for kpi, name in times_by_table.items() for part in (F.lit(kpi.table), F.col(name)))
+        )
         return groups.select("lines", "cents", F.explode(times).alias("table_name", "times")).fillna({"times": 0})
 
     parts = [

@@ -19,10 +19,10 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is scanned once. Values are counted before anything else is asked of them, so the rest of
     the work is per distinct value.
     """
-    cells = [
-        _cells(name, rows, {it: [column(it).cast("string").alias("value")] for it in source_columns(rows.columns)})
-        for name, rows in tables.items()
-    ]
+    cells = []
+    for table, rows in tables.items():
+        values = {name: [column(name).cast("string").alias("value")] for name in source_columns(rows.columns)}
+        cells.append(_cells(table, rows, values))
     counted = union_all(cells).groupBy("entity", "column_name", "value").agg(F.sum("rows").alias("rows"))
     value, rows = F.col("value"), F.col("rows")
     present = value.isNotNull()

@@ -72,17 +72,14 @@ class LandingFolder:
 
     def _empty_files(self, scan: DataFrame) -> DataFrame:
         """Spark lists empty files but never scans them. An empty delivery is a fault that must be reported."""
-        spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-        locations = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-        as_text = jvm.org.apache.spark.sql.Encoders.STRING()
-        listed = DataFrame(spark._jsparkSession.createDataset(locations, as_text).toDF(), spark)
-        return listed.select(
-            self._relative_path(spark, F.col("value")).alias("file_path"),
+        listed = _listed_locations(scan).select(
+            self._relative_path(scan.sparkSession, F.col("value")).alias("file_path"),
             F.col("value").alias("location"),
             F.lit(None).cast("timestamp_ntz").alias("modified_at"),
             F.lit(0).cast("bigint").alias("size_bytes"),
             F.lit(b"").alias("file_bytes"),
-        ).join(self._describe(scan).select("file_path"), "file_path", "left_anti")
+        )
+        return listed.join(self._describe(scan).select("file_path"), "file_path", "left_anti")
 
     def _relative_path(self, spark: SparkSession, location: Column) -> Column:
         def without_host(uri: Column) -> Column:
@@ -93,6 +90,15 @@ class LandingFolder:
         return unescape_path(relative) if self.escaped else relative
 
 
+def _listed_locations(scan: DataFrame) -> DataFrame:
+    """`scan.inputFiles()` as a distributed column `value`, without passing the list through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    spread = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing)).rdd()
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(spread, as_text).toDF(), spark)
+
+
 def unescape_path(path: Column) -> Column:
     """Undo percent-escapes. Unlike in a query string, a plus sign in a path is not a space."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

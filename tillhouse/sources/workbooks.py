@@ -71,7 +71,7 @@ def _first_sheet(content: bytes) -> list[list[str]]:
         present = {part for part, name in parts.items() if name in archive.namelist()}
         strings = list(map(_rich_text, elements("sharedStrings", "si"))) if "sharedStrings" in present else []
         date_styles = _date_styles(next(elements("styles", "styleSheet"))) if "styles" in present else set()
-        from_1904 = any(it.get("date1904") in ("1", "true") for it in book.iterfind("{*}workbookPr"))
+        from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         sheet_id = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
         rows = [_row_text(row, strings, date_styles, from_1904) for row in elements(sheet_id, "row")]
     rows = [row for row in rows if row]
@@ -99,8 +99,7 @@ def _row_text(row: ElementTree.Element, strings: list[str], date_styles: set[str
     """A row's cells up to its last value. Omitted cells are ''."""
     values, position = [], 0
     for cell in row.iterfind("{*}c"):
-        letters = cell.get("r", "").rstrip("0123456789")
-        position = sum((ord(it) - 64) * 26**power for power, it in enumerate(letters[::-1][:3])) or position + 1
+        position = _column_number(cell.get("r", "")) or position + 1
         kind, inline = cell.get("t", "n"), cell.find("{*}is")
         text = cell.findtext("{*}v", "") if inline is None else _rich_text(inline)
         if text and kind == "s":
@@ -117,6 +116,12 @@ def _row_text(row: ElementTree.Element, strings: list[str], date_styles: set[str
     return values
 
 
+def _column_number(address: str) -> int:
+    """28 for the cell 'AB7'; 0 for a cell without an address."""
+    letters = re.match("[A-Z]{0,3}", address)[0]
+    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
+
+
 def _number_text(stored: str, is_date: bool, from_1904: bool) -> str:
     number = float(stored)
     if is_date and 0 <= number < 2_957_000:

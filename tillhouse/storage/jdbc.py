@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType, VariantType
 
@@ -103,7 +103,7 @@ class JdbcStore:
         instants = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         in_utc = {name: F.timestamp_add("MICROSECOND", F.unix_micros(column(name)), epoch) for name in instants}
-        wall_times = {name: F.convert_timezone(F.lit("UTC"), self._jvm_zone(), it) for name, it in in_utc.items()}
+        wall_times = {name: F.convert_timezone(F.lit("UTC"), self._jvm_zone(), time) for name, time in in_utc.items()}
         return rows.withColumns(wall_times).drop(_SLICE)
 
     def _outgoing(self, rows: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ class JdbcStore:
                     return
         raise RuntimeError(f"{name} did not receive exactly {expected} rows in {_WRITE_ATTEMPTS} attempts")
 
-    def _jvm_zone(self):
+    def _jvm_zone(self) -> Column:
         return F.lit(self.spark._jvm.java.util.TimeZone.getDefault().getID())
 
     @contextmanager

@@ -60,7 +60,9 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_returns_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streaming returns to streaming order lines, and add the returns whose order never came in time."""
     sink = Sink(scratch_warehouse(spark))
-    replay(partial(returns.match_returns, sink), *(read_declared(spark, data_dir, it) for it in (RETURNS, ORDERS)))
+    replay(
+        partial(returns.match_returns, sink), *(read_declared(spark, data_dir, entity) for entity in (RETURNS, ORDERS))
+    )
     returns.report_unmatched(sink.warehouse)
     return sink.warehouse.read(returns.MATCHES_TABLE)
 
