@@ -42,6 +42,13 @@ def test_lookup_spreads_a_hot_key_of_exact_copies(spark, as_if_large):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 4
 
 
+def test_a_rerun_task_salts_alike_even_if_its_rows_come_in_another_order(spark, as_if_large):
+    rows = skewed(spark, 3000, 500, "value")
+    hot = HotKeys.find(rows, ["key"])
+    assert hot.pieces
+    assert_same_rows(hot.scatter(rows, "salt"), hot.scatter(rows.sortWithinPartitions(F.desc("value")), "salt"))
+
+
 def test_evenly_spread_keys_are_not_salted(spark, as_if_large):
     assert not HotKeys.find(spark.range(50_000), ["id"]).pieces
 

@@ -17,6 +17,7 @@ from tillhouse.plans.refresh import refresh, table_status
 from tillhouse.plans.run import IncompleteRunError, Run
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.storage.jdbc import JdbcStore
+from tillhouse.storage.warehouse import Warehouse
 
 NOW = datetime(2024, 4, 1, 8)
 
@@ -211,3 +212,11 @@ def test_command_line(spark, landing, tmp_path_factory, capsys, set_conf):
     set_conf("spark.tillhouse.jdbc.url", "jdbc:derby:memory:reports;create=true")
     assert main(["publish", root]) == 0
     assert_gold_is_right(JdbcStore.from_settings(spark), [kpi.table for kpi in KPIS])
+
+
+def test_command_line_streams_and_queries(spark, landing, small_data, tmp_path_factory):
+    root = tmp_path_factory.mktemp("results")
+    assert main(["watch", f"{landing.path}/monday", str(root / "warehouse"), "--flat"]) == 0
+    assert Warehouse(spark, str(root / "warehouse")).read("bronze.orders").count() == 6
+    assert main(["query", "limit_rows", small_data, "--output", str(root / "top")]) == 0
+    assert spark.read.parquet(str(root / "top")).count() == 3

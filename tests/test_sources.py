@@ -70,6 +70,18 @@ def test_delimited_files_agree_with_python(spark, tmp_path, whole_file_bytes):
     assert decoded.files().agg(F.sum("rows_loaded")).first()[0] == len(expected)
 
 
+def test_a_record_that_never_ends_is_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.pieces._MAX_RECORD_BYTES", 50)
+    files = {
+        "open.csv": 'a\n"' + "line\n" * 40,
+        "wrapped.json": json.dumps({"all": [{}] * 40}),
+        "fine.csv": 'a\n"1\n2"',
+    }
+    decoded = decode(spark, tmp_path, files, whole_file_bytes=1)
+    assert unreadable(decoded) == {"open.csv", "wrapped.json"}
+    assert values(decoded, "fine") == [{"a": "1\n2"}]
+
+
 def test_delimited_headers(spark, tmp_path):
     files = {
         "bare.csv": "a,b\n",

@@ -64,7 +64,7 @@ def test_partitions_of_all_appends_are_pruned(spark, warehouse):
     for _ in range(2):
         warehouse.append("silver.t", frame(spark, "v int, p int", [(1, 1), (2, 2), (3, None)]), partition_by=["p"])
     chosen = warehouse.read("silver.t").where("p = 2")
-    assert rows_of(chosen) == [(2, 2)] * 2
+    assert rows_of(chosen) == rows_of(spark.table(warehouse.expose("silver.t")).where("p = 2")) == [(2, 2)] * 2
     assert "PartitionFilters: [isnotnull(p" in chosen._jdf.queryExecution().executedPlan().toString()
 
 

@@ -9,6 +9,7 @@ from tillhouse.datasets import read_cleaned, read_declared, read_raw, read_table
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, RETURNS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.gold import REVENUE_KPIS, refresh_gold
+from tillhouse.plans.silver import read_layer, refresh_silver
 from tillhouse.quality import audit_checks, deliveries, integrity, profiles
 from tillhouse.quality.key_census import count_key_paths
 from tillhouse.quality.quarantine import quarantined_rows, refresh_quarantine
@@ -53,10 +54,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the revenue KPI tables, and explain why each one's total differs from that of the orders."""
-    run, cleaned = scratch_run(spark), partial(read_cleaned, spark, data_dir)
-    refresh_gold(run, REVENUE_KPIS, cleaned)
+    run = scratch_run(spark)
+    refresh_silver(run, read_raw=partial(read_declared, spark, data_dir))
+    refresh_gold(run, REVENUE_KPIS)
     run.check()
-    return integrity.reconcile_revenue(run.warehouse, cleaned(ORDERS), cleaned(PRODUCTS), cleaned(CUSTOMERS))
+    silver = (read_layer(run, "silver", entity) for entity in (ORDERS, PRODUCTS, CUSTOMERS))
+    return integrity.reconcile_revenue(run.warehouse, *silver)
 
 
 def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
