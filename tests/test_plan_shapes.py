@@ -52,4 +52,5 @@ def test_batch_bounds_reach_the_scan(spark, small_data, plan_of):
 
 def test_text_formats_are_decoded_in_the_jvm_without_a_shuffle(spark, small_data, plan_of):
     files = loadable_files(archived_files(read_table(spark, small_data, "landing_files")))
-    assert not re.search("Exchange|Python|MapInArrow", plan_of(decode_files(files, ["csv", "txt", "json"])))
+    for rows in decode_files(files, ["csv", "txt", "json"]):
+        assert not re.search("Exchange|Python|MapInArrow", plan_of(rows))

@@ -4,6 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from functools import reduce
+from itertools import count
 from operator import or_
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.names import DOCUMENT_COLUMN, file_name
 from tillhouse.operators.joins import union_all
+from tillhouse.session import job_pool
 from tillhouse.sources.decoded import FILE_COLUMNS, field, has_metadata_fields, names_of, without_metadata
 from tillhouse.sources.delimited import DELIMITED, decode_delimited
 from tillhouse.sources.json_arrays import decode_json_arrays
@@ -45,7 +47,7 @@ _EMPTY = "the file is empty"
 _STAGED_SCHEMA = """
     file_path string, extension string, table_name string, modified_at timestamp_ntz,
     header array<string>, names array<string>, record_count bigint, error string, location string, size_bytes bigint,
-    layout string, values array<string>, document string, pass int, part string
+    layout string, values array<string>, document string, write int, part string
 """
 
 
@@ -66,8 +68,8 @@ class Feed(NamedTuple):
 
 def decode_files(
     files: DataFrame, extensions: Collection[str] = SUPPORTED, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Decoded rows of those `loadable_files`, which may be a stream, that have one of `extensions`.
+) -> list[DataFrame]:
+    """Decoded rows, a frame per format, of those `loadable_files` that have one of `extensions`. Works on streams.
 
     A text file above `whole_file_bytes` gives only a row with its `location`; `Decoded` reads it.
     """
@@ -83,7 +85,7 @@ def decode_files(
     others = files.where(~fits_task & extension.isin(sorted(wanted))).select(
         *FILE_COLUMNS, error.alias("error"), F.when(splittable, F.col("location")).alias("location"), size
     )
-    return union_all([*parts, others])
+    return [*parts, others]
 
 
 def empty_file_rows(files: DataFrame) -> DataFrame:
@@ -98,9 +100,9 @@ class Decoded:
     form without columns first. Only the list of tables and their columns, `feeds`, is collected.
     """
 
-    def __init__(self, rows: DataFrame, path: str):
-        self._spark, self._path = rows.sparkSession, path
-        self._stage(rows, 0)
+    def __init__(self, parts: Sequence[DataFrame], path: str):
+        self._spark, self._path, self._writes = parts[0].sparkSession, path, count()
+        self._stage(parts)
         summary = self._summarize()
         waiting = {extension for row in summary for extension in row.waiting}
         large_files = self._file_rows.where(F.col("location").isNotNull())
@@ -110,7 +112,7 @@ class Decoded:
             if waiting.intersection(formats)
         ]
         if self._large:
-            self._stage(union_all([files.file_rows() for files in self._large]), 1)
+            self._stage([files.file_rows() for files in self._large])
             summary = self._summarize()
         self.feeds = _feeds(summary)
         for feed in self.feeds.values():
@@ -153,9 +155,12 @@ class Decoded:
             F.col("extension").alias("_file_extension"),
         )
 
-    def _stage(self, rows: DataFrame, number: int) -> None:
-        part = F.when(_is_file_row(rows), "files").otherwise(F.md5("table_name"))
-        write_parquet(rows.withColumn("part", part), f"{self._path}/rows/pass={number}", ["part"])
+    def _stage(self, frames: Sequence[DataFrame]) -> None:
+        with job_pool(self._spark) as submit:
+            for rows in frames:
+                part = F.when(_is_file_row(rows), "files").otherwise(F.md5("table_name"))
+                folder = f"{self._path}/rows/write={next(self._writes)}"
+                submit(write_parquet, rows.withColumn("part", part), folder, ["part"])
         self._staged = self._spark.read.schema(_STAGED_SCHEMA).parquet(f"{self._path}/rows")
         self._file_rows = self._staged.where(F.col("part") == "files")
 
@@ -187,8 +192,8 @@ def read_files(
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """What `Decoded.files` tells of `loadable_files`, without keeping their records."""
-    rows = decode_files(files)
-    return Decoded(rows.where(_is_file_row(rows)), scratch_path(files.sparkSession, "inspected")).files()
+    file_rows = [rows.where(_is_file_row(rows)) for rows in decode_files(files)]
+    return Decoded(file_rows, scratch_path(files.sparkSession, "inspected")).files()
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:

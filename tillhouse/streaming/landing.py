@@ -39,14 +39,14 @@ def load_arrivals(sink: Sink, landing: LandingFolder, max_bytes_per_batch: int =
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with temporary_path(run.spark, "decoded") as path, job_pool(run.spark) as submit:
-            decoded = Decoded(union_all([new_empty_files(), rows]), path)
+            decoded = Decoded([new_empty_files(), rows], path)
             submit(warehouse.append, FILES_TABLE, decoded.files(), batch)
             for feed in decoded.feeds.values():
                 if feed.files_loaded:
                     submit(append_table, decoded, feed.name, batch)
 
     files = loadable_files(landing.arrivals(run.spark, max_bytes_per_batch), landing.depth)
-    return sink.start(decode_files(files), "landing", store)
+    return sink.start(union_all(decode_files(files)), "landing", store)
 
 
 def load_totals(warehouse: Warehouse) -> DataFrame:
