@@ -56,8 +56,9 @@ def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix of doubles. Short lists are padded with zeros."""
+    """Lists of numbers as the rows of a matrix of doubles. Lists are cut or padded with zeros to `width`."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    matrix = np.zeros((len(lists), width))
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-    return matrix
+    lengths = lists.value_lengths().to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=width)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return matrix[:, :width]

@@ -4,16 +4,37 @@ The folder's tables are documents (doc_id, text, ...), labels (doc_id, quality,
 pages (page_id, url, html) and embeddings (vec_id, embedding). Long results are reported by their digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import read_table
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.extraction import extract_main_text
+from tillhouse.llm.language_model import score_documents, train_masked_model
+from tillhouse.llm.licence_notices import NAMES, NOTICES
+from tillhouse.llm.licences import scan_licences
+from tillhouse.llm.neighbours import build_index, search
 from tillhouse.llm.packing import pack_pieces
 from tillhouse.llm.quality import score_quality
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.stages import checksummed_pieces, is_held_out, training_labels
 from tillhouse.llm.substrings import remove_repeats
+from tillhouse.llm.url_filter import SiteRule, judge_urls, mine_block_rules
+
+SITE_RULES = (
+    SiteRule("block", "net", "/"),
+    SiteRule("allow", "example.net", "/en/"),
+    SiteRule("block", "example.com", "/de/"),
+    SiteRule("allow", "org", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed. Rules are mined from the ids that are labelled toxic or of low quality."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    unwanted = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
+    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), unwanted)
+    return judge_urls(pages, SITE_RULES, mine_block_rules(pages.join(labels, "page_id"))).drop("url")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +44,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked language model, trained on all documents, predicts the words of each."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_documents(docs, train_masked_model(docs)).drop("text_hash")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -36,12 +63,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other vectors found to have the largest inner product with its own."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors, neighbours=20), vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated 35-word passages, and a digest of the others."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
@@ -52,3 +91,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     return pack_pieces(checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
+
+
+def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence family, and the labels of all licence notices in it."""
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
+
+    scanned = scan_licences(read_table(spark, data_dir, "documents"), (*NAMES, *NOTICES))
+    named = F.filter("notices", lambda notice: (notice["template"] < len(NAMES)) & notice["verbatim"])
+    return scanned.withColumn("named", named).select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.start").cast("long").alias("first_word"),
+        F.array_max("named.start").cast("long").alias("last_word"),
+        labels(F.col("named")).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
