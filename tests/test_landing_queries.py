@@ -149,7 +149,9 @@ def test_each_kind_of_feed_gap_is_named(spark):
     ]
     report = frame(spark, "file_path string, table_name string, loaded boolean, rows_loaded bigint", files)
     expected = [("d", "b", "unreadable"), ("d", "c", "no_records"), ("d", "e", "absent")]
-    assert_same_rows(missing_feeds(report, ["a", "b", "c", "e"]), expected)
+    expected += [("nothing supported", name, "absent") for name in "abce"]
+    folders = frame(spark, "delivery string", [("d",), ("nothing supported",)])
+    assert_same_rows(missing_feeds(folders, report, ["a", "b", "c", "e"]), expected)
 
 
 def test_full_refresh_audits_every_table(result, files, landed_records):

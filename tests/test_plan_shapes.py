@@ -4,14 +4,17 @@ import re
 
 import pytest
 
-from tillhouse.datasets import read_cleaned, read_table
+from tillhouse.datasets import read_cleaned, read_table, restore_landing
 from tillhouse.entities import ENTITIES, ORDERS
 from tillhouse.operators.batches import split_by_arrival
 from tillhouse.plans.gold import KPIS
 from tillhouse.plans.kpis import daily_revenue
-from tillhouse.sources.archive import archived_files
+from tillhouse.sources.chunks import read_chunks, whole_files
+from tillhouse.sources.delimited import decode_delimited
+from tillhouse.sources.json_arrays import decode_json_arrays
 from tillhouse.sources.landing import loadable_files
 from tillhouse.sources.reader import decode_files
+from tillhouse.storage.scratch import materialize
 
 # The JVM only interprets methods that are longer than this.
 JIT_LIMIT_BYTES = 8000
@@ -51,6 +54,10 @@ def test_batch_bounds_reach_the_scan(spark, small_data, plan_of):
 
 
 def test_text_formats_are_decoded_in_the_jvm_without_a_shuffle(spark, small_data, plan_of):
-    files = loadable_files(archived_files(read_table(spark, small_data, "landing_files")))
-    for rows in decode_files(files, ["csv", "txt", "json"]):
-        assert not re.search("Exchange|Python|MapInArrow", plan_of(rows))
+    files = loadable_files(restore_landing(spark, small_data).files(spark))
+    chunks = materialize(read_chunks(whole_files(files), 2), "chunks")
+    for decode in (decode_delimited, decode_json_arrays):
+        assert not re.search("Exchange|Python|MapInArrow", plan_of(decode(chunks)))
+    for rows in decode_files(files, ["csv", "txt", "json"], chunk_bytes=1000):
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(rows))
+        assert shuffled and not re.search("file_bytes|text|values", "".join(shuffled))

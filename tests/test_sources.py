@@ -11,19 +11,17 @@ from pyspark.sql import functions as F
 from tests.builders import frame, land, sheet_rows, workbook
 from tests.compare import assert_same_rows, canonical_json, rows_of
 from tests.plain_files import read_delimited
+from tillhouse.functions.documents import document_text, json_field
 from tillhouse.sources.archive import unpack_archive
+from tillhouse.sources.chunks import cut_files, read_chunks, whole_files
 from tillhouse.sources.landing import LandingFolder, loadable_files, manifest
 from tillhouse.sources.reader import UnreadableFileError, read_file, read_files
 
 
 @pytest.fixture(params=["whole files", "split files"])
-def whole_file_bytes(request, set_conf):
-    """Both ways to read a text file. The second cuts every file of more than 8 bytes into tiny splits."""
-    if request.param == "whole files":
-        return 1 << 20
-    set_conf("spark.sql.files.maxPartitionBytes", "100")
-    set_conf("spark.sql.files.maxPartitionNum", "7")
-    return 8
+def chunk_bytes(request):
+    """Sizes at which a text file is one chunk, and at which it is cut at nearly every record."""
+    return 1 << 20 if request.param == "whole files" else 8
 
 
 def decode(spark, folder, files, **options):
@@ -52,7 +50,7 @@ def random_delimited(rng, separator):
     return rng.choice([b"", BOM_UTF8, b"\n"]) + text.encode() + ending
 
 
-def test_delimited_files_agree_with_python(spark, tmp_path, whole_file_bytes):
+def test_delimited_files_agree_with_python(spark, tmp_path, chunk_bytes):
     rng, files, expected, broken = random.Random(3), {}, [], set()
     for index in range(60):
         extension, separator = rng.choice([("csv", ","), ("txt", "|")])
@@ -63,23 +61,57 @@ def test_delimited_files_agree_with_python(spark, tmp_path, whole_file_bytes):
         except ValueError:
             broken.add(name)
     listed = loadable_files(LandingFolder(land(tmp_path, files)).files(spark))
-    decoded = read_files(listed, whole_file_bytes=whole_file_bytes)
+    decoded = read_files(listed, chunk_bytes=chunk_bytes)
     assert 5 < len(broken) < 40
     assert unreadable(decoded) == broken
     assert_same_rows(decoded.records("feed_[1]").select("a", "b", "c", "_file_path"), expected)
     assert decoded.files().agg(F.sum("rows_loaded")).first()[0] == len(expected)
 
 
-def test_a_record_that_never_ends_is_not_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.pieces._MAX_RECORD_BYTES", 50)
+def test_a_record_that_never_ends_is_not_gathered(spark, tmp_path):
     files = {
         "open.csv": 'a\n"' + "line\n" * 40,
         "wrapped.json": json.dumps({"all": [{}] * 40}),
         "fine.csv": 'a\n"1\n2"',
     }
-    decoded = decode(spark, tmp_path, files, whole_file_bytes=1)
+    decoded = decode(spark, tmp_path, files, chunk_bytes=1)
     assert unreadable(decoded) == {"open.csv", "wrapped.json"}
     assert values(decoded, "fine") == [{"a": "1\n2"}]
+    chunks = cut_files(loadable_files(LandingFolder(str(tmp_path), depth=0).files(spark), depth=0), 16, 2)
+    assert {row.file_path for row in read_chunks(chunks, 2).where("file_bytes IS NOT NULL").collect()} == {"fine.csv"}
+
+
+def test_a_valid_record_may_span_any_number_of_chunks(spark, tmp_path, chunk_bytes):
+    long = 'line, "quoted" }\n' * 300
+    files = {"notes.csv": 'a\n"' + long.replace('"', '""') + '"\nlast', "notes.json": json.dumps([{"a": long}, {}])}
+    found = values(decode(spark, tmp_path, files, chunk_bytes=chunk_bytes), "notes")
+    assert_same_rows([(row["a"],) for row in found], [(long,), (long,), ("last",), (None,)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_any_line_end_lets_a_file_be_cut(spark, tmp_path, line_end):
+    landing = LandingFolder(land(tmp_path, {"d/long.csv": f"a,b{line_end}" * 500}))
+    sizes = [row.end - row.start for row in cut_files(loadable_files(landing.files(spark)), 100, 2).collect()]
+    assert sum(sizes) == 500 * len(f"a,b{line_end}") and max(sizes) < 120
+
+
+def test_every_file_of_a_plain_folder_is_accounted_for(spark, tmp_path):
+    names = ["d1/orders.csv", "d1/_stock.csv", "_late/orders.csv", "d1/stock 12:30.csv", "d1/50%.csv", "d1/gone.csv"]
+    folder = land(tmp_path, dict.fromkeys(names, "a\n1"))
+    listed = loadable_files(LandingFolder(folder).files(spark))
+    (tmp_path / "d1/gone.csv").unlink()
+    expected = [(name, int(name != "d1/gone.csv")) for name in names]
+    assert_same_rows(read_files(listed).files().select("file_path", "rows_loaded"), expected)
+    finished = LandingFolder(folder, skip_uploads=True).files(spark)
+    assert_same_rows(finished.select("file_path"), [(name,) for name in (names[0], *names[3:5])])
+
+
+def test_numbers_that_a_variant_cannot_hold_survive(spark, tmp_path):
+    record = f'{{"a":1e999,"b":[{"1234567890" * 4}123,{{"c":-1.00000000000000000001E5}}],"d":"1e999","e":2}}'
+    decoded = decode(spark, tmp_path, {"things.json": f"[{record}]", "bare.json": "[1e999]"})
+    shown = decoded.records("things").select(document_text(F.col("raw_data")), "a", json_field(F.col("raw_data"), "a"))
+    assert rows_of(shown) == [(record, "1e999", "1e999")]
+    assert values(decoded, "things")[0]["b"] in record and unreadable(decoded) == {"bare.json"}
 
 
 def test_delimited_headers(spark, tmp_path):
@@ -98,13 +130,13 @@ def test_delimited_headers(spark, tmp_path):
     assert (record["id"], record["a.`b,%2C"], record["id#2"]) == ("1", "5", "8")
 
 
-def test_json_values_are_kept_as_written(spark, tmp_path, whole_file_bytes):
+def test_json_values_are_kept_as_written(spark, tmp_path, chunk_bytes):
     content = r"""[
         {"id": "007", "n": 1.50, "big": 12345678901234567890.0, "ok": true, "none": null, "_hidden": -0},
         {"id": "a\"1.0\\", "n": 1, "n": 1E3, "nest": {"k": [1, "2"]}},
         {}
     ]"""
-    decoded = decode(spark, tmp_path, {"things.json": content}, whole_file_bytes=whole_file_bytes)
+    decoded = decode(spark, tmp_path, {"things.json": content}, chunk_bytes=chunk_bytes)
     records = [{key: value for key, value in row.items() if value is not None} for row in values(decoded, "things")]
     assert sorted(records, key=len) == [
         {},
@@ -124,7 +156,7 @@ def random_object(rng, depth=0):
     return {key: value() for key in rng.sample(["a", "b}", '"', "c,d"], rng.randrange(4))}
 
 
-def test_only_a_whole_array_of_objects_is_readable_json(spark, tmp_path, whole_file_bytes):
+def test_only_a_whole_array_of_objects_is_readable_json(spark, tmp_path, chunk_bytes):
     broken = [
         '{"a": 100}',
         '[{"a": 1}',
@@ -137,6 +169,7 @@ def test_only_a_whole_array_of_objects_is_readable_json(spark, tmp_path, whole_f
     ]
     broken += ["[[]]", "null", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1},]', " ", b'[{"a": "\xe9"}]']
     broken += ['[{"a": 1} {}]', '[{"a": 1}][{}]', '[[{"a": 1}]]', ',{"a": 1}]', '[{"a": "1}]', '[{"a": 1}}, {{}]']
+    broken += ['[{"customer_id":"2"}]],"x":[[1]', '[{"a": 1}],[2]', '[{"a": 1},        ,{"a": 1}]', '[        ,{"a": 1}]']
     files = {f"broken{index}.json": content for index, content in enumerate(broken)}
     objects = [random_object(random.Random(seed)) for seed in range(80)]
     readable = {
@@ -144,7 +177,7 @@ def test_only_a_whole_array_of_objects_is_readable_json(spark, tmp_path, whole_f
         "marked.json": BOM_UTF8 + b"[{}, {}]",
         "nested.json": json.dumps(objects, indent=1),
     }
-    decoded = decode(spark, tmp_path, files | readable, whole_file_bytes=whole_file_bytes)
+    decoded = decode(spark, tmp_path, files | readable, chunk_bytes=chunk_bytes)
     assert unreadable(decoded) == set(files)
     documents = decoded.records("nested").select(F.to_json("raw_data").alias("raw_data"))
     assert_same_rows(documents, [(canonical_json(json.dumps(record)),) for record in objects])
@@ -180,6 +213,21 @@ def test_workbook_cells(spark, tmp_path):
     assert values(decoded, "mac") == [{"a": "1904-01-02 00:00:00"}]
 
 
+def test_long_sheets_small_numbers_and_empty_first_rows(spark, tmp_path):
+    long = sheet_rows([["n"], *([number] for number in range(4500))])
+    files = {
+        "long.xlsx": workbook(long),
+        "Long.xlsx": workbook(long + "<row>"),
+        "far.xlsx": workbook(sheet_rows([["a", "b"], [5e-05, 1e23]])),
+        "late.xlsx": workbook(sheet_rows([[], ["a"]])),
+    }
+    decoded = decode(spark, tmp_path, files)
+    assert unreadable(decoded) == {"Long.xlsx"}
+    assert sorted(int(row["n"]) for row in values(decoded, "long")) == list(range(4500))
+    assert values(decoded, "far") == [{"a": "0.00005", "b": "1" + "0" * 23}]
+    assert values(decoded, "late") == [{"#2": "a"}]
+
+
 def test_formats_fill_one_table_and_only_semi_structured_records_have_documents(spark, tmp_path):
     files = {"Web-Orders.CSV": "a,b\n1,", "web orders.txt": "b|_c\n2|3", "web_orders.json": '[{"d": 4}]'}
     decoded = decode(spark, tmp_path, files)
@@ -202,7 +250,8 @@ def test_any_archived_name_survives_unpacking_and_stays_inside_the_folder(spark,
     rows = [(name, datetime(2024, 1, 1), b"" if "empty" in name else b"x") for name in names]
     archive = frame(spark, "file_path string, modified_at timestamp_ntz, file_bytes binary", rows)
     landing = unpack_archive(archive, str(tmp_path / "in é"))
-    assert_same_rows(landing.files(spark).select("file_path", "file_bytes"), archive.drop("modified_at"))
+    restored = read_chunks(whole_files(loadable_files(landing.files(spark))), 2)
+    assert_same_rows(restored.select("file_path", F.coalesce("file_bytes", F.lit(b""))), archive.drop("modified_at"))
     assert [path.name for path in tmp_path.iterdir()] == ["in é"]
     assert manifest(landing.files(spark)).count() == len(names)
 

@@ -17,7 +17,8 @@ from tillhouse.entities import ORDERS, RETURNS
 from tillhouse.operators.batches import split_by_arrival
 from tillhouse.operators.cleaning import drop_metadata
 from tillhouse.plans.audit import LOG_TABLE
-from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.landing import LandingFolder, loadable_files
+from tillhouse.sources.reader import read_files
 from tillhouse.streaming import orders
 from tillhouse.streaming.landing import load_arrivals, load_totals
 from tillhouse.streaming.returns import MATCHES_TABLE, match_returns, report_unmatched
@@ -114,11 +115,24 @@ def test_returns_match_whichever_side_comes_first(spark, warehouse, tmp_path):
 def test_each_landed_file_loads_once_and_may_bring_columns(spark, warehouse, tmp_path):
     start = partial(load_arrivals, Sink(warehouse), LandingFolder(str(tmp_path)))
     land(tmp_path, {"a/notes.csv": "id\n1", "a/tags.json": '[{"tag": 1}]', "a/gone.txt": ""})
+    land(tmp_path, {"_late/tags.json": '[{"tag": 2}]', "12:30/tags.json": '[{"tag": 3}]'})
     run_and_fail_before_commit(start, "bronze.tags")
     land(tmp_path, {"b/notes.csv": "id\n1", "b/Notes.txt": "ID|extra\n2|x", "b/tags.json": "[", "b/notes.json": ""})
     start().awaitTermination()
     start().awaitTermination()
-    assert_same_rows(load_totals(warehouse), [("notes", 3, 1, 3), ("tags", 1, 1, 1), ("gone", 0, 1, 0)])
+    assert_same_rows(load_totals(warehouse), [("notes", 3, 1, 3), ("tags", 3, 1, 3), ("gone", 0, 1, 0)])
     notes = warehouse.read("bronze.notes").select("id", "ID#2", "extra")
     assert_same_rows(notes, [("1", None, None), ("1", None, None), (None, "2", "x")])
-    assert warehouse.read(LOG_TABLE).agg(F.sum("rows_out")).first()[0] == 4
+    assert warehouse.read(LOG_TABLE).agg(F.sum("rows_out")).first()[0] == 6
+
+
+@pytest.mark.parametrize("spellings", [("Email", "email", "EMAIL"), ("email", "Email", "EMAIL")])
+def test_case_twins_are_stored_as_a_batch_load_would_in_any_arrival_order(spark, warehouse, tmp_path, spellings):
+    landing = LandingFolder(str(tmp_path))
+    for number, key in enumerate(spellings):
+        land(tmp_path, {f"d{number}/people.csv": f"{key}\nfrom {key}"})
+        load_arrivals(Sink(warehouse), landing).awaitTermination()
+    at_once = drop_metadata(read_files(loadable_files(landing.files(spark))).records("people"))
+    streamed = drop_metadata(warehouse.read("bronze.people"))
+    assert sorted(streamed.columns) == sorted(at_once.columns)
+    assert_same_rows(streamed.select(*at_once.columns), at_once)

@@ -14,6 +14,12 @@ from tillhouse.functions.names import column
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 # What a variant would print differently: a trailing zero, an exponent, minus zero or very many digits.
 _RESPELLED_NUMBER = r"\.\d*0(?!\d)|\d[eE]|-0(?!\d)|[\d.]{30}"
+# A valid number that a variant may not hold: too long for a decimal, or too precise or too far out for a double.
+_OVERSIZE_NUMBER = (
+    r"(?=-?(?:[\d.]{39}|[\d.]{16,}+[eE]|[\d.]++[eE][+-]?\d{3}))"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\d.eE+-])"
+)
+_MAYBE_OVERSIZE = r"\d(?:[\d.]{15}|[eE][+-]?\d{3})"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -24,15 +30,14 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 def parse_strictly(text: Column, data_type: str = "variant") -> Column:
     """Parse text that is exactly one JSON value; null for anything else.
 
-    Spark's parsers stop after the first value and ignore what follows it. Here the text is wrapped in
-    an object that ends with its checksum, which the parser reaches only if nothing is in between.
+    Spark's parsers stop after the first value and ignore what follows it. Here the text is put in an array
+    before its checksum, which is the second and last element only if the text is one whole value.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}"))
+    checksum = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(wrapped, f"body array<{data_type}>, checksum bigint", strict)
-    intact = F.filter(F.array(parsed), lambda found: (found["checksum"] == checksum) & (F.size(found["body"]) == 1))
-    return F.get(F.get(intact, 0)["body"], 0)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")), f"array<{data_type}>", strict)
+    intact = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & (F.to_json(F.get(pair, 1)) == checksum))
+    return F.get(F.get(intact, 0), 0)
 
 
 def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFrame:
@@ -59,6 +64,24 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
 
 
+def wrap_oversize_numbers(text: Column) -> Column:
+    """JSON text in which each number that a variant would alter is kept as text: {"$number": "1e999"}."""
+    others = rf'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_OVERSIZE_NUMBER})-?\d[\d.eE+-]*+'
+    wrapped = F.regexp_replace(text, rf"\G((?:{others})*+)({_OVERSIZE_NUMBER})", r'$1{"\$number":"$2"}')
+    return F.when(text.rlike(_MAYBE_OVERSIZE), wrapped).otherwise(text)
+
+
+def unwrap_numbers(text: Column) -> Column:
+    """The JSON text of a variant, with the numbers of `wrap_oversize_numbers` as they were written."""
+    restored = F.regexp_replace(text, rf'\{{"\$number":"({_OVERSIZE_NUMBER})"}}', "$1")
+    return F.when(text.contains('{"$number"'), restored).otherwise(text)
+
+
+def document_text(document: Column) -> Column:
+    """A stored document as JSON text."""
+    return unwrap_numbers(F.to_json(document))
+
+
 def row_to_json(names: Sequence[str]) -> Column:
     """The named columns as one JSON object, nulls included."""
     return F.to_variant_object(F.struct(*map(column, names)))
@@ -99,11 +122,13 @@ def json_field(document: Column, *keys: str, source_text: Column | None = None)
     """
     value = member(document, *keys)
     if source_text is not None:
-        as_written = member(F.try_parse_json(quote_numbers(source_text)), *keys)
-        value = F.when(
-            (json_type(value) == "number") & source_text.rlike(_RESPELLED_NUMBER), as_written
-        ).otherwise(value)
-    return value.cast("string")
+        kind = F.when(source_text.rlike(_RESPELLED_NUMBER), json_type(value))
+        value = (
+            F.when(kind == "number", member(F.try_parse_json(quote_numbers(source_text)), *keys))
+            .when(kind.isin("object", "array"), member(F.try_parse_json(wrap_oversize_numbers(source_text)), *keys))
+            .otherwise(value)
+        )
+    return F.get(F.transform(F.array(value.cast("string")), unwrap_numbers), 0)
 
 
 def json_contains(document: Column, fragment: object) -> Column:

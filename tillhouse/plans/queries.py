@@ -17,6 +17,7 @@ from tillhouse.datasets import (
 )
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.functions.dates import timestamp_literal
+from tillhouse.functions.documents import document_text
 from tillhouse.functions.names import DOCUMENT_COLUMN
 from tillhouse.operators.batches import split_by_arrival
 from tillhouse.operators.cleaning import Entity, drop_metadata
@@ -252,7 +253,7 @@ def _bronze_entity(spark: SparkSession, data_dir: str, entity: Entity, *extensio
     def text(name: str):
         if name not in stored.columns:
             return F.lit(None).cast("string")
-        return F.to_json(name) if name == DOCUMENT_COLUMN else F.col(name)
+        return document_text(F.col(name)) if name == DOCUMENT_COLUMN else F.col(name)
 
     document = [DOCUMENT_COLUMN] if entity.route == SEMI_STRUCTURED else []
     names = (*entity.columns, *document, "_source_file", "_file_extension")

@@ -25,7 +25,7 @@ def column_history(files: DataFrame) -> DataFrame:
     )
 
 
-def missing_feeds(files: DataFrame, expected: Sequence[str]) -> DataFrame:
+def missing_feeds(deliveries: DataFrame, files: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Each delivery folder's `expected` tables that got no rows from it: 'absent', 'unreadable' or 'no_records'.
 
     The tables still load from the other deliveries, so nothing else draws attention to such a gap.
@@ -34,12 +34,12 @@ def missing_feeds(files: DataFrame, expected: Sequence[str]) -> DataFrame:
 
     def status(name: str) -> Column:
         problem = (
-            F.when(~F.bool_or(table == name), "absent")
+            F.when(F.count_if(table == name) == 0, "absent")
             .when(~F.bool_or((table == name) & F.col("loaded")), "unreadable")
             .when(~F.bool_or((table == name) & (F.col("rows_loaded") > 0)), "no_records")
         )
         return F.struct(F.lit(name).alias("table_name"), problem.alias("problem"))
 
-    deliveries = files.groupBy(parent_folder(F.col("file_path")).alias("delivery"))
-    feeds = deliveries.agg(F.array(*map(status, expected)).alias("feeds"))
+    delivered = deliveries.join(files.withColumn("delivery", parent_folder(F.col("file_path"))), "delivery", "left")
+    feeds = delivered.groupBy("delivery").agg(F.array(*map(status, expected)).alias("feeds"))
     return feeds.select("delivery", F.inline("feeds")).where(F.col("problem").isNotNull())

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import read_cleaned, read_declared, read_raw, read_table, scratch_run
+from tillhouse.datasets import read_cleaned, read_declared, read_raw, read_table, restore_landing, scratch_run
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, RETURNS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.gold import REVENUE_KPIS, refresh_gold
@@ -13,7 +13,6 @@ from tillhouse.plans.silver import read_layer, refresh_silver
 from tillhouse.quality import audit_checks, deliveries, integrity, profiles
 from tillhouse.quality.key_census import count_key_paths
 from tillhouse.quality.quarantine import quarantined_rows, refresh_quarantine
-from tillhouse.sources.archive import archived_files
 from tillhouse.sources.landing import loadable_files
 from tillhouse.sources.reader import inspect_files
 
@@ -69,12 +68,17 @@ def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns each feed's files carried and when, to catch added and dropped columns."""
-    return deliveries.column_history(_file_report(spark, data_dir))
+    report = inspect_files(loadable_files(restore_landing(spark, data_dir).files(spark)))
+    # Restored files bear the time of their restoring. The archive knows when they arrived.
+    arrivals = read_table(spark, data_dir, "landing_files").select("file_path", "modified_at")
+    return deliveries.column_history(report.drop("modified_at").join(arrivals, "file_path"))
 
 
 def landing_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that brought no usable records of one of the four entities, and why."""
-    return deliveries.missing_feeds(_file_report(spark, data_dir), [entity.name for entity in ENTITIES])
+    landing = restore_landing(spark, data_dir)
+    report = inspect_files(loadable_files(landing.files(spark)))
+    return deliveries.missing_feeds(landing.deliveries(spark), report, [entity.name for entity in ENTITIES])
 
 
 def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +99,3 @@ def audit_stale_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table writes whose row count collapsed or jumped against the seven before."""
     return audit_checks.volume_anomalies(read_table(spark, data_dir, "audit_log"))
-
-
-def _file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inspect_files(loadable_files(archived_files(read_table(spark, data_dir, "landing_files"))))

@@ -68,6 +68,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, total_bytes: int) -> int:
+    """Over how many tasks to spread files of this size: by Spark's own limit, and over all cores where that pays."""
+    settings = spark._jsparkSession.sessionState().conf()
+    worthwhile = min(total_bytes // max(settings.filesOpenCostInBytes(), 1), spark.sparkContext.defaultParallelism)
+    return max(-(-total_bytes // settings.filesMaxPartitionBytes()), worthwhile, 1)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, taken from file sizes without running a job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

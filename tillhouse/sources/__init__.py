@@ -1 +1,8 @@
-"""Finding delivered files and decoding them into records of text."""
+"""Finding landing files and decoding them into records."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the functions that they need with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,10 +6,10 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.file_systems import FileSystems
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.storage.folders import Folder
 
@@ -18,30 +18,21 @@ _NEEDS_ESCAPE = re.compile(r"[%:\x00-\x1f]|(?<![^/])[._]|_(?=COPYING_)")
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
-    """An archive in the shape of `LandingFolder.files`, to be read where it is."""
-    return archive.select(
-        "file_path",
-        F.lit(None).cast("string").alias("location"),
-        "modified_at",
-        F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
-        "file_bytes",
-    )
+    """The file_path, modified_at and size_bytes of every archived file."""
+    return archive.select("file_path", "modified_at", F.octet_length("file_bytes").cast("bigint").alias("size_bytes"))
 
 
 def unpack_archive(archive: DataFrame, path: str) -> LandingFolder:
     """Restore archived files under `path`, in parallel. Each appears whole, however often its task is run."""
     folder = Folder(archive.sparkSession, path)
     folder.create()
-    target, needs_escape = folder.path, _NEEDS_ESCAPE
+    target = folder.path
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if target.startswith("file:"):
-            file_system, root = pyarrow.fs.LocalFileSystem(), target.removeprefix("file:")
-        else:
-            file_system, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", target))
+        file_system, root = FileSystems().resolve(target)
         for batch in batches:
             for name, content in zip(*batch.columns, strict=True):
-                destination = f"{root}/" + needs_escape.sub(lambda found: f"%{ord(found[0]):02X}", name.as_py())
+                destination = f"{root}/" + _NEEDS_ESCAPE.sub(lambda found: f"%{ord(found[0]):02X}", name.as_py())
                 parent = posixpath.dirname(destination)
                 draft = f"{parent}/.{uuid.uuid4().hex}"
                 file_system.create_dir(parent)
@@ -52,4 +43,4 @@ def unpack_archive(archive: DataFrame, path: str) -> LandingFolder:
 
     written = archive.select("file_path", "file_bytes").mapInArrow(write_files, "file_path string")
     written.write.format("noop").mode("append").save()
-    return LandingFolder(folder.path, escaped=True)
+    return LandingFolder(folder.path, escaped=True, skip_uploads=True)

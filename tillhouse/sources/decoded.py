@@ -1,9 +1,10 @@
 """The rows that every decoder produces, so that files of any format can be handled together.
 
-Each file gives one *file row*, with its `header`, the distinct `names` of its fields, its `record_count`
-and, if it is unreadable, an `error`. A readable file also gives one *record row* per record, with its
-`values` as text and their names as a `layout`. A layout is one comma-separated string, which is much
-cheaper to build, store and search in every row than the keys of a map.
+A file is decoded in one or more chunks, which their `start` puts in order. Each chunk gives one *chunk row*,
+with its `header`, the distinct `names` of its fields, its `record_count` and, if it is unreadable, an `error`.
+A readable chunk also gives one *record row* per record, with its `values` as text and their names as a
+`layout`. A layout is one comma-separated string, which is much cheaper to build, store and search in every
+row than the keys of a map.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -69,11 +70,12 @@ def padded(values: Column) -> Column:
 
 
 def tabular_rows(rows: DataFrame) -> DataFrame:
-    """Decoded rows from rows `with_names` that have `values`, which are null in the file rows."""
-    is_file_row = F.col("values").isNull()
+    """Decoded rows from rows `with_names` that have `values`, which are null in the chunk rows."""
+    is_chunk_row = F.col("values").isNull()
     return rows.select(
         *FILE_COLUMNS,
-        *(F.when(is_file_row, F.col(name)).alias(name) for name in ("header", "names")),
+        *(F.when(is_chunk_row, F.col(name)).alias(name) for name in ("header", "names")),
+        "start",
         "record_count",
         "error",
         "layout",

@@ -14,30 +14,47 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import utf8_text
 from tillhouse.sources.decoded import NOT_UTF8, tabular_rows, with_names
 
-DELIMITED = ("csv", "txt")
+SEPARATORS = {"csv": ",", "txt": "|"}
+UNCLOSED_QUOTE = "a quote is never closed"
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^SEP\r\n]*+'
-_FIELD_OR_REST = rf'(?:"{_QUOTED_TEXT}(?:"|\z)|(?!"))[^SEP\r\n]*+'
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^SEP\r\n]*+'
+_FIELD_OR_REST = rf'(?:"{QUOTED_TEXT}(?:"|\z)|(?!"))[^SEP\r\n]*+'
 
 
-def separator_of(extension: Column) -> Column:
-    """The separator of a delimited format."""
-    return F.when(extension == "csv", ",").otherwise("|")
+def decode_delimited(chunks: DataFrame) -> DataFrame:
+    """Decode the rows of `chunks.read_chunks`, without a shuffle."""
+    text, records = F.col("text"), F.col("records")
+    separator = F.create_map(*(F.lit(part) for pair in SEPARATORS.items() for part in pair))[F.col("extension")]
+    split = (
+        chunks.withColumns({"text": utf8_text(F.col("file_bytes")), "separator": separator})
+        .withColumns({"is_utf8": F.is_valid_utf8(text), "records": _split_records(text)})
+        .withColumns(
+            {
+                "header": _split_values(F.get(records, 0)),
+                "is_closed": _is_closed(F.try_element_at(records, F.lit(-1))),
+                "most_values": F.array_max(F.transform(records, _count_values)),
+                "record_count": (F.size(records) - 1).cast("bigint"),
+            }
+        )
+    )
+    readable = F.when(F.col("error").isNull(), records)
+    exploded = with_names(_with_error(split)).select("*", F.posexplode_outer(readable).alias("position", "record"))
+    return tabular_rows(exploded.withColumn("values", F.when(F.col("position") > 0, _split_values(F.col("record")))))
 
 
-def split_records(text: Column) -> Column:
+def _split_records(text: Column) -> Column:
     """The records in a text, blank lines skipped. After an unclosed quote the last one runs to the end."""
     matched = F.regexp_extract_all(text, _pattern(rf"(?=[^\r\n]){_FIELD_OR_REST}(?:[SEP]{_FIELD_OR_REST})*+"), 0)
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
     return F.when(text.contains('"'), matched).otherwise(lines)
 
 
-def split_values(record: Column) -> Column:
+def _split_values(record: Column) -> Column:
     """The unquoted fields of one record."""
 
     def unquote(field: Column) -> Column:
-        inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+        inside, after = (F.regexp_extract(field, rf'(?s)\A"({QUOTED_TEXT})"(.*)', group) for group in (1, 2))
         unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), unquoted).otherwise(field)
 
@@ -45,47 +62,28 @@ def split_values(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(_quoted_fields(record), unquote)).otherwise(plain)
 
 
-def count_values(record: Column) -> Column:
+def _count_values(record: Column) -> Column:
     """The number of fields of one record."""
     separators = F.octet_length(record) - F.octet_length(F.replace(record, F.col("separator")))
     return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(separators + 1)
 
 
-def is_closed(text: Column) -> Column:
+def _is_closed(text: Column) -> Column:
     """Whether text that starts outside quotes also ends outside them."""
     return ~text.contains('"') | (F.regexp_instr(text, _pattern(rf"\A{_FIELD}(?:[SEP\r\n]{_FIELD})*+\z")) > 0)
 
 
-def with_error(files: DataFrame) -> DataFrame:
-    """Add the `error` of each file, from its header, is_utf8, is_closed and the most_values of a record."""
+def _with_error(chunks: DataFrame) -> DataFrame:
+    """Complete the `error` of each chunk, from its header, is_utf8, is_closed and the most_values of a record."""
     header = F.col("header")
     error = (
-        F.when(header.isNull(), "the file has no header")
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(header.isNull(), "the file has no header")
         .when(~F.col("is_utf8"), NOT_UTF8)
-        .when(~F.col("is_closed"), "a quote is never closed")
+        .when(~F.col("is_closed"), UNCLOSED_QUOTE)
         .when(F.col("most_values") > F.size(header), "a record has more fields than the header")
     )
-    return files.withColumn("error", error)
-
-
-def decode_delimited(files: DataFrame) -> DataFrame:
-    """Decode files that each fit a task, without a shuffle."""
-    text, records = F.col("text"), F.col("records")
-    split = (
-        files.withColumns({"text": utf8_text(F.col("file_bytes")), "separator": separator_of(F.col("extension"))})
-        .withColumns({"is_utf8": F.is_valid_utf8(text), "records": split_records(text)})
-        .withColumns(
-            {
-                "header": split_values(F.get(records, 0)),
-                "is_closed": is_closed(F.try_element_at(records, F.lit(-1))),
-                "most_values": F.array_max(F.transform(records, count_values)),
-                "record_count": (F.size(records) - 1).cast("bigint"),
-            }
-        )
-    )
-    readable = F.when(F.col("error").isNull(), records)
-    exploded = with_names(with_error(split)).select("*", F.posexplode_outer(readable).alias("position", "record"))
-    return tabular_rows(exploded.withColumn("values", F.when(F.col("position") > 0, split_values(F.col("record")))))
+    return chunks.withColumn("error", error)
 
 
 def _quoted_fields(record: Column) -> Column:

@@ -3,24 +3,36 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import allow_repeated_keys, is_object, members, parse_strictly, quote_numbers
+from tillhouse.functions.documents import (
+    allow_repeated_keys,
+    is_object,
+    members,
+    parse_strictly,
+    quote_numbers,
+    unwrap_numbers,
+    wrap_oversize_numbers,
+)
 from tillhouse.functions.text import utf8_text
 from tillhouse.sources.decoded import FILE_COLUMNS, NOT_UTF8, has_metadata_fields, layout_of, without_metadata
 
 NOT_AN_ARRAY = "the file is not one complete JSON array of objects"
 
 
-def decode_json_arrays(files: DataFrame) -> DataFrame:
-    """Decode files that each fit a task, without a shuffle."""
-    allow_repeated_keys(files.sparkSession)
+def decode_json_arrays(chunks: DataFrame) -> DataFrame:
+    """Decode the rows of `chunks.read_chunks`, without a shuffle."""
+    allow_repeated_keys(chunks.sparkSession)
     text, typed, spelled = F.col("text"), F.col("typed"), F.col("spelled")
-    only_objects = F.coalesce(F.forall(typed, is_object), F.lit(False))
+    only_objects = F.forall(typed, is_object) & F.forall(spelled, lambda record: record.isNotNull())
+    # An empty chunk of a longer file stands beside a stray comma.
+    complete = (F.size(typed) > 0) | (F.col("end") - F.col("start") == F.col("size_bytes"))
+    fault = F.when(~F.col("is_utf8"), NOT_UTF8).when(~(only_objects & complete).eqNullSafe(True), NOT_AN_ARRAY)
     parsed = (
-        files.withColumn("text", utf8_text(F.col("file_bytes")))
+        chunks.withColumn("text", utf8_text(F.col("file_bytes")))
+        .withColumn("wrapped", wrap_oversize_numbers(text))
         .withColumns(
             {
                 "is_utf8": F.is_valid_utf8(text),
-                "typed": parse_strictly(text, "array<variant>"),
+                "typed": parse_strictly(F.col("wrapped"), "array<variant>"),
                 "spelled": F.from_json(quote_numbers(text), "array<map<string,string>>"),
             }
         )
@@ -28,22 +40,23 @@ def decode_json_arrays(files: DataFrame) -> DataFrame:
             {
                 "header": F.array_distinct(F.flatten(F.transform(spelled, lambda record: F.map_keys(record)))),
                 "record_count": F.size(typed).cast("bigint"),
-                "error": F.when(~F.col("is_utf8"), NOT_UTF8).when(~only_objects, NOT_AN_ARRAY),
+                "error": F.coalesce("error", fault),
             }
         )
     )
-    # The leading null becomes the file row.
+    # The leading null becomes the chunk row.
     entries = F.when(F.col("error").isNull(), F.concat(F.array(F.lit(None)), F.arrays_zip(typed, spelled)))
-    return parsed.select(*FILE_COLUMNS, "header", "record_count", "error", F.inline_outer(entries)).select(
+    return parsed.select(*FILE_COLUMNS, "header", "start", "record_count", "error", F.inline_outer(entries)).select(
         *FILE_COLUMNS,
         *(F.when(typed.isNull(), F.col("header")).alias(name) for name in ("header", "names")),
+        "start",
         "record_count",
         "error",
-        *record_columns(typed, spelled),
+        *_record_columns(typed, spelled),
     )
 
 
-def record_columns(typed: Column, spelled: Column) -> list[Column]:
+def _record_columns(typed: Column, spelled: Column) -> list[Column]:
     """A record row's layout, values and `document`, which is the object's JSON without its metadata keys.
 
     Args:
@@ -53,7 +66,7 @@ def record_columns(typed: Column, spelled: Column) -> list[Column]:
 
     def unless_nested(key: Column, value: Column) -> Column:
         is_nested = value.startswith("{") | value.startswith("[")
-        return F.when(is_nested, typed.cast("map<string,string>")[key]).otherwise(value)
+        return F.when(is_nested, unwrap_numbers(typed.cast("map<string,string>")[key])).otherwise(value)
 
     # A name is found at its first place in a layout, and the last of a repeated key should count.
     layout = layout_of(F.reverse(F.map_keys(spelled)))

@@ -1,14 +1,18 @@
 """The landing area as a DataFrame with one row per file, and which of its files are loaded where."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import file_extension, parent_folder, table_name_from_file
-from tillhouse.session import default_settings, shuffle_partitions
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.file_systems import FileSystems
 from tillhouse.storage.folders import Folder
+from tillhouse.storage.scratch import materialize
 
 STRUCTURED = "structured"
 SEMI_STRUCTURED = "semi_structured"
@@ -18,85 +22,82 @@ ROUTES = {"csv": STRUCTURED, "xlsx": STRUCTURED, "xls": STRUCTURED, "json": SEMI
 SUPPORTED = tuple(ROUTES)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_SCHEMA = "location string, is_folder boolean, modified_micros long, size_bytes long"
+# The usual marks of an upload in progress, in any part of a path. Spark's file sources do not list such names.
+UPLOAD_MARK = r"(\A|/)[._]|\._COPYING_(/|\z)"
 
 
 @dataclass(frozen=True)
 class LandingFolder:
     """A folder that deliveries arrive in.
 
-    As everywhere in Spark, names that start with '_' or '.' mark files still being written and are
-    not seen.
-
     Attributes:
-        path: The folder, on any Hadoop file system.
+        path: The folder, in a store that all executors reach.
         depth: How many folders lie between it and the files: 1 for a folder per delivery, 0 if flat.
         escaped: Whether names are percent-escaped, as `unpack_archive` writes them.
+        skip_uploads: Whether to pass over files and folders whose name starts with '_' or '.', for senders
+            who upload under such a name and rename when done.
     """
 
     path: str
     depth: int = 1
     escaped: bool = False
+    skip_uploads: bool = False
 
     def files(self, spark: SparkSession) -> DataFrame:
-        """file_path (relative), location, modified_at, size_bytes and file_bytes of every file.
+        """file_path (relative), location, modified_at and size_bytes of every file at `depth`, as of now.
 
-        Filters on the path or size prune the listing, and content is read only where it is selected.
+        Folders are listed by tasks, and the listing is stored so that all steps of a load see the same one.
         """
-        scan = self._scan(spark)
-        return self._describe(scan).unionByName(self._empty_files(scan))
+        return materialize(self._describe(self._entries(spark, self.depth).where("NOT is_folder")), "listing")
 
-    def empty_files(self, spark: SparkSession) -> DataFrame:
-        """The rows of `files` that have no bytes."""
-        return self._empty_files(self._scan(spark))
+    def deliveries(self, spark: SparkSession) -> DataFrame:
+        """The relative path of every `delivery` folder, whatever it holds."""
+        return self._describe(self._entries(spark, self.depth - 1).where("is_folder")).selectExpr("file_path delivery")
 
     def arrivals(self, spark: SparkSession, max_bytes_per_batch: int) -> DataFrame:
-        """The non-empty rows of `files` as a stream, each path once, however old its timestamp."""
+        """The rows of `files` as a stream, each path once, except for empty files and those with an `UPLOAD_MARK`."""
         reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": max_bytes_per_batch}
-        return self._describe(reader.options(**options).load(self.path))
-
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        # Spark would otherwise start one listing task for every delivery folder.
-        tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
-        with default_settings(spark, tasks):
-            return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
-
-    def _describe(self, scan: DataFrame) -> DataFrame:
-        return scan.select(
-            self._relative_path(scan.sparkSession, F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_path").alias("location"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("content").alias("file_bytes"),
-        )
-
-    def _empty_files(self, scan: DataFrame) -> DataFrame:
-        """Spark lists empty files but never scans them. An empty delivery is a fault that must be reported."""
-        listed = _listed_locations(scan).select(
-            self._relative_path(scan.sparkSession, F.col("value")).alias("file_path"),
-            F.col("value").alias("location"),
-            F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-            F.lit(0).cast("bigint").alias("size_bytes"),
-            F.lit(b"").alias("file_bytes"),
-        )
-        return listed.join(self._describe(scan).select("file_path"), "file_path", "left_anti")
-
-    def _relative_path(self, spark: SparkSession, location: Column) -> Column:
+        found = reader.options(**options).load(self.path)
+        described = F.unix_micros("modificationTime").alias("modified_micros"), F.col("length").alias("size_bytes")
+        return self._describe(found.select(F.col("path").alias("location"), *described))
+
+    def _entries(self, spark: SparkSession, depth: int) -> DataFrame:
+        root = F.lit(Folder(spark, self.path).path).alias("location")
+        entries = spark.range(0, 1, 1, 1).select(root, F.lit(True).alias("is_folder"))
+        for level in range(depth + 1):
+            folders = entries.where("is_folder").select("location")
+            spread = folders.repartition(shuffle_partitions(spark), "location") if level else folders
+            entries = spread.mapInArrow(_list_folders, _ENTRY_SCHEMA)
+        return entries
+
+    def _describe(self, entries: DataFrame) -> DataFrame:
         def without_host(uri: Column) -> Column:
             return F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
 
-        root = without_host(F.lit(Folder(spark, self.path).path))
-        relative = F.substr(unescape_path(without_host(location)), F.length(root) + 2)
-        return unescape_path(relative) if self.escaped else relative
+        root = without_host(F.lit(Folder(entries.sparkSession, self.path).path))
+        relative = F.substr(without_host(F.col("location")), F.length(root) + 2)
+        return entries.where(~(F.lit(self.skip_uploads) & relative.rlike(UPLOAD_MARK))).select(
+            (unescape_path(relative) if self.escaped else relative).alias("file_path"),
+            "location",
+            F.timestamp_micros("modified_micros").cast("timestamp_ntz").alias("modified_at"),
+            "size_bytes",
+        )
 
 
-def _listed_locations(scan: DataFrame) -> DataFrame:
-    """`scan.inputFiles()` as a distributed column `value`, without passing the list through Python."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    spread = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing)).rdd()
-    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(spread, as_text).toDF(), spark)
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stores = FileSystems()
+    for folder in (location for batch in batches for location in batch["location"].to_pylist()):
+        if entries := stores.entries(folder):
+            yield pa.record_batch(
+                {
+                    "location": [f"{folder}/{entry.base_name}" for entry in entries],
+                    "is_folder": [entry.type == FileType.Directory for entry in entries],
+                    "modified_micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
+                    "size_bytes": [entry.size or 0 for entry in entries],
+                }
+            )
 
 
 def unescape_path(path: Column) -> Column:

@@ -45,8 +45,8 @@ def scan_excel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered order line's ids with the path, name and extension of the file it came from."""
-    files = loadable_files(archived_files(read_table(spark, data_dir, "landing_files")))
-    records = read_files(files.where(F.col("table_name") == ORDERS.name)).records(ORDERS.name, ORDERS.key)
+    files = loadable_files(restore_landing(spark, data_dir, ORDERS.name).files(spark))
+    records = read_files(files).records(ORDERS.name, ORDERS.key)
     return records.select(*ORDERS.key, "_file_path", "_source_file", "_file_extension")
 
 

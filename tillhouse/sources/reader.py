@@ -3,19 +3,17 @@
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from functools import reduce
-from itertools import count
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.names import DOCUMENT_COLUMN, file_name
-from tillhouse.operators.joins import union_all
-from tillhouse.session import job_pool
+from tillhouse.functions.names import DOCUMENT_COLUMN, column, file_name
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.session import job_pool, tasks_for
+from tillhouse.sources.chunks import cut_files, read_chunks, whole_files
 from tillhouse.sources.decoded import FILE_COLUMNS, field, has_metadata_fields, names_of, without_metadata
-from tillhouse.sources.delimited import DELIMITED, decode_delimited
+from tillhouse.sources.delimited import SEPARATORS, decode_delimited
 from tillhouse.sources.json_arrays import decode_json_arrays
 from tillhouse.sources.landing import (
     SEMI_STRUCTURED,
@@ -25,28 +23,25 @@ from tillhouse.sources.landing import (
     loadable_files,
     route_of,
 )
-from tillhouse.sources.large_delimited import LargeDelimitedFiles
-from tillhouse.sources.large_json import LargeJsonFiles
-from tillhouse.sources.workbooks import decode_workbooks
-from tillhouse.storage.scratch import scratch_path, write_parquet
+from tillhouse.sources.workbooks import WORKBOOKS, decode_workbooks
+from tillhouse.storage.folders import Folder
+from tillhouse.storage.scratch import materialize_at, scratch_path, write_parquet
 
 log = logging.getLogger(__name__)
 
-# Text files above this size are split over many tasks.
-WHOLE_FILE_BYTES = 32 << 20
-# A file that cannot be split must fit one JVM array, also as UTF-16 text.
-_UNSPLITTABLE_BYTES = 1000 << 20
+# Text files are decoded in chunks of about this size. It decides how work is spread, never what is read.
+CHUNK_BYTES = 4 << 20
 
 _LINEAGE_COLUMNS = ("_file_path", "_source_file", "_file_extension", "_ingested_at")
 _RESERVED_NAMES = ("", "_write", "_metadata", DOCUMENT_COLUMN, *_LINEAGE_COLUMNS)
+# The key under which a stored column's metadata keeps the name that it was delivered with.
+_DELIVERED_AS = "delivered_as"
 
-_DECODERS = {("xlsx", "xls"): decode_workbooks, ("json",): decode_json_arrays, DELIMITED: decode_delimited}
-_LARGE_FILE_READERS = {("json",): LargeJsonFiles, DELIMITED: LargeDelimitedFiles}
-_EMPTY = "the file is empty"
+_TEXT_DECODERS = {("json",): decode_json_arrays, tuple(SEPARATORS): decode_delimited}
 
 _STAGED_SCHEMA = """
     file_path string, extension string, table_name string, modified_at timestamp_ntz,
-    header array<string>, names array<string>, record_count bigint, error string, location string, size_bytes bigint,
+    start bigint, header array<string>, names array<string>, record_count bigint, error string,
     layout string, values array<string>, document string, write int, part string
 """
 
@@ -67,30 +62,26 @@ class Feed(NamedTuple):
 
 
 def decode_files(
-    files: DataFrame, extensions: Collection[str] = SUPPORTED, whole_file_bytes: int = WHOLE_FILE_BYTES
+    files: DataFrame, extensions: Collection[str] = SUPPORTED, chunk_bytes: int = CHUNK_BYTES
 ) -> list[DataFrame]:
-    """Decoded rows, a frame per format, of those `loadable_files` that have one of `extensions`. Works on streams.
-
-    A text file above `whole_file_bytes` gives only a row with its `location`; `Decoded` reads it.
-    """
-    size, extension, wanted = F.col("size_bytes"), F.col("extension"), checked_extensions(extensions)
-    splittable = extension.isin("json", *DELIMITED) & F.col("location").isNotNull() & (size > whole_file_bytes)
-    fits_task = size.between(1, _UNSPLITTABLE_BYTES) & ~splittable
-    parts = [
-        decode(files.where(fits_task & extension.isin(sorted(wanted.intersection(formats)))))
-        for formats, decode in _DECODERS.items()
-        if wanted.intersection(formats)
-    ]
-    error = F.when(size == 0, _EMPTY).when(~splittable, "the file is too large for its format")
-    others = files.where(~fits_task & extension.isin(sorted(wanted))).select(
-        *FILE_COLUMNS, error.alias("error"), F.when(splittable, F.col("location")).alias("location"), size
-    )
-    return [*parts, others]
-
-
-def empty_file_rows(files: DataFrame) -> DataFrame:
-    """What `decode_files` gives for files that are known to have no bytes."""
-    return files.select(*FILE_COLUMNS, F.lit(_EMPTY).alias("error"))
+    """Decoded rows, a frame per format that occurs, of those `loadable_files` that have one of `extensions`."""
+    extension, is_large = F.col("extension"), F.col("size_bytes") > chunk_bytes
+    files = files.where(extension.isin(sorted(checked_extensions(extensions))))
+    volumes = files.groupBy(extension).agg(F.sum("size_bytes").alias("bytes"), F.max(is_large).alias("large")).collect()
+    parts = []
+    for formats in (WORKBOOKS, *_TEXT_DECODERS):
+        if not (present := [volume for volume in volumes if volume.extension in formats]):
+            continue
+        own = files.where(extension.isin(*formats))
+        tasks = tasks_for(files.sparkSession, sum(volume.bytes for volume in present))
+        if formats == WORKBOOKS:
+            parts.append(decode_workbooks(own.repartition(tasks, "location")))
+            continue
+        chunks = [whole_files(own.where(~is_large))]
+        if any(volume.large for volume in present):
+            chunks.append(cut_files(own.where(is_large), chunk_bytes, tasks))
+        parts.append(_TEXT_DECODERS[formats](read_chunks(union_all(chunks), tasks)))
+    return parts
 
 
 class Decoded:
@@ -100,20 +91,19 @@ class Decoded:
     form without columns first. Only the list of tables and their columns, `feeds`, is collected.
     """
 
-    def __init__(self, parts: Sequence[DataFrame], path: str):
-        self._spark, self._path, self._writes = parts[0].sparkSession, path, count()
-        self._stage(parts)
+    def __init__(self, spark: SparkSession, parts: Sequence[DataFrame], path: str):
+        Folder(spark, path).create("rows")
+        with job_pool(spark) as submit:
+            for number, rows in enumerate(parts):
+                part = F.when(_is_chunk_row(), "chunks").otherwise(F.md5("table_name"))
+                submit(write_parquet, rows.withColumn("part", part), f"{path}/rows/write={number}", ["part"])
+        self._staged = spark.read.schema(_STAGED_SCHEMA).parquet(f"{path}/rows")
+        self._files = _per_file(self._staged.where(F.col("part") == "chunks"))
         summary = self._summarize()
-        waiting = {extension for row in summary for extension in row.waiting}
-        large_files = self._file_rows.where(F.col("location").isNotNull())
-        self._large = [
-            read(large_files.where(F.col("extension").isin(*formats)), f"{path}/{formats[0]}")
-            for formats, read in _LARGE_FILE_READERS.items()
-            if waiting.intersection(formats)
-        ]
-        if self._large:
-            self._stage([files.file_rows() for files in self._large])
-            summary = self._summarize()
+        # A file loads whole or not at all, so the records of its readable chunks may have to be taken back.
+        self._spoiled_tables = {row.table_name for row in summary if row.spoiled}
+        if self._spoiled_tables:
+            self._spoiled = materialize_at(self._files.where("spoiled").select("file_path"), f"{path}/spoiled")
         self.feeds = _feeds(summary)
         for feed in self.feeds.values():
             if feed.files_failed:
@@ -122,16 +112,16 @@ class Decoded:
     def files(self) -> DataFrame:
         """One row per file: whether it was loaded, with how many rows and which columns, or else why not."""
         loaded = F.col("error").isNull()
-        return self._file_rows.where(F.col("location").isNull()).select(
+        return self._files.select(
             *FILE_COLUMNS,
             loaded.alias("loaded"),
             F.when(loaded, F.col("record_count")).otherwise(0).alias("rows_loaded"),
-            F.when(loaded, F.array_distinct("header")).alias("columns"),
+            F.when(loaded, F.col("header")).alias("columns"),
             "error",
         )
 
     def records(
-        self, table: str, columns: Sequence[str] | None = None, documents: bool = False, taken: Sequence[str] = ()
+        self, table: str, columns: Sequence[str] | None = None, documents: bool = False, beside: Collection[str] = ()
     ) -> DataFrame:
         """A table's records as text columns, followed by `raw_data` and the file's lineage.
 
@@ -139,61 +129,54 @@ class Decoded:
             table: The table name that the files' names give.
             columns: The source columns to return; by default all that any file has.
             documents: Whether records of structured files get a `raw_data` document too.
-            taken: Names already in use where the records will go, which decides how case twins are named.
+            beside: The other source columns of the table that the records go to, which case twins are numbered among.
         """
         feed = self.feeds.get(table, Feed(table, frozenset(), (), 0, 0, None))
-        names = _stored_names(feed.columns if columns is None else columns, taken)
-        selected = [field(source).alias(name) for source, name in names.items()]
+        sources = feed.columns if columns is None else columns
+        names = _stored_names({*sources, *beside})
+        selected = [field(source).alias(names[source], metadata={_DELIVERED_AS: source}) for source in sources]
         if documents or SEMI_STRUCTURED in feed.routes:
             wanted = F.lit(documents) | (route_of(F.col("extension")) == SEMI_STRUCTURED)
             selected.append(F.when(wanted, _document()).alias(DOCUMENT_COLUMN))
-        small = self._staged.where(F.col("part") == F.md5(F.lit(table)))
-        return union_all([small, *(part for files in self._large for part in files.record_rows(table))]).select(
+        rows = self._staged.where(F.col("part") == F.md5(F.lit(table)))
+        if table in self._spoiled_tables:
+            rows = lookup(rows, self._spoiled, "file_path", "left_anti")
+        return rows.select(
             *selected,
             F.col("file_path").alias("_file_path"),
             file_name(F.col("file_path")).alias("_source_file"),
             F.col("extension").alias("_file_extension"),
         )
 
-    def _stage(self, frames: Sequence[DataFrame]) -> None:
-        with job_pool(self._spark) as submit:
-            for rows in frames:
-                part = F.when(_is_file_row(rows), "files").otherwise(F.md5("table_name"))
-                folder = f"{self._path}/rows/write={next(self._writes)}"
-                submit(write_parquet, rows.withColumn("part", part), folder, ["part"])
-        self._staged = self._spark.read.schema(_STAGED_SCHEMA).parquet(f"{self._path}/rows")
-        self._file_rows = self._staged.where(F.col("part") == "files")
-
     def _summarize(self) -> list[Row]:
         """One row per table and column, and one per table (with a null column) that counts its files."""
-        failed, waiting = F.col("error").isNotNull(), F.col("location").isNotNull()
+        failed = F.col("error").isNotNull()
         names = F.concat(F.array(F.lit(None)), F.when(~failed, F.col("names")))
         return (
-            self._file_rows.select("*", F.posexplode_outer(names).alias("position", "column"))
+            self._files.select("*", F.posexplode_outer(names).alias("position", "column"))
             .groupBy("table_name", "column")
             .agg(
                 F.avg("position").alias("position"),
-                F.count_if(~failed & ~waiting).alias("loaded"),
+                F.count_if(~failed).alias("loaded"),
                 F.count_if(failed).alias("failed"),
-                F.collect_set(F.when(waiting, F.col("extension"))).alias("waiting"),
-                F.collect_set(F.when(~failed & ~waiting, route_of(F.col("extension")))).alias("routes"),
+                F.max("spoiled").alias("spoiled"),
+                F.collect_set(F.when(~failed, route_of(F.col("extension")))).alias("routes"),
                 F.min(F.concat("file_path", F.lit(": "), "error")).alias("error"),
             )
             .collect()
         )
 
 
-def read_files(
-    files: DataFrame, extensions: Collection[str] = SUPPORTED, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> Decoded:
+def read_files(files: DataFrame, extensions: Collection[str] = SUPPORTED, chunk_bytes: int = CHUNK_BYTES) -> Decoded:
     """Decode `loadable_files` into scratch space. Raises ValueError if an extension is unsupported."""
-    return Decoded(decode_files(files, extensions, whole_file_bytes), scratch_path(files.sparkSession, "decoded"))
+    spark = files.sparkSession
+    return Decoded(spark, decode_files(files, extensions, chunk_bytes), scratch_path(spark, "decoded"))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """What `Decoded.files` tells of `loadable_files`, without keeping their records."""
-    file_rows = [rows.where(_is_file_row(rows)) for rows in decode_files(files)]
-    return Decoded(file_rows, scratch_path(files.sparkSession, "inspected")).files()
+    spark, chunk_rows = files.sparkSession, [rows.where(_is_chunk_row()) for rows in decode_files(files)]
+    return Decoded(spark, chunk_rows, scratch_path(spark, "inspected")).files()
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
@@ -210,9 +193,30 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     return decoded.records(feed.name)
 
 
-def _is_file_row(rows: DataFrame) -> Column:
-    marks = [F.col(name).isNotNull() for name in ("header", "error", "location") if name in rows.columns]
-    return reduce(or_, marks)
+def delivered_names(records: DataFrame) -> dict[str, str]:
+    """For each source column of stored records, the name that it was delivered with."""
+    return {own.name: own.metadata[_DELIVERED_AS] for own in records.schema if _DELIVERED_AS in own.metadata}
+
+
+def named_beside(records: DataFrame, others: Collection[str]) -> DataFrame:
+    """Stored records under the names that they would have got, had `others` been delivered with them."""
+    sources = delivered_names(records)
+    names = _stored_names({*sources.values(), *others})
+    return records.select(*(column(own).alias(names.get(sources.get(own), own)) for own in records.columns))
+
+
+def _is_chunk_row() -> Column:
+    return F.col("header").isNotNull() | F.col("error").isNotNull()
+
+
+def _per_file(chunks: DataFrame) -> DataFrame:
+    in_order, error = F.sort_array(F.collect_list(F.struct("start", "header", "names"))), F.col("error")
+    return chunks.groupBy(*FILE_COLUMNS).agg(
+        *(F.array_distinct(F.flatten(in_order[name])).alias(name) for name in ("header", "names")),
+        F.sum("record_count").alias("record_count"),
+        F.min(error).alias("error"),
+        (F.max(error.isNull()) & F.max(error.isNotNull())).alias("spoiled"),
+    )
 
 
 def _document() -> Column:
@@ -234,15 +238,14 @@ def _feeds(summary: list[Row]) -> dict[str, Feed]:
     return {feed.name: feed for feed in sorted(feeds)}
 
 
-def _stored_names(columns: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
+def _stored_names(columns: Collection[str]) -> dict[str, str]:
     """Spark cannot hold 'email' beside 'Email', so the lower-case one keeps its name and the other is numbered."""
     used, stored = set(_RESERVED_NAMES), {}
-    spelling_in_use = {name.lower(): name for name in taken}
     for source in sorted(columns, key=lambda name: (name != name.lower(), name)):
         name, number = source, 1
-        while name.lower() in used or spelling_in_use.get(name.lower(), name) != name:
+        while name.lower() in used:
             number += 1
             name = f"{source}#{number}"
         used.add(name.lower())
         stored[source] = name
-    return {source: stored[source] for source in columns}
+    return stored

@@ -1,61 +1,74 @@
 """Excel workbooks (.xlsx). They are zipped XML, which Spark cannot open, so Python tasks unpack them."""
 
-import io
 import posixpath
 import re
-import sys
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
+from itertools import count, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.decoded import FILE_COLUMNS, tabular_rows, with_names
+from tillhouse.sources.file_systems import FileSystems
 
-# Tasks carry this module's functions with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+WORKBOOKS = ("xlsx", "xls")
 
+_ROWS_PER_CHUNK = 2000
 # The built-in number formats that show a date or time (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = frozenset(map(str, (*range(14, 23), 45, 46, 47)))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decoded rows of each workbook's first sheet, whose first row is the header."""
-    schema = files.select(*FILE_COLUMNS).schema.toDDL() + ", sheet array<array<string>>, error string"
-    sheet = F.col("sheet")
-    sheets = (
-        files.select(*FILE_COLUMNS, "file_bytes")
+    schema = files.select(*FILE_COLUMNS).schema.toDDL() + ", start long, rows array<array<string>>, error string"
+    rows = F.col("rows")
+    chunks = (
+        files.select(*FILE_COLUMNS, "location")
         .mapInArrow(_open_workbooks, schema)
-        .withColumn("header", F.coalesce(F.get(sheet, 0), F.array()))
-        .withColumn("record_count", F.greatest(F.size(sheet) - 1, F.lit(0)).cast("bigint"))
+        .withColumn("header", F.coalesce(F.get(rows, 0), F.array()))
+        .withColumn("record_count", F.greatest(F.size(rows) - 1, F.lit(0)).cast("bigint"))
     )
-    rows = with_names(sheets).select("*", F.posexplode_outer(sheet).alias("position", "cells"))
-    return tabular_rows(rows.withColumn("values", F.when(F.col("position") > 0, F.col("cells"))))
+    cells = with_names(chunks).select("*", F.posexplode_outer(rows).alias("position", "cells"))
+    return tabular_rows(cells.withColumn("values", F.when(F.col("position") > 0, F.col("cells"))))
 
 
 def _open_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index, content in enumerate(batch["file_bytes"]):
-            rows, error = None, None
-            try:
-                rows = _first_sheet(content.as_py())
-            except Exception as problem:  # Damaged archives fail in many ways; none may stop the other files.
-                error = f"the file is not an intact xlsx workbook: {problem!r}"
-            yield (
-                batch.slice(index, 1)
-                .drop_columns("file_bytes")
-                .append_column("sheet", pa.array([rows], pa.list_(pa.list_(pa.string()))))
-                .append_column("error", pa.array([error], pa.string()))
-            )
-
-
-def _first_sheet(content: bytes) -> list[list[str]]:
-    """The rows that have a value, as text. The format allows a sheet about a million of them."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    def chunk(file: pa.RecordBatch, start: int, rows: list[list[str]] | None, error: str | None) -> pa.RecordBatch:
+        return (
+            file.drop_columns("location")
+            .append_column("start", pa.array([start]))
+            .append_column("rows", pa.array([rows], pa.list_(pa.list_(pa.string()))))
+            .append_column("error", pa.array([error], pa.string()))
+        )
+
+    stores = FileSystems()
+    for file in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
+        try:
+            with stores.open(file["location"][0].as_py()) as content:
+                for start, rows in enumerate(_in_chunks(_first_sheet(content))):
+                    yield chunk(file, start, rows, None)
+        except Exception as problem:  # Damaged archives fail in many ways; none may stop the other files.
+            yield chunk(file, -1, None, f"the file is not an intact xlsx workbook: {problem!r}")
+
+
+def _in_chunks(rows: Iterator[list[str]]) -> Iterator[list[list[str]]]:
+    """The rows that have a value, some at a time behind the header. Cells beyond it get empty names."""
+    header, records = next(rows, []), filter(None, rows)
+    for number in count():
+        part = list(islice(records, _ROWS_PER_CHUNK))
+        if number and not part:
+            return
+        yield [header + [""] * (max(map(len, part), default=0) - len(header)), *part]
+
+
+def _first_sheet(content: pa.NativeFile) -> Iterator[list[str]]:
+    """The rows as text, one at a time, beginning with row 1 even if that is omitted."""
+    with zipfile.ZipFile(content) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         parts = {}
         for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
@@ -73,11 +86,10 @@ def _first_sheet(content: bytes) -> list[list[str]]:
         date_styles = _date_styles(next(elements("styles", "styleSheet"))) if "styles" in present else set()
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         sheet_id = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
-        rows = [_row_text(row, strings, date_styles, from_1904) for row in elements(sheet_id, "row")]
-    rows = [row for row in rows if row]
-    if rows:
-        rows[0] += [""] * (max(map(len, rows)) - len(rows[0]))
-    return rows
+        for index, row in enumerate(elements(sheet_id, "row")):
+            if index == 0 and row.get("r", "1") != "1":
+                yield []
+            yield _row_text(row, strings, date_styles, from_1904)
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
@@ -130,4 +142,4 @@ def _number_text(stored: str, is_date: bool, from_1904: bool) -> str:
         return (epoch + timedelta(seconds=round(number * 86_400))).isoformat(" ")
     if stored.lstrip("-").isdigit():
         return str(int(stored))
-    return str(int(number)) if number.is_integer() else repr(number)
+    return format(Decimal(repr(number + 0.0)).normalize(), "f")

@@ -186,7 +186,7 @@ def _relative(file_uri: str) -> str:
 def _widen(stored: StructType, added: StructType) -> StructType:
     fields = {field.name.lower(): field for field in stored}
     for field in added:
-        known = fields.setdefault(field.name.lower(), StructField(field.name, field.dataType))
+        known = fields.setdefault(field.name.lower(), StructField(field.name, field.dataType, True, field.metadata))
         if known.simpleString() != field.simpleString():
             raise TypeError(f"cannot add {field.simpleString()} to a table with {known.simpleString()}")
     return StructType(list(fields.values()))

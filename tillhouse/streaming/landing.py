@@ -10,43 +10,56 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans.bronze import FILES_TABLE
 from tillhouse.plans.run import Run
 from tillhouse.session import job_pool
-from tillhouse.sources.landing import LandingFolder, loadable_files
-from tillhouse.sources.reader import Decoded, decode_files, empty_file_rows
+from tillhouse.sources.landing import UPLOAD_MARK, LandingFolder, loadable_files
+from tillhouse.sources.reader import Decoded, decode_files, delivered_names, named_beside
 from tillhouse.storage.scratch import temporary_path
 from tillhouse.storage.warehouse import Batch, Warehouse
 from tillhouse.streaming.sinks import Sink
 
+CLAIMS_TABLE = "audit.landing_batches"
+
 
 def load_arrivals(sink: Sink, landing: LandingFolder, max_bytes_per_batch: int = 1 << 40) -> StreamingQuery:
     """Append each file's records to its bronze table exactly once. Tables gain the columns that files bring.
 
-    Every file's fate is appended to `FILES_TABLE`, and an unreadable file stops nothing.
+    Every file's fate is appended to `FILES_TABLE`, and an unreadable file stops nothing. Empty files and names
+    that start with '_' or '.' start no batch of their own, but go along with the next one.
     """
     warehouse, run = sink.warehouse, Run(sink.warehouse)
 
-    def new_empty_files() -> DataFrame:
-        empty = empty_file_rows(loadable_files(landing.empty_files(run.spark), landing.depth))
-        if not warehouse.exists(FILES_TABLE):
-            return empty
-        return empty.join(warehouse.read(FILES_TABLE), "file_path", "left_anti")
+    def claim(arrived: DataFrame, batch: Batch) -> DataFrame:
+        """The batch's files are settled once, so that a replay loads the same ones."""
+        overlooked = F.col("size_bytes") == 0
+        if not landing.skip_uploads:
+            overlooked |= F.col("file_path").rlike(UPLOAD_MARK)
+        files = arrived.unionByName(landing.files(run.spark).where(overlooked))
+        if warehouse.exists(CLAIMS_TABLE):
+            files = files.join(warehouse.read(CLAIMS_TABLE), ["file_path", "size_bytes"], "left_anti")
+        new = loadable_files(files, landing.depth).dropDuplicates(["file_path"])
+        warehouse.append(CLAIMS_TABLE, new.withColumn("batch", F.lit(batch.number)), batch)
+        return warehouse.read(CLAIMS_TABLE).where(F.col("batch") == batch.number)
 
     def append_table(decoded: Decoded, name: str, batch: Batch) -> None:
-        table = f"bronze.{name}"
-        taken = warehouse.read(table).columns if warehouse.exists(table) else ()
-        counted = CountedRows(decoded.records(name, taken=taken))
+        table, known = f"bronze.{name}", ()
+        if warehouse.exists(table):
+            stored = warehouse.read(table)
+            known, renamed = delivered_names(stored).values(), named_beside(stored, decoded.feeds[name].columns)
+            # 'Email' gives way when 'email' arrives, so the table ends up as if they had come together.
+            if renamed.columns != stored.columns:
+                warehouse.replace(table, renamed)
+        counted = CountedRows(decoded.records(name, beside=known))
         sink.append(table, run.stamped(counted.rows, "_ingested_at"), batch)
         run.record_batch(table, counted.counts(), batch)
 
-    def store(rows: DataFrame, batch: Batch) -> None:
+    def store(arrived: DataFrame, batch: Batch) -> None:
         with temporary_path(run.spark, "decoded") as path, job_pool(run.spark) as submit:
-            decoded = Decoded([new_empty_files(), rows], path)
+            decoded = Decoded(run.spark, decode_files(claim(arrived, batch)), path)
             submit(warehouse.append, FILES_TABLE, decoded.files(), batch)
             for feed in decoded.feeds.values():
                 if feed.files_loaded:
                     submit(append_table, decoded, feed.name, batch)
 
-    files = loadable_files(landing.arrivals(run.spark, max_bytes_per_batch), landing.depth)
-    return sink.start(union_all(decode_files(files)), "landing", store)
+    return sink.start(landing.arrivals(run.spark, max_bytes_per_batch), "landing", store)
 
 
 def load_totals(warehouse: Warehouse) -> DataFrame:
