@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.operators.reach import count_reachable
 from tillhouse.session import is_small, job_pool
-from tillhouse.storage.scratch import cached, materialize
+from tillhouse.storage.scratch import cached, materialize, superseding
 
 _ITERATIONS_PER_CUT = 4
 
@@ -64,7 +64,7 @@ def _iterate(flows: DataFrame, nodes: DataFrame, iterations: int, damping: float
 
         paid_in = F.sum(F.col("score") / F.col("weight")).alias("total")
         new_score = ((1 - damping) / count + damping * F.sum(F.col("total") * F.col("draws"))).alias("score")
-        scores = nodes.select("node", F.lit(1 / count).alias("score"))
+        scores, store = nodes.select("node", F.lit(1 / count).alias("score")), superseding("scores")
         for done in range(1, iterations + 1):
             if scores_fit_broadcast:
                 payments = by_pool.join(F.broadcast(scores), "node")
@@ -73,5 +73,5 @@ def _iterate(flows: DataFrame, nodes: DataFrame, iterations: int, damping: float
             pools = payments.groupBy("pool").agg(paid_in)
             scores = hot_pools.join(by_pool, pools.hint("merge"), "inner").groupBy("node").agg(new_score)
             if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
-                scores = materialize(scores, "scores")
+                scores = store(scores)
     return scores

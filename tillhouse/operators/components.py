@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import HotKeys
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import superseding
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -13,10 +13,10 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Roots have no row of their own. The number of passes grows with the logarithm of a chain's length,
     and the number of edges never grows.
     """
-    ends = edges.columns
+    ends, store = edges.columns, superseding("links")
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "links")
+        links = store(links.where(F.col("node") != F.col("root")).distinct())
         if _only_stars(links):
             return links
         # Point every link past its smaller end, to the smallest node that this end points to.

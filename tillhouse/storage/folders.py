@@ -1,8 +1,8 @@
 """The few file operations that jobs need beside Spark's readers and writers, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -29,10 +29,9 @@ class Folder:
         """The relative paths that match a glob, sorted."""
         return [self._relative(status) for status in self._fs.globStatus(self._child(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest relative path that matches a glob."""
-        found = self._fs.globStatus(self._child(pattern))
-        return self._relative(found[len(found) - 1]) if found else None
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -60,14 +59,10 @@ class Folder:
         if not self._fs.rename(self._child(source), destination):
             raise OSError(f"could not rename {source} to {target} in {self.path}")
 
-    @contextmanager
-    def temporary_child(self, purpose: str) -> Iterator[str]:
-        """The path of a folder with a fresh random name inside this one, removed again when the block ends."""
+    def new_child(self, purpose: str) -> tuple[str, Callable[[], object]]:
+        """The path of a folder with a fresh random name inside this one, and a function that removes it again."""
         name = unique_name(purpose)
-        try:
-            yield f"{self.path}/{name}"
-        finally:
-            self._fs.delete(self._child(name), True)
+        return f"{self.path}/{name}", partial(self._fs.delete, self._child(name), True)
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")

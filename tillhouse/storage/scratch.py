@@ -1,11 +1,12 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import is_small
 from tillhouse.storage.folders import Folder, unique_name
 
 
@@ -26,9 +27,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{unique_name(purpose)}"
 
 
-def temporary_path(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
     """An unused path in scratch space, whose content is removed when the block ends."""
-    return Folder(spark, scratch_root(spark)).temporary_child(purpose)
+    path, remove = Folder(spark, scratch_root(spark)).new_child(purpose)
+    try:
+        yield path
+    finally:
+        remove()
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -42,6 +48,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return materialize_at(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def materialize_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """As `materialize`, unless the input is so small that computing it again is cheaper than storing it."""
+    return rows if is_small(rows) else materialize(rows, purpose)
+
+
+def superseding(purpose: str) -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for loops: once it has stored a result, it removes the one that it stored before."""
+    removals = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        path, remove = Folder(rows.sparkSession, scratch_root(rows.sparkSession)).new_child(purpose)
+        stored = materialize_at(rows, path)
+        if removals:
+            removals.pop()()
+        removals.append(remove)
+        return stored
+
+    return store
+
+
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """As `materialize`, for results that are needed only inside the block."""

@@ -11,19 +11,23 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.session import job_pool
+from tillhouse.session import estimated_bytes, job_pool
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import write_parquet
 
 # Written folders are named like partitions, so that Spark can prune real partitions below them.
 _WRITE = "_write"
+# So many small appends are merged into one folder, so many of those into one again, and so on.
+_MERGED_AT_ONCE = 32
+_SMALL_FOLDER_BYTES = 128 << 20
 
 
 class MissingTableError(LookupError):
@@ -65,7 +69,9 @@ class Warehouse:
         self.sql_prefix = sql_prefix
         self._folder = Folder(spark, root)
         self._commit_lock = threading.Lock()
+        self._merge_lock = threading.Lock()
         self._namespaces: set[str] = set()
+        self._known: dict[str, _Version] = {}
         self.root = self._folder.path
 
     def create_namespace(self, layer: str) -> None:
@@ -116,6 +122,12 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("basePath", home)
         return reader.parquet(*(f"{home}/{path}" for path in paths)).drop(_WRITE)
 
+    def read_partitions(self, table: str, name: str, values: Iterable[object]) -> DataFrame:
+        """The rows with some values of the table's partition column. The files of other partitions are not listed."""
+        home, wanted = self._home(table), {f"{name}={value}" for value in values}
+        found = [part for path in self._require(table).paths for part in self._folder.names(f"{home}/{path}/{name}=*")]
+        return self.read(table, [part for part in found if part.rpartition("/")[2] in wanted])
+
     def replace(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace a table's rows and schema in one step. `rows` may be computed from the table itself."""
         self._write(table, rows, batch, lambda current: [])
@@ -125,6 +137,12 @@ class Warehouse:
     ) -> None:
         """Add rows, creating the table if need be. New columns are null in the older rows."""
         self._write(table, rows, batch, lambda current: current.paths, partition_by)
+        with self._merge_lock:
+            for level in count():
+                due = [path for path in self._latest(table).paths if path.startswith(f"{_WRITE}=w{level}-")]
+                due = due[-_MERGED_AT_ONCE:]
+                if len(due) < _MERGED_AT_ONCE or not self._merge(table, due, partition_by, level + 1):
+                    return
 
     def rewrite(self, table: str, files: Sequence[str], rows: DataFrame, batch: Batch | None = None) -> None:
         """Swap some of a table's files, named as `inputFiles` names them, for `rows` in one step."""
@@ -141,6 +159,15 @@ class Warehouse:
         needed = {f"{home}/{path.split('/')[0]}" for path in self._latest(table).paths}
         return [f"{self.root}/{name}" for name in self._folder.names(f"{home}/{_WRITE}=*") if name not in needed]
 
+    def _merge(self, table: str, paths: list[str], partition_by: Sequence[str], level: int) -> bool:
+        """Swap some folders for one, if they are small. This keeps a table's list of folders short."""
+        rows = self.read(table, [f"/{path}" for path in paths]).hint("rebalance", *partition_by)
+        if small := estimated_bytes(rows) <= len(paths) * _SMALL_FOLDER_BYTES:
+            self._write(
+                table, rows, None, lambda now: [path for path in now.paths if path not in paths], partition_by, level
+            )
+        return small
+
     def _write(
         self,
         table: str,
@@ -148,10 +175,11 @@ class Warehouse:
         batch: Batch | None,
         kept_paths: Callable[[_Version], list[str]],
         partition_by: Sequence[str] = (),
+        level: int = 0,
     ) -> None:
         if self.has_batch(table, batch):
             return
-        home, written = self._home(table), f"{_WRITE}=w{uuid.uuid4().hex[:16]}"
+        home, written = self._home(table), f"{_WRITE}=w{level}-{uuid.uuid4().hex[:16]}"
         write_parquet(rows, f"{self.root}/{home}/{written}", partition_by)
         with self._commit_lock:
             current = self._latest(table)
@@ -159,13 +187,22 @@ class Warehouse:
             schema = _widen(StructType.fromJson(current.schema) if kept else StructType(), rows.schema)
             progress = current.progress | ({batch.feed: batch.number} if batch else {})
             version = _Version(table, current.number + 1, schema.jsonValue(), [*kept, written], progress)
-            self._folder.publish_text(f"{home}/_versions/{version.number:010d}.json", json.dumps(version._asdict()))
+            self._folder.publish_text(self._version_file(table, version.number), json.dumps(version._asdict()))
 
     def _latest(self, table: str) -> _Version:
-        name = self._folder.last_name(f"{self._home(table)}/_versions/*.json")
-        if name is None:
-            return _Version(table, 0, StructType().jsonValue(), [], {})
-        return _Version(**json.loads(self._folder.read_text(name)))
+        """Versions are numbered without gaps, so the last is found by probing onward from the last one known."""
+        known = self._known.get(table) or _Version(table, 0, StructType().jsonValue(), [], {})
+        number, stride = known.number, 1
+        while stride:
+            found = self._folder.has(self._version_file(table, number + stride))
+            number, stride = (number + stride, stride * 2) if found else (number, stride // 2)
+        if number > known.number:
+            known = _Version(**json.loads(self._folder.read_text(self._version_file(table, number))))
+            self._known[table] = known
+        return known
+
+    def _version_file(self, table: str, number: int) -> str:
+        return f"{self._home(table)}/_versions/{number:010d}.json"
 
     def _require(self, table: str) -> _Version:
         version = self._latest(table)
