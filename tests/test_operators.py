@@ -157,6 +157,18 @@ def test_product_pairs_are_exact_whichever_baskets_are_set_aside(spark, baskets,
     assert_same_rows(found, [(*pair, count) for pair, count in together.items() if count >= 3])
 
 
+def test_hundreds_of_large_baskets(spark):
+    rng = random.Random(11)
+    baskets = {f"o{index}": sorted(f"p{40 * index + n}" for n in rng.sample(range(200), 130)) for index in range(230)}
+    entries = entries_of(spark, baskets)
+    together = Counter(pair for products in baskets.values() for pair in combinations(products, 2))
+    found = product_pairs(entries, 4, large_basket=20).select("product_a", "product_b", "baskets")
+    assert_same_rows(found, [(*pair, count) for pair, count in together.items() if count >= 4])
+    reached = count_reachable(entries, entries.toDF("order_id", "other"), "product_id", "order_id", "other")
+    others = Counter(product for pair in together for product in pair)
+    assert_same_rows(reached, [(product, count + 1) for product, count in others.items()])
+
+
 def test_frequent_sets(spark, baskets):
     counts = Counter(
         items for products in baskets.values() for size in (2, 3, 4) for items in combinations(products, size)

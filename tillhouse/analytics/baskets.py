@@ -5,7 +5,7 @@ Baskets stay as (order_id, product_id) entries and are never gathered into one r
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import enrich, lookup, match_all, union_all
@@ -25,16 +25,20 @@ def basket_entries(orders: DataFrame) -> DataFrame:
 
 
 def product_pairs(entries: DataFrame, min_baskets: int = 3, large_basket: int = LARGE_BASKET) -> DataFrame:
-    """The pairs product_a < product_b that share at least `min_baskets` baskets, with their lift over chance."""
-    sizes = entries.groupBy("order_id").agg(F.count("*").alias("size"))
-    all_baskets, large_baskets = sizes.agg(F.count("*"), F.count_if(F.col("size") > large_basket)).first()
-    if large_baskets:
-        large = materialize(sizes.where(F.col("size") > large_basket), "large-baskets")
-        pairs = _meetings_with_large_baskets(entries, lookup(entries, large, "order_id", "inner"), min_baskets)
+    """The pairs product_a < product_b that share at least `min_baskets` baskets, with their lift over chance.
+
+    A product in fewer baskets than that is in no such pair, so it is never paired.
+    """
+    popularity = materialize(entries.groupBy("product_id").count().where(F.col("count") >= min_baskets), "popular")
+    common = materialize(lookup(entries, popularity, "product_id", "left_semi"), "common-entries")
+    large = common.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > large_basket)
+    if large.isEmpty():
+        pairs = _meetings(common)
     else:
-        pairs = _meetings(entries)
+        in_large = lookup(common, materialize(large, "large-baskets"), "order_id", "inner")
+        pairs = _meetings_with_large_baskets(common, in_large, min_baskets)
     pairs = materialize(pairs.where(F.col("baskets") >= min_baskets), "pairs")
-    popularity = entries.groupBy("product_id").count()
+    all_baskets = entries.agg(F.count_distinct("order_id")).first()[0]
     per_side = {f"product_{side}": popularity.toDF(f"product_{side}", f"baskets_{side}") for side in "ab"}
     described = enrich(pairs, per_side)
     lift = F.col("baskets") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
@@ -58,7 +62,7 @@ def _meetings_with_large_baskets(entries: DataFrame, in_large: DataFrame, minimu
     aside = top_per_group(in_large, ["product_id"], [F.desc("size"), "order_id"], minimum - 1, "rank")
     aside = materialize(aside.select("order_id", "product_id"), "set-aside")
     remaining = materialize(entries.join(aside, aside.columns, "left_anti"), "remaining-entries")
-    met = materialize(_meetings(remaining), "meetings")
+    met = materialize(_within_reach(_meetings(remaining), in_large, aside, minimum), "meetings")
     unchecked = [lookup(met.select(*_PAIR), aside.toDF("order_id", side), side, "inner") for side in _PAIR]
     holds = {("order_id", side): in_large.select("order_id", F.col("product_id").alias(side)) for side in _PAIR}
     confirmed = enrich(materialize(union_all(unchecked).distinct(), "unchecked"), holds, "left_semi")
@@ -66,6 +70,26 @@ def _meetings_with_large_baskets(entries: DataFrame, in_large: DataFrame, minimu
     return counted.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
+def _within_reach(met: DataFrame, in_large: DataFrame, aside: DataFrame, minimum: int) -> DataFrame:
+    """The pairs that their set-aside baskets could still bring up to `minimum`.
+
+    Each large basket has one of 64 bits. A basket that one product set aside cannot hold the other product
+    if its bit is not among those of the other's large baskets.
+    """
+    bits = F.bit_or(F.expr("shiftleft(1L, hash(order_id))"))
+    marks = in_large.groupBy("product_id").agg(bits.alias("large"))
+    marks = marks.join(aside.groupBy("product_id").agg(bits.alias("aside"), F.count("*").alias("count")), "product_id")
+    marks = materialize(marks.select("product_id", F.struct("large", "aside", "count").alias("marks")), "basket-marks")
+
+    def most(own: str, other: str) -> Column:
+        return F.coalesce(F.col(f"{own}.count") - F.expr(f"bit_count({own}.aside & ~{other}.large)"), F.lit(0))
+
+    for side in "ab":
+        met = met.join(marks.toDF(f"product_{side}", side), f"product_{side}", "left")
+    # Both take their baskets in one order, so those that they share all lie in what one of them set aside.
+    return met.where(F.col("baskets") + F.greatest(most("a", "b"), most("b", "a")) >= minimum).drop("a", "b")
+
+
 def frequent_sets(entries: DataFrame, min_baskets: int = 5, one_in: int = 2000, max_size: int = 4) -> DataFrame:
     """The sets of 2 to `max_size` products found in at least `min_baskets` and one in `one_in` baskets.
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from tillhouse.functions.names import column
 from tillhouse.session import is_small, shuffle_partitions
+from tillhouse.storage.scratch import materialize
 
 # Keys are counted by hash bucket, so the histogram has this many rows however many keys there are.
 _BUCKETS = 4096
@@ -32,15 +33,27 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Scan the key columns once, and split whatever would fill half an average task or more."""
-        keys = tuple(keys)
-        if is_small(rows):
-            return cls(keys)
-        histogram = dict(rows.groupBy(_bucket(keys)).count().collect())
-        sizes = [histogram.get(bucket, 0) for bucket in range(_BUCKETS)]
-        usual = statistics.median_low(sizes)
-        piece_size = max(sum(sizes) // (4 * shuffle_partitions(rows.sparkSession)), 1)
-        pieces = tuple(max((size - usual) // piece_size, 1) for size in sizes)
-        return cls(keys, pieces if max(pieces) > 1 else ())
+        return cls(tuple(keys)) if is_small(rows) else cls.find_each(rows, [tuple(keys)])[0]
+
+    @classmethod
+    def find_each(
+        cls, rows: DataFrame, key_sets: Sequence[tuple[str, ...]], weight: str | None = None
+    ) -> list["HotKeys"]:
+        """The hot keys of several joins, from one scan. A row may stand for as many rows as its `weight`."""
+        if not key_sets:
+            return []
+        buckets = F.posexplode(F.array(*map(_bucket, key_sets))).alias("key_set", "bucket")
+        weighted = rows.select(buckets, (F.col(weight) if weight else F.lit(1)).alias("rows"))
+        histograms = [[0] * _BUCKETS for _ in key_sets]
+        for key_set, bucket, size in weighted.groupBy("key_set", "bucket").sum("rows").collect():
+            histograms[key_set][bucket] = size
+        found = []
+        for keys, sizes in zip(key_sets, histograms, strict=True):
+            usual = statistics.median_low(sizes)
+            piece_size = max(sum(sizes) // (4 * shuffle_partitions(rows.sparkSession)), 1)
+            pieces = tuple(max((size - usual) // piece_size, 1) for size in sizes)
+            found.append(cls(keys, pieces if max(pieces) > 1 else ()))
+        return found
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Assign each row to one piece of its key.
@@ -89,31 +102,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def enrich(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], how: str = "left") -> DataFrame:
-    """Look up several tables, each on its own key. Hot keys are found before any join runs."""
-    plans = [(_hot_keys(rows, table, key), table) for key, table in tables.items()]
-    for hot, table in plans:
-        rows = hot.join(rows, table, how)
+    """Look up several tables, each on its own key. One scan finds the hot keys for all of them."""
+    shuffled = [key for key, table in tables.items() if not is_small(table) and not is_small(rows)]
+    hot = dict(zip(shuffled, HotKeys.find_each(rows, [_as_keys(key) for key in shuffled]), strict=True))
+    for key, table in tables.items():
+        rows = hot.get(key, HotKeys(_as_keys(key))).join(rows, table, how)
     return rows
 
 
 def match_all(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join in which either side, or both, may have hot keys: these are cut into a grid of pieces."""
-    hot_left, hot_right = _hot_keys(left, right, on), _hot_keys(right, left, on)
-    left = hot_right.replicate(hot_left.scatter(left, "_left_salt"), "_right_salt")
-    right = hot_left.replicate(hot_right.scatter(right, "_right_salt"), "_left_salt")
-    salts = [salt for salt in ("_left_salt", "_right_salt") if salt in left.columns]
-    return left.join(right, [*hot_left.keys, *salts]).drop(*salts)
+    return _match_pieces(left, _hot_keys(left, right, on), right, _hot_keys(right, left, on))
 
 
 def match_or_keep(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Left join in which either side may have hot keys, as when a dimension is joined to its facts.
 
     Spark can neither broadcast the preserved side of an outer join nor split the other one, so the
-    matches and the rows without a match are found separately.
+    matches and the rows without a match are found separately. One count of `right` by key tells both
+    which keys are hot and which are missing.
     """
     if is_small(right):
         return left.join(right, on, "left")
-    return union_all([match_all(left, right, on), lookup(left, right.select(on).distinct(), on, "left_anti")])
+    counts = materialize(right.groupBy(on).agg(F.count("*").alias("_rows")), "key-counts")
+    hot_right = HotKeys((on,)) if is_small(left) else HotKeys.find_each(counts, [(on,)], "_rows")[0]
+    hot_left = HotKeys.find(left, [on])
+    unmatched = hot_left.join(left, counts.select(on), "left_anti")
+    return union_all([_match_pieces(left, hot_left, right, hot_right), unmatched])
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -121,9 +136,19 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def _match_pieces(left: DataFrame, hot_left: HotKeys, right: DataFrame, hot_right: HotKeys) -> DataFrame:
+    left = hot_right.replicate(hot_left.scatter(left, "_left_salt"), "_right_salt")
+    right = hot_left.replicate(hot_right.scatter(right, "_right_salt"), "_left_salt")
+    salts = [salt for salt in ("_left_salt", "_right_salt") if salt in left.columns]
+    return left.join(right, [*hot_left.keys, *salts]).drop(*salts)
+
+
 def _hot_keys(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> HotKeys:
-    keys = (on,) if isinstance(on, str) else tuple(on)
-    return HotKeys(keys) if is_small(other) else HotKeys.find(rows, keys)
+    return HotKeys(_as_keys(on)) if is_small(other) else HotKeys.find(rows, _as_keys(on))
+
+
+def _as_keys(on: str | Sequence[str]) -> tuple[str, ...]:
+    return (on,) if isinstance(on, str) else tuple(on)
 
 
 def _bucket(keys: Sequence[str]) -> Column:

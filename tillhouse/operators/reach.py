@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup, match_all
 from tillhouse.storage.scratch import materialize
 
-# These only decide which way is taken. A via that is not treated as a hub is joined in full.
+# This only decides which way is taken. A via of fewer groups is joined in full.
 _HUB_MIN_GROUPS = 128
-_HUBS_TRACKED = 200
 
 
 def count_reachable(links: DataFrame, members: DataFrame, group: str, via: str, member: str) -> DataFrame:
@@ -21,17 +20,13 @@ def count_reachable(links: DataFrame, members: DataFrame, group: str, via: str,
     So each group takes the size of its largest hub as given, and only checks which of its other
     members that hub lacks.
     """
-    shared = links.groupBy(via).count().where(F.col("count") >= _HUB_MIN_GROUPS)
-    hubs = [row[via] for row in shared.orderBy(F.desc("count"), via).take(_HUBS_TRACKED)]
-    if not hubs:
+    hubs = links.groupBy(via).count().where(F.col("count") >= _HUB_MIN_GROUPS).select(via)
+    if hubs.isEmpty():
         return match_all(members, links, via).groupBy(group).agg(F.count_distinct(member).alias("reached"))
 
-    is_hub = F.col(via).isin(hubs)
-    hub_members = materialize(members.where(is_hub).distinct(), "hub-members")
-    one_row_per_hub = F.broadcast(hub_members.groupBy(via).count())
+    hub_members = materialize(lookup(members, materialize(hubs, "hubs"), via, "left_semi").distinct(), "hub-members")
     anchors = (
-        links.where(is_hub)
-        .join(one_row_per_hub, via)
+        lookup(links, hub_members.groupBy(via).count(), via, "inner")
         .groupBy(group)
         .agg(F.max(F.struct("count", via))[via].alias("anchor"), F.max("count").alias("reached"))
     )
