@@ -2,13 +2,14 @@
 
 import pytest
 
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, rows_of
 from tests.odd_data import write_odd_data
 from tests.together import run_together
 from tillhouse.catalog import all_queries
 from tillhouse.definitions import defined_names
 
 DEFINED = [name for name in all_queries() if name in defined_names()]
+SORTED = {"sort_rows": ["order_date"], "audit_report": ["warehouse", "write_order"]}
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +45,9 @@ def test_on_sample_data(sample_results, small_data, name):
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_odd_rows_with_hot_keys_and_no_broadcast(odd_results, odd_data, name):
     assert_matches_definition(odd_results[name].result(), name, odd_data)
+
+
+@pytest.mark.parametrize(("name", "keys"), SORTED.items())
+def test_sorted_reports_come_in_order(sample_results, name, keys):
+    found = rows_of(sample_results[name].result().select(keys))
+    assert len(found) > 100 and found == sorted(found)

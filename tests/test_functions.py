@@ -3,7 +3,9 @@
 import json
 import random
 import sys
+import math
 from datetime import datetime
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -53,6 +55,8 @@ def test_parse_number(spark):
 
 def test_parse_integer(spark):
     cases = {"2.7": 2, "-2.7": -2, "1e1": 10, "x": None, "1e19": None, str(2**63): None, str(-(2**63)): -(2**63)}
+    cases |= {str(number): number for number in (2**63 - 1, 123456789012345678, -123456789012345678)}
+    cases |= {" +9007199254740993.9\t": 9007199254740993, "1e-999999999": 0, "-.7": 0, "25E-1": 2, "4.": 4}
     check(spark, numbers.parse_integer, cases)
 
 
@@ -91,15 +95,28 @@ def test_margin_needs_both_prices_and_a_price_to_divide_by(spark):
 
 def test_sums_are_exact_and_survive_absurd_amounts(spark):
     rows = [("small", 0.1)] * 1000 + [("none", None), ("absurd", 1e300), ("absurd", 1.0)]
-    amount = F.col("amount")
-    sums = frame(spark, "kind string, amount double", rows).groupBy("kind").agg(
-        money.money_sum(amount), money.decimal_sum(amount)
-    )
-    assert {row[0]: row[1:] for row in sums.collect()} == {
-        "small": (100.0, 100.0),
-        "none": (0, 0),
-        "absurd": (1e300, 1e300),
-    }
+    rows += [("both", 1e300), ("both", -1e22)]
+    sums = frame(spark, "kind string, amount double", rows).groupBy("kind").agg(money.money_sum(F.col("amount")))
+    totals = dict(sums.collect())
+    assert math.isnan(totals.pop("both")) and totals == {"small": 100.0, "none": 0, "absurd": math.inf}
+
+
+def test_huge_amounts_cancel_exactly_in_any_order(spark):
+    rows = [(number, amount) for number, order in enumerate(permutations([1e15, 12.34, -1e15])) for amount in order]
+    sums = frame(spark, "kind int, amount double", rows).groupBy("kind").agg(money.money_sum(F.col("amount")))
+    assert [total for _, total in sums.collect()] == [12.34] * 6
+
+
+def test_text_cannot_close_the_brackets_that_it_is_checked_in(spark):
+    texts = ['{"email":"a"}],"x":["b"', '{"email":"a"},[1]]', '{"email":"a"},{"email":"b"}', '{"email":"a"}]']
+    check(spark, lambda text: documents.json_field(documents.parse_strictly(text), "email"), dict.fromkeys(texts))
+
+
+def test_nested_fields_keep_numbers_that_a_variant_cannot_hold(spark):
+    def field(text):
+        return documents.json_field(documents.parse_strictly(text), "a", source_text=text)
+
+    check(spark, field, {f'{{"a":{value}}}': value for value in ("[1e999]", f'{{"b":{"12" * 22}}}')})
 
 
 def test_table_names(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import cleaned, frame, line
 from tests.compare import assert_same_rows, defined_result, rows_of
-from tillhouse.datasets import read_cleaned, read_customer_master, read_product_master
+from tillhouse.datasets import read_cleaned, read_customer_master, read_declared, read_product_master
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.models import queries
 from tillhouse.models.categories import predict_categories
@@ -157,6 +157,13 @@ def test_recommendations_are_personal_and_hit_about_as_often_as_best_sellers(spa
     assert np.mean([product not in plain[customer] for customer in lists for product in lists[customer]]) >= 0.1
 
 
+def test_later_orders_do_not_influence_recommendations(spark, small_data, tmp_path):
+    earlier = read_declared(spark, small_data, ORDERS)
+    later = earlier.withColumns({"order_date": F.lit("2024-10-01"), "product_id": F.substring("product_id", 1, 6)})
+    earlier.unionByName(later).write.parquet(str(tmp_path / "raw_orders.parquet"))
+    assert_same_rows(*(queries.product_recommendations(spark, folder) for folder in (str(tmp_path), small_data)))
+
+
 def test_recommendations_are_short_only_when_the_catalogue_runs_out(spark):
     lines = [line("o1", "all", f"p{index}") for index in range(14)]
     lines += [line("o2", "most", f"p{index}") for index in range(11)]
@@ -210,12 +217,16 @@ def test_planted_refund_abusers_score_highest(spark):
         returns += [
             claim | {"return_id": f"r{index}", "order_id": f"{customer}-{index}"} for index in range(returned)
         ] * 2
+    swapped = {"product_id": "shoe", "return_date": "2024-02-01", "refund_amount": "10"}
+    returns += [swapped | {"return_id": f"s{index}", "order_id": f"shopper1-{index}"} for index in range(4)]
+    lines.append(line("yacht", "tycoon", "mug", "1e16"))
     products = cleaned(
         spark, PRODUCTS, [{"product_id": name, "product_name": name, "category": name} for name in ("mug", "shoe")]
     )
     inputs = cleaned(spark, ORDERS, lines), cleaned(spark, RETURNS, returns), products, cleaned(spark, CUSTOMERS, [])
     scores = score_refund_behaviour(*inputs).collect()
-    assert len(scores) == len(accounts)
+    assert sorted(row.customer_id for row in scores) == sorted([*accounts, "tycoon"])
     flagged = {row.customer_id: row.main_reason for row in scores if row.suspicion_score > 3}
-    assert set(flagged) == {"serial", "greedy"}
+    assert set(flagged) == {"serial", "greedy", "shopper1"}
+    assert flagged["shopper1"] == "returns products that the order did not hold"
     assert flagged["greedy"] == "claims more than was paid"

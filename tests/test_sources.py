@@ -169,7 +169,8 @@ def test_only_a_whole_array_of_objects_is_readable_json(spark, tmp_path, chunk_b
     ]
     broken += ["[[]]", "null", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1},]', " ", b'[{"a": "\xe9"}]']
     broken += ['[{"a": 1} {}]', '[{"a": 1}][{}]', '[[{"a": 1}]]', ',{"a": 1}]', '[{"a": "1}]', '[{"a": 1}}, {{}]']
-    broken += ['[{"customer_id":"2"}]],"x":[[1]', '[{"a": 1}],[2]', '[{"a": 1},        ,{"a": 1}]', '[        ,{"a": 1}]']
+    broken += ['[{"customer_id":"2"}]],"x":[[1]', '[{"a": 1}],[2]']
+    broken += ['[{"a": 1},        ,{"a": 1}]', '[        ,{"a": 1}]']
     files = {f"broken{index}.json": content for index, content in enumerate(broken)}
     objects = [random_object(random.Random(seed)) for seed in range(80)]
     readable = {

@@ -112,6 +112,17 @@ def test_returns_match_whichever_side_comes_first(spark, warehouse, tmp_path):
     assert_same_rows(results(), [*twice, ("too early", None), ("too late", None)])
 
 
+def test_a_running_stream_reports_returns_as_they_run_out_of_time(spark, warehouse, tmp_path):
+    returns, deliver_returns = inbox(spark, tmp_path / "returns", RETURNS)
+    lines, deliver_lines = inbox(spark, tmp_path / "orders", ORDERS)
+    claim = {"order_id": "unknown", "product_id": "p1", "return_date": "2024-03-01"}
+    for name, loaded, reported in [("old", 1, ["old"]), ("recent", 6, ["old"]), ("late", 2, ["old", "late"])]:
+        deliver_returns(raw(spark, RETURNS, [claim | {"return_id": name, "_ingested_at": datetime(2024, loaded, 1)}]))
+        deliver_lines(raw(spark, ORDERS, [line(_ingested_at=datetime(2024, 6, 5))]))
+        match_returns(Sink(warehouse), returns, lines, order_delay=timedelta(days=1)).awaitTermination()
+        assert_same_rows(warehouse.read(MATCHES_TABLE).select("return_id"), zip(reported))
+
+
 def test_each_landed_file_loads_once_and_may_bring_columns(spark, warehouse, tmp_path):
     start = partial(load_arrivals, Sink(warehouse), LandingFolder(str(tmp_path)))
     land(tmp_path, {"a/notes.csv": "id\n1", "a/tags.json": '[{"tag": 1}]', "a/gone.txt": ""})

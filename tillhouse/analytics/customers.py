@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import UNKNOWN_CUSTOMER
 from tillhouse.functions.dates import calendar_day, calendar_month
-from tillhouse.functions.money import money_sum, revenue_cents
+from tillhouse.functions.money import money_sum, revenue_subtotal, revenue_total
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import in_sorted_blocks, total_before, with_running
@@ -57,14 +57,12 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per signup month of the customer master and months since: how many of the cohort buy, and for how much."""
     members = customers.select("customer_id", calendar_month("signup_date").alias("cohort_month")).dropna()
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    monthly = orders.groupBy("customer_id", calendar_month("order_date").alias("month")).agg(
-        revenue_cents()
-    )
+    monthly = orders.groupBy("customer_id", calendar_month("order_date").alias("month")).agg(revenue_subtotal())
     activity = (
         monthly.join(members, "customer_id")
         .where(F.col("month") >= F.col("cohort_month"))
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), (F.sum("cents") / 100).alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), revenue_total().alias("revenue"))
     )
     retention = (F.col("active_customers") / F.col("cohort_size")).alias("retention")
     return activity.join(sizes, "cohort_month").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import UNKNOWN_CUSTOMER
 from tillhouse.functions.dates import calendar_day, calendar_month
-from tillhouse.functions.money import money_sum, revenue_cents, sum_or_zero
+from tillhouse.functions.money import money_sum, revenue_subtotal, revenue_total
 from tillhouse.plans.kpis import city_listings
 
 # 2^14 registers: at most 16 KiB a sketch, with a standard error of 0.8%.
@@ -21,7 +21,7 @@ def _distinct_sketch(name: str) -> Column:
 
 def city_estimates(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The city KPI with estimated distinct counts and exact revenue. No order line is shuffled or joined."""
-    buyers = orders.groupBy("customer_id").agg(_distinct_sketch("order_id").alias("orders"), revenue_cents())
+    buyers = orders.groupBy("customer_id").agg(_distinct_sketch("order_id").alias("orders"), revenue_subtotal())
     return (
         city_listings(customers)
         .join(buyers, "customer_id", "left")
@@ -29,7 +29,7 @@ def city_estimates(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("approx_customers"),
             F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
-            (sum_or_zero(F.col("cents") * F.col("listings")) / 100).alias("total_revenue"),
+            revenue_total(F.col("listings")).alias("total_revenue"),
         )
     )
 

@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_day
-from tillhouse.functions.money import decimal_difference, decimal_sum, money_sum, revenue_cents
+from tillhouse.functions.money import (
+    add_subtotals,
+    as_amount,
+    as_count,
+    money_sum,
+    revenue_subtotal,
+    subtotal,
+    subtract_subtotals,
+    unit_sum,
+)
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import in_sorted_blocks, rows_before, top_per_group, total_before, with_running
 
@@ -22,7 +31,7 @@ def best_sellers_by_city(orders: DataFrame, customers: DataFrame, count: int = 5
     sales = (
         lookup(lines, customers.select("customer_id", "city").dropna(), "customer_id", "inner")
         .groupBy("city", "product_id")
-        .agg(money_sum(F.col("net_revenue")).alias("revenue"), F.sum("quantity").alias("units_sold"))
+        .agg(money_sum(F.col("net_revenue")).alias("revenue"), as_count(unit_sum("quantity")).alias("units_sold"))
     )
     ranked = top_per_group(sales, ["city"], [F.desc("revenue"), "product_id"], count, "city_rank")
     return ranked.select("city", "city_rank", "product_id", "revenue", "units_sold")
@@ -30,29 +39,28 @@ def best_sellers_by_city(orders: DataFrame, customers: DataFrame, count: int = 5
 
 def abc_classes(orders: DataFrame) -> DataFrame:
     """Products with positive revenue, ranked. Those that make up the first 80% are A, up to 95% B, the rest C."""
-    amount, ahead = F.col("cents"), F.col("cents_ahead")
-    totals = orders.groupBy("product_id").agg(revenue_cents()).where(amount > 0)
-    order = [amount.desc(), "product_id"]
-    blocks = in_sorted_blocks(totals, order)
+    amount, ahead, total = F.col("subtotal.exact"), F.col("revenue_ahead"), F.col("total")
+    totals = orders.groupBy("product_id").agg(revenue_subtotal()).withColumn("revenue", as_amount(F.col("subtotal")))
+    order = [F.desc("revenue"), "product_id"]
+    blocks = in_sorted_blocks(totals.where(F.col("revenue") > 0), order)
     ranked = with_running(
-        blocks, [], order, F.col("block"), products_ahead=rows_before(), cents_ahead=total_before(amount)
+        blocks, [], order, F.col("block"), products_ahead=rows_before(), revenue_ahead=total_before(amount)
     )
-    total = F.col("total")
     return ranked.withColumn("total", blocks.agg(F.sum(amount)).scalar()).select(
         "product_id",
-        (amount / 100).alias("revenue"),
+        "revenue",
         (F.col("products_ahead") + 1).alias("revenue_rank"),
-        ((ahead + amount) / total).alias("cumulative_share"),
+        F.try_divide((ahead + amount).cast("double"), total).alias("cumulative_share"),
         F.when(ahead * 5 < total * 4, "A").when(ahead * 20 < total * 19, "B").otherwise("C").alias("abc_class"),
     )
 
 
 def return_rates(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Per ordered product, the share of its orders with a return, and its revenue after approved refunds."""
-    lines = orders.groupBy(*_LINE).agg(revenue_cents())
+    lines = orders.groupBy(*_LINE).agg(revenue_subtotal())
     approved = F.when(F.col("status") == "approved", F.col("refund_amount"))
-    refunds = returns.groupBy(*_LINE).agg(decimal_sum(approved).alias("refunded"))
-    ordered, returned, refunded = F.count("*"), F.count("refunded"), decimal_sum(F.col("refunded"))
+    refunds = returns.groupBy(*_LINE).agg(subtotal(approved).alias("refunded"))
+    ordered, returned, refunded = F.count("*"), F.count("refunded"), add_subtotals(F.col("refunded"))
     return (
         lines.join(refunds, _LINE, "left")
         .groupBy("product_id")
@@ -60,8 +68,8 @@ def return_rates(orders: DataFrame, returns: DataFrame) -> DataFrame:
             ordered.alias("times_ordered"),
             returned.alias("orders_returned"),
             (returned / ordered).alias("return_rate"),
-            refunded.alias("approved_refunds"),
-            decimal_difference(F.sum("cents") / 100, refunded).alias("revenue_after_refunds"),
+            as_amount(refunded).alias("approved_refunds"),
+            as_amount(subtract_subtotals(add_subtotals(F.col("subtotal")), refunded)).alias("revenue_after_refunds"),
         )
     )
 
@@ -70,13 +78,13 @@ def days_of_stock(products: DataFrame, orders: DataFrame, report_day: date) -> D
     """How many days each active product's stock lasts at the rate of the 90 days up to `report_day`."""
     recent = calendar_day("order_date").between(report_day - timedelta(days=89), report_day)
     counted = orders.where((F.col("status") == "completed") & recent)
-    sold = counted.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    sold = counted.groupBy("product_id").agg(unit_sum("quantity").alias("units"))
     units = F.col("units")
     stocked = products.where("is_active").join(sold, "product_id", "left")
     return stocked.select(
         "product_id",
         "stock_qty",
-        F.coalesce(units, F.lit(0)).alias("units_90d"),
+        as_count(units).alias("units_90d"),
         F.when(units > 0, F.greatest("stock_qty", F.lit(0)) * 90.0 / units).alias("days_of_cover"),
     )
 

@@ -7,7 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_day, calendar_month
-from tillhouse.functions.money import cents, decimal_difference, decimal_sum, money_sum, revenue_cents
+from tillhouse.functions.money import (
+    add_subtotals,
+    as_amount,
+    as_count,
+    money_sum,
+    revenue_subtotal,
+    revenue_total,
+    subtotal,
+    subtotal_over,
+    subtract_subtotals,
+    unit_sum,
+)
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.joins import enrich, lookup
 from tillhouse.plans.kpis import returns_per_order
@@ -47,7 +58,7 @@ def cube_by_month_category_tier(orders: DataFrame, products: DataFrame, customer
     cube = described.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("total_level"),
         F.count_distinct("order_id").alias("total_orders"),
-        F.sum("quantity").alias("units_sold"),
+        as_count(unit_sum("quantity")).alias("units_sold"),
         money_sum(F.col("net_revenue")).alias("revenue"),
     )
     return cube.select("total_level", *dimensions, "total_orders", "units_sold", "revenue")
@@ -58,12 +69,12 @@ def daily_category_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     daily = (
         orders.where(F.col("order_date").isNotNull())
         .groupBy("product_id", calendar_day("order_date").alias("order_date"))
-        .agg(revenue_cents())
+        .agg(revenue_subtotal())
     )
     return (
         daily.join(products.select("product_id", "category"), "product_id", "left")
         .groupBy("category", "order_date")
-        .agg((F.sum("cents") / 100).alias("revenue"))
+        .agg(revenue_total().alias("revenue"))
     )
 
 
@@ -72,15 +83,15 @@ def category_trend(daily: DataFrame) -> DataFrame:
 
     Spans are calendar days, not rows. A window holds at most one row per day.
     """
-    amount, day = cents(F.col("revenue")), F.unix_date("order_date")
+    amount, day = F.col("revenue"), F.unix_date("order_date")
     by_day = Window.partitionBy("category").orderBy(day)
     this_year = Window.partitionBy("category", F.year("order_date")).orderBy(day)
-    week_ago = F.coalesce(F.sum(amount).over(by_day.rangeBetween(-7, -7)), F.lit(0))
+    today, week_ago = (subtotal_over(amount, by_day.rangeBetween(days, days)) for days in (0, -7))
     return daily.withColumns(
         {
-            "revenue_7d": F.sum(amount).over(by_day.rangeBetween(-6, 0)) / 100,
-            "revenue_ytd": F.sum(amount).over(this_year) / 100,
-            "week_change": (amount - week_ago) / 100,
+            "revenue_7d": as_amount(subtotal_over(amount, by_day.rangeBetween(-6, 0))),
+            "revenue_ytd": as_amount(subtotal_over(amount, this_year)),
+            "week_change": as_amount(subtract_subtotals(today, week_ago)),
         }
     )
 
@@ -109,19 +120,20 @@ def supplier_profit(orders: DataFrame, versions: DataFrame) -> DataFrame:
     sales = (
         orders.where((F.col("status") == "completed") & F.col("order_date").isNotNull())
         .groupBy("product_id", "order_date")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), revenue_cents())
+        .agg(F.count("*").alias("lines"), unit_sum("quantity").alias("units"), revenue_subtotal())
     )
     costs = versions.select("product_id", "_ingested_at", "supplier", "cost_price")
+    revenue, cost = add_subtotals(F.col("subtotal")), subtotal(F.col("cost_price"), F.col("units"))
     return (
         join_as_of(sales, costs, "product_id", at="order_date", since="_ingested_at")
         .where(F.col("cost_price").isNotNull())
         .groupBy("supplier", calendar_month("order_date").alias("order_month"))
         .agg(
             F.sum("lines").alias("order_rows"),
-            (F.sum("cents") / 100).alias("revenue"),
-            decimal_sum(F.col("units") * F.col("cost_price")).alias("goods_cost"),
+            as_amount(revenue).alias("revenue"),
+            as_amount(cost).alias("goods_cost"),
+            as_amount(subtract_subtotals(revenue, cost)).alias("gross_profit"),
         )
-        .withColumn("gross_profit", decimal_difference(F.col("revenue"), F.col("goods_cost")))
     )
 
 

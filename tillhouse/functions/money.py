@@ -1,24 +1,21 @@
-"""Amounts of money: rounding, line revenue, margin and sums that do not depend on row order."""
+"""Amounts of money: rounding, line revenue, margin and sums that do not depend on row order.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-SIX_PLACES = "decimal(28,6)"
+Sums are taken in decimals, exact to six places. Inputs are not range-checked, so one rule covers what no such
+decimal holds: an amount of 1e22 or more counts as infinite. A sum with one is infinite too, or NaN if it has both
+signs, and so can never pass for a real figure.
+"""
 
+import math
 
-def cents(amount: Column) -> Column:
-    """Whole cents, ties to even, held in a double.
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
-    Whole doubles add without error up to 2^53, which is also where a double stops being able to show
-    cents. So their sums are exact in any order, as fast as integer sums, and an absurd price cannot
-    overflow them.
-    """
-    return F.rint(amount * 100)
+SIX_PLACES = "decimal(28,6)"
 
 
 def round_half_even(amount: Column) -> Column:
     """Two decimals, ties to even on the binary value times 100: 0.125 gives 0.12."""
-    return cents(amount) / 100
+    return F.rint(amount * 100) / 100
 
 
 def round_half_up(amount: Column) -> Column:
@@ -46,25 +43,76 @@ def sum_or_zero(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def revenue_cents() -> Column:
-    """Aggregate: the column `cents`, a partial sum of net_revenue that can be added up further."""
-    return F.sum(cents(F.col("net_revenue"))).alias("cents")
+def unit_sum(name: str) -> Column:
+    """Aggregate: the sum of a column of 64-bit counts as a decimal, which cannot overflow."""
+    return F.sum(F.col(name).cast("decimal(19,0)"))
 
 
-def money_sum(amount: Column) -> Column:
-    """Aggregate: the exact sum of amounts that are already whole cents; 0 if there are none."""
-    return sum_or_zero(cents(amount)) / 100
+def as_count(units: Column) -> Column:
+    """A `unit_sum` as a 64-bit count: 0 if there is none, and null if it does not fit."""
+    return F.coalesce(units, F.lit(0)).try_cast("bigint")
+
+
+def subtotal(amount: Column, times: Column | None = None) -> Column:
+    """Aggregate: the sum of `amount`, each taken a whole number of `times`, in a form that can be added up further."""
+    exact = amount.try_cast(SIX_PLACES)
+    if times is not None:
+        amount, exact = amount * times, F.try_multiply(exact, times).try_cast(SIX_PLACES)
+    return _subtotal_of(F.sum(exact), F.sum(_excess(amount, exact)))
+
+
+def revenue_subtotal() -> Column:
+    """Aggregate: the `subtotal` of net_revenue, under that name."""
+    return subtotal(F.col("net_revenue")).alias("subtotal")
+
+
+def add_subtotals(part: Column) -> Column:
+    """Aggregate: the subtotal of subtotals."""
+    return _subtotal_of(F.sum(part["exact"]), F.sum(part["excess"]))
+
 
+def multiple(part: Column, times: Column) -> Column:
+    """A subtotal taken a whole, non-negative number of `times`."""
+    return _subtotal_of(part["exact"] * times, F.when(times > 0, part["excess"]))
 
-def decimal_sum(amount: Column) -> Column:
-    """Aggregate: the sum of unrounded amounts, exact to six places; 0 if there are none.
 
-    A group holding an amount too large for a decimal is summed as doubles instead.
-    """
-    exact = F.when(F.max(F.abs(amount)) < 1e21, F.sum(amount.try_cast(SIX_PLACES)).cast("double"))
-    return F.coalesce(exact, sum_or_zero(amount))
+def subtract_subtotals(left: Column, right: Column) -> Column:
+    """`left - right` as a subtotal."""
+    exact = F.coalesce(left["exact"] - right["exact"], left["exact"], -right["exact"])
+    return _subtotal_of(exact, F.coalesce(left["excess"] - right["excess"], left["excess"], -right["excess"]))
+
+
+def as_amount(total: Column) -> Column:
+    """A subtotal as a double; 0 if nothing went into it."""
+    return F.coalesce(total["excess"], total["exact"].cast("double"), F.lit(0.0))
+
+
+def revenue_total(times: Column | None = None) -> Column:
+    """Aggregate: the amount that the rows' `revenue_subtotal` add up to, each taken once or `times`."""
+    return as_amount(add_subtotals(F.col("subtotal") if times is None else multiple(F.col("subtotal"), times)))
+
+
+def money_sum(amount: Column) -> Column:
+    """Aggregate: the sum of amounts; 0 if there are none."""
+    return as_amount(subtotal(amount))
+
+
+def subtotal_over(amount: Column, window: WindowSpec) -> Column:
+    """The subtotal of the amounts in a window."""
+    exact = amount.try_cast(SIX_PLACES)
+    return _subtotal_of(F.sum(exact).over(window), F.sum(_excess(amount, exact)).over(window))
 
 
 def decimal_difference(left: Column, right: Column) -> Column:
-    """`left - right`, exact to six places, so that 0.3 - 0.1 is 0.2."""
-    return F.coalesce((left.try_cast(SIX_PLACES) - right.try_cast(SIX_PLACES)).cast("double"), left - right)
+    """`left - right` as sums would give it, so that 0.3 - 0.1 is 0.2."""
+    sides = ((amount, amount.try_cast(SIX_PLACES)) for amount in (left, right))
+    difference = subtract_subtotals(*(_subtotal_of(exact, _excess(amount, exact)) for amount, exact in sides))
+    return F.when(left.isNotNull() & right.isNotNull(), as_amount(difference))
+
+
+def _subtotal_of(exact: Column, excess: Column) -> Column:
+    return F.struct(exact.alias("exact"), excess.alias("excess"))
+
+
+def _excess(amount: Column, exact: Column) -> Column:
+    return F.when(exact.isNull() & (amount != 0), amount * math.inf)

@@ -18,6 +18,9 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """A number truncated toward zero, so '2.7' is 2; null if it does not fit 64 bits."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_TEXT) | (text.rlike(_DECIMAL_TEXT) & (value < 2.0**63)), value.try_cast("bigint"))
+    """A number truncated toward zero, so '2.7' is 2; null if it does not fit 64 bits. No digit is lost."""
+    exact = text.try_cast("decimal(38,19)")
+    # The double only screens out exponents that would be slow to spell out.
+    size = F.abs(parse_number(text))
+    unusual = F.when(size < 0.5, 0).when(size < 1e19, exact.try_cast("bigint"))
+    return F.when(text.rlike(_PLAIN_TEXT), F.substring_index(text, ".", 1).try_cast("bigint")).otherwise(unusual)

@@ -29,7 +29,8 @@ SELECT
     ) AS titled,
     CASE upper(cleaned) WHEN 'YES' THEN true WHEN 'NO' THEN false END AS flag,
     number,
-    try_cast(trunc(number) AS BIGINT) AS whole,
+    CASE WHEN regexp_full_match(raw, '[+-]?\d+') THEN try_cast(raw AS BIGINT)
+        ELSE try_cast(trunc(number) AS BIGINT) END AS whole,
     CASE WHEN unpadded THEN coalesce(year_first, try_strptime(year_last, ['%d-%m-%Y', '%d/%m/%Y'])) END AS day_first,
     coalesce(year_first, try_strptime(year_last, ['%m-%d-%Y', '%m/%d/%Y'])) AS month_first
 FROM read

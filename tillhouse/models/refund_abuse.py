@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import UNKNOWN_CUSTOMER
 from tillhouse.functions.dates import calendar_day
-from tillhouse.functions.money import decimal_sum, money_sum, round_half_even
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.money import money_sum, round_half_even
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.merge import greatest_per_key
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_if_large
 
 # What is counted per line, and how a high count is explained to whoever looks into the account.
 _SIGNALS = {
     "returned": "returns many lines",
     "overclaimed": "claims more than was paid",
     "premature": "returns before ordering",
+    "unordered": "returns products that the order did not hold",
 }
 
 
@@ -29,9 +30,11 @@ def score_refund_behaviour(
     """
     facts = materialize(_line_facts(lines, returns, products), "refund-facts")
     paid = F.col("paid")
+    # Every paid line has the same say in the usual share, so that no absurd amount can set it for all.
+    refunded_share = F.when(paid > 0, F.least(F.try_divide("claimed", paid), F.lit(1.0)))
     norms = facts.groupBy("category").agg(
         *(((F.sum(name) + 0.5) / (F.count("*") + 1)).alias(f"usual_{name}") for name in _SIGNALS),
-        F.coalesce(F.try_divide(F.sum("claimed"), F.sum(paid)), F.lit(0.0)).alias("usual_share"),
+        F.coalesce(F.avg(refunded_share), F.lit(0.0)).alias("usual_share"),
     )
     expected_refund = paid * F.col("usual_share")
     usual_refund = F.try_divide(F.sum(paid * expected_refund), F.sum(expected_refund))
@@ -39,11 +42,11 @@ def score_refund_behaviour(
         lookup(facts, materialize(norms, "refund-norms"), "category", "inner")
         .groupBy("customer_id")
         .agg(
-            F.count("*").alias("order_lines"),
+            F.count_if(F.col("unordered") == 0).alias("order_lines"),
             *(F.sum(name).alias(f"{name}_lines") for name in _SIGNALS),
             *(F.sum(f"usual_{name}").alias(f"expected_{name}") for name in _SIGNALS),
             money_sum(paid).alias("paid"),
-            decimal_sum(F.col("claimed")).alias("refunds_claimed"),
+            money_sum(F.col("claimed")).alias("refunds_claimed"),
             F.sum(expected_refund).alias("expected_refunds"),
             F.greatest(usual_refund, F.try_divide(F.sum("claimed"), F.sum("returned")), F.lit(0.01)).alias("unit"),
         )
@@ -72,21 +75,30 @@ def score_refund_behaviour(
 
 
 def _line_facts(lines: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
-    """A return that was delivered in several states counts once, in its latest."""
+    """A row for each line, and for each claim on a product that its order lacks.
+
+    Such a claim goes to the order's customer, or to the latest one if the id was reused. A return that was
+    delivered in several states counts once, in its latest.
+    """
     line = ["order_id", "product_id"]
     latest = greatest_per_key(returns, ["return_id", *line], ["_ingested_at", "refund_amount", "return_date"])
     claims = latest.groupBy(*line).agg(
-        decimal_sum(F.greatest("refund_amount", F.lit(0.0))).alias("claimed"),
+        money_sum(F.greatest("refund_amount", F.lit(0.0))).alias("claimed"),
         F.min(calendar_day("return_date")).alias("returned_on"),
     )
-    paid, claimed = F.greatest("net_revenue", F.lit(0.0)), F.col("claimed")
+    paid, claimed, unordered = F.greatest("net_revenue", F.lit(0.0)), F.col("claimed"), F.col("net_revenue").isNull()
     signals = {
         "returned": claimed.isNotNull(),
-        "overclaimed": claimed > paid + 0.015,
+        "overclaimed": ~unordered & (claimed > paid + 0.015),
         "premature": F.col("returned_on") < calendar_day("order_date"),
+        "unordered": unordered,
     }
-    attributable = lines.where((F.col("customer_id") != UNKNOWN_CUSTOMER) & (F.col("order_id") != "") & (paid < 1e15))
-    facts = attributable.join(claims, line, "left").select(
+    named = lines.where(F.col("order_id") != "").select(*line, "customer_id", "order_date", "net_revenue")
+    named = materialize_if_large(named, "lines")
+    owners = named.groupBy("order_id").agg(F.max(F.struct("order_date", "customer_id")).alias("owner"))
+    strays = lookup(claims.join(named, line, "left_anti"), owners.select("order_id", "owner.*"), "order_id", "inner")
+    everything = union_all([named.join(claims, line, "left"), strays])
+    facts = everything.where(F.col("customer_id") != UNKNOWN_CUSTOMER).select(
         "customer_id",
         "product_id",
         paid.alias("paid"),

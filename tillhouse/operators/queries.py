@@ -81,7 +81,8 @@ def join_customers_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product rows and stock per category; those without a category form a group."""
     by_category = read_cleaned(spark, data_dir, PRODUCTS).groupBy("category")
-    return by_category.agg(F.count("*").alias("product_rows"), F.sum("stock_qty").alias("stock_qty"))
+    stock = money.as_count(money.unit_sum("stock_qty")).alias("stock_qty")
+    return by_category.agg(F.count("*").alias("product_rows"), stock)
 
 
 def group_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approved refunds of each returned product; 0 if none was approved."""
-    approved = money.decimal_sum(F.when(F.col("status") == "approved", F.col("refund_amount")))
+    approved = money.money_sum(F.when(F.col("status") == "approved", F.col("refund_amount")))
     return read_cleaned(spark, data_dir, RETURNS).groupBy("product_id").agg(approved.alias("approved_refunds"))
 
 

@@ -9,33 +9,35 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_day
 from tillhouse.functions.money import (
+    add_subtotals,
+    as_amount,
+    as_count,
     average_amount,
-    decimal_sum,
     money_sum,
-    revenue_cents,
+    multiple,
+    revenue_subtotal,
+    revenue_total,
     round_half_even,
-    sum_or_zero,
+    unit_sum,
 )
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reach import count_reachable
-
-
-def daily_line_totals() -> list[Column]:
-    """The aggregates of the daily KPI that simply add up over order lines."""
-    revenue, status = F.col("net_revenue"), F.col("status")
-    return [
-        money_sum(revenue).alias("gross_revenue"),
-        money_sum(F.when(status == "completed", revenue)).alias("completed_revenue"),
-        F.count_if(status == "cancelled").alias("cancelled_orders"),
-    ]
+from tillhouse.storage.scratch import materialize_if_large
 
 
 def daily_revenue(orders: DataFrame, *extra_aggregates: Column) -> DataFrame:
     """Per day with dated orders: distinct orders, revenue, completed revenue and cancelled lines."""
+    revenue, status = F.col("net_revenue"), F.col("status")
     return (
         orders.where(F.col("order_date").isNotNull())
         .groupBy(calendar_day("order_date").alias("order_date"))
-        .agg(F.count_distinct("order_id").alias("total_orders"), *daily_line_totals(), *extra_aggregates)
+        .agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            money_sum(revenue).alias("gross_revenue"),
+            money_sum(F.when(status == "completed", revenue)).alias("completed_revenue"),
+            F.count_if(status == "cancelled").alias("cancelled_orders"),
+            *extra_aggregates,
+        )
     )
 
 
@@ -48,16 +50,14 @@ def product_sales(products: DataFrame, orders: DataFrame) -> DataFrame:
     described = ["product_id", "product_name", "category", "margin_pct", "stock_qty"]
     versions = products.groupBy(*described).agg(F.count("*").alias("listings"))
     sales = orders.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("quantity").alias("units"),
-        revenue_cents(),
+        F.count_distinct("order_id").alias("orders"), unit_sum("quantity").alias("units"), revenue_subtotal()
     )
-    zero, listings = F.lit(0), F.col("listings")
+    listings = F.col("listings")
     return lookup(versions, sales, "product_id").select(
         *described,
-        F.coalesce("orders", zero).alias("times_ordered"),
-        (F.coalesce("units", zero) * listings).alias("units_sold"),
-        (F.coalesce("cents", zero) * listings / 100).alias("total_revenue"),
+        F.coalesce("orders", F.lit(0)).alias("times_ordered"),
+        as_count(F.col("units") * listings).alias("units_sold"),
+        as_amount(multiple(F.col("subtotal"), listings)).alias("total_revenue"),
     )
 
 
@@ -103,10 +103,12 @@ def city_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
     A customer's lines count once for every row that lists the customer in the city.
     """
     listed, listings = city_listings(customers), F.col("listings")
-    spend = orders.groupBy("customer_id").agg(
-        F.count("*").alias("lines"), revenue_cents()
+    purchases = orders.groupBy("customer_id", "order_id").agg(F.count("*").alias("lines"), revenue_subtotal())
+    purchases = materialize_if_large(purchases, "purchases")
+    spend = purchases.groupBy("customer_id").agg(
+        F.sum("lines").alias("lines"), add_subtotals(F.col("subtotal")).alias("subtotal")
     )
-    revenue = sum_or_zero(F.col("cents") * listings) / 100
+    revenue = revenue_total(listings)
     totals = (
         listed.join(spend, "customer_id", "left")
         .groupBy("city")
@@ -117,7 +119,7 @@ def city_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
         )
     )
     order_counts = count_reachable(
-        listed.drop("listings"), orders.select("customer_id", "order_id"), "city", "customer_id", "order_id"
+        listed.drop("listings"), purchases.select("customer_id", "order_id"), "city", "customer_id", "order_id"
     )
     total_orders = F.coalesce("reached", F.lit(0)).alias("total_orders")
     return totals.join(order_counts, "city", "left").select(
@@ -127,7 +129,7 @@ def city_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def refunds_by_reason(returns: DataFrame) -> DataFrame:
     """Per known reason and status: the number of returns and their total and mean refund."""
-    refunded, count = decimal_sum(F.col("refund_amount")), F.count("*")
+    refunded, count = money_sum(F.col("refund_amount")), F.count("*")
     return (
         returns.dropna(subset=["reason", "status"])
         .groupBy("reason", F.col("status").alias("return_status"))

@@ -1,14 +1,14 @@
 """Checks within and between the cleaned tables, which cleaning itself does not enforce."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.functions.dates import calendar_day
-from tillhouse.functions.money import decimal_difference, decimal_sum, money_sum, revenue_cents, sum_or_zero
+from tillhouse.functions.money import decimal_difference, money_sum, revenue_subtotal, revenue_total, sum_or_zero
 from tillhouse.operators.cleaning import Entity
 from tillhouse.operators.joins import enrich, union_all
 from tillhouse.plans import gold
@@ -22,14 +22,13 @@ class Link(NamedTuple):
     key: str
     parent: Entity
     amount: str
-    total: Callable[[Column], Column]
 
 
 LINKS = (
-    Link(ORDERS, "customer_id", CUSTOMERS, "net_revenue", money_sum),
-    Link(ORDERS, "product_id", PRODUCTS, "net_revenue", money_sum),
-    Link(RETURNS, "product_id", PRODUCTS, "refund_amount", decimal_sum),
-    Link(RETURNS, "order_id", ORDERS, "refund_amount", decimal_sum),
+    Link(ORDERS, "customer_id", CUSTOMERS, "net_revenue"),
+    Link(ORDERS, "product_id", PRODUCTS, "net_revenue"),
+    Link(RETURNS, "product_id", PRODUCTS, "refund_amount"),
+    Link(RETURNS, "order_id", ORDERS, "refund_amount"),
 )
 
 
@@ -52,7 +51,7 @@ def orphans(cleaned: Mapping[Entity, DataFrame], links: Sequence[Link] = LINKS)
             cleaned[link.child]
             .where(F.col(link.key).isNotNull())
             .groupBy(link.key)
-            .agg(F.count("*").alias("row_count"), link.total(F.col(link.amount)).alias("amount"))
+            .agg(F.count("*").alias("row_count"), money_sum(F.col(link.amount)).alias("amount"))
         )
         # Spark would move an anti join below the aggregation, where a hot id still has all its rows.
         known = cleaned[link.parent].groupBy(link.key).agg(F.count("*").alias("parent_rows"))
@@ -86,7 +85,7 @@ def reconcile_revenue(warehouse: Warehouse, orders: DataFrame, products: DataFra
     An order line enters a table once for every product or customer row it joins to, so it is left out
     if there is none and counted again if there are several.
     """
-    sums = (F.count("*").alias("lines"), revenue_cents())
+    sums = (F.count("*").alias("lines"), revenue_subtotal())
     by_day = orders.groupBy(F.col("order_date").isNotNull().cast("bigint").alias("dated")).agg(*sums)
     product_rows = products.groupBy("product_id").agg(F.count("*").alias("listed"))
     customer_rows = customers.groupBy("customer_id").agg(F.count("*").alias("listed"), F.count("city").alias("located"))
@@ -97,7 +96,7 @@ def reconcile_revenue(warehouse: Warehouse, orders: DataFrame, products: DataFra
         times = F.create_map(
             *(part for kpi, name in times_by_table.items() for part in (F.lit(kpi.table), F.col(name)))
         )
-        return groups.select("lines", "cents", F.explode(times).alias("table_name", "times")).fillna({"times": 0})
+        return groups.select("lines", "subtotal", F.explode(times).alias("table_name", "times")).fillna({"times": 0})
 
     parts = [
         entering(by_day, {gold.DAILY_REVENUE: "dated"}),
@@ -105,15 +104,15 @@ def reconcile_revenue(warehouse: Warehouse, orders: DataFrame, products: DataFra
         entering(by_customer, {gold.CUSTOMER_VALUE: "listed", gold.CITY_REVENUE: "located"}),
         gold.control_totals(warehouse, gold.REVENUE_KPIS),
     ]
-    amount, times = F.col("cents"), F.col("times")
+    times = F.col("times")
     return (
         union_all(parts)
         .groupBy("table_name")
         .agg(
-            (sum_or_zero(amount) / 100).alias("silver_total"),
+            revenue_total().alias("silver_total"),
             F.max("amount_total").alias("gold_total"),
-            (sum_or_zero(F.when(times == 0, amount)) / 100).alias("left_out"),
+            revenue_total((times == 0).cast("int")).alias("left_out"),
             sum_or_zero(F.when(times == 0, F.col("lines"))).alias("rows_left_out"),
-            (sum_or_zero(F.when(times > 1, (times - 1) * amount)) / 100).alias("counted_again"),
+            revenue_total(F.greatest(times - 1, F.lit(0))).alias("counted_again"),
         )
     )

@@ -4,20 +4,16 @@ None of them uses a watermark: lines arrive months late and a few are dated deca
 would drop rows that must count. Results do not depend on batching or arrival order.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ORDERS, UNKNOWN_CUSTOMER
 from tillhouse.functions.dates import calendar_day
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import add_subtotals, as_amount, subtotal
 from tillhouse.operators.accounting import CountedRows
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.merge import merge_into
-from tillhouse.plans.kpis import buyer_totals, daily_line_totals
+from tillhouse.plans.kpis import buyer_totals
 from tillhouse.plans.run import Run
 from tillhouse.quality.quarantine import quarantine_table
 from tillhouse.storage.warehouse import Batch
@@ -45,27 +41,28 @@ def clean_orders(sink: Sink, raw: DataFrame) -> StreamingQuery:
 
 
 def drop_resent_orders(sink: Sink, raw: DataFrame) -> StreamingQuery:
-    """Append each distinct raw line once, however far apart its copies arrive.
-
-    `dropDuplicates` would send all copies of a line to one task. An aggregate merges them before the
-    shuffle, and a line is new exactly if the first and the last batch that held it are the same.
-    """
-    seen = (
-        raw.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*ORDERS.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    new = seen.where("is_new").drop("is_new")
+    """Append each distinct raw line once, however far apart its copies arrive."""
+    new = _first_sightings(raw.select(*ORDERS.columns))
     return sink.start(new, DISTINCT_TABLE, lambda rows, batch: sink.append(DISTINCT_TABLE, rows, batch), "update")
 
 
 def track_daily_revenue(sink: Sink, raw: DataFrame) -> StreamingQuery:
-    """Keep the daily KPI table current. The state remembers each day's order ids, so that each counts once."""
+    """Keep the daily KPI table current by adding each batch to it. The state remembers each day's order ids."""
+    revenue, status = F.col("net_revenue"), F.col("status")
+
+    def store(events: DataFrame, batch: Batch) -> None:
+        added = events.groupBy("order_date").agg(
+            F.count("order_id").alias("total_orders"),
+            subtotal(revenue).alias("gross_revenue"),
+            subtotal(F.when(status == "completed", revenue)).alias("completed_revenue"),
+            F.count_if(status == "cancelled").alias("cancelled_orders"),
+        )
+        _add_to_totals(sink, DAILY_TABLE, added, ["order_date"], ["gross_revenue", "completed_revenue"], batch)
+
     dated = ORDERS.clean(raw).withColumn("order_date", calendar_day("order_date")).dropna(subset=["order_date"])
-    first_sightings = _thin_out_copies(dated.select("order_date", "order_id")).dropDuplicates()
-    events = union_all([first_sightings, dated.select("order_date", "status", "net_revenue")])
-    daily = events.groupBy("order_date").agg(F.count("order_id").alias("total_orders"), *daily_line_totals())
-    return sink.keep_current(daily, DAILY_TABLE, ["order_date"])
+    new_orders = _first_sightings(dated.select("order_date", "order_id"))
+    events = union_all([new_orders, dated.select("order_date", status, revenue)])
+    return sink.start(events, DAILY_TABLE, store, "update")
 
 
 def track_city_revenue(sink: Sink, raw: DataFrame, customers: DataFrame) -> StreamingQuery:
@@ -76,17 +73,12 @@ def track_city_revenue(sink: Sink, raw: DataFrame, customers: DataFrame) -> Stre
     """
     keys, cities = ["city", "week_start"], customers.select("customer_id", "city").dropna()
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.sum("order_rows").alias("order_rows"), money_sum(F.col("revenue")).alias("revenue")
-        )
-
     def store(lines: DataFrame, batch: Batch) -> None:
         weekly = lines.groupBy("customer_id", "week_start").agg(
-            F.count("*").alias("order_rows"), money_sum(F.col("net_revenue")).alias("revenue")
+            F.count("*").alias("order_rows"), subtotal(F.col("net_revenue")).alias("revenue")
         )
         located = weekly.join(cities, "customer_id").drop("customer_id")
-        merge_into(sink.warehouse, CITY_TABLE, located, keys, add_up, batch)
+        _add_to_totals(sink, CITY_TABLE, located, keys, ["revenue"], batch)
 
     week_start = F.trunc(calendar_day("order_date"), "week").alias("week_start")
     dated = ORDERS.clean(raw).select("customer_id", week_start, "net_revenue").dropna(subset=["week_start"])
@@ -118,11 +110,30 @@ def track_feed_quality(sink: Sink, raw: DataFrame) -> StreamingQuery:
     return sink.keep_current(by_first_day, QUALITY_TABLE, ["window_start"])
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch. A streaming `dropDuplicates` shuffles every copy to one task."""
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """In update mode, each distinct row in the first batch that holds it.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregate merges them before the
+    shuffle, and a row is new exactly if the first and the last batch that held it are the same.
+    """
+    seen = (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
+    return seen.where("is_new").drop("is_new")
+
+
+def _add_to_totals(sink: Sink, table: str, added: DataFrame, keys: list[str], money: list[str], batch: Batch) -> None:
+    """Add counts and the subtotals `money` to a table, which keeps each amount's exact subtotal as metadata."""
+    exact = {name: f"_{name}" for name in money}
+    figures, shown = added.drop(*keys).columns, {name: as_amount(F.col(exact[name])) for name in money}
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*keys).agg(
+            *(F.sum(name).alias(name) for name in figures if name not in money),
+            *(add_subtotals(F.col(name)).alias(name) for name in exact.values()),
+        )
+        return totals.withColumns(shown).select(*keys, *figures, *exact.values())
 
-    return rows.mapInArrow(distinct, rows.schema)
+    sink.merge(table, added.withColumnsRenamed(exact).withColumns(shown), keys, add_up, batch)

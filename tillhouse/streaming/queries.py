@@ -64,7 +64,7 @@ def stream_returns_matched(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(returns.match_returns, sink), *(read_declared(spark, data_dir, entity) for entity in (RETURNS, ORDERS))
     )
     returns.report_unmatched(sink.warehouse)
-    return sink.warehouse.read(returns.MATCHES_TABLE)
+    return drop_metadata(sink.warehouse.read(returns.MATCHES_TABLE))
 
 
 def _after_replay(

@@ -1,25 +1,29 @@
 """Matching a stream of returns to a stream of order lines.
 
 Spark's own stream-stream join either drops rows behind a watermark or keeps every row in its state.
-Here both sides are appended to tables, and each batch is joined only to the span of load times that
-it can match. No row is dropped, whichever stream runs ahead.
+Here both sides are appended to a table that is partitioned by load month, and each batch reads only the
+months that it can match. No row is dropped, whichever stream runs ahead.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ORDERS, RETURNS
-from tillhouse.functions.dates import timestamp_literal
+from tillhouse.functions.dates import calendar_day, calendar_month, timestamp_literal
 from tillhouse.operators.joins import lookup, match_all, union_all
 from tillhouse.operators.merge import table_changes
+from tillhouse.storage.scratch import materialized
 from tillhouse.storage.warehouse import Batch, Warehouse
 from tillhouse.streaming.sinks import Sink
 
 ARRIVALS_TABLE = "silver.returns_and_orders"
 MATCHES_TABLE = "gold.matched_returns"
+# The load days of the returns that may still have to be reported as unmatched.
+OPEN_DAYS_TABLE = "audit.open_return_days"
 
 # A return matches if it was loaded at most this long before, or after, its order line.
 EARLIEST, LATEST = timedelta(days=7), timedelta(days=60)
@@ -29,14 +33,33 @@ _RETURN_COLUMNS = ["return_id", *_LINE, "refund_amount", "return_loaded_at"]
 _ORDER_COLUMNS = ["customer_id", "net_revenue", "order_loaded_at"]
 
 
-def match_returns(sink: Sink, raw_returns: DataFrame, raw_orders: DataFrame) -> StreamingQuery:
-    """Append each pair of a return and a matching order line as soon as both have arrived."""
+def match_returns(
+    sink: Sink, raw_returns: DataFrame, raw_orders: DataFrame, order_delay: timedelta | None = None
+) -> StreamingQuery:
+    """Append each pair of a return and a matching order line as soon as both have arrived.
+
+    If order lines are known to arrive at most `order_delay` behind later loaded ones, each batch also reports
+    the returns that have thereby run out of time.
+    """
     returns = RETURNS.clean(raw_returns, keep=["_ingested_at"]).withColumnRenamed("_ingested_at", "return_loaded_at")
     orders = ORDERS.clean(raw_orders, keep=["_ingested_at"]).withColumnRenamed("_ingested_at", "order_loaded_at")
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        sink.warehouse.append(ARRIVALS_TABLE, rows.withColumn("_batch", F.lit(batch.number)), batch, ["_batch"])
-        sink.warehouse.append(MATCHES_TABLE, _new_pairs(sink.warehouse.read(ARRIVALS_TABLE), batch.number), batch)
+        warehouse, times = sink.warehouse, ("return_loaded_at", "order_loaded_at")
+        marks = {"_batch": F.lit(batch.number), "_month": F.coalesce(*map(calendar_month, times))}
+        with materialized(rows.withColumns(marks), "arrivals") as new:
+            days = (F.collect_set(calendar_day(name)) for name in times)
+            return_days, order_days, newest_order = new.agg(*days, F.max("order_loaded_at")).first()
+            warehouse.append(ARRIVALS_TABLE, new.hint("rebalance", "_month"), batch, ["_month"])
+            opened = _returns(new).select(calendar_day("return_loaded_at").alias("day")).distinct()
+            warehouse.append(OPEN_DAYS_TABLE, opened, batch)
+            # This batch's returns meet all order lines so far, and its order lines meet the earlier returns.
+            lines = _around(warehouse, ARRIVALS_TABLE, return_days, LATEST, EARLIEST)
+            waiting = _around(warehouse, ARRIVALS_TABLE, order_days, EARLIEST, LATEST)
+            pairs = union_all([_pairs(new, lines), _pairs(waiting.where(F.col("_batch") < batch.number), new)])
+            _add_results(warehouse, pairs, batch)
+        if order_delay is not None and newest_order is not None:
+            report_unmatched(warehouse, newest_order - order_delay - timedelta.resolution)
 
     both = union_all([returns.select(*_RETURN_COLUMNS), orders.select(*_LINE, *_ORDER_COLUMNS)])
     return sink.start(both, MATCHES_TABLE, store)
@@ -48,13 +71,29 @@ def report_unmatched(warehouse: Warehouse, orders_complete_until: datetime | Non
     Call it between runs of `match_returns`, as often as wanted, with the load time up to which all order
     lines are known to have been delivered. Without one, the order feed is taken to have ended.
     """
-    results, returns = warehouse.read(MATCHES_TABLE), _returns(warehouse.read(ARRIVALS_TABLE))
-    if orders_complete_until is not None:
-        returns = returns.where(F.col("return_loaded_at") <= timestamp_literal(orders_complete_until - EARLIEST))
+    open_days = warehouse.read(OPEN_DAYS_TABLE).distinct()
+    deadline = datetime.max if orders_complete_until is None else orders_complete_until - EARLIEST
+    due = [row.day for row in open_days.where(F.col("day") <= deadline.date()).collect()]
+    results, returns = _around(warehouse, MATCHES_TABLE, due), _returns(_around(warehouse, ARRIVALS_TABLE, due))
+    returns = returns.where(F.col("return_loaded_at") <= timestamp_literal(deadline))
     is_pair, decisive = F.col("order_loaded_at").isNotNull(), [*_LINE, "return_loaded_at"]
     unmatched = lookup(returns, results.where(is_pair).select(*decisive).distinct(), decisive, "left_anti")
     changes = table_changes(results.where(~is_pair).select(*_RETURN_COLUMNS), unmatched)
-    warehouse.append(MATCHES_TABLE, changes.where(F.col("change_type") == "insert").drop("change_type"))
+    _add_results(warehouse, changes.where(F.col("change_type") == "insert").drop("change_type"))
+    warehouse.replace(OPEN_DAYS_TABLE, open_days.where(F.col("day") >= deadline.date()))
+
+
+def _add_results(warehouse: Warehouse, rows: DataFrame, batch: Batch | None = None) -> None:
+    by_month = rows.withColumn("_month", calendar_month("return_loaded_at")).hint("rebalance", "_month")
+    warehouse.append(MATCHES_TABLE, by_month, batch, ["_month"])
+
+
+def _around(
+    warehouse: Warehouse, table: str, days: Iterable[date], back: timedelta = timedelta(), on: timedelta = timedelta()
+) -> DataFrame:
+    """A table's rows of the months that reach from `back` before any of the days to `on` after it."""
+    months = {(day + timedelta(shift)).replace(day=1) for day in days for shift in range(-back.days, on.days + 1)}
+    return warehouse.read_partitions(table, "_month", months)
 
 
 def _returns(arrivals: DataFrame) -> DataFrame:
@@ -65,21 +104,7 @@ def _orders(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(F.col("order_loaded_at").isNotNull()).select(*_LINE, *_ORDER_COLUMNS)
 
 
-def _new_pairs(arrivals: DataFrame, number: int) -> DataFrame:
-    """This batch's returns with all order lines so far, and earlier returns with this batch's order lines."""
-    returned, ordered, batch = F.col("return_loaded_at"), F.col("order_loaded_at"), F.col("_batch")
-    new = arrivals.where(batch == number)
-    spans = new.agg(
-        F.struct(F.min(returned) - LATEST, F.max(returned) + EARLIEST).alias("orders"),
-        F.struct(F.min(ordered) - EARLIEST, F.max(ordered) + LATEST).alias("returns"),
-    ).first()
-    sides = (
-        (new, arrivals.where((batch <= number) & _within(ordered, *spans.orders))),
-        (arrivals.where((batch < number) & _within(returned, *spans.returns)), new),
-    )
-    pairs = union_all([match_all(_returns(returns), _orders(orders), _LINE) for returns, orders in sides])
+def _pairs(returns: DataFrame, orders: DataFrame) -> DataFrame:
+    returned, ordered = F.col("return_loaded_at"), F.col("order_loaded_at")
+    pairs = match_all(_returns(returns), _orders(orders), _LINE)
     return pairs.where(returned.between(ordered - EARLIEST, ordered + LATEST)).select(*_RETURN_COLUMNS, *_ORDER_COLUMNS)
-
-
-def _within(moment: Column, first: datetime | None, last: datetime | None) -> Column:
-    return F.lit(False) if first is None else moment.between(timestamp_literal(first), timestamp_literal(last))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.merge import overwrite_keys
+from tillhouse.operators.merge import merge_into, overwrite_keys
 from tillhouse.session import default_settings
 from tillhouse.storage.warehouse import Batch, Warehouse
 
@@ -64,6 +64,13 @@ class Sink:
         if not self._is_replay(table, rows, batch):
             self.warehouse.append(table, rows, batch)
 
+    def merge(
+        self, table: str, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame], batch: Batch
+    ) -> None:
+        """As `append`, through `merge_into`."""
+        if not self._is_replay(table, rows, batch):
+            merge_into(self.warehouse, table, rows, keys, resolve, batch)
+
     def _is_replay(self, table: str, rows: DataFrame, batch: Batch) -> bool:
         """A replayed batch must still run, or Spark would not bring its state and row counts up to date."""
         replayed = self.warehouse.has_batch(table, batch)
