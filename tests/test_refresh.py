@@ -12,6 +12,7 @@ from tillhouse.__main__ import main
 from tillhouse.datasets import scratch_warehouse
 from tillhouse.plans.audit import LOG_TABLE, PROBLEMS_TABLE
 from tillhouse.plans.bronze import FILES_TABLE
+from tillhouse.plans.cross_store import run_sql
 from tillhouse.plans.gold import GOLD_STAMP, KPIS
 from tillhouse.plans.refresh import refresh, table_status
 from tillhouse.plans.run import IncompleteRunError, Run
@@ -193,13 +194,32 @@ def test_an_empty_landing_folder_only_warns(warehouse, tmp_path, caplog):
     assert "no supported file" in caplog.text
 
 
-def test_semi_structured_tables_can_live_in_a_database(spark, warehouse, landing):
-    database = JdbcStore.from_settings(spark, or_in_memory=True)
-    run = Run(warehouse, semi_structured=database)
+@pytest.mark.parametrize("kind", ["database", "warehouse"])
+def test_semi_structured_tables_can_live_in_a_second_store_and_answer_sql_there(spark, warehouse, landing, kind):
+    if kind == "database":
+        second = JdbcStore.from_settings(spark, or_in_memory=True)
+    else:
+        second = Warehouse(spark, f"{warehouse.root}-second", "second", warehouse.sql_prefix)
+    run = Run(warehouse, semi_structured=second)
+    refresh(run, landing, documents=True)
+    run.check()
+    assert_gold_is_right(warehouse)
+    assert second.exists("silver.customers") and not warehouse.exists("silver.customers")
+    statement = """
+        SELECT o.raw_data:channel::string, c.raw_data:tier::string FROM {0}bronze.orders o JOIN {0}bronze.customers c
+        ON o.raw_data:customer_id::string = c.raw_data:customer_id::string WHERE c.city = 'bergen'
+    """
+    assert_same_rows(run_sql(run, statement.format(warehouse.sql_prefix)), [("web", "PLUS")] * 3)
+
+
+def test_oddly_named_files_are_loaded_and_reported(warehouse, landing, tmp_path):
+    names = ["monday/_stock.csv", "_late/orders.csv", "monday/stock 12:30.csv"]
+    land(tmp_path, dict.fromkeys(names, "order_id\n1"))
+    run = Run(warehouse)
     refresh(run, landing)
     run.check()
     assert_gold_is_right(warehouse)
-    assert database.exists("silver.customers") and not warehouse.exists("silver.customers")
+    assert {(name, 1) for name in names} < set(rows_of(warehouse.read(FILES_TABLE).select("file_path", "rows_loaded")))
 
 
 def test_command_line(spark, landing, tmp_path_factory, capsys, set_conf):

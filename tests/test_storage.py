@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import PowerCut, stop_before_commit
+from tillhouse.storage.folders import Folder
 from tillhouse.storage.jdbc import JdbcStore
-from tillhouse.storage.scratch import materialized, scratch_path
+from tillhouse.storage.scratch import materialized, scratch_path, superseding
 from tillhouse.storage.warehouse import Batch, MissingTableError, Warehouse
 
 
@@ -74,9 +75,10 @@ def test_database_round_trip(spark):
         datetime(2024, 10, 6, 2, 30),
         datetime(2024, 11, 3, 1, 30),
         datetime(2024, 11, 3, 5, 30),
+        datetime(2024, 3, 10, 2, 30, 0, 123456),
         datetime(1970, 1, 1),
     ]
-    texts = ["", " padded ", "Жカ😀", "long " * 20_000]
+    texts = ["", " padded ", "Жカ😀", "it's", "long " * 20_000]
     rows = [(text, moment, 0.1, True) for text, moment in zip(texts, moments, strict=True)] * 2 + [(None,) * 4]
     database = JdbcStore.from_settings(spark, or_in_memory=True)
     with pytest.raises(MissingTableError):
@@ -91,6 +93,29 @@ def test_the_database_holds_the_wall_time(spark):
     JdbcStore(spark, url).replace("gold.t", frame(spark, "moment timestamp_ntz", [(datetime(2024, 7, 1, 12),)]))
     shown = spark.read.jdbc(url, '(SELECT CAST("moment" AS VARCHAR(30)) AS shown FROM gold.t) AS t').first()[0]
     assert shown.startswith("2024-07-01 12:00:00")
+    assert spark.read.jdbc(url, "gold.t").dtypes == [("moment", "timestamp")]
+
+
+def test_an_answer_about_a_foreign_table_is_read_in_parts(spark):
+    url = "jdbc:derby:memory:foreign;create=true"
+    rows = [(f"o{number % 700}" if number % 50 else None, number % 3) for number in range(3000)] + [("it's", 1)]
+    frame(spark, "name string, amount int", rows).write.jdbc(url, "things")
+    answer = JdbcStore(spark, url, connections=4).query('SELECT "name" FROM things WHERE "amount" > 0')
+    assert_same_rows(answer, [(name,) for name, amount in rows if amount])
+    sizes = [size for _, size in answer.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+
+
+def test_many_small_appends_stay_a_few_folders_and_never_list_versions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.warehouse._MERGED_AT_ONCE", 3)
+    with patch.object(Folder, "names", side_effect=AssertionError):
+        for number in range(10):
+            rows = frame(spark, "v int, p int", [(number, number % 2)])
+            warehouse.append("audit.t", rows, Batch("feed", number), ["p"])
+    reopened = Warehouse(spark, warehouse.root)
+    assert_same_rows(reopened.read("audit.t"), [(number, number % 2) for number in range(10)])
+    assert len(reopened.read("audit.t").inputFiles()) == 3 and reopened.has_batch("audit.t", Batch("feed", 9))
+    assert len(reopened.read_partitions("audit.t", "p", [0]).inputFiles()) == 1
 
 
 def test_rows_inserted_twice_never_reach_the_published_table(spark):
@@ -122,3 +147,10 @@ def test_temporary_results_lie_in_the_checkpoint_folder_and_are_removed(spark):
         folder = Path(numbers.inputFiles()[0].removeprefix("file://")).parent
         assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not folder.exists() and folder.parent.exists()
+
+
+def test_a_loop_keeps_only_its_latest_result(spark):
+    store = superseding("numbers")
+    first = store(spark.range(3))
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    assert store(first.where("id > 0")).count() == 2 and not folder.exists()

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.catalog import all_queries
+from tillhouse.plans.cross_store import run_sql
 from tillhouse.plans.gold import KPIS
 from tillhouse.plans.refresh import LAYERS, refresh
 from tillhouse.plans.run import Run
@@ -44,9 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     argument([_refresh, _watch], "landing", help="the folder with one subfolder per delivery")
     argument([_refresh, _watch, _sql, _publish], "warehouse", help="the warehouse's root folder")
     argument([_refresh, _watch], "--flat", action="store_true", help="the files lie directly in the landing folder")
+    argument([_refresh, _watch], "--skip-uploads", action="store_true", help="pass over names that start with _ or .")
     argument([_refresh], "--through", choices=LAYERS, default="gold", help="the last layer to build")
     argument([_refresh], "--resume", action="store_true", help="keep what the previous run finished")
-    argument([_refresh], "--second-store", help="keep semi-structured tables in this folder, or in 'database'")
+    argument([_refresh], "--documents", action="store_true", help="give CSV and workbook records a raw_data too")
+    argument([_refresh, _sql], "--second-store", help="semi-structured tables lie in this folder, or in 'database'")
     argument([_watch], "--interval", help="keep running, with a batch this often, such as '5 minutes'")
     argument([_sql], "statement", help="SQL on tables named layer.name")
     argument([_query], "name", choices=all_queries(), metavar="name", help="one of those that 'list' shows")
@@ -57,13 +60,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(options: argparse.Namespace) -> int:
     """Rebuild the bronze, silver and gold tables from all landing files."""
-    spark = build_session()
-    if options.second_store == "database":
-        second_store = JdbcStore.from_settings(spark)
-    else:
-        second_store = options.second_store and Warehouse(spark, options.second_store, "second")
-    run = Run(Warehouse(spark, options.warehouse), second_store)
-    report = refresh(run, _landing(options), options.through, options.resume)
+    run = _run(options)
+    report = refresh(run, _landing(options), options.through, options.resume, options.documents)
     this_run = report.audit.where(report.audit["run_id"] == run.run_id)
     this_run.select("layer", "table_name", "rows_in", "rows_out", "bad_rows").show(len(run.outcomes), truncate=False)
     report.previews.show(truncate=False)
@@ -77,10 +75,8 @@ def _watch(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Query a warehouse's tables."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    warehouse.expose_all()
-    _deliver(warehouse.spark.sql(options.statement), options.output)
+    """Query the tables of a warehouse and of its second store."""
+    _deliver(run_sql(_run(options), options.statement), options.output)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -102,8 +98,17 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:30}{query.__doc__}")
 
 
+def _run(options: argparse.Namespace) -> Run:
+    spark = build_session()
+    if options.second_store == "database":
+        second_store = JdbcStore.from_settings(spark)
+    else:
+        second_store = options.second_store and Warehouse(spark, options.second_store, "second")
+    return Run(Warehouse(spark, options.warehouse), second_store)
+
+
 def _landing(options: argparse.Namespace) -> LandingFolder:
-    return LandingFolder(options.landing, depth=0 if options.flat else 1)
+    return LandingFolder(options.landing, depth=0 if options.flat else 1, skip_uploads=options.skip_uploads)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

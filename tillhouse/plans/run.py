@@ -96,6 +96,12 @@ class Run:
         if self.problems:
             raise IncompleteRunError("; ".join(f"{table}: {problem}" for table, problem in self.problems.items()))
 
+    def expose_all(self) -> None:
+        """Bring the catalog views of the tables of all its warehouses up to date."""
+        for store in dict.fromkeys(self.stores.values()):
+            if isinstance(store, Warehouse):
+                store.expose_all()
+
     def stamped(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the processing time, the same in every row."""
         return rows.withColumn(name, timestamp_literal(self.clock()))

@@ -1,45 +1,70 @@
 """Tables in a relational database, for reporting tools that cannot read Parquet."""
 
+import re
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType, VariantType
+from pyspark.sql.types import NumericType, StringType, StructType, TimestampNTZType, TimestampType, VariantType
 
-from tillhouse.functions.names import column
+from tillhouse.functions.documents import document_text, wrap_oversize_numbers
+from tillhouse.functions.names import DOCUMENT_COLUMN, column
 from tillhouse.storage.scratch import materialized
 from tillhouse.storage.warehouse import MissingTableError, identifier
 
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 
-# Each row carries a small number, so that the table can be read back over several connections.
-_SLICE = "_slice"
+_AS_TEXT = "RTRIM(CAST({} AS CHAR(40)))"
 _WRITE_ATTEMPTS = 3
-
-_RENAME = {
-    "derby": "RENAME TABLE {schema}.{old} TO {new}",
-    "sqlserver": "EXEC sp_rename '{schema}.{old}', '{new}'",
-    "mysql": "RENAME TABLE {schema}.{old} TO {schema}.{new}",
+# An answer is cut into parts at the quantiles of about so many of its rows.
+_SAMPLED_ROWS = 1000
+
+
+class _Dialect(NamedTuple):
+    """The few pieces of SQL that databases spell differently."""
+
+    rename: str = "ALTER TABLE {schema}.{old} RENAME TO {new}"
+    random: str = "RANDOM()"
+    to_timestamp: str = "CAST({} AS TIMESTAMP)"
+    from_timestamp: str = _AS_TEXT
+    quote: str = '"'
+
+
+_DIALECTS = {
+    # Derby's casts pass through its JVM's zone, which these functions do not.
+    "derby": _Dialect(
+        "RENAME TABLE {schema}.{old} TO {new}",
+        to_timestamp=f"TIMESTAMP({_AS_TEXT})",
+        from_timestamp="SUBSTR(CHAR({0}), 1, 11) || RTRIM(CHAR(HOUR({0}))) || ':' || RTRIM(CHAR(MINUTE({0}))) "
+        "|| SUBSTR(CHAR({0}), 17)",
+    ),
+    "sqlserver": _Dialect(
+        "EXEC sp_rename '{schema}.{old}', '{new}'", "RAND(CHECKSUM(NEWID()))", "CAST({} AS DATETIME2)"
+    ),
+    "mysql": _Dialect("RENAME TABLE {schema}.{old} TO {schema}.{new}", "RAND()", "CAST({} AS DATETIME(6))", quote="`"),
 }
-_STANDARD_RENAME = "ALTER TABLE {schema}.{old} RENAME TO {new}"
 
 
 class JdbcStore:
     """Replaces and reads `layer.name` tables through JDBC, over at most `connections` at a time.
 
     `options` go to Spark's JDBC source and to the connection: user, password, batchsize and so on.
-    Timestamps keep their wall time whatever the zones. Only the hour that daylight saving skips in the
-    JVM's own zone cannot pass through JDBC, so run JVMs in UTC.
+    JDBC would pass timestamps through the JVM's zone, so they travel as text and the database converts them.
+    Documents are stored as JSON text, and `raw_data` is read back as a document.
     """
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8):
         self.spark = spark
         self.name = url.split(":")[1]
         self._url = url
+        self._dialect = _DIALECTS.get(self.name, _Dialect())
         self._options = {"batchsize": "10000", "fetchsize": "10000", **(options or {})}
+        # Derby cannot compare the type that Spark stores text in.
+        self._options.setdefault("pushDownPredicate", str(self.name != "derby").lower())
         self._connections = connections
         self._lock = threading.Lock()
 
@@ -73,62 +98,101 @@ class JdbcStore:
         and loaded again if it does not match.
         """
         schema, name = _names(table)
-        staging = f"loading_{uuid.uuid4().hex[:16]}"
         with self._transaction() as connection:
             if not _has_schema(connection, schema):
                 _execute(connection, f"CREATE SCHEMA {schema}")
-        try:
-            with materialized(self._outgoing(rows), "jdbc") as outgoing:
-                self._load(f"{schema}.{staging}", outgoing)
+        times = _columns_of(rows.schema, TimestampNTZType)
+        typed = rows.withColumns({own: document_text(column(own)) for own in _columns_of(rows.schema, VariantType)})
+        spelled = typed.withColumns({own: column(own).cast("string") for own in times})
+        with self._staging_table(schema) as loaded, self._staging_table(schema) as converted:
+            with materialized(spelled, "jdbc") as outgoing:
+                self._load(f"{schema}.{loaded}", outgoing)
+            if times:
+                empty = self.spark.createDataFrame([], typed.schema).coalesce(1)
+                empty.write.jdbc(self._url, f"{schema}.{converted}", properties=self._options)
             with self._transaction() as connection:
+                if times:
+                    values = self._selected(rows.columns, times, self._dialect.to_timestamp)
+                    _execute(connection, f"INSERT INTO {schema}.{converted} SELECT {values} FROM {schema}.{loaded}")
                 if _has_table(connection, schema, name):
                     _execute(connection, f"DROP TABLE {schema}.{name}")
-                rename = _RENAME.get(self.name, _STANDARD_RENAME)
-                _execute(connection, rename.format(schema=schema, old=staging, new=name))
-        except Exception:
-            with self._transaction() as connection:
-                if _has_table(connection, schema, staging):
-                    _execute(connection, f"DROP TABLE {schema}.{staging}")
-            raise
+                ready = converted if times else loaded
+                _execute(connection, self._dialect.rename.format(schema=schema, old=ready, new=name))
 
     def read(self, table: str) -> DataFrame:
-        """Read a table; one that `replace` wrote is read in parallel. Documents come back as JSON text."""
+        """A table, whoever wrote it, read as `query` reads."""
         if not self.exists(table):
             raise MissingTableError(f"{table} does not exist in the {self.name} database")
-        name = ".".join(_names(table))
-        rows = self.spark.read.jdbc(self._url, name, properties=self._options)
-        if _SLICE in rows.columns:
-            slices = self._connections
-            rows = self.spark.read.jdbc(self._url, name, _SLICE, 0, slices, slices, properties=self._options)
-        instants = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        in_utc = {name: F.timestamp_add("MICROSECOND", F.unix_micros(column(name)), epoch) for name in instants}
-        wall_times = {name: F.convert_timezone(F.lit("UTC"), self._jvm_zone(), time) for name, time in in_utc.items()}
-        return rows.withColumns(wall_times).drop(_SLICE)
-
-    def _outgoing(self, rows: DataFrame) -> DataFrame:
-        """JDBC shows an instant in the JVM's zone, so each wall time is sent as the instant that shows as it."""
-        converted = {}
-        for field in rows.schema:
-            if isinstance(field.dataType, VariantType):
-                converted[field.name] = F.to_json(column(field.name))
-            elif isinstance(field.dataType, TimestampNTZType):
-                zoned = F.concat(column(field.name).cast("string"), F.lit(" "), self._jvm_zone())
-                converted[field.name] = zoned.cast("timestamp")
-        return rows.withColumns(converted).withColumn(_SLICE, (F.rand() * self._connections).cast("int"))
+        return self.query(f"SELECT * FROM {'.'.join(_names(table))}")
+
+    def query(self, statement: str) -> DataFrame:
+        """The database's answer to a SELECT statement, read in parts over several connections.
+
+        The statement is evaluated for each part, so what it reads must not change meanwhile.
+        """
+        answer = f"({statement}) answer"
+        schema = self.spark.read.jdbc(self._url, answer, properties=self._options).schema
+        times = _columns_of(schema, TimestampType, TimestampNTZType)
+        spelled = f"(SELECT {self._selected(schema.names, times, self._dialect.from_timestamp)} FROM {answer}) spelled"
+        parts = self._disjoint_parts(spelled, schema)
+        rows = self.spark.read.jdbc(self._url, spelled, predicates=parts, properties=self._options)
+        restored = {name: column(name).cast("timestamp_ntz") for name in times}
+        if DOCUMENT_COLUMN in _columns_of(schema, StringType):
+            restored[DOCUMENT_COLUMN] = F.parse_json(wrap_oversize_numbers(F.col(DOCUMENT_COLUMN)))
+        return rows.select(*(restored.get(name, column(name)).alias(name, metadata={}) for name in schema.names))
+
+    def _disjoint_parts(self, source: str, schema: StructType) -> list[str]:
+        """Conditions of which every row meets exactly one, by ranges of the column that a sample varies most in."""
+        keys = [self._quoted(name) for name in _columns_of(schema, NumericType)]
+        keys += [_AS_TEXT.format(self._quoted(name)) for name in _columns_of(schema, StringType)]
+        total = self._count(source)
+        if not keys or not total:
+            return ["1 = 1"]
+        named = ", ".join(f"{key} AS key{number}" for number, key in enumerate(keys))
+        drawn = f"(SELECT {named} FROM {source} WHERE {self._dialect.random} * {total} < {_SAMPLED_ROWS}) drawn"
+        sample = self.spark.read.jdbc(self._url, drawn, properties=self._options).collect()
+        # Only values that need no escaping in any dialect serve as bounds.
+        plain = ([value for value in values if _is_plain(value)] for values in zip(*sample, strict=True))
+        key, values = max(zip(keys, map(sorted, plain), strict=True), key=lambda pair: len(set(pair[1])))
+        step = max(-(-len(values) // self._connections), 1)
+        if not (bounds := sorted(set(values[step::step]))):
+            return ["1 = 1"]
+        literals = (f"'{bound}'" if isinstance(bound, str) else bound for bound in bounds)
+        tests = " ".join(f"WHEN {key} < {literal} THEN {number}" for number, literal in enumerate(literals))
+        return [f"CASE {tests} ELSE {len(bounds)} END = {number}" for number in range(len(bounds) + 1)]
+
+    def _selected(self, names: Sequence[str], converted: Sequence[str], conversion: str) -> str:
+        quoted = zip(names, map(self._quoted, names), strict=True)
+        return ", ".join(f"{conversion.format(sql)} AS {sql}" if name in converted else sql for name, sql in quoted)
+
+    def _quoted(self, name: str) -> str:
+        quote = self._dialect.quote
+        return quote + name.replace(quote, 2 * quote) + quote
 
     def _load(self, name: str, rows: DataFrame) -> None:
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
             rows.repartition(self._connections).write.jdbc(self._url, name, "overwrite", self._options)
-            with self._transaction() as connection:
-                result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
-                if result.next() and result.getLong(1) == expected:
-                    return
+            if self._count(name) == expected:
+                return
         raise RuntimeError(f"{name} did not receive exactly {expected} rows in {_WRITE_ATTEMPTS} attempts")
 
-    def _jvm_zone(self) -> Column:
-        return F.lit(self.spark._jvm.java.util.TimeZone.getDefault().getID())
+    def _count(self, source: str) -> int:
+        with self._transaction() as connection:
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {source}")
+            result.next()
+            return result.getLong(1)
+
+    @contextmanager
+    def _staging_table(self, schema: str) -> Iterator[str]:
+        """A new table name. A table that still has it when the block ends is dropped."""
+        name = f"loading_{uuid.uuid4().hex[:16]}"
+        try:
+            yield name
+        finally:
+            with self._transaction() as connection:
+                if _has_table(connection, schema, name):
+                    _execute(connection, f"DROP TABLE {schema}.{name}")
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -146,6 +210,14 @@ class JdbcStore:
             connection.commit()
 
 
+def _columns_of(schema: StructType, *kinds: type) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, kinds)]
+
+
+def _is_plain(value: object) -> bool:
+    return bool(re.fullmatch(r"[\w .@:-]*" if isinstance(value, str) else r"[\d.e+-]+", str(value), re.ASCII))
+
+
 def _names(table: str) -> list[str]:
     return [identifier(part) for part in table.split(".", 1)]
 
