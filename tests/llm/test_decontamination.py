@@ -53,7 +53,8 @@ def test_whole_partial_short_and_common_items_among_odd_rows(spark, as_if_large)
 @pytest.mark.parametrize("containment", [1.0, 0.6])
 def test_containment_below_one_needs_a_longer_prefix(spark, containment):
     draw = random.Random(1)
-    items, rows = ([(i, " ".join(draw.choices("abcde", k=draw.randrange(5, most)))) for i in range(25)] for most in (9, 70))
+    items = [(i, " ".join(draw.choices("abcde", k=draw.randrange(5, 9)))) for i in range(25)]
+    rows = [(i, " ".join(draw.choices("abcde", k=draw.randrange(5, 70)))) for i in range(25)]
 
     def matches(own, passage):
         shared = sum(own[i : i + 2] == passage[i : i + 2] for i in range(len(own) - 1))
@@ -68,7 +69,8 @@ def test_an_empty_benchmark_matches_nothing(spark):
 
 
 def test_query_on_sample_data(spark, medium_data):
-    rows, items = sample_rows(medium_data, "documents", "doc_id", "text"), sample_rows(medium_data, "benchmark", "item_id", "text")
+    rows = sample_rows(medium_data, "documents", "doc_id", "text")
+    items = sample_rows(medium_data, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n_words, len(hit), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(hit))
         for doc_id, n_words, hit, found in brute_force(rows, items)

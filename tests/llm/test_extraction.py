@@ -28,15 +28,19 @@ def assert_extracts(spark, cases):
 def test_single_pages_of_many_shapes(spark):
     long = prose(1, 40_000)
     comments = f'<section class="comments"><article><p>{prose(2, 300)}</p></article></section>'
+    article = "<article><h1>A</h1><p>b<b>c</b>\n d<br>e<p>&lt;f&gt;&nbsp;&#233;</article>"
+    manual = '<h1>T</h1><h2 class="part-header">U</h2><pre><span class="comment"># x</span></pre>'
+    many = 20_000
     cases = [
-        (f"{FURNITURE}<article><h1>A</h1><p>b<b>c</b>\n d<br>e<p>&lt;f&gt;&nbsp;&#233;</article>{comments}", "A bc d e <f> é"),
+        (f'<article class="has-comments">{manual}</article>{comments}', "T U # x"),
+        (f"{FURNITURE}{article}{comments}", "A bc d e <f> é"),
         (f'<main><p>one<div class="ad-slot">Buy</div>two<ul>{LINKS}</ul><p><a>three</a></main>', "one two three"),
         (f"<article><header><h1>Title</h1></header><div><p>{prose(3, 9)}</div></article>", f"Title {prose(3, 9)}"),
         (f'<form><div class="with-sidebar"><h1>T</h1><p>{long}</p></div></form>', f"T {long}"),
         (f"<table><tr><td><ul>{LINKS}</ul><td><P>Cell one<P>and two</table>", "Cell one and two"),
         ("<div><p>List</p><ul><li>first item<li>second item</ul></div>", "List first item second item"),
         ("1 < 2 and </b> plain", "1 < 2 and plain"),
-        ("<div>" * 20_000 + "deep" + "</i>" * 20_000 + "<a " * 20_000 + "<!--" * 20_000, "deep" + " ".join(["<a"] * 20_000)),
+        ("<div>" * many + "deep" + "</i>" * many + "<a " * many + "<!--" * many, "deep" + " ".join(["<a"] * many)),
         ('<p>cut off<script>var a = "', "cut off"),
         (FURNITURE, ""),
         ("", ""),
@@ -53,7 +57,8 @@ def test_the_vote_of_a_host_overrules_a_page_whose_replies_outweigh_its_article(
     usual = [(f"http://big.test/{i}", page(i, prose(i, 200), prose(-i, 20)), prose(i, 200)) for i in range(1, 40)]
     short = page(77, "Brief note", prose(77, 200))
     outvoted = [("https://BIG.test/short", short, "Brief note"), ("http://big.test/none", page(78, "", "Reply"), "")]
-    alone = [("http://other.test/", short, prose(77, 200)), ("http://big.test/odd", "<main>Own layout</main>", "Own layout")]
+    alone = [("http://other.test/", short, prose(77, 200))]
+    alone += [("http://big.test/odd", "<main>Own layout</main>", "Own layout")]
     assert_extracts(spark, usual + outvoted + alone)
 
 

@@ -26,7 +26,8 @@ def brute_force(rows):
 
 def test_query_on_sample_data_and_odd_rows(spark, small_data, tmp_path):
     texts = ["MIT license", "cc-by cc by CC_BY cc", "license mit", "submit license", "general public license GNU"]
-    texts += ["gnu gnu general\npublic (license)", "gnu general private license", "MİT license", "apache license " * 3000]
+    texts += ["gnu gnu general\npublic (license)", "gnu general private license", "MİT license"]
+    texts += ["apache license " * 3000]
     rows = sample_rows(small_data, "documents", "doc_id", "text") + list(enumerate(texts, 500)) + odd_rows()
     rows += [(500, texts[0]), (500, "the Apache License"), (None, "cc by")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
@@ -44,8 +45,8 @@ def test_notices_may_be_reworded_but_not_in_their_key_phrases(spark):
         (3, "Licensed under CC BY-NC 4.0. All rights reserved."),
         (4, "Reserved all rights; by CC NC"),
     ]
-    scanned = scan_licences(documents(spark, rows), NOTICES)
-    found = {row.doc_id: [(notice.label, notice.start, notice.verbatim) for notice in row.notices] for row in scanned.collect()}
+    scanned = scan_licences(documents(spark, rows), NOTICES).collect()
+    found = {row.doc_id: [(notice.label, notice.start, notice.verbatim) for notice in row.notices] for row in scanned}
     assert found[1][0] == ("mit", 50, False) and found[2] == found[4] == []
     assert found[3] == [("cc-by-nc", 2, True), ("all-rights-reserved", 7, True)]
 

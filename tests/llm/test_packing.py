@@ -52,7 +52,8 @@ def assert_best_fit(places, capacity):
 def test_plan_on_counts_equals_best_fit_on_items(seed):
     draw = random.Random(seed)
     capacity = draw.randint(1, 60)
-    histogram = Counter(max(round(capacity * draw.random() ** draw.randint(1, 3)), 1) for _ in range(draw.randrange(300)))
+    shares = (draw.random() ** draw.randint(1, 3) for _ in range(draw.randrange(300)))
+    histogram = Counter(max(round(capacity * share), 1) for share in shares)
     places = []
     for slots in plan_slots(histogram, capacity):
         for step in range(slots.end_rank - slots.first_rank):
@@ -80,6 +81,15 @@ def test_sequences_give_back_every_document(spark, as_if_large, name, word_by_wo
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed)
 
 
+def test_word_by_word_gives_the_same_ids_for_any_mix_of_scripts_and_marks(spark):
+    draw = random.Random(0)
+    letters = [*"aZs'.,!1  \n\x0b\x00\x1c\x85\xa0\u2003éİẞΣ"]
+    letters += [*"\u212b\u0301\u0323\u0344\u0958\u1100\u1161\u11a8한😀", "<|endoftext|>"]
+    rows = [(i, "".join(draw.choices(letters, k=150))) for i in range(300)]
+    pieces = token_pieces(documents(spark, rows), tokenizer_path(), word_by_word=True)
+    assert_same_rows(pieces, expected_pieces(rows, tokenizer_path(), 2048))
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="1 pieces"):
         pack_pieces(spark.createDataFrame([(1, 0, 5), (2, 0, 11)], "doc_id long, piece int, length long"), 10)

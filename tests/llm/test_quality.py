@@ -49,7 +49,8 @@ def test_held_out_labels_are_predicted_but_never_read(spark, medium_data, tmp_pa
     scored = sorted(quality_scores(spark, medium_data).collect())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scored)
     assert all(row.predicted == (row.score >= 0.7) for row in scored)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in scored if row.held_out and row.doc_id in truth]) > 0.97
+    unseen = [row for row in scored if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in unseen]) > 0.97
 
     (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
     flipped = [(doc_id, quality ^ scored[doc_id].held_out) for doc_id, quality in truth.items()]

@@ -20,13 +20,13 @@ def fingerprint(text):
 
 def brute_force(rows, distance):
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
-    groups = {}
-    for doc_id, own in sorted(pair for pair in prints if pair[0] is not None):
+    groups, named = {}, sorted(pair for pair in prints if pair[0] is not None)
+    for doc_id, own in named:
         waiting = [own]
         while waiting:
             if (current := waiting.pop()) not in groups:
                 groups[current] = doc_id
-                waiting += [bits for name, bits in prints if name is not None and (bits ^ current).bit_count() <= distance]
+                waiting += [bits for _, bits in named if (bits ^ current).bit_count() <= distance]
     return [(doc_id, bits, groups.get(bits)) for doc_id, bits in prints]
 
 
@@ -60,4 +60,5 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_query_on_sample_data(spark, small_data):
     expected = brute_force(sample_rows(small_data, "documents", "doc_id", "text"), 4)
-    assert_same_rows(simhash_groups(spark, small_data), [(name, f"{bits:016x}", group) for name, bits, group in expected])
+    in_hex = [(doc_id, f"{bits:016x}", group) for doc_id, bits, group in expected]
+    assert_same_rows(simhash_groups(spark, small_data), in_hex)

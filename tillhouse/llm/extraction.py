@@ -111,7 +111,7 @@ class _Layout:
         return " ".join(text.split()) if inside else None
 
     def _outside_furniture(self) -> list[int]:
-        """Furniture is marked as such or is a list of links. A mark on the wrapper of a whole page is void."""
+        """Furniture is marked as such or is a list of links. Marks around a whole page or a headline are void."""
         size = len(self.elements)
         text, linked, links, titled = list(self.own_text), [0] * size, [0] * size, [False] * size
         for number in range(size - 1, 0, -1):
@@ -124,7 +124,7 @@ class _Layout:
         for number, element in enumerate(self.elements):
             is_menu = links[number] >= 3 and linked[number] >= 0.8 * text[number] and element.tag in CONTAINERS
             is_wrapper = titled[number] and 2 * text[number] > text[0] and element.tag != "header"
-            is_headline = titled[number] and self.elements[element.parent].tag == "article"
+            is_headline = titled[number] and "article" in (element.tag, self.elements[element.parent].tag)
             if element.parent in eligible and not is_menu and (not element.furniture or is_wrapper or is_headline):
                 eligible[number] = None
         return list(eligible)

@@ -98,7 +98,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         Per row: its key, `n_tokens`, their summed `log_likelihood`, and the `perplexity` per token, which is
         lower for more typical text. A null or wordless text has the sum 0 and no perplexity.
     """
-    scored = scan_texts(keyed_texts(docs), partial(_score, model), f"{KEY_SCHEMA}, n_tokens long, log_likelihood double")
+    schema = f"{KEY_SCHEMA}, n_tokens long, log_likelihood double"
+    scored = scan_texts(keyed_texts(docs), partial(_score, model), schema)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 

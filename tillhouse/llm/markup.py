@@ -88,6 +88,8 @@ def read_page(source: str) -> Page:
         if breaks:
             page.runs.append((opened[-1], " "))
         if tag and not is_end and tag not in _VOID and (breaks or not attributes.endswith(("'/", '"/', " /"))):
+            # Class names in listings colour the code; a "comment" there is no reader's.
+            attributes = "" if open_tags["pre"] or open_tags["code"] else attributes
             page.elements.append(_element(tag, attributes, opened[-1], page.elements[opened[-1]].path))
             opened.append(len(page.elements) - 1)
             open_tags[tag] += 1
@@ -100,8 +102,10 @@ def _element(tag: str, attributes: str, parent: int, path: tuple[str, ...]) -> E
     if attributes and tag != "a":
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
+        marks = _FURNITURE_WORDS.intersection(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names)))
+        marks -= {"header"} if tag in _BLOCKS else set()
         hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
-        furniture = tag not in ("html", "body", "main") and bool(furniture or hidden or _FURNITURE_WORDS & set(words))
-        step = ".".join([tag, *sorted({name for name in values.get("class", "").split() if not re.search(r"\d", name)})])
+        furniture = tag not in ("html", "body", "main") and bool(furniture or hidden or marks)
+        classes = {name for name in values.get("class", "").split() if not re.search(r"\d", name)}
+        step = ".".join([tag, *sorted(classes)])
     return Element(tag, parent, (*path, step)[-_PATH_STEPS:] if tag in CONTAINERS else path, furniture)

@@ -83,8 +83,8 @@ def build_index(
         sample = bounded_sample(vectors.drop("copy"), "vec_id", sample_size, total).toArrow()["embedding"]
         points = _lifted(as_matrix(sample, width), longest) if total else np.ones((1, 2), np.float32)
         graph = CentroidGraph.fit(points, max(min(2 * math.isqrt(total), len(points) // 8), 1))
-        schema = f"list int, resident boolean, {distinct.schema.toDDL()}"
-        postings = store(map_batches(vectors, partial(_post, graph, longest, replicas, boundary_ratio), schema), "lists")
+        post = partial(_post, graph, longest, replicas, boundary_ratio)
+        postings = store(map_batches(vectors, post, f"list int, resident boolean, {distinct.schema.toDDL()}"), "lists")
     sizes = np.zeros((len(graph.centroids), 2), np.int64)
     for number, *counts in postings.groupBy("list").agg(F.count("*"), F.count_if("resident")).collect():
         sizes[number] = counts

@@ -15,7 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_matrix, list_array
-from tillhouse.llm.frames import KEY, KEY_SCHEMA, Columns, bounded_sample, keyed_texts, keys_of, scan_texts, store, stored
+from tillhouse.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    Columns,
+    bounded_sample,
+    keyed_texts,
+    keys_of,
+    scan_texts,
+    store,
+    stored,
+)
 from tillhouse.llm.text_features import FEATURES, text_features
 
 # Each feature's effect is a broken line of so many segments, as both too little and too much can be bad.

@@ -67,8 +67,8 @@ def near_duplicate_groups(
         index = _ShardedIndex.sized_for(nodes.count(), max_distance, block_size)
         with stored(index.crowded_shards(nodes), "shards") as crowded:
             roots = smallest_connected(index.links(nodes, crowded))
-        named = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-        groups = store(named, "groups")
+        component = F.coalesce("root", "node").alias("component_id")
+        groups = store(nodes.join(roots, "node", "left").select("fingerprint", component), "groups")
     return lookup(prints, groups, "fingerprint").select(*KEY, "fingerprint", "component_id")
 
 

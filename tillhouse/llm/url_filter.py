@@ -162,7 +162,8 @@ def _confident(itemsets: DataFrame, min_confidence: float, max_tokens: int) -> D
 def _minimal(rules: DataFrame) -> DataFrame:
     choices = F.sequence(F.lit(0), F.pow(F.lit(2), F.size("tokens")).cast("int") - 2)
     parts = F.transform(choices, lambda bits: F.filter("tokens", lambda _, place: F.getbit(bits, place) == 1))
-    implied = lookup(rules.withColumn("part", F.explode(parts)), rules.selectExpr("tokens AS part"), "part", "left_semi")
+    shorter = rules.select(F.col("tokens").alias("part"))
+    implied = lookup(rules.withColumn("part", F.explode(parts)), shorter, "part", "left_semi")
     return rules.join(implied.select("tokens"), "tokens", "left_anti")
 
 
