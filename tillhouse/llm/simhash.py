@@ -6,8 +6,11 @@ that it meets in, and only pairs that reach the guaranteed minimum have their bi
 
 One index over a whole corpus would have only 2,048 lists, so it is sharded. A pair that reaches the minimum
 shares k of its first d + k bytes; every choice of k such bytes names a shard, with an index of its own over the
-other positions. A crowded shard, as a large group of near copies makes, is cut into cells of bounded size.
-Tasks hand on a spanning forest of the links that they find, never the pairs.
+other positions. Tasks hand on a spanning forest of the links that they find, never the pairs.
+
+A large group of near copies crowds its shards, which are then searched in cells of bounded size. Runs of
+neighbouring fingerprints go first and connect most of the group at linear cost. After that only the others are
+compared with the whole shard, since links within a group would change nothing.
 """
 
 from collections.abc import Iterator
@@ -40,6 +43,7 @@ from tillhouse.operators.joins import lookup
 
 _SEED = 42
 _BYTES = 8
+_SHARD = ("mask", "shard")
 # A task tallies the cells of about this many possible pairs at a time.
 _PAIRS_AT_ONCE = 1 << 19
 _SHINGLES_AT_ONCE = 1 << 15
@@ -52,8 +56,8 @@ def near_duplicate_groups(
 
     Words are parted by ASCII white space, with A-Z in lower case. A text with too few words is one shingle;
     a null or wordless text has the fingerprint 0 and is linked like any other. A row without an id links
-    nothing: it belongs to the group of an equal fingerprint, or else to none. `block_size` is how many
-    fingerprints of a shard are indexed together, and does not affect the result.
+    nothing: it belongs to the group of an equal fingerprint, or else to none. Fingerprints that have the same
+    smallest id are one group. `block_size` is how many are indexed together, and does not affect the result.
 
     Returns:
         Per row: its key, the 64 bits of its `fingerprint`, and its group's smallest id as `component_id`.
@@ -66,21 +70,30 @@ def near_duplicate_groups(
     with stored(distinct, "nodes") as nodes:
         index = _ShardedIndex.sized_for(nodes.count(), max_distance, block_size)
         with stored(index.crowded_shards(nodes), "shards") as crowded:
-            roots = smallest_connected(index.links(nodes, crowded))
-        component = F.coalesce("root", "node").alias("component_id")
-        groups = store(nodes.join(roots, "node", "left").select("fingerprint", component), "groups")
-    return lookup(prints, groups, "fingerprint").select(*KEY, "fingerprint", "component_id")
+            groups = _merged(nodes, index.links_within_blocks(nodes, crowded))
+            if not crowded.isEmpty():
+                groups = _merged(groups, index.links_across_blocks(groups, crowded))
+    return lookup(prints, groups, "fingerprint").select(*KEY, "fingerprint", F.col("node").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of `docs` from each group, that with the smallest id. Rows in no group stay, once per text."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct(*KEY).alias("_key"))
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    leaders = first.groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_hash"))).agg(
+        F.struct("doc_id", F.min("text_hash").alias("text_hash")).alias("_key")
+    )
     copy = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
     kept = packed_rows(docs).join(leaders, "_key", "left_semi").withColumn("copy", copy)
     return kept.where(F.col("copy") == 1).select("_row.*")
 
 
+def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each fingerprint with the smallest `node` that its own is connected to."""
+    rooted = nodes.join(smallest_connected(links), "node", "left")
+    return store(rooted.select("fingerprint", F.coalesce("root", "node").alias("node")), "groups")
+
+
 def _fingerprints(shingle_words: int, batch: pa.RecordBatch) -> Columns:
     bits = np.array([_majority_bits(text, shingle_words) for text in utf8(batch["text"])])
     return {**keys_of(batch), "fingerprint": np.packbits(bits, bitorder="little").view("<i8")}
@@ -116,21 +129,38 @@ class _ShardedIndex:
 
     def crowded_shards(self, nodes: DataFrame) -> DataFrame:
         """The shards that need several blocks."""
-        blocks = F.ceil(F.count("*") / self.block_size).cast("int").alias("blocks")
-        return self._sharded(nodes).groupBy("mask", "shard").agg(blocks).where(F.col("blocks") > 1)
-
-    def links(self, nodes: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Edges that connect the same nodes as all links do. Any two blocks of a shard meet in one cell."""
-        blocks = F.coalesce("blocks", F.lit(1))
-        spread = lookup(self._sharded(nodes), crowded, ["mask", "shard"]).select(
-            "*",
-            F.pmod(F.hash("fingerprint"), blocks).alias("own"),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        return self._sharded(nodes).groupBy(*_SHARD).count().where(F.col("count") > self.block_size)
+
+    def links_within_blocks(self, nodes: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Links within whole shards, and within runs of a crowded shard's fingerprints in sorted order."""
+        place = F.when(F.col("count").isNotNull(), F.col("fingerprint"))
+        members = lookup(self._sharded(nodes), crowded, _SHARD).withColumn("place", place)
+        in_order = members.repartitionByRange(*_SHARD, "place").sortWithinPartitions(*_SHARD, "place")
+        run = F.when(F.col("place").isNotNull(), F.floor(F.monotonically_increasing_id() / self.block_size))
+        return self._links(in_order.withColumn("cell", F.xxhash64(*_SHARD, run)))
+
+    def links_across_blocks(self, groups: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Links in crowded shards. Any two blocks meet in a cell, unless both belong to the shard's largest group."""
+        members = lookup(self._sharded(groups), crowded, _SHARD, "left_semi")
+        largest = F.max(F.struct("count", "node"))
+        plans = members.groupBy(*_SHARD, "node").count().groupBy(*_SHARD).agg(
+            largest["node"].alias("largest"),
+            F.ceil(largest["count"] / self.block_size).alias("settled"),
+            F.ceil((F.sum("count") - largest["count"]) / self.block_size).alias("open"),
         )
-        cell = F.xxhash64("mask", "shard", F.least("own", "other"), F.greatest("own", "other"))
-        cells = spread.select(cell.alias("cell"), "mask", "fingerprint", "node").repartition("cell")
+        planned = lookup(members, store(plans.where(F.col("open") > 0), "blocks"), _SHARD, "inner")
+        # The open blocks are numbered first, then the settled ones.
+        is_settled, lot = F.col("node") == F.col("largest"), F.xxhash64("fingerprint")
+        own = F.when(is_settled, F.col("open") + F.pmod(lot, "settled")).otherwise(F.pmod(lot, "open"))
+        partners = F.col("open") + F.when(is_settled, 0).otherwise(F.col("settled"))
+        spread = planned.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        cells = spread.withColumn("cell", F.xxhash64(*_SHARD, F.least(own, "other"), F.greatest(own, "other")))
+        return self._links(cells.repartition("cell").sortWithinPartitions("cell"))
+
+    def _links(self, cells: DataFrame) -> DataFrame:
+        """Edges that connect the same nodes as all links do, for rows that come cell by cell."""
         search = partial(_link_cells, self.max_distance, self.shard_bytes)
-        return map_batches(cells.sortWithinPartitions("cell"), search, "node long, root long")
+        return map_batches(cells.select("cell", "mask", "fingerprint", "node"), search, "node long, root long")
 
     def _sharded(self, nodes: DataFrame) -> DataFrame:
         choices = combinations(range(self.max_distance + self.shard_bytes), self.shard_bytes)
@@ -152,7 +182,7 @@ def _link_cells(max_distance: int, shard_bytes: int, batches: Iterator[pa.Record
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The columns of rows that are sorted by cell, in portions of bounded cost that cut no cell."""
+    """The columns of rows that come cell by cell, in portions of bounded cost that cut no cell."""
     pending = np.empty((4, 0), np.int64)
     for batch in batches:
         pending = np.hstack((pending, [values.to_numpy() for values in batch.columns]))
