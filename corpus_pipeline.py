@@ -1,5 +1,10 @@
-"""From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack."""
+"""From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
+Run it as `python corpus_pipeline.py DATA_DIR OUTPUT_DIR`, or through spark-submit.
+"""
+
+import argparse
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import read_table
 from tillhouse.llm import stages
 from tillhouse.llm.frames import store, stored
+from tillhouse.llm.packing import assemble_sequences
+from tillhouse.session import build_session
 
 STAGES = [
     ("quality_classifier", stages.keep_good_documents),
@@ -29,3 +36,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = results.enter_context(stored(stage(spark, docs, sf_dir), name))
         return store(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a data folder's documents as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, which gets one row per sequence")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

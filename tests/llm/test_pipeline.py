@@ -43,6 +43,12 @@ def test_planted_cases_go_stage_by_stage(spark, tmp_path):
     assert all(len(row.ids) == 4 * row.length for row in packed)
 
 
+def test_command_line_writes_nearly_full_sequences(spark, small_data, tmp_path):
+    corpus_pipeline.main([small_data, str(tmp_path / "sequences")])
+    lengths = [len(ids) // 4 for ids in pq.read_table(tmp_path / "sequences")["ids"].to_pylist()]
+    assert max(lengths) == 2048 and sum(lengths) > 0.97 * 2048 * len(lengths)
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, small_data, tmp_path, query):
     for table in ("documents", "labels", "benchmark", "pages", "embeddings"):

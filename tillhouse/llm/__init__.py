@@ -1,6 +1,6 @@
 """Turning a web crawl into training data for language models: extraction, filters, deduplication and packing.
 
-Operators on documents read the columns `doc_id` and `text`, and share these rules for odd input:
+Operators on documents read an integer `doc_id` and a `text`, and share these rules for odd input:
 
 - A null text is an empty text. Texts are processed whole, however long they are.
 - A row is known by its id together with a hash of its text, so null and repeated ids are harmless.
