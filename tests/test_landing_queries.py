@@ -28,7 +28,7 @@ def landed_records(files, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def result(spark, medium_data):
-    about_files = ("full_refresh", "stream_landing", "bronze_", "scan_", "add_lineage", "landing_")
+    about_files = ("full_refresh", "stream_landing", "bronze_", "scan_", "add_lineage", "landing_", "sql_")
     results = run_together(spark, [name for name in all_queries() if name.startswith(about_files)], medium_data)
     return lambda name: results[name].result()
 
@@ -91,6 +91,32 @@ def test_bronze_entities(result, files, query, entity, extensions):
     assert_same_rows(result(query), expected)
 
 
+def test_documents_in_the_database(result, files):
+    expected = []
+    for file in files:
+        for index, record in enumerate(file.records or () if file.extension in ("json", "txt") else ()):
+            whole = json.loads(file.content)[index] if file.extension == "json" else record
+            whole = {key: value for key, value in whole.items() if not key.startswith("_")}
+            zone = whole["address"].get("zone") if isinstance(whole.get("address"), dict) else None
+            text, zone = canonical_json(json.dumps(whole)), None if zone is None else str(zone)
+            expected.append((file.table, file.name, text, record.get("email"), zone, len(whole)))
+    assert_same_rows(result("bronze_to_database"), expected)
+
+
+def test_sql_joins_the_documents_of_both_stores(result, files):
+    emails = defaultdict(list)
+    for _, _, record in records_of(files, CUSTOMERS, ROUTES):
+        emails[record.get("customer_id")].append(record.get("email"))
+    emails[None], expected = [], []
+    for file, _, record in records_of(files, ORDERS, ROUTES):
+        if record.get("status") == "completed":
+            own = emails[record.get("customer_id")]
+            greatest = max((email for email in own if email is not None), default=None)
+            members = map(record.get, ("order_id", "customer_id", "unit_price"))
+            expected.append((file.name, *members, len(own), greatest))
+    assert_same_rows(result("sql_across_stores"), expected)
+
+
 def test_bronze_routes(result, files):
     assert_same_rows(result("bronze_structured"), bronze_audit(files, ["csv", "xlsx", "xls"]))
     assert_same_rows(result("bronze_semistructured"), bronze_audit(files, ["json", "txt"]))

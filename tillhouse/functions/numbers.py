@@ -24,3 +24,9 @@ def parse_integer(text: Column) -> Column:
     size = F.abs(parse_number(text))
     unusual = F.when(size < 0.5, 0).when(size < 1e19, exact.try_cast("bigint"))
     return F.when(text.rlike(_PLAIN_TEXT), F.substring_index(text, ".", 1).try_cast("bigint")).otherwise(unusual)
+
+
+def repair_price(text: Column) -> Column:
+    """A price as people write it, made parsable: '$1,250.00' gives '1250.00', and '12,5' gives '12.5'."""
+    with_point = F.regexp_replace(text, r",(\d\d?)\z", ".$1")
+    return F.regexp_replace(with_point, r"\A\$|,", "")

@@ -17,15 +17,16 @@ from tillhouse.datasets import (
 )
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
 from tillhouse.functions.dates import timestamp_literal
-from tillhouse.functions.documents import document_text
+from tillhouse.functions.documents import document_text, json_field, members
 from tillhouse.functions.names import DOCUMENT_COLUMN
 from tillhouse.operators.batches import split_by_arrival
 from tillhouse.operators.cleaning import Entity, drop_metadata
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.merge import table_changes
 from tillhouse.plans import gold, kpis, masters
 from tillhouse.plans.audit import LOG_TABLE
 from tillhouse.plans.bronze import FILES_TABLE, load_bronze
-from tillhouse.plans.cross_store import CUSTOMER_ORDERS_TABLE, refresh_customer_orders
+from tillhouse.plans.cross_store import CUSTOMER_ORDERS_TABLE, refresh_customer_orders, run_sql
 from tillhouse.plans.incremental import DAILY_TABLE, apply_order_batch
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.run import Run, Step
@@ -34,9 +35,23 @@ from tillhouse.sources.archive import unpack_archive
 from tillhouse.sources.landing import SEMI_STRUCTURED, loadable_files
 from tillhouse.storage.jdbc import JdbcStore
 from tillhouse.storage.scratch import scratch_path
-from tillhouse.storage.warehouse import Batch
+from tillhouse.storage.warehouse import Batch, Warehouse
 
 _AUDITED = ("layer", "table_name", "rows_in", "rows_out", "bad_rows")
+_COMPLETED_ORDERS = """
+    WITH completed AS (
+        SELECT _source_file, raw_data:order_id::string AS order_id, raw_data:customer_id::string AS customer_id,
+            raw_data:unit_price::string AS unit_price
+        FROM {orders} WHERE raw_data:status::string = 'completed'
+    ), known AS (
+        SELECT /*+ REBALANCE */ raw_data:customer_id::string AS customer_id, count(*) AS records,
+            max(raw_data:email::string) AS email
+        FROM {customers} GROUP BY 1
+    )
+    SELECT _source_file, order_id, customer_id, unit_price, coalesce(records, 0) AS customer_records, email
+    FROM completed LEFT JOIN known USING (customer_id)
+"""
+_NO_DOCUMENTS = "(SELECT NULL::string AS _source_file, NULL::variant AS raw_data LIMIT 0)"
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +212,40 @@ def join_across_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.read(CUSTOMER_ORDERS_TABLE).drop(gold.GOLD_STAMP)
 
 
+def sql_across_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh two stores with documents for every feed, and join their raw documents in one SQL statement."""
+    first = scratch_warehouse(spark)
+    run = Run(first, Warehouse(spark, scratch_path(spark, "warehouse"), "documents", first.sql_prefix))
+    refresh(run, restore_landing(spark, data_dir), documents=True)
+    loaded = set(run.outcomes) - set(run.problems)
+    tables = {
+        name: f"{first.sql_prefix}bronze.{name}" if f"bronze.{name}" in loaded else _NO_DOCUMENTS
+        for name in (ORDERS.name, CUSTOMERS.name)
+    }
+    return run_sql(run, _COMPLETED_ORDERS.format(**tables))
+
+
+def bronze_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the JSON and pipe-delimited files into the configured database, and query the documents stored there."""
+    database, document = JdbcStore.from_settings(spark, or_in_memory=True), F.col(DOCUMENT_COLUMN)
+    run, files = Run(scratch_warehouse(spark), database), loadable_files(restore_landing(spark, data_dir).files(spark))
+    load_bronze(run, files, ("json", "txt"), route=SEMI_STRUCTURED)
+    stored = {table: database.read(table) for table in run.outcomes if table not in run.problems}
+    fields = (
+        "_source_file",
+        document_text(document).alias(DOCUMENT_COLUMN),
+        json_field(document, "email").alias("email"),
+        json_field(document, "address", "zone").alias("zone"),
+        F.size(members(document)).alias("member_count"),
+    )
+    return union_all(
+        [
+            rows.select(F.lit(table.removeprefix("bronze.")).alias("table_name"), *fields)
+            for table, rows in (stored or {"": spark.sql(_NO_DOCUMENTS)}).items()
+        ]
+    )
+
+
 def publish_gold_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish customer value to the configured database, replace it there once more, and read it back."""
     database, rows = JdbcStore.from_settings(spark, or_in_memory=True), customer_lifetime_value(spark, data_dir)

@@ -1,15 +1,21 @@
-"""Keeping the rows that cleaning rejects, so that they can be repaired and delivered again."""
+"""Keeping the rows that cleaning rejects, and replaying them once they can be repaired."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES
+from tillhouse.functions.names import column
+from tillhouse.operators.accounting import RowCounts, count_columns
 from tillhouse.operators.cleaning import CAUSES_COLUMN, Entity
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.run import Run, Step
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Batch, Warehouse
+
+RECOVERED_COLUMN = "_recovered"
+# While a replay is under way, the quarantine has this column: the repaired form of each row that is leaving.
+_REPAIRED = "_repaired"
 
 
 def quarantine_table(entity: Entity) -> str:
@@ -42,3 +48,29 @@ def quarantined_rows(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES
             for entity in entities
         ]
     )
+
+
+def replay_repaired(run: Run, entity: Entity, repairs: Mapping[str, Callable[[Column], Column]]) -> None:
+    """Apply `repairs` to the raw columns of quarantined rows, and move those that cleaning now accepts to silver.
+
+    They are marked there in `RECOVERED_COLUMN`; the others stay as they were. Which rows move is stored in the
+    quarantine first. So a replay that stops midway is finished by the next one, whatever repairs that brings.
+    """
+    table = quarantine_table(entity)
+    if _REPAIRED in run.warehouse.read(table).columns:
+        _move_repaired(run, entity)
+    held = run.warehouse.read(table)
+    whole_row = F.struct(*map(column, held.columns))
+    repaired = held.withColumns({"_held": whole_row, **{name: mend(column(name)) for name, mend in repairs.items()}})
+    tried = entity.typed(repaired.withColumn(_REPAIRED, whole_row), keep=["_held", _REPAIRED])
+    run.warehouse.replace(table, tried.select("_held.*", F.when(entity.accepted, F.col(_REPAIRED)).alias(_REPAIRED)))
+    _move_repaired(run, entity)
+
+
+def _move_repaired(run: Run, entity: Entity) -> None:
+    table, silver, leaving = quarantine_table(entity), f"silver.{entity.name}", F.col(_REPAIRED).isNotNull()
+    held, batch = run.warehouse.read(table), Batch(table, run.warehouse.version(table))
+    recovered = entity.clean(held.where(leaving).select(f"{_REPAIRED}.*")).withColumn(RECOVERED_COLUMN, F.lit(True))
+    run.warehouse.append(silver, run.stamped(recovered, "_silver_at"), batch)
+    run.record_batch(silver, RowCounts(*held.agg(*count_columns(leaving)).first()), batch)
+    run.warehouse.replace(table, held.where(~leaving).drop(_REPAIRED))

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import read_cleaned, read_declared, read_raw, read_table, restore_landing, scratch_run
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, RETURNS
+from tillhouse.functions.numbers import repair_price
+from tillhouse.operators.cleaning import CAUSES_COLUMN
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.gold import REVENUE_KPIS, refresh_gold
 from tillhouse.plans.silver import read_layer, refresh_silver
 from tillhouse.quality import audit_checks, deliveries, integrity, profiles
 from tillhouse.quality.key_census import count_key_paths
-from tillhouse.quality.quarantine import quarantined_rows, refresh_quarantine
+from tillhouse.quality.quarantine import (
+    RECOVERED_COLUMN,
+    quarantine_table,
+    quarantined_rows,
+    refresh_quarantine,
+    replay_repaired,
+)
 from tillhouse.sources.landing import loadable_files
 from tillhouse.sources.reader import inspect_files
 
@@ -25,6 +33,19 @@ def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_rows(run.warehouse)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the prices of quarantined order lines, move those recovered to silver, and list where each line is."""
+    run, raw = scratch_run(spark), partial(read_raw, spark, data_dir)
+    refresh_silver(run, [ORDERS], raw)
+    refresh_quarantine(run, raw, [ORDERS])
+    run.check()
+    replay_repaired(run, ORDERS, {"unit_price": repair_price})
+    outcome = F.when(F.col(RECOVERED_COLUMN), "recovered").otherwise("kept").alias("outcome")
+    kept = read_layer(run, "silver", ORDERS).select(*ORDERS.key, outcome, "unit_price", "net_revenue")
+    still_held = F.lit("quarantined").alias("outcome"), F.col(CAUSES_COLUMN).alias("failed_columns")
+    return union_all([kept, run.warehouse.read(quarantine_table(ORDERS)).select(*ORDERS.key, *still_held)])
+
+
 def coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each typed column parse, are missing or are malformed."""
     return profiles.count_coercions({entity: read_declared(spark, data_dir, entity) for entity in ENTITIES})

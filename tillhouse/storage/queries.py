@@ -6,6 +6,17 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import read_cleaned, read_raw, read_table, scratch_warehouse
 from tillhouse.entities import CUSTOMERS, RETURNS
 from tillhouse.functions.documents import json_field, json_type, with_document
+from tillhouse.storage.jdbc import JdbcStore
+
+# SQL ignores trailing spaces when it compares text, so the ids are grouped with an end mark.
+_RETURNS_PER_ORDER = """
+    SELECT SUBSTR(marked, 1, LENGTH(marked) - 1) AS "order_id", "return_count", "last_return_date"
+    FROM (
+        SELECT marked, COUNT("return_id") AS "return_count", MAX("return_date") AS "last_return_date"
+        FROM (SELECT CAST("order_id" || '.' AS VARCHAR(32000)) AS marked, r.* FROM silver.returns r) claims
+        GROUP BY marked
+    ) grouped
+"""
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +27,17 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT order_id, count(*) AS return_count FROM {view} GROUP BY ALL")
 
 
+def scan_database_query(spark: SparkSession, data_dir: str, statement: str = _RETURNS_PER_ORDER) -> DataFrame:
+    """Have the configured database count each order's cleaned returns, and store its answer in the warehouse."""
+    database, warehouse = JdbcStore.from_settings(spark, or_in_memory=True), scratch_warehouse(spark)
+    database.replace("silver.returns", read_cleaned(spark, data_dir, RETURNS).select(*RETURNS.cleaned_columns))
+    answer = database.query(statement)
+    # Some databases count in 32 bits.
+    widened = {name: answer[name].cast("bigint") for name, kind in answer.dtypes if kind == "int"}
+    warehouse.replace("gold.database_answer", answer.withColumns(widened))
+    return warehouse.read("gold.database_answer")
+
+
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw customers, and return them as stored: nulls, blanks and padding intact."""
     warehouse = scratch_warehouse(spark)

@@ -107,7 +107,11 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether a write to the table has ever completed."""
-        return self._latest(table).number > 0
+        return self.version(table) > 0
+
+    def version(self, table: str) -> int:
+        """How many writes to the table have completed."""
+        return self._latest(table).number
 
     def has_batch(self, table: str, batch: Batch | None) -> bool:
         """Whether the table already holds this batch."""
