@@ -44,12 +44,13 @@ class LandingFolder:
     escaped: bool = False
     skip_uploads: bool = False
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """file_path (relative), location, modified_at and size_bytes of every file at `depth`, as of now.
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """file_path (relative), location, modified_at and size_bytes of every file at `depth`, as tasks list them."""
+        return self._describe(self._entries(spark, self.depth).where("NOT is_folder"))
 
-        Folders are listed by tasks, and the listing is stored so that all steps of a load see the same one.
-        """
-        return materialize(self._describe(self._entries(spark, self.depth).where("NOT is_folder")), "listing")
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The `listing` as of now, stored so that all steps of a load see the same one."""
+        return materialize(self.listing(spark), "listing")
 
     def deliveries(self, spark: SparkSession) -> DataFrame:
         """The relative path of every `delivery` folder, whatever it holds."""

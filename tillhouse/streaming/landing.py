@@ -28,13 +28,14 @@ def load_arrivals(sink: Sink, landing: LandingFolder, max_bytes_per_batch: int =
     warehouse, run = sink.warehouse, Run(sink.warehouse)
 
     def claim(arrived: DataFrame, batch: Batch) -> DataFrame:
-        """The batch's files are settled once, so that a replay loads the same ones."""
+        """The batch's files are settled once, so that a replay loads the same ones. An empty one may yet fill."""
         overlooked = F.col("size_bytes") == 0
         if not landing.skip_uploads:
             overlooked |= F.col("file_path").rlike(UPLOAD_MARK)
-        files = arrived.unionByName(landing.files(run.spark).where(overlooked))
+        files = arrived.unionByName(landing.listing(run.spark).where(overlooked))
+        files = files.withColumn("is_empty", F.col("size_bytes") == 0)
         if warehouse.exists(CLAIMS_TABLE):
-            files = files.join(warehouse.read(CLAIMS_TABLE), ["file_path", "size_bytes"], "left_anti")
+            files = files.join(warehouse.read(CLAIMS_TABLE), ["file_path", "is_empty"], "left_anti")
         new = loadable_files(files, landing.depth).dropDuplicates(["file_path"])
         warehouse.append(CLAIMS_TABLE, new.withColumn("batch", F.lit(batch.number)), batch)
         return warehouse.read(CLAIMS_TABLE).where(F.col("batch") == batch.number)
