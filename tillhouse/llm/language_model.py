@@ -6,7 +6,7 @@ log-probabilities scores the document. The model is learned from all words of th
 1. Words are hashed into a fixed number of slots, and the slots are counted exactly.
 2. The commonest slots are tokens of the network. All others share one token, whose probability they divide
    by their counts, so a rare word stays as surprising as it is.
-3. The network is trained in rounds. In each, every task takes gradient steps on its part of the round's
+3. The network is trained in phases. In each, every task takes gradient steps on its part of the phase's
    documents, and Spark averages the tasks' weights. Only the average, of fixed size, leaves the executors.
 """
 
@@ -68,23 +68,23 @@ class MaskedModel:
 
 
 def train_masked_model(
-    docs: DataFrame, network: WindowNetwork | None = None, rounds: int = 3, epochs: int = 1, step_size: float = 0.1
+    docs: DataFrame, network: WindowNetwork | None = None, phases: int = 3, epochs: int = 1, step_size: float = 0.1
 ) -> MaskedModel:
     """Learn from all words of `docs`, which are parted by white space and have A-Z in lower case.
 
-    An epoch deals the documents over `rounds`, and the weights are averaged after each round. They depend
+    An epoch deals the documents over `phases`, and the weights are averaged after each phase. They depend
     slightly on how the documents are split over tasks. Without any words, all words are equally likely.
     """
     spark = docs.sparkSession
-    texts = keyed_texts(docs).select(F.pmod(F.hash("doc_id", "text_hash"), F.lit(rounds)).alias("round"), "text")
+    texts = keyed_texts(docs).select(F.pmod(F.hash("doc_id", "text_hash"), F.lit(phases)).alias("phase"), "text")
     with temporary_path(spark, "slots") as path:
-        encoded = scan_texts(texts, _encode, "text binary, round int")
-        write_parquet(encoded, path, ["round"])
+        encoded = scan_texts(texts, _encode, "text binary, phase int")
+        write_parquet(encoded, path, ["phase"])
         encoded = spark.read.schema(encoded.schema).parquet(path)
         counted = _summed(map_batches(encoded.select("text"), _count_slots, _VECTOR_SCHEMA), _SLOTS)
         model = MaskedModel.from_counts(network or WindowNetwork(), counted)
-        for step in range(rounds * epochs):
-            share = encoded.where(F.col("round") == step % rounds).select("text")
+        for step in range(phases * epochs):
+            share = encoded.where(F.col("phase") == step % phases).select("text")
             trained = map_batches(share, partial(_train, model, step_size / (1 + step) ** 0.5), _VECTOR_SCHEMA)
             totals = _summed(trained, len(model.weights) + 1)
             model = replace(model, weights=model.weights + np.float32(totals[:-1] / max(totals[-1], 1)))
@@ -121,7 +121,7 @@ def _slots(words: Words) -> np.ndarray:
 
 def _encode(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"], lower=True)
-    return {"text": binary_array(_slots(words), words.counts), "round": batch["round"]}
+    return {"text": binary_array(_slots(words), words.counts), "phase": batch["phase"]}
 
 
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
