@@ -1,6 +1,8 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
-from collections.abc import Iterator, Sequence
+import re
+import struct
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -16,8 +18,8 @@ from tillhouse.llm.words import Words, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 600_000
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]++(?P<mark>[.,]?)")
 
 
 def token_pieces(
@@ -30,7 +32,7 @@ def token_pieces(
     Args:
         tokenizer_path: A file of the `tokenizers` library. Only the calling process needs to see it.
         word_by_word: Tokenize each distinct word once per task, which is several times faster. It gives the same
-            ids if the tokenizer drops white space, and must not be used with one that encodes it.
+            ids if the tokenizer drops white space and splits text into runs of letters; use it with no other.
 
     Returns:
         Per piece: `doc_id`, its number `piece`, the number of ids before it as `start`, its `length`, and its
@@ -42,7 +44,9 @@ def token_pieces(
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _cut_pieces(new_encoder: partial, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _cut_pieces(
+    new_encoder: Callable[[], "_TextEncoder"], capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     encoder = None
     for batch in text_slices(batches):
         encoder = encoder or new_encoder()
@@ -70,7 +74,8 @@ class _TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        ids = [self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in utf8(texts)]
+        decoded = (text.decode(errors="replace") for text in utf8(texts))
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
 
@@ -79,24 +84,43 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.known = _WordIds(self.tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
         words = Words(texts)
-        distinct, choices = utf8(words.encoded.dictionary), words.encoded.indices.to_numpy()
-        new = [word for word in distinct if word not in self.known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        spellings = [self.known[word] for word in distinct]
-        sizes = np.fromiter(map(len, spellings), np.int64) // ID_TYPE.itemsize
-        ids = np.frombuffer(b"".join(spellings), ID_TYPE)
+        distinct = list(map(self.known.__getitem__, utf8(words.encoded.dictionary)))
+        ids, choices = np.frombuffer(b"".join(distinct), ID_TYPE), words.encoded.indices.to_numpy()
+        sizes = np.fromiter(map(len, distinct), np.int64) // ID_TYPE.itemsize
         return ids[ranges(offsets_of(sizes)[choices], sizes[choices])], words.total(sizes[choices])
 
-    def _learn(self, words: Sequence[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self.known.update((word, ids[bounds[number] : bounds[number + 1]]) for number, word in enumerate(words))
+
+class _WordIds(dict[bytes, bytes]):
+    """The packed ids of each word, found when they are first asked for.
+
+    Most of a tokenizer's time goes into normalising and splitting. A run of Latin letters needs no splitting and
+    is normalised letter by letter, so it goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
+        normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {code: split(normalize(chr(code)))[0][0] for code in range(256) if _LATIN_WORD.match(chr(code))}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        latin = _LATIN_WORD.fullmatch(text)
+        if latin and latin["mark"]:
+            packed = self[word[:-1]] + self[word[-1:]]
+        elif latin:
+            packed = _packed([token.id for token in self.tokenize(text.translate(self.letters))])
+        else:
+            packed = _packed(self.encode(text, add_special_tokens=False).ids)
+        self[word] = packed
+        return packed
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
