@@ -68,11 +68,11 @@ def test_an_empty_benchmark_matches_nothing(spark):
     assert_same_rows(search(spark, [(1, "some words")], []), [(1, 2, (), ())])
 
 
-def test_query_on_sample_data(spark, medium_data):
-    rows = sample_rows(medium_data, "documents", "doc_id", "text")
-    items = sample_rows(medium_data, "benchmark", "item_id", "text")
+def test_query_on_sample_data_and_odd_rows(spark, odd_data):
+    rows = sample_rows(odd_data, "documents", "doc_id", "text")
+    items = sample_rows(odd_data, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n_words, len(hit), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(hit))
         for doc_id, n_words, hit, found in brute_force(rows, items)
     ]
-    assert_same_rows(benchmark_overlap(spark, medium_data), expected)
+    assert_same_rows(benchmark_overlap(spark, odd_data), expected)

@@ -95,8 +95,8 @@ def test_pieces_that_cannot_fit_are_refused(spark):
         pack_pieces(spark.createDataFrame([(1, 0, 5), (2, 0, 11)], "doc_id long, piece int, length long"), 10)
 
 
-def test_query_on_sample_data(spark, small_data):
-    placed = packed_pieces(spark, small_data).collect()
-    expected = expected_pieces(sample_rows(small_data, "documents", "doc_id", "text"), tokenizer_path(), 2048)
+def test_query_on_sample_data_and_odd_rows(spark, odd_data):
+    placed = packed_pieces(spark, odd_data).collect()
+    expected = expected_pieces(sample_rows(odd_data, "documents", "doc_id", "text"), tokenizer_path(), 2048)
     assert_same_rows([tuple(row)[:5] for row in placed], [(*place, zlib.crc32(ids)) for *place, ids in expected])
     assert_best_fit([(row.sequence_id, row.offset, row.length) for row in placed], 2048)

@@ -58,7 +58,7 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id"), [(3,), (4,), (8,), (None,)])
 
 
-def test_query_on_sample_data(spark, small_data):
-    expected = brute_force(sample_rows(small_data, "documents", "doc_id", "text"), 4)
+def test_query_on_sample_data_and_odd_rows(spark, odd_data):
+    expected = brute_force(sample_rows(odd_data, "documents", "doc_id", "text"), 4)
     in_hex = [(doc_id, f"{bits:016x}", group) for doc_id, bits, group in expected]
-    assert_same_rows(simhash_groups(spark, small_data), in_hex)
+    assert_same_rows(simhash_groups(spark, odd_data), in_hex)

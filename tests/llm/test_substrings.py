@@ -64,7 +64,7 @@ def test_texts_of_three_words_where_anchors_are_shared_by_chance(spark, window,
     assert_like_brute_force(spark, rows, window, period)
 
 
-def test_query_on_sample_data(spark, small_data):
-    expected = brute_force(sample_rows(small_data, "documents", "doc_id", "text"), 35)
+def test_query_on_sample_data_and_odd_rows(spark, odd_data):
+    expected = brute_force(sample_rows(odd_data, "documents", "doc_id", "text"), 35)
     digested = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in expected]
-    assert_same_rows(repeated_passages(spark, small_data), digested)
+    assert_same_rows(repeated_passages(spark, odd_data), digested)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import read_table
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.extraction import extract_main_text
+from tillhouse.llm.frames import or_empty
 from tillhouse.llm.language_model import score_documents, train_masked_model
 from tillhouse.llm.licence_notices import NAMES, NOTICES
 from tillhouse.llm.licences import scan_licences
@@ -84,7 +85,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated 35-word passages, and a digest of the others."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(or_empty("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
