@@ -179,10 +179,15 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 
 def _near_lists(graph: CentroidGraph, queries: pa.Array, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's nearest lists, and their distances as multiples of the first."""
+    """Each query's nearest lists, and their distances as multiples of the first.
+
+    The first quarter count as equally near, or a query that happens to lie on a centroid would read too little.
+    """
     points = to_unit_length(np.pad(as_matrix(queries, _width(graph)), ((0, 0), (0, 1))))
     found, distances = graph.search(points, beam)
-    return found, np.sqrt((distances + 1e-6) / (distances[:, :1] + 1e-6))
+    ratios = np.sqrt((distances + 1e-6) / (distances[:, :1] + 1e-6))
+    ratios[:, : beam // 4] = 1
+    return found, ratios
 
 
 def _post(
