@@ -39,6 +39,8 @@ def test_single_pages_of_many_shapes(spark):
         (f'<form><div class="with-sidebar"><h1>T</h1><p>{long}</p></div></form>', f"T {long}"),
         (f"<table><tr><td><ul>{LINKS}</ul><td><P>Cell one<P>and two</table>", "Cell one and two"),
         ("<div><p>List</p><ul><li>first item<li>second item</ul></div>", "List first item second item"),
+        (f"<div><h1>Title</h1><div><p>{prose(4, 30)}</div></div><p>Imprint</p>", f"Title {prose(4, 30)}"),
+        (f"&#{'9' * many};&#{'0' * many}65;", "\ufffdA"),
         ("1 < 2 and </b> plain", "1 < 2 and plain"),
         ("<div>" * many + "deep" + "</i>" * many + "<a " * many + "<!--" * many, "deep" + " ".join(["<a"] * many)),
         ('<p>cut off<script>var a = "', "cut off"),

@@ -82,12 +82,15 @@ class _Layout:
     def best_path(self) -> str | None:
         """The path whose containers score highest for the text that they hold outside links; none without text."""
         near, whole, scores = list(self.own_text), list(self.own_text), Counter()
+        # The container of a headline loses nothing on the text below it, so that the two stay together.
+        headed = {element.parent for element in self.elements if element.tag == "h1"}
+        headed = {number for number in headed if self.elements[number].tag != "body"}
         for number in reversed(self.eligible):
             element = self.elements[number]
             is_candidate = element.tag in CONTAINERS and element.tag not in _PARTS
             if is_candidate and whole[number]:
                 weight = _DECLARED_WEIGHTS.get(element.tag)
-                score = weight * whole[number] if weight else near[number]
+                score = weight * whole[number] if weight else near[number] / (_INHERITED if number in headed else 1)
                 scores[element.path] = max(scores[element.path], score)
             if number and element.tag != "a":
                 near[element.parent] += near[number] * (_INHERITED if is_candidate else 1)

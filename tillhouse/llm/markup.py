@@ -34,6 +34,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to read a number of thousands of digits. Eight are enough to lie beyond Unicode.
+_ENDLESS_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 # A path keeps its last steps only, so that it stays short in deep pages and survives changes far above.
 _PATH_STEPS = 6
 
@@ -66,6 +68,7 @@ class Page:
 def read_page(source: str) -> Page:
     """Read a page in one pass. An end tag closes all that is open inside it, and a stray one closes nothing."""
     page, opened, open_tags, position = Page(), [0], Counter(), 0
+    source = _ENDLESS_NUMBER.sub(r"&#\1", source)
 
     def close(tag: str) -> None:
         while open_tags[tag]:
