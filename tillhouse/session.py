@@ -68,11 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, total_bytes: int) -> int:
-    """Over how many tasks to spread files of this size: by Spark's own limit, and over all cores where that pays."""
+def tasks_for(spark: SparkSession, files: int, total_bytes: int) -> int:
+    """Over how many tasks to spread the reading of some files, by the settings that Spark's own scans follow."""
     settings = spark._jsparkSession.sessionState().conf()
-    worthwhile = min(total_bytes // max(settings.filesOpenCostInBytes(), 1), spark.sparkContext.defaultParallelism)
-    return max(-(-total_bytes // settings.filesMaxPartitionBytes()), worthwhile, 1)
+    open_cost = max(settings.filesOpenCostInBytes(), 1)
+    worthwhile = min(total_bytes // open_cost, spark.sparkContext.defaultParallelism)
+    return max(-(-(total_bytes + files * open_cost) // settings.filesMaxPartitionBytes()), worthwhile, 1)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

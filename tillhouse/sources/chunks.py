@@ -9,7 +9,6 @@ as small files of their own: with the header before them, or with brackets aroun
 import re
 from codecs import BOM_UTF8
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -103,16 +102,14 @@ def cut_files(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
     whole = whole_files(files)
     starts = F.explode(F.sequence("start", F.col("size_bytes") - 1, F.lit(block_bytes)))
     blocks = whole.withColumn("start", starts).withColumn("end", F.least(F.col("start") + block_bytes, "size_bytes"))
-    spread = blocks.repartition(tasks, "location", "start")
-    summaries = spread.mapInArrow(_summarize, f"{blocks.schema.toDDL()}, effects array<array<long>>")
-    chunks_of = partial(_find_boundaries, to_arrow_schema(whole.schema))
-    return summaries.groupBy("location").applyInArrow(lambda rows: chunks_of(rows), whole.schema)
+    summaries = blocks.repartition(tasks).mapInArrow(_summarize, f"{blocks.schema.toDDL()}, effects array<array<long>>")
+    types = to_arrow_schema(whole.schema)
+    return summaries.groupBy("location").applyInArrow(lambda rows: _find_boundaries(types, rows), whole.schema)
 
 
 def read_chunks(chunks: DataFrame, tasks: int) -> DataFrame:
     """Add the `file_bytes` of each chunk as a file of its own, or else the `error` that reading it met."""
-    spread = chunks.repartition(tasks, "location", "start")
-    return spread.mapInArrow(_read, f"{chunks.schema.toDDL()}, file_bytes binary")
+    return chunks.repartition(tasks).mapInArrow(_read, f"{chunks.schema.toDDL()}, file_bytes binary")
 
 
 def _format_of(row: dict) -> _Delimited | _JsonArray:

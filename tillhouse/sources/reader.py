@@ -67,15 +67,15 @@ def decode_files(
     """Decoded rows, a frame per format that occurs, of those `loadable_files` that have one of `extensions`."""
     extension, is_large = F.col("extension"), F.col("size_bytes") > chunk_bytes
     files = files.where(extension.isin(sorted(checked_extensions(extensions))))
-    volumes = files.groupBy(extension).agg(F.sum("size_bytes").alias("bytes"), F.max(is_large).alias("large")).collect()
-    parts = []
+    measures = F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"), F.max(is_large).alias("large")
+    volumes, parts = files.groupBy(extension).agg(*measures).collect(), []
     for formats in (WORKBOOKS, *_TEXT_DECODERS):
         if not (present := [volume for volume in volumes if volume.extension in formats]):
             continue
         own = files.where(extension.isin(*formats))
-        tasks = tasks_for(files.sparkSession, sum(volume.bytes for volume in present))
+        tasks = tasks_for(files.sparkSession, sum(row.files for row in present), sum(row.bytes for row in present))
         if formats == WORKBOOKS:
-            parts.append(decode_workbooks(own.repartition(tasks, "location")))
+            parts.append(decode_workbooks(own.repartition(tasks)))
             continue
         chunks = [whole_files(own.where(~is_large))]
         if any(volume.large for volume in present):
