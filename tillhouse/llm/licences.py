@@ -1,15 +1,15 @@
 """Finding licence notices, also reworded ones, through a positional index of their rarest words.
 
 The words of all templates are weighted by their inverse document frequency (IDF) in the corpus. The index lists
-where the highest-weighted ones stand in each template. Each such word of a document proposes the start that the
-template would have there; where two proposals agree, the passage is cut out and checked for the template's
-mandatory key phrases. The index has two words of every key phrase, so no passage that has the phrases is missed.
-No Python runs in tasks, and texts are never shuffled.
+where the two highest-weighted words of each key phrase stand in their template. A document's occurrences of the
+rarer one are looked up, and kept if the other stands at the same distance as in the template; the passage is then
+cut out and checked for all mandatory key phrases. So the weights decide the cost and the score, but no passage
+that has the phrases is overlooked. No Python runs in tasks, and texts are read once and never shuffled.
 """
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import KEY, join_results, keyed_texts, literal_table, store
 from tillhouse.llm.words import PLAIN_WORD, plain_words
 
-_INDEX_SCHEMA = "word string, template int, offset int, length int"
-_TEMPLATE_SCHEMA = (
-    "template int, label string, least_votes int, wording array<string>, weights array<double>, phrases array<string>"
-)
+_INDEX_SCHEMA = "word string, offset int, partner string, partner_offset int, template int, length int"
+_TEMPLATE_SCHEMA = "template int, label string, wording array<string>, weights array<double>, phrases array<string>"
 # A passage may be so many words longer at either end than its template, for inserted names and years.
 _SLACK = 8
 
@@ -53,26 +51,23 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template], min_score: flo
         Per row: its key, `n_words` and its `notices` in text order. Each has the word number of its `start`,
         the number and `label` of its `template`, its `score`, and whether it is `verbatim`.
     """
-    if not all(template.phrases and all(template.phrases) for template in templates):
-        raise ValueError("every template needs a key phrase in square brackets")
-    spark, vocabulary = docs.sparkSession, sorted({word for template in templates for word in template.words})
-    worded = keyed_texts(docs).select(*KEY, plain_words(F.col("text")).alias("words"))
-    present = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary))).alias("present")
-    census = store(worded.select(*KEY, F.size("words").cast("long").alias("n_words"), present), "census")
+    if not templates or not all(template.phrases and all(template.phrases) for template in templates):
+        raise ValueError("there must be templates, each with a key phrase in square brackets")
+    spark, census = docs.sparkSession, store(_census(docs, templates), "census")
     frequencies, total = dict(census.select(F.explode("present")).groupBy("col").count().collect()), census.count()
-    idf = {word: 1 + math.log((1 + total) / (1 + frequencies.get(word, 0))) for word in vocabulary}
-
     postings, details = [], []
     for number, template in enumerate(templates):
-        words, offsets = template.words, _indexed_offsets(template, idf)
-        postings += [(words[offset], number, offset, len(words)) for offset in offsets]
+        words = template.words
+        idf = [1 + math.log((1 + total) / (1 + frequencies.get(word, 0))) for word in words]
+        for phrase in template.phrases:
+            rarest = sorted(phrase, key=idf.__getitem__, reverse=True)[:2]
+            postings.append((words[rarest[0]], rarest[0], words[rarest[-1]], rarest[-1], number, len(words)))
         phrases = [" ".join(words[phrase.start : phrase.stop]) for phrase in template.phrases]
-        least_votes = min(max(map(len, template.phrases)), 2)
-        details.append((number, template.label, least_votes, words, [idf[word] for word in words], phrases))
-    candidates = _agreed_starts(worded, literal_table(spark, postings, _INDEX_SCHEMA))
+        details.append((number, template.label, words, idf, phrases))
+    candidates = _candidates(census, literal_table(spark, postings, _INDEX_SCHEMA))
     notices = _verified(candidates, literal_table(spark, details, _TEMPLATE_SCHEMA)).where(F.col("score") >= min_score)
-    listed = F.sort_array(F.collect_list(F.struct("start", "template", "label", "score", "verbatim"))).alias("notices")
-    scanned = join_results(census.drop("present"), notices.groupBy(*KEY).agg(listed))
+    listed = F.sort_array(F.collect_set(F.struct("start", "template", "label", "score", "verbatim"))).alias("notices")
+    scanned = join_results(census.select(*KEY, "n_words"), notices.groupBy(*KEY).agg(listed))
     return scanned.withColumn("notices", F.coalesce("notices", F.array()))
 
 
@@ -80,23 +75,34 @@ def _words_of(text: str) -> list[str]:
     return re.findall(PLAIN_WORD, text.encode().lower().decode())
 
 
-def _indexed_offsets(template: Template, idf: Mapping[str, float]) -> list[int]:
-    """The places of the two rarest words of each key phrase."""
-    words = template.words
-    return [offset for phrase in template.phrases for offset in sorted(phrase, key=lambda at: -idf[words[at]])[:2]]
+def _census(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Per document, which words of the templates are `present`.
 
+    If these suffice for a template's key phrases, their positions are kept too: `words`, with all others blank.
+    """
+    vocabulary = sorted({word for template in templates for word in template.words})
+    key_words = [[template.words[at] for phrase in template.phrases for at in phrase] for template in templates]
+    may_match = F.exists(F.lit(key_words), lambda needed: F.size(F.array_except(needed, "present")) == 0)
+    blanked = F.transform("words", lambda word: F.when(word.isin(vocabulary), word).otherwise(""))
+    return (
+        keyed_texts(docs)
+        .withColumn("words", plain_words(F.col("text")))
+        .withColumn("present", F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary))))
+        .withColumns({"n_words": F.size("words").cast("long"), "words": F.when(may_match, blanked)})
+        .drop("text")
+    )
 
-def _agreed_starts(worded: DataFrame, index: DataFrame) -> DataFrame:
-    """Per document, template and start: how many postings put the template there, and the passage around it."""
-    placed = worded.select("*", F.posexplode_outer("words").alias("position", "word"))
+
+def _candidates(census: DataFrame, index: DataFrame) -> DataFrame:
+    """The passages in which two rare words stand to each other as in a template, and where that would `start`."""
+    placed = census.select(*KEY, "words", F.posexplode("words").alias("position", "word"))
     start = F.col("position") - F.col("offset")
     lead = F.least(start, F.lit(_SLACK))
     passage = F.slice("words", start - lead + 1, lead + F.col("length") + _SLACK)
-    proposals = placed.join(F.broadcast(index), "word").select(
-        *KEY, "template", "offset", start.alias("start"), lead.alias("lead"), passage.alias("passage")
-    )
-    return proposals.groupBy(*KEY, "template", "start", "lead").agg(
-        F.size(F.collect_set("offset")).alias("votes"), F.first("passage").alias("passage")
+    return (
+        placed.join(F.broadcast(index), "word")
+        .where(F.get("words", start + F.col("partner_offset")) == F.col("partner"))
+        .select(*KEY, "template", start.alias("start"), lead.alias("lead"), passage.alias("passage"))
     )
 
 
@@ -111,7 +117,7 @@ def _verified(candidates: DataFrame, templates: DataFrame) -> DataFrame:
     has_phrases = F.forall("phrases", lambda phrase: spaced(F.array_join(passage, " ")).contains(spaced(phrase)))
     found = F.zip_with("wording", "weights", lambda word, weight: F.array_contains(passage, word).cast("int") * weight)
     in_place = F.slice(passage, F.greatest("lead", F.lit(0)) + 1, F.size("wording")) == F.col("wording")
-    agreed = candidates.join(F.broadcast(templates), "template").where(F.col("votes") >= F.col("least_votes"))
-    return agreed.where(has_phrases).withColumns(
+    described = candidates.join(F.broadcast(templates), "template")
+    return described.where(has_phrases).withColumns(
         {"score": total(found) / total(F.col("weights")), "verbatim": (F.col("start") >= 0) & in_place}
     )
