@@ -5,7 +5,6 @@ import struct
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,12 @@ def token_pieces(
         Per piece: `doc_id`, its number `piece`, the number of ids before it as `start`, its `length`, and its
         `ids` as little-endian unsigned 32-bit integers.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    cut = partial(_cut_pieces, partial(_WordEncoder if word_by_word else _TextEncoder, definition), capacity, end_id)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A worker loads a broadcast once. A tokenizer for each task would leave its cache behind every time.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    cut = partial(_cut_pieces, lambda: (_WordEncoder if word_by_word else _TextEncoder)(shared.value), capacity, end_id)
     texts = keyed_texts(docs).select("doc_id", "text")
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -67,10 +70,8 @@ def _cut_pieces(
 class _TextEncoder:
     """Hands whole texts to the tokenizer."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
@@ -82,9 +83,9 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """Hands only new words to the tokenizer, and remembers the ids of a bounded number of them."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self.known = _WordIds(self.tokenizer)
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self.known = _WordIds(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > _REMEMBERED_WORDS:
