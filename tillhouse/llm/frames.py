@@ -1,6 +1,8 @@
 """How operators hand texts to Python tasks, keep intermediate results and bring them back to their rows."""
 
+import ctypes
 import json
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
@@ -23,6 +25,7 @@ KEY_SCHEMA = "doc_id long, text_hash int"
 # Python tasks work on about this much text at a time, which bounds their temporary arrays.
 _SLICE_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Once a result is stored, the shuffle files that led to it are of no further use.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -66,12 +69,18 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, types)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
 def scan_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply `function` to all rows, in slices whose `text` columns are of bounded size."""
+    """Apply `function` to all rows, in slices whose `text` columns are of bounded size.
+
+    Much larger Arrow batches would only fill buffers, so they are limited too, unless the session has its own limit.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(2 * _SLICE_BYTES))
     return map_batches(rows, lambda batches: map(function, text_slices(batches)), schema)
 
 
@@ -83,6 +92,11 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, end - first)
 
 
+def once(value: Column) -> Column:
+    """A costly `value` as a generated column. Spark would compute a projected one again for a filter on it."""
+    return F.explode_outer(F.array(value))
+
+
 def keys_of(batch: pa.RecordBatch, rows: np.ndarray | None = None) -> dict[str, pa.Array]:
     """The key columns of a batch, or of some of its rows."""
     return {name: batch[name] if rows is None else batch[name].take(rows) for name in KEY}
@@ -113,6 +127,13 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(or_empty("text")).alias("text_hash")]
 
