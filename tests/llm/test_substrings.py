@@ -64,6 +64,11 @@ def test_texts_of_three_words_where_anchors_are_shared_by_chance(spark, window,
     assert_like_brute_force(spark, rows, window, period)
 
 
+def test_filtering_the_result_does_not_cut_the_texts_twice(spark, capsys):
+    remove_repeats(documents(spark, [(1, "some words")])).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_query_on_sample_data_and_odd_rows(spark, odd_data):
     expected = brute_force(sample_rows(odd_data, "documents", "doc_id", "text"), 35)
     digested = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in expected]

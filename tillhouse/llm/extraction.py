@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Columns, or_empty, scan_texts, store, stored
+from tillhouse.llm.frames import Columns, once, or_empty, scan_texts, store, stored
 from tillhouse.llm.markup import CONTAINERS, read_page
 from tillhouse.llm.url_filter import url_host
 from tillhouse.llm.words import utf8
@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.25) -> DataFrame:
 
     rows = pages.select(url_host(or_empty("url")).alias("host"), F.struct("*").alias("row"))
     advised = lookup(rows, winning_paths(pages, min_share), "host")
-    extracted = advised.withColumn("found", extract(or_empty("row.html"), "paths"))
+    extracted = advised.withColumn("found", once(extract(or_empty("row.html"), "paths")))
     own = pages.drop("text", "content_path").columns
     return extracted.select(*(F.col("row")[name].alias(name) for name in own), "found.*")
 

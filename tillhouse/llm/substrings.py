@@ -30,6 +30,7 @@ from tillhouse.llm.frames import (
     join_results,
     keyed_texts,
     keys_of,
+    once,
     or_empty,
     scan_texts,
     store,
@@ -72,7 +73,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, period: int = 21) -> DataF
     # The working columns take the name of a result, so that they displace none of the caller's.
     marked = attach(docs, lone.select(*KEY, F.struct("lone_anchors", "lone_windows").alias("removed")))
     result = cut(F.struct(or_empty("text").alias("text"), "removed.lone_anchors", "removed.lone_windows"))
-    return marked.withColumn("removed", result).withColumns(
+    return marked.withColumn("removed", once(result)).withColumns(
         {
             "text": F.coalesce("removed.text", "text"),
             "n_words": F.col("removed.n_words"),
