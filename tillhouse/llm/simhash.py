@@ -80,12 +80,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """One row of `docs` from each group, that with the smallest id. Rows in no group stay, once per text."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # A key that could hold a null hash would have another type, and its cast would cost a shuffle of the texts.
     leaders = first.groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_hash"))).agg(
-        F.struct("doc_id", F.min("text_hash").alias("text_hash")).alias("_key")
+        F.struct("doc_id", F.coalesce(F.min("text_hash"), F.lit(0)).alias("text_hash")).alias("_key")
     )
     copy = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
-    kept = packed_rows(docs).join(leaders, "_key", "left_semi").withColumn("copy", copy)
-    return kept.where(F.col("copy") == 1).select("_row.*")
+    # Repeated rows are thinned out before the shuffle, and the join finds the rest where it needs them.
+    distinct = packed_rows(docs).withColumn("copy", copy).where(F.col("copy") == 1)
+    return distinct.join(leaders, "_key").select("_row.*")
 
 
 def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
