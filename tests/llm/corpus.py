@@ -14,6 +14,8 @@ CLASHING = (
     "score", "keep", "text_hash", "fingerprint", "component_id", "n_words", "removed", "length", "position",
     "features", "others", "row", "words", "_key", "_row", "_salt", "odd.name",
 )
+# Two texts to which Spark's 32-bit `hash` gives the same value.
+HASH_TWINS = ("note 16846", "la " * 40 + "37905")
 
 
 def prose(seed: int, words: int) -> str:

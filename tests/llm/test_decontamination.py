@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, plain_words, prose, sample_rows
+from tests.llm.corpus import HASH_TWINS, documents, odd_rows, plain_words, prose, sample_rows
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.queries import benchmark_overlap
 
@@ -64,6 +64,11 @@ def test_containment_below_one_needs_a_longer_prefix(spark, containment):
     assert_same_rows(found, brute_force(rows, items, 6, matches))
 
 
+def test_rows_without_ids_are_told_apart_where_a_short_hash_would_confuse_them(spark):
+    rows, items = [(None, text) for text in HASH_TWINS], [(1, "note")]
+    assert_same_rows(search(spark, rows, items), brute_force(rows, items))
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert_same_rows(search(spark, [(1, "some words")], []), [(1, 2, (), ())])
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, spaced_words
+from tests.llm.corpus import HASH_TWINS, documents, odd_rows, prose, sample_rows, spaced_words
 from tillhouse.llm.queries import repeated_passages
 from tillhouse.llm.substrings import difference_cover, remove_repeats
 
@@ -57,6 +57,10 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, as_if_large):
     assert found[2]["odd.name"] == "odd.name" and found[2]["_key"] == "_key"
 
 
+def test_rows_without_ids_are_told_apart_where_a_short_hash_would_confuse_them(spark):
+    assert_like_brute_force(spark, [(None, text) for text in HASH_TWINS], 2, 1)
+
+
 @pytest.mark.parametrize(("window", "period"), [(9, 7), (7, 7)])
 def test_texts_of_three_words_where_anchors_are_shared_by_chance(spark, window, period):
     draw = random.Random(window)

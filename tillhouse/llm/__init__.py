@@ -3,7 +3,7 @@
 Operators on documents read an integer `doc_id` and a `text`, and share these rules for odd input:
 
 - A null text is an empty text. Texts are processed whole, however long they are.
-- A row is known by its id together with a hash of its text, so null and repeated ids are harmless.
+- A row is known by its id together with a 64-bit hash of its text, so null and repeated ids are harmless.
   Results carry both as `doc_id` and `text_hash`, and `frames.attach` joins them back to the documents.
 - A repeated row counts each time that it occurs, and gets a result each time.
 - Other columns are never read, whatever their names. Where an operator returns its input's columns, a

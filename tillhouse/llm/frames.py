@@ -20,7 +20,7 @@ from tillhouse.session import default_settings
 from tillhouse.storage.scratch import materialize_at, scratch_path, temporary_path
 
 KEY = ("doc_id", "text_hash")
-KEY_SCHEMA = "doc_id long, text_hash int"
+KEY_SCHEMA = "doc_id long, text_hash long"
 
 # Python tasks work on about this much text at a time, which bounds their temporary arrays.
 _SLICE_BYTES = 2 << 20
@@ -135,7 +135,7 @@ def _release_memory() -> None:
 
 
 def _key_columns() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(or_empty("text")).alias("text_hash")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash")]
 
 
 def _join_packed(packed: DataFrame, results: DataFrame, how: str) -> DataFrame:
