@@ -119,11 +119,13 @@ def _verified(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _per_document(passages: DataFrame, windows: DataFrame) -> DataFrame:
-    hit_words = F.sort_array(F.array_distinct(F.flatten(F.collect_list("passage")))).alias("hit_words")
+    """Both lists are gathered as sets, so they do not grow with the copies of a repeated row."""
+    words = passages.select(*KEY, F.explode("passage").alias("word"))
+    hit_words = F.sort_array(F.collect_set("word")).alias("hit_words")
     owners = windows.select("window_id", "item_id").distinct()
     items = match_all(passages.select(*KEY, "window_id").distinct(), owners, "window_id")
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    return join_results(passages.groupBy(*KEY).agg(hit_words), items.groupBy(*KEY).agg(item_ids))
+    return join_results(words.groupBy(*KEY).agg(hit_words), items.groupBy(*KEY).agg(item_ids))
 
 
 @dataclass(frozen=True)
