@@ -2,11 +2,12 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, spaced_words
+from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, spaced_words
 from tillhouse.llm.language_model import score_documents, train_masked_model
 from tillhouse.llm.queries import pseudo_likelihoods
 from tillhouse.llm.window_network import WindowNetwork
@@ -55,6 +56,28 @@ def test_held_out_text_beats_the_same_words_shuffled_and_unknown_words(spark):
     assert sum(row.n_tokens for row in scored) == sum(len(spaced_words(text)) for _, text in rows + odd_rows()) + 401
 
 
+@pytest.mark.parametrize("common_words", [1, 300, 1 << 22])
+def test_before_training_every_word_is_as_likely_as_its_exact_count_says(spark, as_if_large, common_words):
+    rows = [(i, prose(i, 300)) for i in range(30)] + odd_rows()
+    texts = [spaced_words(lower_ascii(text)) for _, text in rows]
+    counts, docs = Counter(word for words in texts for word in words), documents(spark, rows)
+    total = counts.total()
+    expected = sorted(sum(math.log(counts[word] / total) for word in words) for words in texts)
+    model = train_masked_model(docs, TINY, epochs=0, common_words=common_words)
+    assert len(model.predictor.common) <= common_words
+    assert len(model.predictor.common) + model.rare_counts.count() == len(counts)
+    scored = score_documents(docs, model).collect()
+    assert sorted(row.log_likelihood for row in scored) == pytest.approx(expected, rel=1e-4)
+
+
+def test_unseen_words_stay_less_likely_than_seen_ones_in_a_large_vocabulary(spark):
+    corpus = documents(spark, [(i, " ".join(f"w{i}.{j}" for j in range(2000))) for i in range(100)])
+    model = train_masked_model(corpus, TINY, epochs=0)
+    probes = documents(spark, [(0, "w7.7"), *((i, f"unseen{i}") for i in range(1, 100))])
+    seen, *unseen = (row.log_likelihood for row in score_documents(probes, model).orderBy("doc_id").collect())
+    assert max(unseen) == pytest.approx(min(unseen)) and max(unseen) < seen
+
+
 def test_query_scores_every_document(spark, small_data):
     scored = pseudo_likelihoods(spark, small_data).collect()
     assert sorted(row.doc_id for row in scored) == list(range(200))

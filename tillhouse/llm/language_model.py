@@ -3,92 +3,137 @@
 Every word is hidden in turn and predicted from its neighbours on both sides; the sum of these conditional
 log-probabilities scores the document. The model is learned from all words of the corpus:
 
-1. Words are hashed into a fixed number of slots, and the slots are counted exactly.
-2. The commonest slots are tokens of the network. All others share one token, whose probability they divide
+1. Every word is counted, in a table that grows with the corpus.
+2. The commonest words are tokens of the network. All others share one token, whose probability they divide
    by their counts, so a rare word stays as surprising as it is.
 3. The network is trained in phases. In each, every task takes gradient steps on its part of the phase's
    documents, and Spark averages the tasks' weights. Only the average, of fixed size, leaves the executors.
+
+Tasks hold the counts of common words in memory. Those of rare words are joined from the table, and as these
+words are rare, none of them can swell a partition.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binary_array, owners_of
-from tillhouse.llm.frames import KEY_SCHEMA, Columns, keyed_texts, keys_of, map_batches, scan_texts, text_slices
+from tillhouse.llm.arrays import binary_array, list_array, owners_of
+from tillhouse.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    Columns,
+    join_results,
+    keyed_texts,
+    keys_of,
+    map_batches,
+    scan_texts,
+    store,
+    text_slices,
+)
 from tillhouse.llm.window_network import WindowNetwork
 from tillhouse.llm.words import Words, utf8
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import temporary_path, write_parquet
 
-_SLOTS = 1 << 20
-# Every slot counts as seen this often beforehand, so that no word is impossible.
-_PRIOR_COUNT = 0.01
+# A word that the corpus lacks counts as seen this often, so that none is impossible.
+_UNSEEN_COUNT = 0.1
 _RUN_TOKENS = 64
 _RUNS_PER_STEP = 64
-_VECTOR_SCHEMA = "place int, value double"
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A trained model.
+class Predictor:
+    """The part of a model that tasks hold in memory.
 
     Attributes:
-        slot_tokens: The network's token for each slot.
-        slot_shares: The logarithm of each slot's share of that token.
+        common: The hashes of the common words, the commonest first. A word's place here is its rank, and all
+            other words have the rank after the last.
+        tokens: The network's token for each rank.
+        shares: The logarithm of each rank's share of its token; for other words, the share of one occurrence.
     """
 
     network: WindowNetwork
     weights: np.ndarray
-    slot_tokens: np.ndarray
-    slot_shares: np.ndarray
+    common: np.ndarray
+    tokens: np.ndarray
+    shares: np.ndarray
 
     @classmethod
-    def from_counts(cls, network: WindowNetwork, counts: np.ndarray) -> "MaskedModel":
-        """A model that knows only how often each slot occurs."""
-        tokens, smoothed = np.zeros(_SLOTS, np.min_scalar_type(network.boundary)), counts + _PRIOR_COUNT
-        tokens[np.argsort(-counts, kind="stable")[: network.vocabulary - 1]] = np.arange(1, network.vocabulary)
-        token_counts = np.bincount(tokens, smoothed)
-        shares = np.log(smoothed / token_counts[tokens]).astype(np.float32)
-        return cls(network, network.initial_weights(token_counts), tokens, shares)
-
-    def runs(self, slots: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def from_counts(cls, network: WindowNetwork, common: np.ndarray, counts: np.ndarray, total: int) -> "Predictor":
+        """One that knows only how often each common word occurs among `total` words."""
+        own = counts[: network.vocabulary - 1]
+        tokens = np.zeros(len(common) + 1, np.min_scalar_type(network.boundary))
+        tokens[: len(own)] = np.arange(1, len(own) + 1)
+        token_counts = np.full(network.vocabulary, _UNSEEN_COUNT)
+        token_counts[0] += total - own.sum()
+        token_counts[1 : len(own) + 1] = own
+        shares = np.log(np.append(counts, 1) / token_counts[tokens]).astype(np.float32)
+        return cls(network, network.initial_weights(token_counts), common, tokens, shares)
+
+    def ranks(self, words: Words) -> np.ndarray:
+        """The rank of each of `words`."""
+        distinct = pc.index_in(words.distinct_hashes.view(np.int64), pa.array(self.common))
+        return distinct.fill_null(len(self.common)).take(words.encoded.indices).to_numpy()
+
+    def runs(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Documents of these sizes as the network's input, and the place of each word among its inner tokens."""
         reach = self.network.reach
-        places = np.arange(len(slots)) + reach * owners_of(sizes)
-        inner = -(-(len(slots) + reach * len(sizes)) // _RUN_TOKENS) * _RUN_TOKENS
+        places = np.arange(len(tokens)) + reach * owners_of(sizes)
+        inner = -(-(len(tokens) + reach * len(sizes)) // _RUN_TOKENS) * _RUN_TOKENS
         stream = np.full(inner + 2 * reach, self.network.boundary)
-        stream[places + reach] = self.slot_tokens[slots]
+        stream[places + reach] = tokens
         return sliding_window_view(stream, _RUN_TOKENS + 2 * reach)[::_RUN_TOKENS], places
 
 
+class MaskedModel(NamedTuple):
+    """A trained model: its `predictor`, and the `count` of every `word` that is too rare for it, by hash."""
+
+    predictor: Predictor
+    rare_counts: DataFrame
+
+
 def train_masked_model(
-    docs: DataFrame, network: WindowNetwork | None = None, phases: int = 3, epochs: int = 1, step_size: float = 0.1
+    docs: DataFrame,
+    network: WindowNetwork | None = None,
+    phases: int = 3,
+    epochs: int = 1,
+    step_size: float = 0.1,
+    common_words: int = 1 << 21,
 ) -> MaskedModel:
     """Learn from all words of `docs`, which are parted by white space and have A-Z in lower case.
 
     An epoch deals the documents over `phases`, and the weights are averaged after each phase. They depend
     slightly on how the documents are split over tasks. Without any words, all words are equally likely.
+
+    Args:
+        common_words: A word is common if it makes up one in so many words of the corpus, which no more than
+            so many can. This bounds the memory of tasks; the counts of all other words are as exact.
     """
-    spark = docs.sparkSession
-    texts = keyed_texts(docs).select(F.pmod(F.hash("doc_id", "text_hash"), F.lit(phases)).alias("phase"), "text")
-    with temporary_path(spark, "slots") as path:
-        encoded = scan_texts(texts, _encode, "text binary, phase int")
+    spark, texts = docs.sparkSession, keyed_texts(docs)
+    counted = scan_texts(texts.select("text"), _count_words, "word long, count long")
+    counts = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    is_common = F.col("count") >= total / common_words
+    common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    predictor = Predictor.from_counts(network or WindowNetwork(), *map(np.asarray, common.columns), total)
+
+    dealt = texts.select(F.pmod(F.hash(*KEY), F.lit(phases)).alias("phase"), "text")
+    with temporary_path(spark, "tokens") as path:
+        encoded = scan_texts(dealt, partial(_encode, predictor), "text binary, phase int")
         write_parquet(encoded, path, ["phase"])
         encoded = spark.read.schema(encoded.schema).parquet(path)
-        counted = _summed(map_batches(encoded.select("text"), _count_slots, _VECTOR_SCHEMA), _SLOTS)
-        model = MaskedModel.from_counts(network or WindowNetwork(), counted)
         for step in range(phases * epochs):
             share = encoded.where(F.col("phase") == step % phases).select("text")
-            trained = map_batches(share, partial(_train, model, step_size / (1 + step) ** 0.5), _VECTOR_SCHEMA)
-            totals = _summed(trained, len(model.weights) + 1)
-            model = replace(model, weights=model.weights + np.float32(totals[:-1] / max(totals[-1], 1)))
-    return model
+            predictor = _after_phase(predictor, share, step_size / (1 + step) ** 0.5)
+    return MaskedModel(predictor, counts.where(~is_common))
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -98,64 +143,66 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         Per row: its key, `n_tokens`, their summed `log_likelihood`, and the `perplexity` per token, which is
         lower for more typical text. A null or wordless text has the sum 0 and no perplexity.
     """
-    schema = f"{KEY_SCHEMA}, n_tokens long, log_likelihood double"
-    scored = scan_texts(keyed_texts(docs), partial(_score, model), schema)
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
-
-
-def _summed(parts: DataFrame, size: int) -> np.ndarray:
-    """The sum of the vectors that tasks gave as rows of `_VECTOR_SCHEMA`."""
-    totals, vector = parts.groupBy("place").sum("value").toArrow(), np.zeros(size)
-    vector[totals[0].to_numpy()] = totals[1].to_numpy()
-    return vector
-
-
-def _as_rows(vector: np.ndarray) -> Columns:
-    places = np.flatnonzero(vector)
-    return {"place": places, "value": vector[places]}
-
-
-def _slots(words: Words) -> np.ndarray:
-    return (words.hashes & np.uint64(_SLOTS - 1)).astype(np.uint32)
-
-
-def _encode(batch: pa.RecordBatch) -> Columns:
+    schema = f"{KEY_SCHEMA}, n_tokens long, log_likelihood double, rare array<long>"
+    scored = store(scan_texts(keyed_texts(docs), partial(_score, model.predictor), schema), "scores")
+    rare = lookup(scored.select(*KEY, F.explode("rare").alias("word")), model.rare_counts, "word")
+    # Unlike a sum, a mean does not depend on how often the row is repeated.
+    means = rare.groupBy(*KEY).agg(F.avg(F.log(F.coalesce("count", F.lit(_UNSEEN_COUNT)))).alias("mean"))
+    log_likelihood = F.col("log_likelihood") + F.coalesce(F.col("rare") * F.col("mean"), F.lit(0.0))
+    return join_results(scored.withColumn("rare", F.size("rare")), means).select(
+        *KEY,
+        "n_tokens",
+        log_likelihood.alias("log_likelihood"),
+        F.exp(-F.try_divide(log_likelihood, "n_tokens")).alias("perplexity"),
+    )
+
+
+def _after_phase(predictor: Predictor, encoded: DataFrame, step_size: float) -> Predictor:
+    """Train in every task, and average the changes by the number of words that each task has seen."""
+    changes = map_batches(encoded, partial(_train, predictor, step_size), "place int, value double")
+    summed, totals = changes.groupBy("place").sum("value").toArrow(), np.zeros(len(predictor.weights) + 1)
+    totals[summed[0].to_numpy()] = summed[1].to_numpy()
+    return replace(predictor, weights=predictor.weights + np.float32(totals[:-1] / max(totals[-1], 1)))
+
+
+def _count_words(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"], lower=True)
-    return {"text": binary_array(_slots(words), words.counts), "phase": batch["phase"]}
-
-
-def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in text_slices(batches):
-        texts = utf8(batch["text"])
-        yield np.frombuffer(b"".join(texts), np.uint32), np.fromiter(map(len, texts), np.int64) // 4
+    return {"word": words.distinct_hashes.view(np.int64), "count": np.bincount(words.encoded.indices.to_numpy())}
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts = np.zeros(_SLOTS)
-    for slots, _ in _decoded(batches):
-        counts += np.bincount(slots, minlength=_SLOTS)
-    yield _as_rows(counts)
+def _encode(predictor: Predictor, batch: pa.RecordBatch) -> Columns:
+    words = Words(batch["text"], lower=True)
+    return {"text": binary_array(predictor.tokens[predictor.ranks(words)], words.counts), "phase": batch["phase"]}
 
 
-def _train(model: MaskedModel, step_size: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _train(predictor: Predictor, step_size: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """AdaGrad over a task's documents. Gives the change of the weights times the words seen, then their number."""
-    weights, squares, seen = model.weights.copy(), np.ones_like(model.weights), 0
+    weights, squares, seen = predictor.weights.copy(), np.ones_like(predictor.weights), 0
     random = np.random.default_rng(0)
-    for slots, sizes in _decoded(batches):
-        runs = random.permutation(model.runs(slots, sizes)[0])
+    for batch in text_slices(batches):
+        texts = utf8(batch["text"])
+        tokens = np.frombuffer(b"".join(texts), predictor.tokens.dtype)
+        sizes = np.fromiter(map(len, texts), np.int64) // tokens.itemsize
+        runs = random.permutation(predictor.runs(tokens, sizes)[0])
         for first in range(0, len(runs), _RUNS_PER_STEP):
-            gradient = model.network.gradient(weights, runs[first : first + _RUNS_PER_STEP])
+            gradient = predictor.network.gradient(weights, runs[first : first + _RUNS_PER_STEP])
             squares += gradient**2
             weights -= step_size * gradient / np.sqrt(squares)
-        seen += len(slots)
-    yield _as_rows(np.append(weights - model.weights, 1.0) * seen)
+        seen += len(tokens)
+    yield {"place": np.arange(len(weights) + 1), "value": np.append(weights - predictor.weights, 1.0) * seen}
 
 
-def _score(model: MaskedModel, batch: pa.RecordBatch) -> Columns:
+def _score(predictor: Predictor, batch: pa.RecordBatch) -> Columns:
+    """Per document, its `rare` words, and its log-likelihood if the corpus held each of them once."""
     words = Words(batch["text"], lower=True)
-    slots = _slots(words)
-    runs, places = model.runs(slots, words.counts)
+    ranks = predictor.ranks(words)
+    runs, places = predictor.runs(predictor.tokens[ranks], words.counts)
     steps = np.split(runs, range(_RUNS_PER_STEP, len(runs), _RUNS_PER_STEP))
-    by_token = np.concatenate([model.network.log_probabilities(model.weights, step) for step in steps])
-    sums = np.bincount(words.owners, by_token[places] + model.slot_shares[slots], batch.num_rows)
-    return {**keys_of(batch), "n_tokens": words.counts, "log_likelihood": sums}
+    by_token = np.concatenate([predictor.network.log_probabilities(predictor.weights, step) for step in steps])
+    is_rare = ranks == len(predictor.common)
+    return {
+        **keys_of(batch),
+        "n_tokens": words.counts,
+        "log_likelihood": np.bincount(words.owners, by_token[places] + predictor.shares[ranks], batch.num_rows),
+        "rare": list_array(words.hashes[is_rare].view(np.int64), words.total(is_rare)),
+    }

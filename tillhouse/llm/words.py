@@ -85,11 +85,15 @@ class Words:
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(self), buffers)
         return words_and_gaps.take(np.arange(0, 2 * len(self), 2)).dictionary_encode()
 
+    @cached_property
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word, in the order of `encoded`."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(self.encoded.dictionary)), np.uint64)
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(self.encoded.dictionary)), np.uint64)
-        return distinct[self.encoded.indices.to_numpy()]
+        return self.distinct_hashes[self.encoded.indices.to_numpy()]
 
     def sequence_hashes(self, firsts: np.ndarray, length: int, variant: int = 0) -> np.ndarray:
         """A signed 64-bit hash of the `length` words from each of `firsts` on. Variants 0 and 1 are independent."""
