@@ -81,3 +81,41 @@ def test_labels_that_urls_do_not_explain_block_nothing(spark, medium_data):
     judged = url_verdicts(spark, medium_data).collect()
     assert sorted(row.page_id for row in judged) == list(range(250))
     assert {row.verdict for row in judged if row.rule is None} == {"allow"}
+
+
+def brute_force(examples, longest):
+    """The minimal confident combinations of up to `longest` tokens, with their support and confidence."""
+    seen, confident = Counter(), {}
+    for (own, label), copies in Counter((tuple(tokens(url)), label) for url, label in examples).items():
+        seen.update({(part, label): copies for size in range(1, longest + 1) for part in combinations(own, size)})
+    for part in sorted({part for part, _ in seen}, key=len):
+        hits, trials = seen[part, True], seen[part, True] + seen[part, False]
+        lowest = (hits + 4.5 - 3 * math.sqrt(hits * (1 - hits / trials) + 2.25)) / (trials + 9)
+        if hits >= 5 and lowest >= 0.6 and not any(set(other) < set(part) for other in confident):
+            confident[part] = (hits, hits / trials)
+    return [(part, *counts) for part, counts in confident.items()]
+
+
+def test_long_urls_are_mined_with_all_their_tokens(spark):
+    slug = "-".join(f"word{number}" for number in range(22))
+    # 'free' and 'prizes' are the weakest tokens of their URLs, and 'deal' is unwanted only in short ones.
+    groups = [(f"{slug}/free/prizes", True, 60), (f"{slug}/deal", False, 100), ("deal", True, 40)]
+    groups += [("free", False, 200), ("prizes", False, 200), ("casino", True, 50)]
+    groups += [("pills", True, 10), (f"{slug}/pills", True, 10)]
+    examples = [(f"https://a.test/{path}", unwanted) for path, unwanted, copies in groups for _ in range(copies)]
+    labelled = frame(spark, "url string, unwanted boolean", examples)
+    mined = mine_block_rules(labelled)
+    judged = judge_urls(labelled, (), mined).collect()
+    blocked = Counter(row.path.rpartition("/")[2] for row in judged if row.verdict == "block")
+    assert blocked == {"prizes": 60, "casino": 50, "pills": 20}
+    assert_same_rows(mined.drop("index_token"), brute_force(examples, 4))
+
+
+def test_short_and_long_baskets_together_give_the_rules_of_brute_force(spark, as_if_large):
+    draw, examples = random.Random(0), []
+    for _ in range(1500):
+        words = {word for word in "abcdefgh" if draw.random() < 0.5}
+        unwanted = any(set(pattern) <= words for pattern in ("ab", "cde")) != (draw.random() < 0.05)
+        examples.append((f"https://a.test/{'-'.join(sorted(words))}", unwanted))
+    mined = mine_block_rules(frame(spark, "url string, unwanted boolean", examples), basket_tokens=6)
+    assert_same_rows(mined.drop("index_token"), brute_force(examples, 3))

@@ -4,9 +4,15 @@ A URL is a basket of tokens. FP-growth finds the token combinations that are fre
 those that predict the label with enough confidence become rules (Liu et al., "Integrating Classification and
 Association Rule Mining"). Each rule is filed in an inverted index under its rarest token, so a URL is tested
 only against rules with which it shares that token. No Python runs in tasks.
+
+FP-growth lists all subsets of a common basket, so it is given the short baskets only. The combinations that occur
+in a long basket are grown token by token instead, and counted in all baskets. No basket is ever cut.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import bounded_sample, or_empty, store, stored
 from tillhouse.llm.words import lower_ascii, plain_words
-from tillhouse.operators.joins import lookup, match_all
+from tillhouse.operators.joins import lookup, match_all, union_all
 from tillhouse.session import shuffle_partitions
 
 # The label as an item of a basket. Tokens cannot equal it, as they all hold a colon.
@@ -23,6 +29,8 @@ _UNWANTED = "unwanted"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # A confidence must hold with so many standard errors to spare, because thousands of combinations are tried.
 _STANDARD_ERRORS = 3.0
+# The copies of a basket are dealt to tasks in portions of this size.
+_PORTION = 4096
 
 
 class SiteRule(NamedTuple):
@@ -68,27 +76,29 @@ def mine_block_rules(
     Args:
         min_support: The share of all examples that must be unwanted and match; five of them at least.
         min_confidence: What the share of unwanted among the matching examples must exceed beyond chance.
-        basket_tokens: An example is mined with so many of its frequent tokens, the most suspicious ones.
-            FP-growth lists all subsets of a common basket, so this bounds its work.
+        basket_tokens: A basket with more frequent tokens is long. This decides how rules are found, never which.
         max_examples: Rules are fitted on a sample of at most so many examples.
 
     Returns:
         Per rule: its `tokens`, the rarest of them as `index_token`, its `support` count and `confidence`.
     """
     labelled = examples.where(F.col("unwanted").isNotNull()).select(or_empty("url").alias("url"), "unwanted")
-    with stored(labelled, "examples") as labelled:
+    with ExitStack() as scratch:
+        labelled = scratch.enter_context(stored(labelled, "examples"))
         total = labelled.count()
         sample = labelled if total <= max_examples else bounded_sample(labelled, "url", max_examples, total)
+        urls = sample.groupBy("url").agg(F.count_if("unwanted").alias("support"), F.count("*").alias("matching"))
         least = max(min_support * min(total, max_examples), 5)
-        with (
-            stored(_frequent_tokens(sample, least), "tokens") as tokens,
-            stored(_baskets(sample, tokens, basket_tokens), "baskets") as baskets,
-        ):
-            share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
-            miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(examples.sparkSession))
-            itemsets = miner.fit(baskets).freqItemsets
-            with stored(_confident(itemsets, min_confidence, max_rule_tokens), "candidates") as candidates:
-                return store(_indexed(_minimal(candidates), tokens), "rules")
+        tokens = scratch.enter_context(stored(_frequent_tokens(urls, least), "tokens"))
+        baskets = scratch.enter_context(stored(_baskets(urls, tokens, basket_tokens), "baskets"))
+        counted = _counted_by_fp_growth(baskets.where(~F.col("long")), least)
+        counted = counted.where(F.size("tokens") <= max_rule_tokens)
+        confident = scratch.enter_context(stored(counted.where(_is_confident(min_confidence)), "candidates"))
+        if not (long := baskets.where(F.col("long"))).isEmpty():
+            levels = islice(_rules_by_level(baskets, least, min_confidence, scratch), max_rule_tokens)
+            confident = union_all([_absent_from(long, confident, tokens), *levels])
+        rules = confident.select("tokens", "support", (F.col("support") / F.col("matching")).alias("confidence"))
+        return store(_indexed(_minimal(rules), tokens), "rules")
 
 
 def judge_urls(rows: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame) -> DataFrame:
@@ -128,35 +138,101 @@ def judge_urls(rows: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Dat
     )
 
 
-def _frequent_tokens(examples: DataFrame, least: float) -> DataFrame:
-    """The tokens that enough unwanted URLs have for a rule, with how common and how suspicious they are."""
-    counts = (
-        examples.select("unwanted", F.explode(url_tokens(F.col("url"))).alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("examples"), F.count_if("unwanted").alias("support"))
-    )
-    suspicion = (F.col("support") / F.col("examples")).alias("suspicion")
-    return counts.where(F.col("support") >= least).select("token", "examples", suspicion)
+def _totals() -> list[Column]:
+    """How many examples are `matching` a group of rows, and how many of those are unwanted: its `support`."""
+    return [F.sum(name).alias(name) for name in ("support", "matching")]
+
+
+def _frequent_tokens(urls: DataFrame, least: float) -> DataFrame:
+    """The tokens that enough unwanted URLs have for a rule, with how common they are."""
+    counts = urls.withColumn("token", F.explode(url_tokens(F.col("url")))).groupBy("token").agg(*_totals())
+    return counts.where(F.col("support") >= least).select("token", F.col("matching").alias("examples"))
 
 
-def _baskets(examples: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
-    distinct = examples.groupBy("url", "unwanted").agg(F.count("*").cast("int").alias("copies"))
-    known = lookup(distinct.withColumn("token", F.explode(url_tokens(F.col("url")))), tokens, "token", "inner")
-    ranked = F.sort_array(F.collect_list(F.struct("suspicion", "token")), asc=False)["token"]
-    baskets = known.groupBy("url", "unwanted", "copies").agg(F.slice(ranked, 1, size).alias("items"))
-    items = F.when(F.col("unwanted"), F.array_append("items", _UNWANTED)).otherwise(F.col("items"))
-    return baskets.select(F.explode(F.array_repeat(items, F.col("copies"))).alias("items"))
+def _baskets(urls: DataFrame, tokens: DataFrame, short_size: int) -> DataFrame:
+    """Each distinct set of frequent tokens as a numbered `basket`, with its `items`, totals and whether `long`."""
+    known = lookup(urls.withColumn("token", F.explode(url_tokens(F.col("url")))), tokens, "token", "inner")
+    own = known.groupBy(*urls.columns).agg(F.sort_array(F.collect_list("token")).alias("items"))
+    distinct = own.groupBy("items").agg(*_totals())
+    return distinct.withColumns({"basket": F.monotonically_increasing_id(), "long": F.size("items") > short_size})
 
 
-def _confident(itemsets: DataFrame, min_confidence: float, max_tokens: int) -> DataFrame:
-    """The combinations whose confidence reaches the minimum at the low end of its Wilson interval."""
+def _counted_by_fp_growth(baskets: DataFrame, least: float) -> DataFrame:
+    """The combinations of `tokens` that have enough support within these baskets, with their totals there."""
+    tasks, total = shuffle_partitions(baskets.sparkSession), baskets.agg(F.sum("matching")).first()[0] or 1
+    unwanted = F.struct(F.array_append("items", _UNWANTED).alias("items"), F.col("support").alias("copies"))
+    clean = F.struct("items", (F.col("matching") - F.col("support")).alias("copies"))
+    sides = baskets.select(F.inline(F.array(unwanted, clean))).where(F.col("copies") > 0)
+    portions = sides.select("items", F.explode(F.sequence("copies", F.lit(1), F.lit(-_PORTION))).alias("left"))
+    copies = F.array_repeat("items", F.least("left", F.lit(_PORTION)).cast("int"))
+    miner = FPGrowth(minSupport=min((least - 0.5) / total, 1.0), numPartitions=tasks)
+    dealt = portions.repartition(min(tasks, math.ceil(total / _PORTION)))
+    itemsets = miner.fit(dealt.select(F.explode(copies).alias("items"))).freqItemsets
+
     tokens = F.sort_array(F.array_remove("items", _UNWANTED)).alias("tokens")
     support = F.max(F.when(F.array_contains("items", _UNWANTED), F.col("freq"))).alias("support")
-    short = itemsets.where(F.size(tokens).between(1, max_tokens))
-    counted = short.groupBy(tokens).agg(support, F.max("freq").alias("matching"))
+    counted = itemsets.where(F.size(tokens) > 0).groupBy(tokens).agg(support, F.max("freq").alias("matching"))
+    return counted.where(F.col("support") >= least)
+
+
+def _absent_from(baskets: DataFrame, combinations: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The combinations that none of the baskets holds."""
+    posted = baskets.select("items", F.explode("items").alias("index_token"))
+    candidates = match_all(posted, _indexed(combinations.select("tokens"), tokens), "index_token")
+    held = candidates.where(F.size(F.array_except("tokens", "items")) == 0)
+    return combinations.join(held.select("tokens").distinct(), "tokens", "left_anti")
+
+
+def _rules_by_level(baskets: DataFrame, least: float, min_confidence: float, scratch: ExitStack) -> Iterator[DataFrame]:
+    """The rules that occur in a long basket, one length after the other, with their totals in all baskets.
+
+    A combination stops growing only when it is a rule, or when no rule can contain it.
+    """
+    # A rule's support exceeds `min_confidence` of its examples by a margin. The most that a longer combination
+    # can reach is to keep just the baskets that add to this surplus.
+    surplus = F.sum(F.greatest(F.col("support") - min_confidence * F.col("matching"), F.lit(0.0))).alias("surplus")
+    margin = _STANDARD_ERRORS * math.sqrt((least - 0.5) * min_confidence * (1 - min_confidence))
+    promising = F.col("long") & (F.col("support") >= least) & (F.col("surplus") >= margin)
+    stems, shorter = baskets.withColumn("stem", F.array().cast("array<string>")), None
+    while True:
+        grown = stems.withColumn("token", F.explode("items")).drop("items")
+        grown = grown.withColumn("tokens", F.array_append("stem", F.col("token")))
+        counted = grown.groupBy("tokens").agg(*_totals(), F.max("long").alias("long"), surplus)
+        level = counted.where(promising).select("tokens", "support", "matching")
+        level = scratch.enter_context(stored(level if shorter is None else _sharper(level, shorter), "level"))
+        yield level.where(_is_confident(min_confidence))
+        if (shorter := level.where(~_is_confident(min_confidence))).isEmpty():
+            return
+        kept = lookup(grown, shorter.select("tokens"), "tokens", "left_semi")
+        ends = kept.groupBy(*stems.drop("items").columns).agg(F.sort_array(F.collect_list("token")).alias("items"))
+        stems = _longer_stems(scratch.enter_context(stored(ends.where(F.size("items") > 1), "stems")))
+
+
+def _longer_stems(stems: DataFrame) -> DataFrame:
+    """Add each of the `items` to the `stem`, and leave the later ones as the items that may follow it."""
+    spread = stems.repartition(shuffle_partitions(stems.sparkSession), "basket", "stem")
+    placed = spread.select("*", F.posexplode("items").alias("place", "token"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return placed.withColumns({"stem": F.array_append("stem", F.col("token")), "items": later}).select(*stems.columns)
+
+
+def _sharper(level: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations that, less any one token, are among `shorter` and match more clean examples.
+
+    A token that keeps out no clean example is in no rule with the others: they are as confident without it.
+    """
+    clean = F.col("matching") - F.col("support")
+    parts = level.withColumn("part", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+    known = lookup(parts, shorter.select(F.col("tokens").alias("part"), clean.alias("part_clean")), "part", "inner")
+    sharper = known.where(clean < F.col("part_clean")).groupBy(*level.columns).count()
+    return sharper.where(F.col("count") == F.size("tokens")).drop("count")
+
+
+def _is_confident(min_confidence: float) -> Column:
+    """Whether a combination's confidence reaches the minimum at the low end of its Wilson interval."""
     hits, trials, z = F.col("support"), F.col("matching"), _STANDARD_ERRORS
     lowest = (hits + z * z / 2 - z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)) / (trials + z * z)
-    return counted.where(lowest >= min_confidence).select("tokens", "support", (hits / trials).alias("confidence"))
+    return lowest >= min_confidence
 
 
 def _minimal(rules: DataFrame) -> DataFrame:
