@@ -118,4 +118,13 @@ def test_short_and_long_baskets_together_give_the_rules_of_brute_force(spark, as
         unwanted = any(set(pattern) <= words for pattern in ("ab", "cde")) != (draw.random() < 0.05)
         examples.append((f"https://a.test/{'-'.join(sorted(words))}", unwanted))
     mined = mine_block_rules(frame(spark, "url string, unwanted boolean", examples), basket_tokens=6)
-    assert_same_rows(mined.drop("index_token"), brute_force(examples, 3))
+    assert_same_rows(mined.drop("index_token"), brute_force(examples, 10))
+
+
+@pytest.mark.parametrize("basket_tokens", [10, 5])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, basket_tokens):
+    examples = [("https://a.test/v/w/x/y/z", True)] * 40
+    examples += [(f"https://a.test/{'/'.join(part)}", False) for part in combinations("vwxyz", 4)] * 40
+    mined = mine_block_rules(frame(spark, "url string, unwanted boolean", examples), basket_tokens=basket_tokens)
+    assert [len(row.tokens) for row in mined.collect()] == [5]
+    assert_same_rows(mined.drop("index_token"), brute_force(examples, 7))

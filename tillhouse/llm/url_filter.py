@@ -12,7 +12,6 @@ in a long basket are grown token by token instead, and counted in all baskets. N
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -65,13 +64,13 @@ def mine_block_rules(
     examples: DataFrame,
     min_support: float = 0.001,
     min_confidence: float = 0.6,
-    max_rule_tokens: int = 3,
     basket_tokens: int = 10,
     max_examples: int = 1_000_000,
 ) -> DataFrame:
     """Token combinations that mark a `url` as `unwanted`. Examples with a null label are ignored.
 
-    A combination is no rule if a part of it already is one. Labels that URLs do not explain give no rules.
+    A rule may have any number of tokens, but a combination is no rule if a part of it already is one. Labels that
+    URLs do not explain give no rules, except by chance when very many combinations are frequent.
 
     Args:
         min_support: The share of all examples that must be unwanted and match; five of them at least.
@@ -92,10 +91,9 @@ def mine_block_rules(
         tokens = scratch.enter_context(stored(_frequent_tokens(urls, least), "tokens"))
         baskets = scratch.enter_context(stored(_baskets(urls, tokens, basket_tokens), "baskets"))
         counted = _counted_by_fp_growth(baskets.where(~F.col("long")), least)
-        counted = counted.where(F.size("tokens") <= max_rule_tokens)
         confident = scratch.enter_context(stored(counted.where(_is_confident(min_confidence)), "candidates"))
         if not (long := baskets.where(F.col("long"))).isEmpty():
-            levels = islice(_rules_by_level(baskets, least, min_confidence, scratch), max_rule_tokens)
+            levels = _rules_by_level(baskets, least, min_confidence, scratch)
             confident = union_all([_absent_from(long, confident, tokens), *levels])
         rules = confident.select("tokens", "support", (F.col("support") / F.col("matching")).alias("confidence"))
         return store(_indexed(_minimal(rules), tokens), "rules")
