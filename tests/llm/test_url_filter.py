@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -128,3 +129,11 @@ def test_a_rule_has_as_many_tokens_as_it_needs(spark, basket_tokens):
     mined = mine_block_rules(frame(spark, "url string, unwanted boolean", examples), basket_tokens=basket_tokens)
     assert [len(row.tokens) for row in mined.collect()] == [5]
     assert_same_rows(mined.drop("index_token"), brute_force(examples, 7))
+
+
+def test_a_hot_url_displaces_no_other_example(spark):
+    unwanted = F.col("id") % 3 == 0
+    casino = F.format_string("https://casino.test/%d", F.col("id") % 3000)
+    url = F.when(unwanted, casino).otherwise("https://news.test/")
+    mined = mine_block_rules(spark.range(1_500_000).select(url.alias("url"), unwanted.alias("unwanted")))
+    assert [(row.tokens, row.support) for row in mined.collect()] == [(["host:casino"], 500_000)]

@@ -18,7 +18,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import bounded_sample, or_empty, store, stored
+from tillhouse.llm.frames import or_empty, store, stored
 from tillhouse.llm.words import lower_ascii, plain_words
 from tillhouse.operators.joins import lookup, match_all, union_all
 from tillhouse.session import shuffle_partitions
@@ -65,7 +65,6 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.6,
     basket_tokens: int = 10,
-    max_examples: int = 1_000_000,
 ) -> DataFrame:
     """Token combinations that mark a `url` as `unwanted`. Examples with a null label are ignored.
 
@@ -76,18 +75,15 @@ def mine_block_rules(
         min_support: The share of all examples that must be unwanted and match; five of them at least.
         min_confidence: What the share of unwanted among the matching examples must exceed beyond chance.
         basket_tokens: A basket with more frequent tokens is long. This decides how rules are found, never which.
-        max_examples: Rules are fitted on a sample of at most so many examples.
 
     Returns:
         Per rule: its `tokens`, the rarest of them as `index_token`, its `support` count and `confidence`.
     """
     labelled = examples.where(F.col("unwanted").isNotNull()).select(or_empty("url").alias("url"), "unwanted")
+    urls = labelled.groupBy("url").agg(F.count_if("unwanted").alias("support"), F.count("*").alias("matching"))
     with ExitStack() as scratch:
-        labelled = scratch.enter_context(stored(labelled, "examples"))
-        total = labelled.count()
-        sample = labelled if total <= max_examples else bounded_sample(labelled, "url", max_examples, total)
-        urls = sample.groupBy("url").agg(F.count_if("unwanted").alias("support"), F.count("*").alias("matching"))
-        least = max(min_support * min(total, max_examples), 5)
+        urls = scratch.enter_context(stored(urls, "examples"))
+        least = max(min_support * (urls.agg(F.sum("matching")).first()[0] or 0), 5)
         tokens = scratch.enter_context(stored(_frequent_tokens(urls, least), "tokens"))
         baskets = scratch.enter_context(stored(_baskets(urls, tokens, basket_tokens), "baskets"))
         counted = _counted_by_fp_growth(baskets.where(~F.col("long")), least)
