@@ -82,3 +82,15 @@ def test_query_scores_every_document(spark, small_data):
     scored = pseudo_likelihoods(spark, small_data).collect()
     assert sorted(row.doc_id for row in scored) == list(range(200))
     assert all(-math.inf < row.log_likelihood < 0 for row in scored)
+
+
+def test_order_matters_among_words_without_a_token_of_their_own(spark):
+    frequent = [(-1 - i, "".join(f"f{j} " for j in range(64)) * 75) for i in range(200)]
+    chains = [(seed, " ".join(chained_words(seed))) for seed in range(750)]
+    corpus = documents(spark, random.Random(0).sample(frequent + chains, 950))
+    words = chained_words(9999)
+    probes = documents(spark, [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, len(words))))])
+    for common_words in (100, 1 << 21):
+        model = train_masked_model(corpus, WindowNetwork(classes=8, class_size=8), common_words=common_words)
+        ordered, shuffled = (row.perplexity for row in score_documents(probes, model).orderBy("doc_id").collect())
+        assert 2 * ordered < shuffled

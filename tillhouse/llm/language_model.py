@@ -4,8 +4,9 @@ Every word is hidden in turn and predicted from its neighbours on both sides; th
 log-probabilities scores the document. The model is learned from all words of the corpus:
 
 1. Every word is counted, in a table that grows with the corpus.
-2. The commonest words are tokens of the network. All others share one token, whose probability they divide
-   by their counts, so a rare word stays as surprising as it is.
+2. Half of the network's tokens stand for one of the commonest words each. All other words are spread over the
+   other half, so they too are told apart as targets and as context. Words that share a token divide its
+   probability by their counts, so a rare word stays as surprising as it is.
 3. The network is trained in phases. In each, every task takes gradient steps on its part of the phase's
    documents, and Spark averages the tasks' weights. Only the average, of fixed size, leaves the executors.
 
@@ -54,8 +55,8 @@ class Predictor:
     """The part of a model that tasks hold in memory.
 
     Attributes:
-        common: The hashes of the common words, the commonest first. A word's place here is its rank, and all
-            other words have the rank after the last.
+        common: The hashes of the common words, the commonest first. A word's place here is its rank. After
+            the last comes one rank per shared token, among which other words are placed by their hash.
         tokens: The network's token for each rank.
         shares: The logarithm of each rank's share of its token; for other words, the share of one occurrence.
     """
@@ -67,21 +68,25 @@ class Predictor:
     shares: np.ndarray
 
     @classmethod
-    def from_counts(cls, network: WindowNetwork, common: np.ndarray, counts: np.ndarray, total: int) -> "Predictor":
-        """One that knows only how often each common word occurs among `total` words."""
-        own = counts[: network.vocabulary - 1]
-        tokens = np.zeros(len(common) + 1, np.min_scalar_type(network.boundary))
-        tokens[: len(own)] = np.arange(1, len(own) + 1)
-        token_counts = np.full(network.vocabulary, _UNSEEN_COUNT)
-        token_counts[0] += total - own.sum()
-        token_counts[1 : len(own) + 1] = own
-        shares = np.log(np.append(counts, 1) / token_counts[tokens]).astype(np.float32)
+    def from_counts(
+        cls, network: WindowNetwork, common: np.ndarray, counts: np.ndarray, rare_totals: np.ndarray
+    ) -> "Predictor":
+        """One that knows only how often each common word occurs, and the rare words of each shared token."""
+        ranks, shared = np.arange(len(common)), len(rare_totals)
+        own = network.vocabulary - shared
+        # Dealing words out in turn keeps the commoner ones from sharing a token with each other.
+        dealt = np.where(ranks < own, ranks, own + (ranks - own) % shared)
+        tokens = np.append(dealt, own + np.arange(shared)).astype(np.min_scalar_type(network.boundary))
+        token_counts = np.bincount(tokens, np.append(counts, rare_totals), network.vocabulary).clip(_UNSEEN_COUNT)
+        shares = np.log(np.append(counts, np.ones(shared)) / token_counts[tokens]).astype(np.float32)
         return cls(network, network.initial_weights(token_counts), common, tokens, shares)
 
     def ranks(self, words: Words) -> np.ndarray:
         """The rank of each of `words`."""
-        distinct = pc.index_in(words.distinct_hashes.view(np.int64), pa.array(self.common))
-        return distinct.fill_null(len(self.common)).take(words.encoded.indices).to_numpy()
+        hashes = words.distinct_hashes.view(np.int64)
+        if_rare = len(self.common) + hashes % (len(self.tokens) - len(self.common))
+        distinct = pc.coalesce(pc.index_in(hashes, pa.array(self.common)), pa.array(if_rare, pa.int32()))
+        return distinct.take(words.encoded.indices).to_numpy()
 
     def runs(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Documents of these sizes as the network's input, and the place of each word among its inner tokens."""
@@ -123,7 +128,9 @@ def train_masked_model(
     total = counts.agg(F.sum("count")).first()[0] or 0
     is_common = F.col("count") >= total / common_words
     common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    predictor = Predictor.from_counts(network or WindowNetwork(), *map(np.asarray, common.columns), total)
+    network = network or WindowNetwork()
+    rare_totals = _totals_by_hash(counts.where(~is_common), (network.vocabulary + 1) // 2)
+    predictor = Predictor.from_counts(network, *map(np.asarray, common.columns), rare_totals)
 
     dealt = texts.select(F.pmod(F.hash(*KEY), F.lit(phases)).alias("phase"), "text")
     with temporary_path(spark, "tokens") as path:
@@ -157,6 +164,11 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
+def _totals_by_hash(counts: DataFrame, buckets: int) -> np.ndarray:
+    summed = counts.groupBy(F.pmod("word", F.lit(buckets))).sum("count").toArrow()
+    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), buckets)
+
+
 def _after_phase(predictor: Predictor, encoded: DataFrame, step_size: float) -> Predictor:
     """Train in every task, and average the changes by the number of words that each task has seen."""
     changes = map_batches(encoded, partial(_train, predictor, step_size), "place int, value double")
@@ -199,7 +211,7 @@ def _score(predictor: Predictor, batch: pa.RecordBatch) -> Columns:
     runs, places = predictor.runs(predictor.tokens[ranks], words.counts)
     steps = np.split(runs, range(_RUNS_PER_STEP, len(runs), _RUNS_PER_STEP))
     by_token = np.concatenate([predictor.network.log_probabilities(predictor.weights, step) for step in steps])
-    is_rare = ranks == len(predictor.common)
+    is_rare = ranks >= len(predictor.common)
     return {
         **keys_of(batch),
         "n_tokens": words.counts,

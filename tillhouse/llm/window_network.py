@@ -47,7 +47,7 @@ class WindowNetwork:
     reach: int = 2
     embedding_size: int = 12
     hidden_size: int = 24
-    classes: int = 48
+    classes: int = 96
     class_size: int = 48
 
     @property
