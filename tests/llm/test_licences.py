@@ -54,3 +54,18 @@ def test_notices_may_be_reworded_but_not_in_their_key_phrases(spark):
 def test_a_template_needs_a_key_phrase(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licences(documents(spark, []), [Template("vague", "some rights")])
+
+
+def test_any_number_of_words_may_stand_between_key_phrases(spark):
+    grant = "Permission is hereby granted, free of charge, to any person {0} obtaining a copy of this software and "
+    grant += "associated documentation files (the Software), {1} to deal in the Software without restriction."
+    gpl = "This program is free software: {0} you can redistribute it and/or modify it {1} under the terms of the "
+    gpl += "GNU GPL as published by the Free Software Foundation"
+    fillers = [("holder " * first, "product " * second) for first, second in [(9, 0), (20, 0), (60, 60), (0, 5000)]]
+    cases = [(label, text.format(*filler)) for label, text in [("mit", grant), ("gpl", gpl)] for filler in fillers]
+    rows = [(number, f"{'intro ' * number}{text} {prose(1, 50)}") for number, (_, text) in enumerate(cases)]
+    rows.append((99, cases[1][1].replace("without", "with")))
+    found = {row.doc_id: row.notices for row in scan_licences(documents(spark, rows), NOTICES).collect()}
+    firsts = {number: (own[0].label, own[0].start, own[0].verbatim) for number, own in found.items() if own}
+    assert firsts == {number: (label, number, False) for number, (label, _) in enumerate(cases)}
+    assert [notice.score for notice in found[2] + found[7]] == pytest.approx([1, 1])

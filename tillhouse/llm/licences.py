@@ -3,8 +3,9 @@
 The words of all templates are weighted by their inverse document frequency (IDF) in the corpus. The index lists
 where the two highest-weighted words of each key phrase stand in their template. A document's occurrences of the
 rarer one are looked up, and kept if the other stands at the same distance as in the template; the passage is then
-cut out and checked for all mandatory key phrases. So the weights decide the cost and the score, but no passage
-that has the phrases is overlooked. No Python runs in tasks, and texts are read once and never shuffled.
+cut out and checked for all mandatory key phrases. These may stand in any order within about the template's length,
+or follow the first one at any distance. So the weights decide the cost and the score, but no such passage is
+overlooked. No Python runs in tasks, and texts are read once and never shuffled.
 """
 
 import math
@@ -15,12 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import KEY, join_results, keyed_texts, literal_table, store
+from tillhouse.llm.frames import KEY, join_results, keyed_texts, literal_table, once, store
 from tillhouse.llm.words import PLAIN_WORD, plain_words
 
-_INDEX_SCHEMA = "word string, offset int, partner string, partner_offset int, template int, length int"
-_TEMPLATE_SCHEMA = "template int, label string, wording array<string>, weights array<double>, phrases array<string>"
-# A passage may be so many words longer at either end than its template, for inserted names and years.
+_INDEX_SCHEMA = "word string, offset int, partner string, partner_offset int, template int, length int, opens boolean"
+_TEMPLATE_SCHEMA = """
+    template int, label string, wording array<string>, weights array<double>, phrases array<string>, tails array<int>
+"""
+# A passage takes in so many words more at either end than its template, for inserted names and years.
 _SLACK = 8
 
 
@@ -45,7 +48,7 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template], min_score: flo
     """Find the passages that have all key phrases of a template and `min_score` of its words, by weight.
 
     Words are compared without ASCII punctuation and with A-Z in lower case. A null text has no words. A notice
-    with words inserted can be listed at two nearby starts.
+    with words inserted can be listed at more than one start.
 
     Returns:
         Per row: its key, `n_words` and its `notices` in text order. Each has the word number of its `start`,
@@ -61,9 +64,11 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template], min_score: flo
         idf = [1 + math.log((1 + total) / (1 + frequencies.get(word, 0))) for word in words]
         for phrase in template.phrases:
             rarest = sorted(phrase, key=idf.__getitem__, reverse=True)[:2]
-            postings.append((words[rarest[0]], rarest[0], words[rarest[-1]], rarest[-1], number, len(words)))
+            opens = len(template.phrases) > 1 and phrase == template.phrases[0]
+            postings.append((words[rarest[0]], rarest[0], words[rarest[-1]], rarest[-1], number, len(words), opens))
         phrases = [" ".join(words[phrase.start : phrase.stop]) for phrase in template.phrases]
-        details.append((number, template.label, words, idf, phrases))
+        tails = [len(words) - phrase.start for phrase in template.phrases]
+        details.append((number, template.label, words, idf, phrases, tails))
     candidates = _candidates(census, literal_table(spark, postings, _INDEX_SCHEMA))
     notices = _verified(candidates, literal_table(spark, details, _TEMPLATE_SCHEMA)).where(F.col("score") >= min_score)
     listed = F.sort_array(F.collect_set(F.struct("start", "template", "label", "score", "verbatim"))).alias("notices")
@@ -94,15 +99,21 @@ def _census(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
 
 
 def _candidates(census: DataFrame, index: DataFrame) -> DataFrame:
-    """The passages in which two rare words stand to each other as in a template, and where that would `start`."""
+    """The passages in which two rare words stand to each other as in a template, and where that would `start`.
+
+    The template should lie within the first `span` words. If the rare words are from a key phrase that `opens` it
+    and others must follow, the passage runs on to the end of the document.
+    """
     placed = census.select(*KEY, "words", F.posexplode("words").alias("position", "word"))
     start = F.col("position") - F.col("offset")
     lead = F.least(start, F.lit(_SLACK))
-    passage = F.slice("words", start - lead + 1, lead + F.col("length") + _SLACK)
+    span = lead + F.col("length") + _SLACK
+    passage = F.slice("words", start - lead + 1, F.when(F.col("opens"), F.size("words")).otherwise(span))
     return (
         placed.join(F.broadcast(index), "word")
         .where(F.get("words", start + F.col("partner_offset")) == F.col("partner"))
-        .select(*KEY, "template", start.alias("start"), lead.alias("lead"), passage.alias("passage"))
+        .withColumns({"start": start, "lead": lead, "span": span, "passage": passage})
+        .select(*KEY, "template", "start", "lead", "span", "passage")
     )
 
 
@@ -113,11 +124,24 @@ def _verified(candidates: DataFrame, templates: DataFrame) -> DataFrame:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
+    def has(words: Column, phrase: Column) -> Column:
+        return spaced(F.array_join(words, " ")).contains(spaced(phrase))
+
+    def has_phrases(words: Column) -> Column:
+        return F.forall("phrases", lambda phrase: has(words, phrase))
+
+    def end_by(phrase: Column, tail: Column) -> Column:
+        """Where the passage ends if the template's last `tail` words begin with this phrase."""
+        before = F.split_part(spaced(F.array_join(passage, " ")), spaced(phrase), F.lit(1))
+        return F.regexp_count(before, F.lit(" ")) + tail + _SLACK
+
     passage = F.col("passage")
-    has_phrases = F.forall("phrases", lambda phrase: spaced(F.array_join(passage, " ")).contains(spaced(phrase)))
+    near = F.slice(passage, 1, F.col("span"))
+    stretches = has(near, F.col("phrases")[0]) & ~has_phrases(near)
+    cut = F.when(stretches, F.slice(passage, 1, F.array_max(F.zip_with("phrases", "tails", end_by)))).otherwise(near)
     found = F.zip_with("wording", "weights", lambda word, weight: F.array_contains(passage, word).cast("int") * weight)
     in_place = F.slice(passage, F.greatest("lead", F.lit(0)) + 1, F.size("wording")) == F.col("wording")
-    described = candidates.join(F.broadcast(templates), "template")
-    return described.where(has_phrases).withColumns(
+    described = candidates.join(F.broadcast(templates), "template").withColumn("passage", once(cut))
+    return described.where(has_phrases(passage)).withColumns(
         {"score": total(found) / total(F.col("weights")), "verbatim": (F.col("start") >= 0) & in_place}
     )
