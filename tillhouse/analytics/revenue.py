@@ -21,8 +21,12 @@ from tillhouse.functions.money import (
 )
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.joins import enrich, lookup
+from tillhouse.operators.spread import group_in_pieces, spread
 from tillhouse.plans.kpis import returns_per_order
 
+# The columns of the cube, and what each adds to the level of a row that totals over it.
+_DIMENSIONS = {"order_month": 4, "category": 2, "tier": 1}
+
 
 def wide_order_lines(orders: DataFrame, products: DataFrame, customers: DataFrame, returns: DataFrame) -> DataFrame:
     """Every order line with its current product and customer and the number of returns of its order."""
@@ -40,6 +44,7 @@ def cube_by_month_category_tier(orders: DataFrame, products: DataFrame, customer
     """Distinct orders, units and revenue for all eight subsets of month, category and tier.
 
     `total_level` tells a subtotal from a real null: it adds 4, 2 and 1 for the columns totalled over.
+    Lines are summed into the finest cells first, so only those are copied to the eight levels.
     """
     lines = orders.select(
         "order_id",
@@ -53,15 +58,45 @@ def cube_by_month_category_tier(orders: DataFrame, products: DataFrame, customer
         "product_id": products.select("product_id", "category"),
         "customer_id": customers.select("customer_id", "tier"),
     }
-    dimensions = ("order_month", "category", "tier")
-    described = enrich(lines, lookups)
-    cube = described.cube(*dimensions).agg(
+    sales = group_in_pieces(enrich(lines, lookups), ["order_id", *_DIMENSIONS]).agg(
+        unit_sum("quantity").alias("units"), revenue_subtotal()
+    )
+    marks = _first_of_order()
+    cells = (
+        spread(sales, ["order_id"])
+        .withColumns(marks)
+        .groupBy(*_DIMENSIONS)
+        .agg(
+            *(F.count_if(name).alias(name) for name in marks),
+            F.sum("units").alias("units"),
+            add_subtotals(F.col("subtotal")).alias("subtotal"),
+        )
+    )
+    cube = cells.cube(*_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("total_level"),
-        F.count_distinct("order_id").alias("total_orders"),
-        as_count(unit_sum("quantity")).alias("units_sold"),
-        money_sum(F.col("net_revenue")).alias("revenue"),
+        F.array(*map(F.sum, marks)).alias("orders"),
+        as_count(F.sum("units")).alias("units_sold"),
+        revenue_total().alias("revenue"),
     )
-    return cube.select("total_level", *dimensions, "total_orders", "units_sold", "revenue")
+    total_orders = F.get("orders", "total_level").alias("total_orders")
+    return cube.select("total_level", *_DIMENSIONS, total_orders, "units_sold", "revenue")
+
+
+def _first_of_order() -> dict[str, Column]:
+    """Level by level, a mark on one row of an order in each of its groups, which makes distinct orders a sum.
+
+    Every subset of three columns begins one of their rotations, so three sorts serve all levels.
+    """
+    names, marks = list(_DIMENSIONS), {}
+    for turn in range(len(names)):
+        order = names[turn:] + names[:turn]
+        previous = F.lag(F.struct(*names)).over(Window.partitionBy("order_id").orderBy(*order))
+        level, is_first = sum(_DIMENSIONS.values()), previous.isNull()
+        marks[level] = is_first
+        for name in order:
+            level, is_first = level - _DIMENSIONS[name], is_first | ~previous[name].eqNullSafe(F.col(name))
+            marks[level] = is_first
+    return {f"first_{level}": marks[level] & F.col("order_id").isNotNull() for level in sorted(marks)}
 
 
 def daily_category_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
