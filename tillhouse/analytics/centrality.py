@@ -1,33 +1,38 @@
 """How central each product is in the network of products bought together."""
 
-from contextlib import ExitStack
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import HotKeys, lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.reach import count_reachable
-from tillhouse.session import is_small, job_pool
+from tillhouse.operators.spread import spread, task_count
+from tillhouse.session import job_pool
 from tillhouse.storage.scratch import cached, materialize, superseding
 
-_ITERATIONS_PER_CUT = 4
+# This only decides which way is taken. A basket of more products becomes a pool instead of being paired up.
+_PAIRED_BASKET = 8
+# A task holds the scores of one lane and the sums of another.
+_NODES_PER_LANE = 2_000_000
 
 
 def copurchase_rank(entries: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """From `basket_entries`: each linked product's distinct `neighbours`, and its weighted PageRank `score`.
 
-    Two products are linked by the number of baskets they share. The ranking never lists these links. In
-    each iteration every product pays an equal share per link into each of its baskets and draws what
-    the others paid in, so the work is linear in the entries, however large a basket is.
+    Two products are linked by the number of baskets they share. The ranking lists the links of small baskets
+    only. A larger one is a pool: every product pays an equal share per link into it and draws what the others
+    paid in, so the work is linear in the entries, however large a basket is.
     """
     baskets = entries.groupBy("order_id").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-    shared = materialize(lookup(entries, _numbered(baskets, "pool"), "order_id", "inner"), "shared-baskets")
+    shared = lookup(entries, _numbered(baskets, "basket"), "order_id", "inner")
+    shared = materialize(shared.drop("order_id"), "shared-baskets")
+    products = _numbered(shared.groupBy("product_id").agg(F.sum("others").alias("weight")), "node")
+    members = materialize(lookup(shared, products, "product_id", "inner").drop("product_id"), "members")
     with job_pool(entries.sparkSession) as submit:
-        neighbours = submit(_neighbours, shared)
-        products = shared.groupBy("product_id").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
-        products = _numbered(products, "node")
-        scores = _iterate(_flows(shared, products), products, iterations, damping)
-    return neighbours.result().join(products.join(scores, "node").select("product_id", "score"), "product_id")
+        neighbours = submit(_neighbours, members)
+        scores = _iterate(members, products, iterations, damping)
+    return products.join(neighbours.result(), "node").join(scores, "node").select("product_id", "neighbours", "score")
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -35,43 +40,66 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), name)
 
 
-def _neighbours(shared: DataFrame) -> DataFrame:
-    links = shared.select("product_id", "pool")
-    reach = count_reachable(links, links.toDF("neighbour", "pool"), "product_id", "pool", "neighbour")
-    return materialize(reach.select("product_id", (F.col("reached") - 1).alias("neighbours")), "neighbours")
+def _neighbours(members: DataFrame) -> DataFrame:
+    links = members.select("node", "basket")
+    reach = count_reachable(links, links.toDF("neighbour", "basket"), "node", "basket", "neighbour")
+    return materialize(reach.select("node", (F.col("reached") - 1).alias("neighbours")), "neighbours")
 
 
-def _flows(shared: DataFrame, products: DataFrame) -> DataFrame:
-    """The pools that each node pays into, and how many times it `draws` each pool's total.
+def _iterate(members: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The links are laid out once in a grid of source lanes by target lanes, and stay in place.
 
-    Besides its baskets a node has a pool to itself, through which it takes off what it paid to itself.
+    A score goes to one row of the grid and its successor comes from one column, so an iteration shuffles a few
+    numbers per product, however many baskets the product is in.
     """
-    columns = ("node", "weight", "pool", "draws")
-    in_baskets = lookup(shared, products, "product_id", "inner").withColumn("draws", F.lit(1))
-    alone = products.withColumns({"pool": -1 - F.col("node"), "draws": -F.col("baskets")})
-    return materialize(in_baskets.select(*columns).union(alone.select(*columns)), "flows")
-
-
-def _iterate(flows: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The flows are partitioned once and stay in place; only scores and pool totals move."""
-    count, scores_fit_broadcast = max(nodes.count(), 1), is_small(nodes)
-    hot_pools = HotKeys.find(flows, ["pool"])
-    with ExitStack() as stack:
-        by_pool = stack.enter_context(cached(hot_pools.partition(flows)))
-        if not scores_fit_broadcast:
-            hot_nodes = HotKeys.find(flows, ["node"])
-            by_node = stack.enter_context(cached(hot_nodes.partition(flows)))
-
-        paid_in = F.sum(F.col("score") / F.col("weight")).alias("total")
-        new_score = ((1 - damping) / count + damping * F.sum(F.col("total") * F.col("draws"))).alias("score")
+    is_paired = F.col("others") < _PAIRED_BASKET
+    paired, pooled = members.where(is_paired), members.where(~is_paired)
+    count, pools = max(nodes.count(), 1), pooled.select("basket").distinct().count()
+    cells = min(task_count(members) * 2, members.sparkSession.sparkContext.defaultParallelism)
+    lanes = math.ceil(max(math.sqrt(cells), (count + pools) / _NODES_PER_LANE))
+
+    node, pool, share = F.col("node"), -1 - F.col("basket"), 1 / F.col("weight")
+    # A link to itself takes off what a product draws of its own payment.
+    direct = _pairs(paired).union(pooled.select(node, node, -share))
+    with (
+        cached(_in_grid(direct, lanes)) as links,
+        cached(_in_grid(pooled.select(node, pool, share), lanes)) as payments,
+        cached(_in_grid(pooled.select(pool, node, F.lit(1.0)), lanes)) as draws,
+    ):
+        # Spark knows the layout of cached rows only once they are computed.
+        union_all([links, payments, draws]).count()
+        new_score = ((1 - damping) / count + damping * F.sum("score")).alias("score")
         scores, store = nodes.select("node", F.lit(1 / count).alias("score")), superseding("scores")
-        for done in range(1, iterations + 1):
-            if scores_fit_broadcast:
-                payments = by_pool.join(F.broadcast(scores), "node")
-            else:
-                payments = hot_nodes.join(by_node, scores, "inner")
-            pools = payments.groupBy("pool").agg(paid_in)
-            scores = hot_pools.join(by_pool, pools.hint("merge"), "inner").groupBy("node").agg(new_score)
-            if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
-                scores = store(scores)
+        for _ in range(iterations):
+            received = _pass_on(scores, links, lanes)
+            if pools:
+                totals = _pass_on(scores, payments, lanes).groupBy("node").agg(F.sum("score").alias("score"))
+                received = received.union(_pass_on(totals, draws, lanes))
+            scores = store(received.groupBy("node").agg(new_score))
     return scores
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """A link each way between any two products of a basket, with the share of its source's score that it carries."""
+    baskets = spread(members, ["basket"]).groupBy("basket").agg(F.collect_list(F.struct("node", "weight")).alias("all"))
+    pairs = baskets.select(F.inline("all"), "all").withColumn("target", F.explode("all.node"))
+    return pairs.where(F.col("node") != F.col("target")).select("node", "target", 1 / F.col("weight"))
+
+
+def _lane(name: str, lanes: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(lanes)).cast("int")
+
+
+def _in_grid(links: DataFrame, lanes: int) -> DataFrame:
+    """Rows of source, target and share, with one partition per `cell`."""
+    cell = _lane("source", lanes) * lanes + _lane("target", lanes)
+    return links.toDF("source", "target", "share").withColumn("cell", cell).repartitionById(lanes**2, "cell")
+
+
+def _pass_on(scores: DataFrame, links: DataFrame, lanes: int) -> DataFrame:
+    """Per link, the `score` that it brings to its target `node`."""
+    first = _lane("node", lanes) * lanes
+    copies = scores.withColumn("cell", F.explode(F.sequence(first, first + lanes - 1)))
+    placed = copies.withColumnRenamed("node", "source").repartitionById(lanes**2, "cell")
+    carried = links.join(placed.hint("shuffle_hash"), ["cell", "source"])
+    return carried.select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
