@@ -3,11 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.batches import arrival_spans
-from tillhouse.session import default_settings
+from tillhouse.operators.batches import split_by_arrival
+from tillhouse.session import default_settings, job_pool
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import temporary_path, write_parquet
 
@@ -22,18 +21,16 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
     with temporary_path(spark, "replay") as path:
         folders, streams = [Folder(spark, f"{path}/{index}") for index in range(len(tables))], []
         for folder, rows in zip(folders, tables, strict=True):
-            spans = enumerate(arrival_spans(rows, "_ingested_at", deliveries))
-            delivery = F.coalesce(*(F.when(span, number) for number, span in spans))
-            write_parquet(rows.withColumn("delivery", delivery), f"{folder.path}/waiting", ["delivery"])
+            # One write partitioned by delivery would sort all rows of each task in memory.
+            with job_pool(spark) as submit:
+                for number, delivery in enumerate(split_by_arrival(rows, count=deliveries)):
+                    submit(write_parquet, delivery, f"{folder.path}/waiting/{number}")
             folder.create("inbox")
             reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
             streams.append(reader.parquet(f"{folder.path}/inbox"))
         for number in range(deliveries):
-            for folder, rows in zip(folders, tables, strict=True):
-                if folder.names(f"waiting/delivery={number}"):
-                    folder.move(f"waiting/delivery={number}", f"inbox/{number}")
-                else:
-                    write_parquet(rows.limit(0), f"{folder.path}/inbox/{number}")
+            for folder in folders:
+                folder.move(f"waiting/{number}", f"inbox/{number}")
             # Spark cannot coalesce state partitions, and its default of 200 fits no particular cluster.
             with default_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
                 query = start(*streams)
