@@ -10,6 +10,7 @@ from tillhouse.datasets import read_customer_master, read_declared, read_table,
 from tillhouse.entities import ORDERS, RETURNS
 from tillhouse.operators.batches import split_by_arrival
 from tillhouse.operators.cleaning import drop_metadata
+from tillhouse.operators.spread import bytes_per_task
 from tillhouse.sources.archive import unpack_archive
 from tillhouse.storage.scratch import materialized, temporary_path
 from tillhouse.streaming import landing, orders, returns
@@ -33,12 +34,12 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily revenue KPI table up to date from the stream of raw orders."""
-    return _after_replay(spark, data_dir, orders.track_daily_revenue, orders.DAILY_TABLE)
+    return _after_replay(spark, data_dir, orders.track_daily_revenue, orders.DAILY_TABLE, _task_per_core(spark))
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent copies of raw order rows from the stream before they inflate revenue."""
-    return _after_replay(spark, data_dir, orders.drop_resent_orders, orders.DISTINCT_TABLE)
+    return _after_replay(spark, data_dir, orders.drop_resent_orders, orders.DISTINCT_TABLE, _task_per_core(spark))
 
 
 def stream_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +68,18 @@ def stream_returns_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_metadata(sink.warehouse.read(returns.MATCHES_TABLE))
 
 
+def _task_per_core(spark: SparkSession) -> int:
+    """The bytes of a batch that fills one task on each core, for jobs that hold every row of a batch in memory."""
+    return bytes_per_task(spark) * spark.sparkContext.defaultParallelism
+
+
 def _after_replay(
-    spark: SparkSession, data_dir: str, job: Callable[[Sink, DataFrame], StreamingQuery], table: str
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[[Sink, DataFrame], StreamingQuery],
+    table: str,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     sink = Sink(scratch_warehouse(spark))
-    replay(partial(job, sink), read_declared(spark, data_dir, ORDERS))
+    replay(partial(job, sink), read_declared(spark, data_dir, ORDERS), batch_bytes=batch_bytes)
     return drop_metadata(sink.warehouse.read(table))

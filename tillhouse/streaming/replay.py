@@ -10,12 +10,17 @@ from tillhouse.session import default_settings, job_pool
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import temporary_path, write_parquet
 
+# A batch is made of whole files, so these must be small for batches to be.
+_FILE_ROWS = 250_000
 
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 3) -> None:
+
+def replay(
+    start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 3, batch_bytes: int | None = None
+) -> None:
     """Deliver each table in consecutive ranges of `_ingested_at`, and run the job after every delivery.
 
     `start` gets one stream per table and must stop when it has caught up. Each of its later runs resumes
-    from its checkpoint, as a scheduled job does.
+    from its checkpoint, as a scheduled job does. A delivery of more than `batch_bytes` takes several batches.
     """
     spark = tables[0].sparkSession
     with temporary_path(spark, "replay") as path:
@@ -24,9 +29,11 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
             # One write partitioned by delivery would sort all rows of each task in memory.
             with job_pool(spark) as submit:
                 for number, delivery in enumerate(split_by_arrival(rows, count=deliveries)):
-                    submit(write_parquet, delivery, f"{folder.path}/waiting/{number}")
+                    submit(write_parquet, delivery, f"{folder.path}/waiting/{number}", (), _FILE_ROWS)
             folder.create("inbox")
             reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+            if batch_bytes:
+                reader = reader.option("maxBytesPerTrigger", batch_bytes)
             streams.append(reader.parquet(f"{folder.path}/inbox"))
         for number in range(deliveries):
             for folder in folders:
