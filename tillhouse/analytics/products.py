@@ -19,8 +19,9 @@ from tillhouse.functions.money import (
     subtract_subtotals,
     unit_sum,
 )
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.running import in_sorted_blocks, rows_before, top_per_group, total_before, with_running
+from tillhouse.operators.spread import group_in_pieces, spread
 
 _LINE = ["order_id", "product_id"]
 
@@ -57,12 +58,18 @@ def abc_classes(orders: DataFrame) -> DataFrame:
 
 def return_rates(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Per ordered product, the share of its orders with a return, and its revenue after approved refunds."""
-    lines = orders.groupBy(*_LINE).agg(revenue_subtotal())
     approved = F.when(F.col("status") == "approved", F.col("refund_amount"))
-    refunds = returns.groupBy(*_LINE).agg(subtotal(approved).alias("refunded"))
-    ordered, returned, refunded = F.count("*"), F.count("refunded"), add_subtotals(F.col("refunded"))
+    sales = orders.select(*_LINE, "net_revenue", F.lit(True).alias("ordered"))
+    claims = returns.dropna(subset=_LINE).select(*_LINE, approved.alias("refund"), F.lit(True).alias("returned"))
+    marks = [F.max(name).alias(name) for name in ("ordered", "returned")]
+    pieces = group_in_pieces(union_all([sales, claims]), _LINE).agg(
+        *marks, revenue_subtotal(), subtotal(F.col("refund")).alias("refunded")
+    )
+    amounts = [add_subtotals(F.col(name)).alias(name) for name in ("subtotal", "refunded")]
+    lines = spread(pieces, _LINE).groupBy(*_LINE).agg(*marks, *amounts)
+    ordered, returned, refunded = F.count("*"), F.count("returned"), add_subtotals(F.col("refunded"))
     return (
-        lines.join(refunds, _LINE, "left")
+        lines.where("ordered")
         .groupBy("product_id")
         .agg(
             ordered.alias("times_ordered"),
