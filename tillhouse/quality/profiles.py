@@ -16,18 +16,22 @@ from tillhouse.operators.joins import union_all
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per source column of each named table: gaps, exact variety, longest value and most frequent value.
 
-    Each table is scanned once. Values are counted before anything else is asked of them, so the rest of
-    the work is per distinct value.
+    Each column is read once and counted on its own, so a task holds the bare values of one column only. The
+    rest of the work is per distinct value, and needs no sort.
     """
-    cells = []
-    for table, rows in tables.items():
-        values = {name: [column(name).cast("string").alias("value")] for name in source_columns(rows.columns)}
-        cells.append(_cells(table, rows, values))
-    counted = union_all(cells).groupBy("entity", "column_name", "value").agg(F.sum("rows").alias("rows"))
+    return union_all(
+        [_profile(table, rows, name) for table, rows in tables.items() for name in source_columns(rows.columns)]
+    )
+
+
+def _profile(entity: str, table: DataFrame, name: str) -> DataFrame:
+    counted = table.groupBy(column(name).cast("string").alias("value")).agg(F.count("*").alias("rows"))
     value, rows = F.col("value"), F.col("rows")
     present = value.isNotNull()
-    return counted.groupBy("entity", "column_name").agg(
-        F.sum(rows).alias("total_rows"),
+    return counted.select(
+        F.lit(entity).alias("entity"),
+        F.lit(name).alias("column_name"),
+        sum_or_zero(rows).alias("total_rows"),
         sum_or_zero(F.when(~present, rows)).alias("null_rows"),
         sum_or_zero(F.when(present & clean_string(value).isNull(), rows)).alias("null_like_rows"),
         F.count(value).alias("distinct_values"),
