@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import basket_entries, product_pairs
 from tillhouse.entities import UNKNOWN_CUSTOMER
-from tillhouse.operators.joins import lookup, match_all, union_all
+from tillhouse.operators.joins import HotKeys, lookup, match_all, union_all
 from tillhouse.operators.merge import repeat_rows
 from tillhouse.operators.running import in_sorted_blocks, rows_before, top_per_group, with_running
+from tillhouse.operators.spread import spread
 from tillhouse.session import job_pool
 from tillhouse.storage.scratch import materialize
 
@@ -16,6 +17,8 @@ _MIN_SHARED_BASKETS = 2
 _MIN_CONFIDENCE = 0.02
 # Confidence is measured as if this many more baskets had held a without b, which damps chance meetings.
 _PRIOR_BASKETS = 20
+# So many places of the chart are sent to every task. Buyers who need later ones get them by a shuffle.
+_TOP_PLACES = 256
 
 
 def recommend_products(orders: DataFrame, count: int = 10) -> DataFrame:
@@ -31,16 +34,19 @@ def recommend_products(orders: DataFrame, count: int = 10) -> DataFrame:
     with job_pool(orders.sparkSession) as submit:
         rules = submit(_rules, known)
         owned = materialize(known.select("customer_id", "product_id").distinct(), "owned")
-        buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
-        chart = _chart(owned, buyers.count())
+        hot_buyers = submit(HotKeys.find, owned, ["customer_id"])
+        chart = _chart(owned, owned.select("customer_id").distinct().count())
+        popular = _popular(owned, chart, count)
 
-    popular = lookup(repeat_rows(buyers, F.col("products") + count, "place"), chart, "place", "inner")
     charted_rules = materialize(lookup(rules.result(), chart, "product_id", "inner"), "rules")
     related = match_all(owned.withColumnRenamed("product_id", "bought"), charted_rules, "bought")
     score = F.max("reach") + F.coalesce(F.max("confidence"), F.lit(0.0))
+    candidates = union_all([popular, related, owned.withColumn("is_owned", F.lit(True))])
+    # An ordinary buyer's candidates meet in one task, so that only the best of them are shuffled again.
+    together = ["customer_id", "piece"]
     scored = (
-        union_all([popular, related, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy("customer_id", "product_id")
+        spread(candidates.withColumn("piece", hot_buyers.result().piece_by("product_id")), together)
+        .groupBy(*together, "product_id")
         .agg(score.alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
@@ -48,6 +54,18 @@ def recommend_products(orders: DataFrame, count: int = 10) -> DataFrame:
     return best.select("customer_id", "list_rank", "product_id")
 
 
+def _popular(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """For each buyer, enough of the chart's first places to hold `count` products that are new to them."""
+    is_top = F.col("place") <= _TOP_PLACES
+    top, within_top = F.broadcast(chart.where(is_top)), F.count("place") + count
+    depth = F.when(within_top <= _TOP_PLACES, within_top).otherwise(F.count("*") + count)
+    buyers = owned.join(top, "product_id", "left").groupBy("customer_id").agg(depth.alias("depth"))
+    buyers = materialize(buyers, "buyers")
+    first = buyers.withColumn("place", F.explode(F.sequence(F.lit(1), F.least("depth", F.lit(_TOP_PLACES)))))
+    later = repeat_rows(buyers.where(F.col("depth") > _TOP_PLACES), F.col("depth"), "place").where(~is_top)
+    return first.join(top, "place").unionByName(lookup(later, chart, "place", "inner"))
+
+
 def _chart(owned: DataFrame, buyers: int) -> DataFrame:
     """Every product's `place` by number of buyers, and its `reach` as a share of them all."""
     order = [F.desc("count"), "product_id"]
