@@ -6,3 +6,9 @@ from tillhouse.session import tasks_for
 def test_small_files_share_tasks_and_large_ones_are_still_spread(spark):
     assert 50 < tasks_for(spark, 100_000, 900 << 20) <= max(200, spark.sparkContext.defaultParallelism)
     assert tasks_for(spark, 1, 128 << 30) >= 1024
+
+
+def test_a_small_partition_size_limits_bytes_but_not_files(spark, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "16m")
+    assert 900 / 16 < tasks_for(spark, 100_000, 900 << 20) <= max(200, spark.sparkContext.defaultParallelism)
+    assert tasks_for(spark, 1, 16 << 30) >= 1024
