@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, raw
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import PowerCut, stop_before_commit
+from tillhouse.entities import RETURNS
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.jdbc import JdbcStore
+from tillhouse.storage.queries import scan_database_query
 from tillhouse.storage.scratch import materialized, scratch_path, superseding
 from tillhouse.storage.warehouse import Batch, MissingTableError, Warehouse
 
@@ -106,6 +108,15 @@ def test_an_answer_about_a_foreign_table_is_read_in_parts(spark):
     assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
 
 
+def test_returns_are_counted_when_the_database_sorts_on_disk(spark, tmp_path):
+    orders, twice = 200_000, 50_000
+    ids = {"return_id": F.expr("'r' || id"), "order_id": F.expr(f"'o' || id % {orders}")}
+    returns = spark.range(orders + twice).crossJoin(raw(spark, RETURNS, [{"return_date": "2024-01-02"}]))
+    returns.withColumns(ids).drop("id").write.parquet(str(tmp_path / "raw_returns.parquet"))
+    expected = [(f"o{number}", 1 + (number < twice), datetime(2024, 1, 2)) for number in range(orders)]
+    assert_same_rows(scan_database_query(spark, str(tmp_path)), expected)
+
+
 def test_many_small_appends_stay_a_few_folders_and_never_list_versions(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tillhouse.storage.warehouse._MERGED_AT_ONCE", 3)
     with patch.object(Folder, "names", side_effect=AssertionError):
