@@ -6,14 +6,17 @@ from itertools import product
 
 import pytest
 
-from tests.builders import frame
+from tests.builders import LOADED_AT, frame
 from tests.compare import assert_matches_definition, assert_same_rows, canonical_json, defined_result, rows_of
 from tests.plain_files import plain_files, write_raw_tables
 from tests.together import run_together
 from tillhouse.catalog import all_queries
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, RETURNS
+from tillhouse.plans.queries import bronze_to_database
+from tillhouse.plans.run import IncompleteRunError
 from tillhouse.quality.deliveries import missing_feeds
 from tillhouse.sources.landing import ROUTES
+from tillhouse.storage.jdbc import JdbcStore
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +106,32 @@ def test_documents_in_the_database(result, files):
     assert_same_rows(result("bronze_to_database"), expected)
 
 
+def test_a_database_load_survives_unreadable_files_but_not_a_failed_write(spark, tmp_path, monkeypatch):
+    # Made up for this test; the orders are deliberately not JSON.
+    contents = {
+        "customers.json": b'[{"email": "a@example.com"}]',
+        "returns.txt": b"return_id|order_id\nr1|o1\n",
+        "products.json": b"[]",
+        "orders.json": b"[{",
+    }
+    landed = [(f"drop/{name}", LOADED_AT, content) for name, content in contents.items()]
+    archive = frame(spark, "file_path string, modified_at timestamp_ntz, file_bytes binary", landed)
+    archive.write.parquet(str(tmp_path / "landing_files.parquet"))
+    loaded = bronze_to_database(spark, str(tmp_path))
+    assert_same_rows(loaded.select("table_name", "email"), [("customers", "a@example.com"), ("returns", None)])
+
+    replace = JdbcStore.replace
+
+    def failing_for_returns(database, table, rows):
+        if table == "bronze.returns":
+            raise ConnectionError("made-up fault")
+        replace(database, table, rows)
+
+    monkeypatch.setattr(JdbcStore, "replace", failing_for_returns)
+    with pytest.raises(IncompleteRunError, match=r"^bronze\.returns: ConnectionError: made-up fault$"):
+        bronze_to_database(spark, str(tmp_path))
+
+
 def test_sql_joins_the_documents_of_both_stores(result, files):
     emails = defaultdict(list)
     for _, _, record in records_of(files, CUSTOMERS, ROUTES):
